@@ -40,14 +40,15 @@ def _standardized(name: str, mean: float | None, deviation: float | None) -> str
 
 
 def fit_components(df: DataFrame, columns: Sequence[str], n_components: int = 3) -> DataFrame:
-    """The principal axes of the standardised columns, as a table that can be stored.
+    """The principal axes of the mean-filled, standardised columns, as a table that can be stored.
 
     One row per ``component`` (from 1) and ``column_name``, with ``mean``, ``deviation``, ``loading`` and
     the component's ``explained_variance``.
     """
     if not 0 < n_components <= len(columns):
         raise ValueError(f"Cannot take {n_components} components of {len(columns)} columns.")
-    moments = statistics.moments(df, columns).selectExpr("column_name", "n_rows", "mean", "sqrt(var_pop)").collect()
+    filled_deviation = "sqrt(var_pop * n / n_rows)"
+    moments = statistics.moments(df, columns).selectExpr("column_name", "n_rows", "mean", filled_deviation).collect()
     scales = dict.fromkeys(columns, (None, None)) | {name: (mean, deviation) for name, _, mean, deviation in moments}
     scores = ", ".join(_standardized(name, *scale) for name, scale in scales.items())
     gram = gram_matrix(df, F.expr(f"array({scores})"), len(columns))

@@ -1,23 +1,13 @@
-"""Documents as vectors for modelling: sparse word counts, and dense latent components."""
+"""Documents as sparse vectors of word counts over one shared vocabulary."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.matrices import flat_values, principal_axes, to_lists, to_matrix
-from tidyloom.operators.features import gram_matrix
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.series import Series
-from tidyloom.operators.text.weights import apply_idf, fit_idf
-from tidyloom.runtime import concurrently, materialize
-
-_BUCKETS = 2**16
-_BUCKETS_PER_BLOCK = 2**12
+from tidyloom.runtime import materialize
 
 
 def number_vocabulary(counts: DataFrame) -> DataFrame:
@@ -41,120 +31,3 @@ def count_vectors(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) ->
         "coalesce(entries.word_index, array()) AS word_indexes",
         "coalesce(entries.freq, array()) AS word_counts",
     )
-
-
-def _weighted_sum(vector: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(tfidf * {vector}[{at}])' for at in range(width))})")
-
-
-def _times(vector: str, matrix: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def times_matrix(vectors: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(vectors) @ matrix)
-
-    return times_matrix(vector)
-
-
-def _sparse_product(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray, size: int):
-    """For each row of ``dense``, the sums by target of weight times the row's entry at the source."""
-    return np.stack([np.bincount(targets, weights * row[sources], size) for row in dense])
-
-
-def _entries(buckets: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    documents = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
-    return documents, flat_values(buckets), flat_values(weights)
-
-
-def _power_step(hashed: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """Multiply the rows of ``basis`` by AᵀA, for the hashed document matrix A, and make them orthonormal."""
-    shared = hashed.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-    width, size = basis.shape
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, size))
-        for batch in batches:
-            documents, buckets, weights = _entries(batch["buckets"], batch["weights"])
-            scores = _sparse_product(documents, buckets, weights, shared.value, batch.num_rows)
-            total += _sparse_product(buckets, documents, weights, scores, size)
-        yield pa.record_batch({"row": np.arange(width), "sums": to_lists(total)})
-
-    def add_up(partials: pa.Table) -> pa.Table:
-        return pa.table({"row": partials["row"][:1], "sums": to_lists(to_matrix(partials["sums"]).sum(axis=0)[None])})
-
-    schema = "row long, sums array<double>"
-    tasks = hashed.sparkSession.sparkContext.defaultParallelism
-    partials = hashed.select("buckets", "weights").coalesce(tasks).mapInArrow(multiply, schema)
-    product = to_matrix(partials.groupBy("row").applyInArrow(add_up, schema).toArrow().sort_by("row")["sums"])
-    shared.destroy()
-    return _whitening(product @ product.T).T @ product
-
-
-def _whitening(gram: np.ndarray) -> np.ndarray:
-    """Columns that combine vectors with this Gram matrix into orthonormal ones, strongest first.
-
-    Beyond the vectors' rank the columns are zero.
-    """
-    strengths, axes = principal_axes(gram)
-    return axes / np.sqrt(np.where(strengths > 1e-13 * strengths[0], strengths, np.inf))
-
-
-def fit_directions(
-    terms: DataFrame, n_docs: int, n_components: int = 20, power_steps: int = 3, seed: int = 0
-) -> DataFrame:
-    """Learn the leading directions of the TF-IDF vectors: one row per ``term`` with ``idf`` and ``direction``.
-
-    This is randomised subspace iteration (Halko, Martinsson and Tropp 2011). It iterates on terms hashed
-    into a fixed number of signed buckets, so what is broadcast does not grow with the vocabulary. A last,
-    exact multiplication by joins then gives every term its own coordinates.
-    """
-    idf = materialize(fit_idf(terms, n_docs), "idf")
-    n_terms = idf.count()
-    if not n_terms:
-        return idf.withColumn("direction", F.array_repeat(F.lit(0.0), n_components))
-    width, size = 2 * n_components + 8, min(_BUCKETS, max(_BUCKETS_PER_BLOCK, n_terms))
-    entries = F.collect_list(F.struct("term", "tfidf")).alias("entries")
-    vectors = apply_idf(terms, idf).where("is_first").groupBy("doc_id").agg(entries)
-    hashed = materialize(
-        vectors.selectExpr(
-            "*",
-            f"transform(entries, entry -> pmod(xxhash64(entry.term), {size})) AS buckets",
-            "transform(entries, entry -> if(hash(entry.term) < 0, -entry.tfidf, entry.tfidf)) AS weights",
-        ),
-        "vectors",
-    )
-    basis = np.random.default_rng(seed).standard_normal((width, size))
-    for _ in range(power_steps):
-        basis = _power_step(hashed, basis)
-    shared = terms.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-    @F.arrow_udf("array<double>")
-    def sketch(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-        return to_lists(_sparse_product(*_entries(buckets, weights), shared.value, len(buckets)).T)
-
-    sketched = hashed.select("entries", sketch("buckets", "weights").alias("sketch"))
-    pulled = sketched.select("sketch", F.inline("entries")).groupBy("term").agg(_weighted_sum("sketch", width).alias("raw"))
-    sketch_gram, pulled = concurrently(
-        terms.sparkSession,
-        lambda: gram_matrix(sketched, F.col("sketch"), width),
-        lambda: materialize(pulled, "directions"),
-    )
-    whiten = _whitening(sketch_gram)
-    combine = whiten @ _whitening(whiten.T @ gram_matrix(pulled, F.col("raw"), width) @ whiten)[:, :n_components]
-
-    # Turn the directions within their span so that they come in falling order of explained weight.
-    trial = pulled.select("term", _times("raw", combine).alias("direction"))
-    coordinates = _coordinates(hashed.select("doc_id", F.inline("entries")), trial, n_components)
-    _, turn = principal_axes(gram_matrix(coordinates, F.col("components"), n_components))
-    return pulled.select("term", _times("raw", combine @ turn).alias("direction")).join(idf, "term")
-
-
-def _coordinates(weights: DataFrame, directions: DataFrame, n_components: int) -> DataFrame:
-    joined = lookup(weights.select("doc_id", "term", "tfidf"), directions.select("term", "direction"), ["term"])
-    return joined.groupBy("doc_id").agg(_weighted_sum("direction", n_components).alias("components"))
-
-
-def project_documents(docs: DataFrame, terms: DataFrame, directions: DataFrame, n_components: int = 20) -> DataFrame:
-    """Each document's ``components`` along fitted directions; zeros if it has none of their terms."""
-    weights = apply_idf(terms, directions.select("term", "idf")).where("is_first")
-    projected = docs.select("doc_id").join(_coordinates(weights, directions, n_components), "doc_id", "left")
-    return projected.withColumn("components", F.coalesce("components", F.array_repeat(F.lit(0.0), n_components)))

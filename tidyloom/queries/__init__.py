@@ -4,8 +4,40 @@ They double as worked examples of the operators and jobs. Where SQL can state a
 ``sql`` holds an independent DuckDB version under the same name, which the tests compare it with.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tidyloom.queries import (
+    anomalies,
+    cleaning,
+    deliveries,
+    exports,
+    filling,
+    merging,
+    profiling,
+    scaling,
+    streams,
+    texts,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` in this package, by name."""
+    modules = (cleaning, profiling, filling, scaling, anomalies, deliveries, merging, texts, exports, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB versions, by query name."""

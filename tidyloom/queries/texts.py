@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyloom.functions.text import clean_text
-from tidyloom.operators.text import new_words, segment, sentiment, vectors, weights, word_lists, words
+from tidyloom.operators.text import components, new_words, segment, sentiment, vectors, weights, word_lists, words
 from tidyloom.operators.text.sentiment import SentimentModel
 from tidyloom.operators.text.words import Language
 from tidyloom.plans import word_tables
@@ -146,7 +146,8 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's TF-IDF vector reduced to twenty dense features. Saves the terms and their directions."""
     docs, terms = _docs(spark, data_dir), materialize(weights.with_terms(_counts(spark, data_dir)), "terms")
     path = f"{output_folder(spark, 'document_components')}/directions"
-    return vectors.project_documents(docs, terms, write_parquet(vectors.fit_directions(terms, docs.count()), path))
+    directions = write_parquet(components.fit_directions(terms, docs.count()), path)
+    return components.project_documents(docs, terms, directions)
 
 
 def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from tidyloom.functions.columns import column, nan_to_null, quoted
+from tidyloom.functions.columns import column, known_sql, nan_to_null, quote, quoted
 from tidyloom.functions.files import is_decimal, unless_missing
 from tidyloom.runtime import local_table
 
@@ -33,10 +33,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted(df.columns))
 
 
+def _flat_sql(field: T.StructField) -> str:
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({quote(field.name)})"
+    return f"hex({quote(field.name)})" if isinstance(field.dataType, T.BinaryType) else known_sql(field)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """UTF-8 files that each start with the header. Null, NaN and the empty string become an empty field."""
-    nan_to_null(df).write.options(**_CSV, emptyValue="", lineSep="\n").csv(path, "overwrite")
-    return read_csv(df.sparkSession, path, df.schema, lineSep="\n")
+    """UTF-8 files that each start with the header.
+
+    Null, NaN and the empty string become an empty field. Nested values are written as JSON and bytes in hex.
+    """
+    flat = df.selectExpr(*[f"{_flat_sql(field)} AS {quote(field.name)}" for field in df.schema])
+    flat.write.options(**_CSV, emptyValue="", lineSep="\n").csv(path, "overwrite")
+    return read_csv(df.sparkSession, path, flat.schema, lineSep="\n")
 
 
 def write_report(df: DataFrame, path: str) -> None:
@@ -44,7 +54,7 @@ def write_report(df: DataFrame, path: str) -> None:
     write_csv(df.coalesce(1), path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, **options) -> DataFrame:
     """CSV with a header, all columns as text unless ``schema`` is given.
 
     Quoted line breaks are allowed, so each file is read by one task. If no value has any, pass
