@@ -71,7 +71,8 @@ def _read_workbook(content: bytes) -> pd.DataFrame:
     for letter, row, kind, inner in re.findall(r'<c r="([A-Z])(\d+)"(?: t="(\w+)")?>(.*?)</c>', sheet, re.DOTALL):
         stored = re.sub("<[^>]+>", "", inner)
         text = html.unescape(shared[int(stored)] if kind == "s" else stored)
-        cells[int(row), ord(letter) - 65] = (float(text), text) if not kind else None if MISSING.fullmatch(text) else text
+        value = text if kind else (float(text), text)
+        cells[int(row), ord(letter) - 65] = None if MISSING.fullmatch(text) else value
     width, height = sum(row == 1 for row, _ in cells), max(row for row, _ in cells)
     names, *rows = [[cells.get((row, at)) for at in range(width)] for row in range(1, height + 1)]
     return _frame(names, rows)
@@ -125,5 +126,7 @@ def merge_folder(tables: list) -> tuple[pd.DataFrame, list[tuple]]:
         before, added = len(result), [name for name in df.columns if name not in shared and status == "merged"]
         if status == "merged":
             result = result.merge(df[keys + added], how="left", on=keys)
-        steps.append((file.file_id, file.folder, status, before, len(result), len(added), result[added].isna().sum().sum()))
+        steps.append(
+            (file.file_id, file.folder, status, before, len(result), len(added), result[added].isna().sum().sum())
+        )
     return result, steps

@@ -120,7 +120,7 @@ def fill(column: pd.Series, entities: pd.Series | None = None) -> tuple[pd.Serie
     """A column whose rows are in order, filled; with ``entities`` numbers are interpolated within each."""
     if column.dtype.kind in "fi":
         if entities is not None:
-            return column.groupby(entities).transform(lambda part: part.interpolate(limit_direction="both")), "interpolate"
+            return column.groupby(entities).transform(pd.Series.interpolate, limit_direction="both"), "interpolate"
         method = "mean" if is_normal(column) else "median"
         return column.fillna(column.agg(method)), method
     known = column.dropna()
@@ -184,7 +184,12 @@ def prune_reason(column: pd.Series) -> str | None:
 
 
 def clean_column(
-    column: pd.Series, entities: pd.Series | None, *, spare: bool, seasonal: bool = False, flags: pd.Series | None = None
+    column: pd.Series,
+    entities: pd.Series | None,
+    *,
+    spare: bool,
+    seasonal: bool = False,
+    flags: pd.Series | None = None,
 ) -> tuple[pd.Series | None, list[tuple]]:
     """One column through the six stages: the result, None if dropped, and (stage, action, reason, cells) rows."""
     log = []
@@ -212,7 +217,9 @@ def clean_column(
     return (None, [*log, (6, "drop", reason, None)]) if reason else (column, log)
 
 
-def in_series_order(df: pd.DataFrame, order: Sequence[str], entity: str | None = None) -> tuple[pd.DataFrame, pd.Series]:
+def in_series_order(
+    df: pd.DataFrame, order: Sequence[str], entity: str | None = None
+) -> tuple[pd.DataFrame, pd.Series]:
     """The sorted rows, and a series number for each."""
     df = df.sort_values(list(order), na_position="last")
     return df, df.groupby(entity, dropna=False).ngroup() if entity else pd.Series(0, df.index)

@@ -15,7 +15,9 @@ def best_split(run: str, lexicon: dict[str, int], total: int) -> tuple[Fraction,
     tails = {len(run): (Fraction(1), [])}
     for start in reversed(range(len(run))):
         ends = [end for end in range(start + 1, min(len(run), start + 20) + 1) if run[start:end] in lexicon]
-        options = [(Fraction(lexicon.get(run[start:end], 1), total) * tails[end][0], end) for end in ends or [start + 1]]
+        options = [
+            (Fraction(lexicon.get(run[start:end], 1), total) * tails[end][0], end) for end in ends or [start + 1]
+        ]
         product, end = max(options)
         tails[start] = product, [run[start:end], *tails[end][1]]
     return tails[0]
@@ -24,7 +26,9 @@ def best_split(run: str, lexicon: dict[str, int], total: int) -> tuple[Fraction,
 def tokenize(texts: Iterable[str | None], lexicon: dict[str, int]) -> list[list[str]]:
     total = sum(lexicon.values())
     runs = [re.findall("[a-zA-Z]+|[一-龥]+", text or "") for text in texts]
-    return [[t for run in own for t in ([run] if run.isascii() else best_split(run, lexicon, total)[1])] for own in runs]
+    return [
+        [t for run in own for t in ([run] if run.isascii() else best_split(run, lexicon, total)[1])] for own in runs
+    ]
 
 
 def amend(lexicon: dict[str, int], lines: Iterable[str]) -> tuple[dict[str, int], dict[str, str]]:
@@ -59,6 +63,8 @@ def bayes_scores(training: list[tuple[int, Counter]], counts: dict[int, Counter]
     totals = {label: seen[label].total() + len(vocabulary) for label in seen}
 
     def log_joint(label: int, words: Counter) -> float:
-        return math.log(sizes[label]) + sum(math.log((seen[label][w] + 1) / totals[label]) for w in words if w in vocabulary)
+        return math.log(sizes[label]) + sum(
+            math.log((seen[label][w] + 1) / totals[label]) for w in words if w in vocabulary
+        )
 
     return {doc: (1 + math.tanh((log_joint(1, words) - log_joint(-1, words)) / 2)) / 2 for doc, words in counts.items()}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from tidyloom.functions import bins
 from tidyloom.operators import group_summary, joins, seasonal, series
 from tidyloom.operators.text import segment
 from tidyloom.session import get_session
@@ -23,9 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = get_session("local[*]", settings)
+    # Started from elsewhere, Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("cwd")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
@@ -47,6 +50,7 @@ def raw(data_dir: str) -> Callable[[str], pd.DataFrame]:
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Lowers every size limit, so that small inputs take the paths meant for huge and skewed ones."""
+    monkeypatch.setattr(bins, "SMALL_BIN", 50)
     monkeypatch.setattr(group_summary, "MAX_SORTED_GROUP", 100)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
     monkeypatch.setattr(series, "MIN_CHUNK_ROWS", 20)

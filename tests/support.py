@@ -47,7 +47,9 @@ def workbook(sheet_rows: str, shared_items: str = "") -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{at}" Type="{kinds}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheet name="First" r:id="r1"/><sheet name="Second" r:id="r0"/>'

@@ -49,7 +49,9 @@ def test_a_rerun_replaces_the_catalog_and_leaves_no_empty_class(spark, tmp_path)
     ]
     catalog = run_catalog(spark, file_table(spark, delivered), str(tmp_path))
     assert [row.kind for row in sorted(catalog.collect())] == ["time_series_data", "text", "other", "other", "other"]
-    assert {path.name for path in tmp_path.glob("files/*/kind=*")} == {"kind=time_series_data", "kind=text", "kind=other"}
+    assert {path.name for path in tmp_path.glob("files/*/kind=*")} == {
+        "kind=time_series_data", "kind=text", "kind=other"
+    }
     assert spark.read.parquet(str(tmp_path / "files")).where("file_id = 5").first().file_bytes == b"\xd0\xcf"
     problems = {row.file_name: row.problem for row in read_csv(spark, str(tmp_path / "problems")).collect()}
     assert problems.keys() == {"typo.csv", "cut.json"} and problems["typo.csv"] == "no such column: T"

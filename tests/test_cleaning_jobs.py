@@ -51,7 +51,9 @@ def test_a_csv_panel_is_recognised_cleaned_and_written_anew(spark, tmp_path, pan
     assert result.table.columns == list(expected.columns) == ["unit id", "年份", "rate.pct", "value", "zone"]
     assert_same_rows(result.table, expected, 1e-7)
     assert_same_rows(result.table, pd.concat(map(pd.read_csv, tmp_path.glob("out/table/*.csv"))))
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {"table", "log", "missing_rates", "histogram", "box_plot"}
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {
+        "table", "log", "missing_rates", "histogram", "box_plot"
+    }
     [log] = map(pd.read_csv, tmp_path.glob("out/log/*.csv"))
     assert log.stage.is_monotonic_increasing and set(log.stage) == {1, 2, 3, 4, 5, 6}
 

@@ -83,7 +83,9 @@ def test_clean_classified_tables(spark, data_dir, parsed):
             is_counted = name in measures and (entities is not None or len(measures) <= 10)
             n_outliers = sum(n for stage, _, _, n in log if stage == 4) if is_counted else None
             methods = reasons.get(2), reasons.get(3)
-            expected.append((file.file_id, name, kind, cells.isna().sum(), *methods, n_outliers, reasons.get(1, reasons.get(6))))
+            expected.append(
+                (file.file_id, name, kind, cells.isna().sum(), *methods, n_outliers, reasons.get(1, reasons.get(6)))
+            )
     assert_same_rows(cleaning.clean_classified_tables(spark, data_dir), expected)
 
 

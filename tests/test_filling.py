@@ -35,7 +35,9 @@ def skewed_panel():
             "k": random.permutation(size),
             "entity": random.choice(["hot", None, *"abcdefgh"], size, p=[0.4, 0.36, *[0.03] * 8]),
             "t": [None if tick < 60 else datetime(2024, 1, 1) + timedelta(microseconds=int(tick)) for tick in ticks],
-            "x": np.where((random.random(size) < 0.3) | (abs(ticks - 500) < 250) | (ticks < 200), NAN, random.random(size)),
+            "x": np.where(
+                (random.random(size) < 0.3) | (abs(ticks - 500) < 250) | (ticks < 200), NAN, random.random(size)
+            ),
             "rare": np.where(np.arange(size) % 1500 == 1, 1.0 + np.arange(size), NAN),
         }
     )
@@ -46,7 +48,9 @@ def skewed_panel():
 def test_series_work_does_not_depend_on_where_series_are_cut(spark, both_sizes, skewed_panel, entity):
     rows = skewed_panel.astype(object).where(skewed_panel.notna(), None).sample(frac=1, random_state=1).to_numpy()
     df = table(spark, "k long, entity string, t timestamp_ntz, x double, rare double, carried double", rows)
-    filled = Series(["t", "k"], entity).split(df).fill(df, interpolate=["x", "rare"], carry_forward=["carried"], position="at")
+    filled = Series(["t", "k"], entity).split(df).fill(
+        df, interpolate=["x", "rare"], carry_forward=["carried"], position="at"
+    )
 
     groups = skewed_panel.groupby(skewed_panel.entity.fillna("") if entity else np.zeros(len(skewed_panel)))
     expected = skewed_panel.assign(carried=groups.carried.ffill(), at=groups.cumcount())
@@ -57,19 +61,23 @@ def test_series_work_does_not_depend_on_where_series_are_cut(spark, both_sizes,
 def test_no_window_holds_much_more_than_a_chunk(spark, as_if_huge):
     df = spark.range(6000).selectExpr("id AS k", "if(id % 3 = 0, -1, id DIV 30) AS entity", "1 AS t")
     chunks = Series(["t", "k"], ["entity"]).split(df)
-    [(largest,)] = df.groupBy("entity", chunks.chunk).count().agg(F.max("count")).collect()
+    [(largest,)] = chunks.assign(df).groupBy("entity", "_chunk").count().agg(F.max("count")).collect()
     assert largest <= 3 * series.MAX_CHUNK_ROWS
 
 
 def test_group_statistics_fill_their_own_group_only(spark, both_sizes):
-    rows = [(0, "", 1), (1, "", 2), (2, "", 12), (3, "", 13), (4, "", None), (5, None, 4), (6, None, None), (7, "a", None)]
+    rows = [
+        (0, "", 1), (1, "", 2), (2, "", 12), (3, "", 13), (4, "", None), (5, None, 4), (6, None, None), (7, "a", None)
+    ]
     df = table(spark, "k int, g string, x int", rows)
     assert values(impute.fill_with_median(df, ["x"], ["g"]), "x") == [1, 2, 12, 13, 7, 4, 4, None]
     assert values(impute.fill_with_mean(df, ["x"]), "x") == [1, 2, 12, 13, 6.4, 4, 6.4, 6.4]
 
 
 def test_mode_ties_go_to_the_smallest_value(spark):
-    df = table(spark, "k int, s string, b boolean", zip(range(5), ["b", "b", "a", "a", None], [True, False, None, None, None]))
+    df = table(
+        spark, "k int, s string, b boolean", zip(range(5), ["b", "b", "a", "a", None], [True, False, None, None, None])
+    )
     filled = impute.fill_with_mode(df, ["s", "b"])
     assert (values(filled, "s")[-1], values(filled, "b")[-1]) == ("a", False)
 
@@ -87,4 +95,7 @@ def test_automatic_filling_goes_by_type_and_distribution(spark):
     )
     filled, log = impute.fill_auto(df, df.columns[1:], Series(["k"]))
     assert_same_rows(filled.where("k = 5"), [(5, 3.2, 1, "a", day, None, None)])
-    assert [decision.reason for decision in log] == ["mean", "median", "mode", "ffill", "mode"]
+    assert [entry.reason for entry in log if entry.action == "impute"] == ["mean", "median", "mode", "ffill", "mode"]
+    assert {
+        entry.column_name: entry.n_cells for entry in log if entry.action == "unresolved"
+    } == {"day": 2, "nothing": 6}

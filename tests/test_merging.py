@@ -113,7 +113,9 @@ def test_folder_merges_follow_keys_gained_on_the_way(spark, both_sizes, tmp_path
 def test_key_candidates_are_complete_when_a_folder_spans_blocks(spark):
     headers = spark.range(600).selectExpr("id AS file_id", "'f' AS folder", "array('id', string(id)) AS names")
     candidates = folders.key_candidates(headers.withColumn("numeric", F.lit([True, True])))
-    counts = candidates.groupBy("shared_columns", "folder_columns").agg(F.count_distinct("base_file_id", "other_file_id"), F.count("*"))
+    counts = candidates.groupBy("shared_columns", "folder_columns").agg(
+        F.count_distinct("base_file_id", "other_file_id"), F.count("*")
+    )
     assert_same_rows(counts, [(["id"], ["id"], 600 * 599, 600 * 599)])
 
 

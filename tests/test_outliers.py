@@ -16,7 +16,7 @@ from tidyloom.operators.series import Series
     [("null", "null", None), ("clip", "clip", 7), ("mean", "mean", 22), ("keep", "keep", 100), ("5", "null", None)],
 )
 def test_each_treatment(spark, choice, logged, result):
-    treated, log = outliers.treat(outliers.detect_by_bounds(numbers(spark, x=[1, 2, 3, 4, 100, NAN]), ["x"]), choice)
+    treated, log = outliers.treat_outliers(numbers(spark, x=[1, 2, 3, 4, 100, NAN]), ["x"], choice)
     assert values(treated, "x") == [1, 2, 3, 4, result, None]
     assert log == [Decision("x", "outlier", logged, 1)]
 

@@ -55,7 +55,7 @@ def test_binned_box_cox_fits_agree_with_fits_on_the_values(spark):
 
 def test_overrides_and_the_final_unit_range_are_logged(spark):
     df = numbers(spark, x=[2, 3, 50, None], y=[1, 2, 3, 4])
-    scaled, log = scale_auto(df, ["x", "y"], overrides={"x": "log1p"}, unit_range=True)
+    scaled, log = scale_auto(df, ["x", "y"], fitted=fit_scalings(df, ["x", "y"], {"x": "log1p"}), unit_range=True)
     assert values(scaled, "x") == pytest.approx([0, np.log(4 / 3) / np.log(51 / 3), 1, None])
     assert [decision.reason for decision in log] == ["log1p", "zscore", "unit_range", "unit_range"]
 
@@ -65,7 +65,9 @@ def test_a_saved_recipe_neither_refits_nor_clips(spark, tmp_path):
     past = numbers(spark, flat=np.linspace(10, 20, 401), skewed=2 + random.gamma(1.5, 1, 401), empty=[None] * 401)
     fit_recipe(past, ["flat", "skewed", "empty"]).write.parquet(str(tmp_path / "recipe"))
     later = numbers(spark, flat=[30, None], skewed=[-1, 1], empty=[5, None])
-    assert_same_rows(apply_recipe(later, spark.read.parquet(str(tmp_path / "recipe"))), [(0, 2, None, None), (1, 0.5, 0, None)])
+    assert_same_rows(
+        apply_recipe(later, spark.read.parquet(str(tmp_path / "recipe"))), [(0, 2, None, None), (1, 0.5, 0, None)]
+    )
 
 
 def test_components_ignore_constant_and_empty_columns(spark):
@@ -76,7 +78,9 @@ def test_components_ignore_constant_and_empty_columns(spark):
 
 
 def test_feature_ranking_breaks_ties_by_name_and_skips_undefined_ratios(spark):
-    df = numbers(spark, label=[0, 0, 1, 1, None], b=[1, 2, 5, 6, 99], a=[1, 2, 5, 6, 0], step=[1, 1, 2, 2, 3], none=[None] * 5)
+    df = numbers(
+        spark, label=[0, 0, 1, 1, None], b=[1, 2, 5, 6, 99], a=[1, 2, 5, 6, 0], step=[1, 1, 2, 2, 3], none=[None] * 5
+    )
     assert_same_rows(
         features.rank_features(df, ["b", "a", "step", "none"], "label", n_selected=1),
         [("a", 4, 32, True), ("b", 4, 32, False), ("step", 4, None, False), ("none", 0, None, False)],

@@ -21,7 +21,22 @@ from tidyloom.sources.incremental import IncrementalTable, latest_by, summed_by
 from tidyloom.sources.keyed_results import KeyedResults
 from tidyloom.sources.tables import read_table
 
-AWKWARD_TEXTS = [" padded ", 'say "hi"', "a,b", "back\\slash\\", '\\"', "two\nlines", "crlf\r\nend", "cr\rend", "NA", "null", "汉字", " ", "#x", "\n"]
+AWKWARD_TEXTS = [
+    " padded ",
+    'say "hi"',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "crlf\r\nend",
+    "cr\rend",
+    "NA",
+    "null",
+    "汉字",
+    " ",
+    "#x",
+    "\n",
+]
 
 
 def test_csv_quoting_padding_and_types():
@@ -78,13 +93,19 @@ def test_a_folder_is_read_whole_but_only_at_its_top_level(spark, tmp_path):
     (tmp_path / "year=1").mkdir()
     (tmp_path / "year=1" / "deep.txt").write_text("deep")
     found = files.read_folder(spark, str(tmp_path), roles={"记录.csv": ("id", None), "*": (None, "day")})
-    expected = [(name, content, *(("id", None) if "csv" in name else (None, "day"))) for name, content in contents.items()]
+    expected = [
+        (name, content, *(("id", None) if "csv" in name else (None, "day"))) for name, content in contents.items()
+    ]
     assert_same_rows(found.select("file_name", "file_bytes", "id_col", "time_col"), expected)
-    assert_same_rows(files.read_corpus(spark, str(tmp_path)), [("a b+c%20#[1]", "x"), ("_hidden", "y"), (".dot", "z"), ("empty", "")])
+    assert_same_rows(
+        files.read_corpus(spark, str(tmp_path)), [("a b+c%20#[1]", "x"), ("_hidden", "y"), (".dot", "z"), ("empty", "")]
+    )
 
 
 def test_scanning_reports_unreadable_files_and_goes_on(spark, tmp_path):
-    delivered = file_table(spark, [("good.CSV", "a,b\n1,x\n"), ("bad.csv", b"\xff"), (".csv", "a\n1\n"), ("x.json", "[]")])
+    delivered = file_table(
+        spark, [("good.CSV", "a,b\n1,x\n"), ("bad.csv", b"\xff"), (".csv", "a\n1\n"), ("x.json", "[]")]
+    )
     cells = scan_tables(spark, delivered, "csv", str(tmp_path))
     assert_same_rows(cells, [(1, 1, 1, "a", 1, None), (1, 1, 2, "b", None, "x")])
     assert_same_rows(read_csv(spark, str(tmp_path / "unreadable")).select("file_name"), [("bad.csv",)])
@@ -99,7 +120,9 @@ def test_headerless_files_keep_line_numbers_and_report_rejects(spark, tmp_path):
     delivered = file_table(spark, [("a.data", "1.5,x\r\n\n?,NA\n1,2,3\nInfinity\n1d,?"), ("b.data", b"\xff")])
     rows = convert_headerless(spark, delivered, {"size": True, "class": False}, str(tmp_path))
     assert_same_rows(rows, [(1, 1, 1.5, "x"), (1, 2, None, None), (1, 4, None, None), (1, 5, None, "?")])
-    assert_same_rows(read_csv(spark, str(tmp_path / "rejected")), [("1", "3", "too many fields"), ("2", None, "not UTF-8")])
+    assert_same_rows(
+        read_csv(spark, str(tmp_path / "rejected")), [("1", "3", "too many fields"), ("2", None, "not UTF-8")]
+    )
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):
@@ -120,7 +143,9 @@ def test_json_keeps_microseconds_and_writes_no_nan(spark, tmp_path):
 
 
 def test_one_late_cell_decides_a_column_type(spark):
-    rows = [("1", "1", "true", "NA", "2024-01-01")] * 500 + [("n/a", " ", "NULL", "", "x"), ("7", "2", "false", None, "")]
+    rows = [("1", "1", "true", "NA", "2024-01-01")] * 500 + [
+        ("n/a", " ", "NULL", "", "x"), ("7", "2", "false", None, "")
+    ]
     typed = infer_types(table(spark, "whole string, spoilt string, flag string, none string, day string", rows))
     assert [kind for _, kind in typed.table.dtypes] == ["bigint", "string", "boolean", "double", "string"]
     assert [row.n_missing for row in typed.columns.collect()] == [1, 0, 1, 502, 1]
@@ -156,12 +181,16 @@ def test_one_keyed_result_is_replaced_alone(spark, tmp_path):
 
 def test_an_incremental_table_ignores_repeated_and_unfinished_batches(spark, tmp_path):
     totals = IncrementalTable(spark, str(tmp_path), summed_by(["key"]), snapshot_every=2)
-    stored = [totals.add(table(spark, "key string, n long", [("a", 1), (None, batch)]), batch) for batch in (0, 1, 1, 2, 3)]
+    stored = [
+        totals.add(table(spark, "key string, n long", [("a", 1), (None, batch)]), batch) for batch in (0, 1, 1, 2, 3)
+    ]
     assert stored == [True, True, False, True, True]
     (tmp_path / "000000000004-changes").mkdir()
     (tmp_path / "000000000004-changes" / "part-0.parquet").write_text("cut off")
     assert_same_rows(totals.read(), [("a", 4), (None, 6)])
-    assert {path.split("/")[-2] for path in totals.read().inputFiles()} == {"000000000002-snapshot", "000000000003-changes"}
+    assert {path.split("/")[-2] for path in totals.read().inputFiles()} == {
+        "000000000002-snapshot", "000000000003-changes"
+    }
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
@@ -173,8 +202,12 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
 
 def test_images_are_reordered_and_bad_ones_reported(spark, tmp_path):
     pixels = list(range(12))
-    images = table(spark, "id int, pixels array<smallint>", enumerate([pixels, None, pixels[1:], [256] * 12, [None, *pixels[1:]]]))
-    assert_same_rows(convert_images(images, str(tmp_path), ImageShape(3, 2, 2)), [(0, [0, 4, 8, 1, 5, 9, 2, 6, 10, 3, 7, 11])])
+    images = table(
+        spark, "id int, pixels array<smallint>", enumerate([pixels, None, pixels[1:], [256] * 12, [None, *pixels[1:]]])
+    )
+    assert_same_rows(
+        convert_images(images, str(tmp_path), ImageShape(3, 2, 2)), [(0, [0, 4, 8, 1, 5, 9, 2, 6, 10, 3, 7, 11])]
+    )
     problems = ["no pixels", "wrong size", "value out of range", "missing value"]
     assert_same_rows(read_csv(spark, str(tmp_path / "rejected")), zip("1234", problems))
 

@@ -29,7 +29,7 @@ def test_statistics_of_a_worked_example(spark):
     assert (row.skewness, row.skew_pop) == pytest.approx((1.469335, 0.848321), abs=1e-6)
 
 
-def test_whole_column_quantiles_are_exact_for_any_distribution(spark):
+def test_whole_column_quantiles_are_exact_for_any_distribution(spark, both_sizes):
     df = numbers(spark, **SAMPLES).repartition(5)
     for row in statistics.quantiles(df, list(SAMPLES), probabilities=PROBABILITIES).collect():
         expected = np.quantile(SAMPLES[row.column_name], list(PROBABILITIES.values()))
@@ -58,7 +58,11 @@ def test_degenerate_columns(spark):
     stats = statistics.describe(df, ["empty", "one", "flat"], tails=True)
     assert_same_rows(
         stats.select("column_name", "n", "median", "stddev", "skewness", "n_extreme", "is_normal"),
-        [("empty", 0, None, None, None, 0, False), ("one", 1, 4, None, None, 0, False), ("flat", 3, 0.1, 0, 0, 0, False)],
+        [
+            ("empty", 0, None, None, None, 0, False),
+            ("one", 1, 4, None, None, 0, False),
+            ("flat", 3, 0.1, 0, 0, 0, False),
+        ],
         tolerance=0,
     )
 
@@ -78,7 +82,9 @@ def test_shapiro_wilk_reproduces_the_published_example(spark):
 def test_the_test_changes_with_the_sample_size(spark):
     samples = {n: np.random.default_rng(n).normal(size=n) for n in range(1, 24)}
     df = table(spark, "size int, x double", [(n, x) for n, sample in samples.items() for x in sample])
-    expected = [(n, None if n < 3 else plain.shapiro(x)[1] if n < 20 else plain.omnibus_p(x)) for n, x in samples.items()]
+    expected = [
+        (n, None if n < 3 else plain.shapiro(x)[1] if n < 20 else plain.omnibus_p(x)) for n, x in samples.items()
+    ]
     assert_same_rows(statistics.describe(df, ["x"], ["size"]).select("size", "p_value"), expected, 1e-6)
 
 
@@ -93,7 +99,9 @@ def test_groups_and_whole_columns_choose_alike(spark, both_sizes):
         "minmax": random.uniform(1, 50, 500),
     }
     expected = [(method, method) for method in samples]
-    assert_same_rows(choose_scalings(numbers(spark, **samples), list(samples)).select("column_name", "method"), expected)
+    assert_same_rows(
+        choose_scalings(numbers(spark, **samples), list(samples)).select("column_name", "method"), expected
+    )
     grouped = table(spark, "g string, x double", [(name, x) for name, sample in samples.items() for x in sample])
     assert_same_rows(choose_scalings(grouped, ["x"], ["g"]).select("g", "method"), expected)
 

@@ -72,7 +72,9 @@ def test_cleaning_impact_report(spark, data_dir, raw):
         filled, _ = plain.fill(before)
         _, low, high, flags = plain.bounds(filled)
         after = filled.clip(low, high)
-        expected.append((name, before.isna().sum(), flags.sum(), before.mean(), before.std(), after.mean(), after.std()))
+        expected.append(
+            (name, before.isna().sum(), flags.sum(), before.mean(), before.std(), after.mean(), after.std())
+        )
     assert_same_rows(cleaning.cleaning_impact_report(spark, data_dir), expected)
 
 

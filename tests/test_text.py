@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from tests.brute_force import texts as plain
 from tests.support import assert_same_rows, table
-from tidyloom.functions.text import clean_text, index_words, split_run
+from tidyloom.functions.splitting import split_texts, word_tree
+from tidyloom.functions.text import clean_text
 from tidyloom.operators.text import components, sentiment, vectors, weights, words
-from tidyloom.operators.text.new_words import find_new_words
+from tidyloom.operators.text.new_words import find_new_words, guess_word_classes
 from tidyloom.operators.text.segment import tokenize
 from tidyloom.operators.text.word_lists import stop_words
 from tidyloom.operators.text.words import Language
@@ -35,10 +36,14 @@ def lines(spark, *texts):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.text("甲乙丙", min_size=1, max_size=4), st.integers(1, 4), min_size=1), st.text("甲乙丙丁", min_size=1))
+@given(
+    st.dictionaries(st.text("甲乙丙", min_size=1, max_size=4), st.integers(1, 4), min_size=1), st.text("甲乙丙丁", min_size=1)
+)
 def test_the_split_is_the_best_one_with_ties_to_longer_words(entries, run):
     total = sum(entries.values())
-    assert split_run(run, index_words(entries.items()), total) == plain.best_split(run, entries, total)[1]
+    best = plain.best_split(run, entries, total)[1]
+    found = split_texts([run, None, f"{run}Ab😀{run}"], word_tree(entries, total))
+    assert found.to_pylist() == [best, [], [*best, "Ab", *best]]
 
 
 def test_cleaning_keeps_the_length_in_code_points(spark):
@@ -68,7 +73,9 @@ def test_user_dictionary_lines(spark, lexicon, both_sizes):
 def test_stop_words_from_a_file_or_only_built_in(spark, tmp_path):
     assert stop_words(spark, str(tmp_path / "absent.txt")).count() == 41
     (tmp_path / "stop.txt").write_text("﻿The\r\n\n　a b\t\n的\n", "utf-8")
-    assert_same_rows(stop_words(spark, str(tmp_path / "stop.txt")).where("NOT is_builtin"), [("The", False), ("a b", False)])
+    assert_same_rows(
+        stop_words(spark, str(tmp_path / "stop.txt")).where("NOT is_builtin"), [("The", False), ("a b", False)]
+    )
 
 
 def test_tfidf_of_a_worked_example(spark, lexicon):
@@ -79,7 +86,13 @@ def test_tfidf_of_a_worked_example(spark, lexicon):
 
 @pytest.mark.parametrize(
     ("polarities", "label"),
-    [([1, 1, -1, -1, -1], "negative"), ([1, -1], "neutral"), ([1, 1, 1, -1, -1, 0], "positive"), ([None], "neutral"), ([-1], "negative")],
+    [
+        ([1, 1, -1, -1, -1], "negative"),
+        ([1, -1], "neutral"),
+        ([1, 1, 1, -1, -1, 0], "positive"),
+        ([None], "neutral"),
+        ([-1], "negative"),
+    ],
 )
 def test_ties_fall_to_the_prior_with_inclusive_thresholds(spark, lexicon, tmp_path, polarities, label):
     language, docs = Language.load(lexicon), documents(spark, "美好美好失败", None, "美好麻烦")
@@ -137,5 +150,12 @@ def test_words_held_out_of_the_lexicon_are_found_again(spark, data_dir):
     held_out = dict(lexicon.where(is_held_out).join(used, "word", "left_semi").select("word", "pos").collect())
     found = dict(find_new_words(docs, lexicon.where(f"NOT ({is_held_out})")).select("word", "pos").collect())
     recovered = held_out.keys() & found.keys()
-    print(len(held_out), len(found), len(recovered), np.mean([held_out[w] == found[w] for w in recovered]), np.mean([held_out[w] == 'n' for w in recovered]))
-    assert len(recovered) > 0.5 * len(held_out)
+    assert len(recovered) > 0.7 * len(held_out)
+
+
+def test_word_classes_are_learned_from_spelling(spark):
+    stems = [chr(0x5000 + at) for at in range(300)]
+    entries = [(stem + "们", 1, "n") for stem in stems] + [(stem + "化", 1, "v") for stem in stems[:100]]
+    lexicon = table(spark, "word string, freq long, pos string", entries)
+    guessed = guess_word_classes(table(spark, "word string", [["绿化"], ["人们"], ["未知"]]), lexicon)
+    assert_same_rows(guessed, [("绿化", "v"), ("人们", "n"), ("未知", "n")])

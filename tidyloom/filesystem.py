@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.isDirectory(location)
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
     system, location = _resolve(spark, path)

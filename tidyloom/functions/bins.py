@@ -2,8 +2,8 @@
 
 A first pass counts the values in bins of about 3% relative width. Cumulative counts tell which bins
 hold the wanted ranks. Each further pass splits only those bins, until each holds one distinct value.
-A pass gains 12 of a double's 53 bits, so two or three passes are usual and six always suffice. Tasks
-exchange nothing but counts, however many values there are and however they are skewed.
+A pass gains at least 12 of a double's 53 bits, so two or three passes are usual and six always suffice.
+Tasks exchange nothing but counts, however many values there are and however they are skewed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FAN_OUT = 4096
+# A bin with at most this many values is split down to its distinct values at once.
+SMALL_BIN = 65_536
 FINEST_SPLIT = 2**50
 
 
@@ -20,11 +22,10 @@ def magnitude_bin() -> Column:
     return F.expr("if(value = 0, 0D, signum(value) * (double(floor(ln(abs(value)) * 32)) + 32768))")
 
 
-def sub_bin(low: Column, high: Column, size: Column) -> Column:
-    """The part of the bin [low, high] that holds ``value``. A bin with few values is split completely."""
-    parts = F.when(size > FAN_OUT, FAN_OUT).otherwise(FINEST_SPLIT)
-    return F.floor((F.col("value") - low) / (high - low) * parts)
+def sub_bin_sql(low: str, high: str, size: str) -> str:
+    """The part of the bin from ``low`` to ``high``, which holds ``size`` values, that ``value`` falls into."""
+    return f"floor((value - {low}) / ({high} - {low}) * if({size} > {SMALL_BIN}, {FAN_OUT}D, {FINEST_SPLIT}D))"
 
 
 def bin_contents() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
+    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]

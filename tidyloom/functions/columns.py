@@ -12,6 +12,12 @@ _FLOATING = (T.FloatType, T.DoubleType)
 _CATEGORICAL = (T.StringType, T.BooleanType)
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType, T.DayTimeIntervalType)
 
+# Options for Spark's text formats, whose defaults stop at milliseconds.
+MICROSECOND_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def quote(name: str) -> str:
     """A column name as SQL text, safe for dots, spaces and backticks."""
@@ -46,10 +52,10 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[f"{known_sql(field)} AS {quote(field.name)}" for field in df.schema])
 
 
-def double_array(values: Iterable[float | None]) -> Column:
-    """An array literal, sent to the JVM as one piece of text however long it is."""
+def per_slot_sql(values: Iterable[float | None]) -> str:
+    """SQL that picks each cell's own number, by its ``slot``, from one number per column."""
     items = ("double(NULL)" if value is None else f"double('{float(value)!r}')" for value in values)
-    return F.expr(f"array({', '.join(items)})")
+    return f"array({', '.join(items)})[slot]"
 
 
 def string_array(values: Iterable[str]) -> Column:

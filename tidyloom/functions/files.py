@@ -44,8 +44,7 @@ def utf8_text(content: Column | str) -> Column:
 
 
 def unless_missing(cell: Column) -> Column:
-    markers = F.split(F.lit("\t".join(MISSING_MARKERS)), "\t")
-    return F.when(~F.array_contains(markers, cell), cell)
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
 def is_decimal(cell: Column) -> Column:

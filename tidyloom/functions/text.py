@@ -1,24 +1,15 @@
-"""Character classes of the text jobs, and the splitting of one text against a dictionary."""
+"""The character classes of the text jobs."""
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that make up words; every other character only separates them.
-HAN = r"一-龥"
+# Words consist of ASCII letters or of the Han characters in this range; all others only separate words.
+FIRST_HAN, LAST_HAN = 0x4E00, 0x9FA5
+HAN = rf"\u{FIRST_HAN:x}-\u{LAST_HAN:x}"
 LATIN = "a-zA-Z"
 
-_RUNS = re.compile(f"([{LATIN}]+)|([{HAN}]+)")
-_TIE = 1e-9
-
-# Word frequencies, plus every proper prefix of a word with frequency 0 so that a search can stop early.
-WordIndex = dict[str, float]
-
 
 def clean_text(text: Column | str, letters: str = HAN + LATIN) -> Column:
     """Replace each code point outside the regular-expression class ``letters`` by one space."""
@@ -28,47 +19,3 @@ def clean_text(text: Column | str, letters: str = HAN + LATIN) -> Column:
 def runs_of(text: Column | str, letters: str, min_length: int = 1) -> Column:
     """The maximal runs of ``letters`` in a text."""
     return F.regexp_extract_all(text, F.lit(f"[{letters}]{{{min_length},}}"), 0)
-
-
-def index_words(entries: Iterable[tuple[str, float]]) -> WordIndex:
-    frequencies = dict(entries)
-    return {word[:end]: 0 for word in frequencies for end in range(1, len(word))} | frequencies
-
-
-def split_run(run: str, index: WordIndex, total: float) -> list[str]:
-    """The split with the greatest product of word probabilities; on a tie the longer first word wins.
-
-    Where no word starts, the character stands alone with frequency 1.
-    """
-    size, penalty = len(run), math.log(total)
-    best, cut = [0.0] * (size + 1), [0] * size
-    for start in range(size - 1, -1, -1):
-        top, chosen = -math.inf, 0
-        for end in range(start + 1, size + 1):
-            frequency = index.get(run[start:end])
-            if frequency is None:
-                break
-            if frequency:
-                score = math.log(frequency) + best[end]
-                if score >= top - _TIE:
-                    top, chosen = max(top, score), end
-        best[start], cut[start] = (top - penalty, chosen) if chosen else (best[start + 1] - penalty, start + 1)
-    words, start = [], 0
-    while start < size:
-        words.append(run[start : cut[start]])
-        start = cut[start]
-    return words
-
-
-def split_text(text: str | None, index: WordIndex, total: float) -> list[str]:
-    """A text's tokens in reading order: Latin runs whole, Han runs split against the dictionary."""
-    tokens = []
-    for latin, han in _RUNS.findall(text or ""):
-        tokens += [latin] if latin else split_run(han, index, total)
-    return tokens
-
-
-def frequency_to_keep_whole(word: str, index: WordIndex, total: int) -> int:
-    """The smallest whole frequency at which ``word`` beats its present best split."""
-    pieces = split_run(word, index, total)
-    return 1 + math.prod(index.get(piece) or 1 for piece in pieces) // total ** (len(pieces) - 1)

@@ -63,7 +63,9 @@ def audio_features(files: DataFrame) -> DataFrame:
 
     def frames_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frames = [frame for file in batch.to_pylist() for frame in _measure_frames(file["file_id"], file["file_bytes"])]
+            frames = [
+                frame for file in batch.to_pylist() for frame in _measure_frames(file["file_id"], file["file_bytes"])
+            ]
             yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, frame)) for frame in frames], arrow_schema)
 
     audio = classify_by_name(files).where("kind = 'audio'")

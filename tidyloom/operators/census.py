@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyloom.functions.columns import known_sql, quote, quoted, scalar_columns, slot_name
+from tidyloom.functions.columns import known_sql, quoted, scalar_columns, slot_name
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, redundancy_flags
 from tidyloom.runtime import local_table
 
@@ -20,7 +20,8 @@ def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str, name: str
     """One row per column with ``n_rows`` and a count, given as SQL with ``{0}`` for the column's values."""
     counts = ", ".join(aggregate.format(known_sql(df.schema[column])) for column in columns)
     totals = df.selectExpr("count(*) AS n_rows", f"cast(array({counts}) AS array<bigint>) AS counts")
-    return totals.selectExpr("n_rows", f"posexplode(counts) AS (slot, {name})").select(slot_name(columns), "n_rows", name)
+    numbered = totals.selectExpr("n_rows", f"posexplode(counts) AS (slot, {name})")
+    return numbered.select(slot_name(columns), "n_rows", name)
 
 
 def missing_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Data
     """One row per group with each column's commonest known value, the smallest on a tie."""
     counts, holders = _value_counts(df, columns, by)
     commonest = [
-        F.expr(f"min(struct(-_n, {value})) FILTER (WHERE slot = {slot} AND {value} IS NOT NULL).{value} AS {quote(name)}")
+        F.expr(f"min(struct(-_n, {value})) FILTER (WHERE slot = {slot} AND {value} IS NOT NULL)")[value].alias(name)
         for slot, (name, value) in enumerate(zip(columns, holders))
     ]
     return counts.groupBy(*quoted(by)).agg(*commonest)

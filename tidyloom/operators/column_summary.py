@@ -1,29 +1,31 @@
 """Exact statistics of whole columns, all columns together, in a few aggregations without a sort.
 
-Only bin counts are collected between the passes; their number does not grow with the table.
+Only bin counts are collected between the passes; their number is bounded whatever the table's size.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import zip_longest
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.bins import FINEST_SPLIT, bin_contents, magnitude_bin, sub_bin
-from tidyloom.functions.columns import double_array, numbered_cells
+from tidyloom.functions.bins import FINEST_SPLIT, bin_contents, magnitude_bin, sub_bin_sql
+from tidyloom.functions.columns import numbered_cells, per_slot_sql
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST
 from tidyloom.functions.rules import Rules
 from tidyloom.runtime import concurrently, local_table
 
 # Wider tables are summarised in slices, which bounds both the generated code and the collected counts.
-_COLUMNS_PER_SCAN = 64
-_LOG_MOMENTS = {"log_var_pop": F.var_pop, "log_skew_pop": F.skewness, "log_kurt_pop": F.kurtosis}
+_COLUMNS_PER_SCAN = 32
+
+# One column's bins in ascending order, as an array per aggregate. Missing cells form a last bin of NaN.
+_Counts = dict[str, np.ndarray]
 
 
 class _Bin(NamedTuple):
@@ -34,48 +36,43 @@ class _Bin(NamedTuple):
     size: int | None = None
     below: int | None = None
 
-    def holds(self, rank: int) -> bool:
-        return self.below <= rank < self.below + self.size
-
 
 @dataclass
 class _RankSearch:
-    """The bins of one column that hold the wanted ranks."""
+    """For each wanted rank of one column, the narrowest bin known to hold it."""
 
-    ranks: set[int]
-    bins: list[_Bin] = field(default_factory=list)
+    bins: dict[int, _Bin]
 
     @property
     def open_bins(self) -> list[_Bin]:
-        return [found for found in self.bins if found.low < found.high]
-
-    def add(self, counts: Iterable[dict], below: int) -> None:
-        for count in sorted(counts, key=lambda count: count["low"]):
-            found = _Bin(count["low"], count["high"], count["size"], below)
-            if any(map(found.holds, self.ranks)):
-                self.bins.append(found)
-            below += found.size
+        return sorted({found for found in self.bins.values() if found.low < found.high})
 
-    def narrow(self, counts: Sequence[dict]) -> None:
-        for parent in self.open_bins:
-            self.bins.remove(parent)
-            parts = (c for c in counts if c["bin"] is not None and parent.low <= c["low"] <= parent.high)
-            self.add(parts, parent.below)
+    def narrow(self, counts: _Counts) -> None:
+        for rank, parent in self.bins.items():
+            if parent.low < parent.high:
+                inside = (counts["low"] >= parent.low) & (counts["high"] <= parent.high)
+                low, high, size = (counts[name][inside] for name in ("low", "high", "size"))
+                ends = parent.below + size.cumsum()
+                at = ends.searchsorted(rank, "right")
+                self.bins[rank] = _Bin(float(low[at]), float(high[at]), int(size[at]), int(ends[at] - size[at]))
 
-    def value_at(self, place: float) -> float:
-        low, high = (next(b.low for b in self.bins if b.holds(side(place))) for side in (math.floor, math.ceil))
-        return low if low == high else low + (high - low) * (place - math.floor(place))
+    def around(self, place: float) -> list[float]:
+        return [self.bins[side(place)].low for side in (math.floor, math.ceil)]
 
 
 def summarize_columns(
     df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], rules: Rules, tails: bool
 ) -> DataFrame:
-    """The base statistics of ``statistics.describe`` as a local table with one row per column."""
+    """The base statistics of ``statistics.describe`` as a local table with one row per column.
+
+    Each quantile also comes as ``<name>_between``: the two neighbouring values that it interpolates.
+    """
     doubles = ["mean", "min_value", "max_value", *probabilities, "var_pop", "skew_pop", "kurt_pop", "mean_abs_dev"]
-    types = {"column_name": "string", "n_rows": "long", "n": "long", "few_values": "array<double>"}
-    types.update(dict.fromkeys(doubles, "double"))
+    arrays = ["few_values", *[f"{name}_between" for name in probabilities]]
+    types = {"column_name": "string", "n_rows": "long", "n": "long"}
+    types |= dict.fromkeys(doubles, "double") | dict.fromkeys(arrays, "array<double>")
     if tails:
-        types.update(dict.fromkeys(_LOG_MOMENTS, "double"), n_extreme="long")
+        types |= {"n_extreme": "long", "log_var_pop": "double", "log_skew_pop": "double", "log_kurt_pop": "double"}
 
     def summarize_slice(names: Sequence[str]) -> list[dict]:
         summaries = _summarize(df, names, probabilities)
@@ -89,102 +86,107 @@ def summarize_columns(
     return local_table(df.sparkSession, rows, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
-def _count_bins(cells: DataFrame, bin_of_value: Column, *extras: Column) -> dict[int, list[dict]]:
-    counts = cells.groupBy("slot", bin_of_value.alias("bin")).agg(*bin_contents(), *extras)
-    by_slot = defaultdict(list)
-    for count in counts.toArrow().to_pylist():
-        by_slot[count["slot"]].append(count)
-    return by_slot
-
-
-def _per_slot(values: Iterable[float | None]) -> Column:
-    return double_array(values)[F.col("slot")]
-
-
-def _open_sub_bin(searches: Sequence[_RankSearch]) -> Column:
-    """Numbers the parts of every open bin; values outside those bins get null."""
-    choices = [F.lit(None).cast("long")]
-    for index, bins in enumerate(zip_longest(*[search.open_bins for search in searches], fillvalue=_Bin())):
-        low, high, size = (_per_slot(values) for values in list(zip(*bins))[:3])
-        choices.append(F.when(F.col("value").between(low, high), sub_bin(low, high, size) + 2 * index * FINEST_SPLIT))
-    return F.coalesce(*choices)
-
-
 def _summarize(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]) -> list[dict]:
-    cells = numbered_cells(df, columns)
-    counts = _count_bins(cells, magnitude_bin(), F.sum("value").alias("total"))
     summaries, searches = [], []
-    for slot, name in enumerate(columns):
-        summary, search = _first_look(counts[slot], probabilities.values())
+    for name, counts in zip(columns, _count_bins(df, columns, magnitude_bin(), ["sum(value) AS total"])):
+        summary, search = _first_look(counts, probabilities.values())
         summaries.append({"column_name": name, **summary})
         searches.append(search)
 
     # With the means known, the first narrowing pass also sums the powers of the deviations.
-    if any(summary["n"] and summary["min_value"] < summary["max_value"] for summary in summaries):
-        centered = cells.withColumn("d", F.col("value") - _per_slot(s.get("mean") for s in summaries))
-        terms = {"d1": "abs(d)", "d2": "d * d", "d3": "d * d * d", "d4": "d * d * d * d"}
-        sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
-        counts = _count_bins(centered, _open_sub_bin(searches), *sums)
-        for slot, (summary, search) in enumerate(zip(summaries, searches)):
-            search.narrow(counts[slot])
-            if summary["n"]:
-                means = (sum(count[name] or 0.0 for count in counts[slot]) / summary["n"] for name in terms)
-                summary.update(_shape(*means))
-    while any(search.open_bins for search in searches):
-        unsettled = {name: search for name, search in zip(columns, searches) if search.open_bins}
-        counts = _count_bins(numbered_cells(df, list(unsettled)), _open_sub_bin(list(unsettled.values())))
-        for slot, search in enumerate(unsettled.values()):
-            search.narrow(counts[slot])
+    pending = [at for at, one in enumerate(summaries) if one["n"] and one["min_value"] < one["max_value"]]
+    sums = _power_sums(f"value - {per_slot_sql(summaries[at]['mean'] for at in pending)}")
+    while pending:
+        finer = _open_sub_bin([searches[at] for at in pending])
+        for at, counts in zip(pending, _count_bins(df, [columns[at] for at in pending], finer, sums)):
+            searches[at].narrow(counts)
+            if sums:
+                totals = [float(np.nansum(counts[f"power_{power}"])) for power in range(5)]
+                summaries[at] |= _shape(totals, summaries[at]["n"])
+        pending, sums = [at for at in pending if searches[at].open_bins], []
 
     for summary, search in zip(summaries, searches):
         n = summary["n"]
-        if n:
-            summary.update({name: search.value_at(p * (n - 1)) for name, p in probabilities.items()})
+        for name, probability in probabilities.items() if n else ():
+            place = probability * (n - 1)
+            low, high = summary[f"{name}_between"] = search.around(place)
+            summary[name] = low if low == high else low + (high - low) * (place - math.floor(place))
         if n < MIN_FOR_MOMENT_TEST:
-            summary["few_values"] = [search.value_at(rank) for rank in range(n)]
+            summary["few_values"] = [search.bins[rank].low for rank in range(n)]
     return summaries
 
 
-def _first_look(counts: Sequence[dict], probabilities: Iterable[float]) -> tuple[dict, _RankSearch]:
-    known = sorted((count for count in counts if count["low"] is not None), key=lambda count: count["low"])
-    n = sum(count["size"] for count in known)
-    summary = {"n_rows": sum(count["size"] for count in counts), "n": n, "n_extreme": 0}
-    if n:
-        low, high = known[0]["low"], known[-1]["high"]
-        mean = low if low == high else sum(count["total"] for count in known) / n
-        summary.update(min_value=low, max_value=high, mean=mean, var_pop=0.0, mean_abs_dev=0.0)
-    ranks = {side(p * (n - 1)) for p in probabilities for side in (math.floor, math.ceil)}
-    search = _RankSearch(ranks if n >= MIN_FOR_MOMENT_TEST else set(range(n)))
-    search.add(known, 0)
-    return summary, search
+def _count_bins(df: DataFrame, columns: Sequence[str], bin_of_value: Column, extras: Sequence[str]) -> list[_Counts]:
+    bins = numbered_cells(df, columns).groupBy("slot", bin_of_value.alias("bin"))
+    table = bins.agg(*bin_contents(), *map(F.expr, extras)).drop("bin").toArrow().sort_by("low")
+    arrays = {name: table[name].to_numpy() for name in table.column_names}
+    return [{name: array[arrays["slot"] == slot] for name, array in arrays.items()} for slot in range(len(columns))]
+
 
+def _first_look(counts: _Counts, probabilities: Iterable[float]) -> tuple[dict, _RankSearch]:
+    known = ~np.isnan(counts["low"])
+    n = int(counts["size"][known].sum())
+    summary = {"n_rows": int(counts["size"].sum()), "n": n, "n_extreme": 0}
+    if not n:
+        return summary, _RankSearch({})
+    low, high = float(counts["low"][0]), float(counts["high"][known][-1])
+    mean = low if low == high else sum(counts["total"][known].tolist()) / n
+    ranks = {side(probability * (n - 1)) for probability in probabilities for side in (math.floor, math.ceil)}
+    search = _RankSearch(dict.fromkeys(ranks if n >= MIN_FOR_MOMENT_TEST else range(n), _Bin(low, high, n, 0)))
+    search.narrow(counts)
+    return summary | {"min_value": low, "max_value": high, "mean": mean, "var_pop": 0.0, "mean_abs_dev": 0.0}, search
 
-def _shape(mean_distance: float, second: float, third: float, fourth: float) -> dict:
-    shape = {"mean_abs_dev": mean_distance, "var_pop": second}
-    if second * second > 0:
-        shape.update(skew_pop=third / (second * math.sqrt(second)), kurt_pop=fourth / (second * second) - 3)
-    return shape
 
+def _open_sub_bin(searches: Sequence[_RankSearch]) -> Column:
+    """Numbers the parts of every open bin. All values outside those bins share the number -1."""
+    choices = []
+    for index, bins in enumerate(zip_longest(*[search.open_bins for search in searches], fillvalue=_Bin())):
+        low, high, size, _ = map(per_slot_sql, zip(*bins))
+        part = f"{sub_bin_sql(low, high, size)} + {2 * index * FINEST_SPLIT}"
+        choices.append(f"if(value >= {low} AND value <= {high}, {part}, NULL)")
+    return F.expr(f"coalesce({', '.join([*choices, '-1L'])})")
 
-def tail_aggregates(median: Column, extreme_distance: Column) -> list[Column]:
-    """Count the extremes of ``value`` and take the moments of its logarithm, for choosing a scaling."""
-    extremes = F.count_if(F.abs(F.col("value") - median) > extreme_distance).alias("n_extreme")
-    return [extremes, *[moment(F.log1p("value")).alias(name) for name, moment in _LOG_MOMENTS.items()]]
+
+def _power_sums(deviation: str) -> list[str]:
+    """Sums of a deviation's absolute value and of its first four powers."""
+    terms = [f"abs({deviation})", *[" * ".join([f"({deviation})"] * power) for power in range(1, 5)]]
+    return [f"sum({term}) AS power_{power}" for power, term in enumerate(terms)]
+
+
+def _shape(power_sums: Sequence[float], n: int, prefix: str = "") -> dict:
+    """Moments about the mean from power sums about any point within a deviation or so of it."""
+    distance, shift, squares, cubes, fourths = (total / n for total in power_sums)
+    variance = max(squares - shift * shift, 0.0)
+    shape = {"mean_abs_dev": distance, "var_pop": variance}
+    if variance * variance > 0:
+        third = cubes - shift * (3 * squares - 2 * shift * shift)
+        fourth = fourths - shift * (4 * cubes - shift * (6 * squares - 3 * shift * shift))
+        shape |= {"skew_pop": third / (variance * math.sqrt(variance)), "kurt_pop": fourth / (variance * variance) - 3}
+    return {prefix + name: value for name, value in shape.items()}
 
 
 def _add_tails(df: DataFrame, summaries: Sequence[dict], rules: Rules) -> None:
-    """One more pass, over just the columns that have extremes or are right-skewed and above 1."""
+    """One more pass counts extremes, and takes the moments of ln(1 + x) for right-skewed columns above 1."""
 
-    def distance(summary: dict) -> float:
+    def limit(summary: dict) -> float:
         return rules.extreme_deviations * summary["mean_abs_dev"]
 
-    def has_tail(summary: dict) -> bool:
-        reach = max(summary["max_value"] - summary["median"], summary["median"] - summary["min_value"])
-        return reach > distance(summary) or (summary["min_value"] > 1 and summary.get("skew_pop", 0) > 0)
-
-    chosen = [summary for summary in summaries if summary["n"] and has_tail(summary)]
-    if chosen:
-        cells = numbered_cells(df, [summary["column_name"] for summary in chosen])
-        aggregates = tail_aggregates(_per_slot(s["median"] for s in chosen), _per_slot(map(distance, chosen)))
-        for row in cells.groupBy("slot").agg(*aggregates).collect():
-            chosen[row.slot].update(row.asDict())
+    def has_extremes(summary: dict) -> bool:
+        return max(summary["max_value"] - summary["median"], summary["median"] - summary["min_value"]) > limit(summary)
+
+    def log_center(summary: dict) -> float | None:
+        return math.log1p(summary["median"]) if summary["min_value"] > 1 and summary.get("skew_pop", 0) > 0.4 else None
+
+    chosen = [one for one in summaries if one["n"] and (has_extremes(one) or log_center(one))]
+    if not chosen:
+        return
+    medians, limits = per_slot_sql(one["median"] for one in chosen), per_slot_sql(map(limit, chosen))
+    centers = per_slot_sql(map(log_center, chosen))
+    cells = numbered_cells(df, [one["column_name"] for one in chosen]).selectExpr(
+        "slot",
+        f"abs(value - {medians}) > {limits} AS is_extreme",
+        f"if({centers} IS NULL, NULL, log1p(value) - {centers}) AS log_deviation",
+    )
+    totals = cells.groupBy("slot").agg(F.count_if("is_extreme"), *map(F.expr, _power_sums("log_deviation")))
+    for slot, n_extreme, *sums in totals.collect():
+        chosen[slot] |= {"n_extreme": n_extreme} | (_shape(sums, chosen[slot]["n"], "log_") if sums[0] else {})

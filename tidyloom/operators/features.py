@@ -58,7 +58,9 @@ def fit_components(df: DataFrame, columns: Sequence[str], n_components: int = 3)
         for component in range(n_components)
         for slot, name in enumerate(columns)
     ]
-    schema = "component int, column_name string, mean double, deviation double, loading double, explained_variance double"
+    schema = (
+        "component int, column_name string, mean double, deviation double, loading double, explained_variance double"
+    )
     return local_table(df.sparkSession, rows, schema)
 
 

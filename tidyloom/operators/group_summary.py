@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
-from tidyloom.functions.bins import bin_contents, magnitude_bin, sub_bin
+from tidyloom.functions.bins import bin_contents, magnitude_bin, sub_bin_sql
 from tidyloom.functions.columns import numbered_cells, quoted, slot_name
 from tidyloom.functions.rules import Rules
-from tidyloom.operators.column_summary import tail_aggregates
 from tidyloom.operators.joins import join_on, lookup
 from tidyloom.runtime import concurrently, materialize
 
@@ -81,11 +80,15 @@ def _by_counting(
     )
     summary = join_on(moments, quantiles, keys, "left")
     if tails:
-        distance = [F.avg(F.abs(F.col("value") - F.col("mean"))).alias("mean_abs_dev")]
-        extremes = tail_aggregates(F.col("median"), rules.extreme_deviations * F.col("mean_abs_dev"))
-        for aggregates in (distance, extremes):
+        distance = ["avg(abs(value - mean)) AS mean_abs_dev"]
+        extremes = [f"count_if(abs(value - median) > {rules.extreme_deviations}D * mean_abs_dev) AS n_extreme"]
+        logs = [
+            f"{moment}(log1p(value)) FILTER (WHERE min_value > 1) AS log_{name}"
+            for name, moment in (("var_pop", "var_pop"), ("skew_pop", "skewness"), ("kurt_pop", "kurtosis"))
+        ]
+        for aggregates in (distance + logs, extremes):
             summary = materialize(summary, "summary")
-            more = lookup(cells, summary, keys).groupBy(*quoted(keys)).agg(*aggregates)
+            more = lookup(cells, summary, keys).groupBy(*quoted(keys)).agg(*map(F.expr, aggregates))
             summary = join_on(summary, more, keys)
     return summary
 
@@ -118,7 +121,7 @@ def _quantiles_by_counting(cells: DataFrame, keys: Sequence[str], probabilities:
         bins = (
             lookup(cells, bins.where("low < high"), keys)
             .where("value BETWEEN low AND high")
-            .groupBy(*group, "n", "below", sub_bin(F.col("low"), F.col("high"), F.col("size")).alias("bin"))
+            .groupBy(*group, "n", "below", F.expr(sub_bin_sql("low", "high", "size")).alias("bin"))
             .agg(*bin_contents())
             .withColumn("below", F.col("below") + earlier("below"))
         )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import (
@@ -14,6 +14,7 @@ from tidyloom.functions.columns import (
     number,
     numeric_columns,
     quoted,
+    scalar_columns,
     temporal_columns,
 )
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, fill_choice
@@ -21,8 +22,9 @@ from tidyloom.operators import statistics
 from tidyloom.operators.census import missing_rates, modes
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
+from tidyloom.operators.prune import drop_logged
 from tidyloom.operators.series import Chunks, Series
-from tidyloom.runtime import concurrently
+from tidyloom.runtime import concurrently, materialize
 
 
 def fit_fill_values(
@@ -72,41 +74,74 @@ def interpolate(df: DataFrame, columns: Sequence[str], series: Series) -> DataFr
     return series.split(df).fill(df, interpolate=columns)
 
 
-def gap_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """The number of missing cells in each of ``columns`` that has any."""
-    rates = missing_rates(df, columns).collect() if columns else []
-    return {row.column_name: row.n_missing for row in rates if row.n_missing}
+def count_gaps(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and the number of missing cells in each of ``columns`` that has any."""
+    rates = missing_rates(df, columns).collect()
+    return rates[0].n_rows if rates else 0, {row.column_name: row.n_missing for row in rates if row.n_missing}
 
 
-def fill_auto(
-    df: DataFrame,
-    columns: Sequence[str],
-    series: Series | Chunks,
-    *,
-    in_time_order: bool = False,
-    rules: Rules = DEFAULT_RULES,
-) -> Logged:
-    """Fill each of ``columns`` with the method that its type and distribution call for.
+def fill_auto(df: DataFrame, columns: Sequence[str], series: Series, *, in_time_order: bool = False) -> Logged:
+    """Fill the gaps of ``columns`` as a ``Filler`` does, and log any that remain."""
+    n_rows, gaps = count_gaps(df, scalar_columns(df, columns))
+    as_double = df.withColumns({name: number(name) for name in numeric_columns(df, columns)})
+    return Filler(series, n_rows, in_time_order).repair(as_double, gaps)
+
+
+class Filler:
+    """Fills each column of one table, as often as needed, with the method its type and distribution call for.
 
     Numbers are interpolated if the rows are ``in_time_order``, and otherwise get their mean or median.
     Text and booleans get their commonest value. Dates and times are carried forward along ``series``.
     """
-    numbers, categories, dates = (kind(df, columns) for kind in (numeric_columns, categorical_columns, temporal_columns))
-    along_line, by_statistic = (numbers, []) if in_time_order else ([], numbers)
-    needs_order = bool(along_line or dates)
-    fitted, commonest, chunks = concurrently(
-        df.sparkSession,
-        lambda: fit_fill_values(df, by_statistic, rules=rules).collect() if by_statistic else [],
-        lambda: modes(df, categories).collect()[0].asDict() if categories else {},
-        lambda: series.split(df) if needs_order and isinstance(series, Series) else series,
-    )
-    filled = {row.column_name: F.coalesce(number(row.column_name), F.lit(row.fill_value)) for row in fitted}
-    filled.update({name: F.coalesce(column(name), F.lit(value)) for name, value in commonest.items()})
-    table = df.withColumns(filled)
-    if needs_order:
-        table = chunks.fill(table, interpolate=along_line, carry_forward=dates)
-
-    methods = {row.column_name: row.fill_method for row in fitted}
-    for method, names in (("interpolate", along_line), ("mode", categories), ("ffill", dates)):
-        methods.update(dict.fromkeys(names, method))
-    return Logged(table, [Decision(name, "impute", methods[name]) for name in columns if name in methods])
+
+    def __init__(self, series: Series, n_rows: int, in_time_order: bool = False, rules: Rules = DEFAULT_RULES) -> None:
+        self._series, self._n_rows, self._in_time_order, self._rules = series, n_rows, in_time_order, rules
+        self._chunks: Chunks | None = None
+        self._gaps_left: dict[str, int] = {}
+
+    def chunks(self, df: DataFrame) -> Chunks:
+        """The series' cuts, which are only sampled once something needs them."""
+        self._chunks = self._chunks or self._series.split(df, self._n_rows)
+        return self._chunks
+
+    def fill(self, df: DataFrame, gaps: Mapping[str, int]) -> tuple[Logged, dict[str, int]]:
+        """Fill the columns in ``gaps``, which counts their missing cells. Also returns the gaps that remain."""
+        numbers = numeric_columns(df, gaps)
+        categories, dates = categorical_columns(df, gaps), temporal_columns(df, gaps)
+        along_line, by_statistic = (numbers, []) if self._in_time_order else ([], numbers)
+        # Gaps that an earlier pass along the series left open would stay open, so they are not worth a sort.
+        by_order = [name for name in along_line + dates if gaps[name] != self._gaps_left.get(name)]
+        fitted, commonest, chunks = concurrently(
+            df.sparkSession,
+            lambda: fit_fill_values(df, by_statistic, rules=self._rules).collect() if by_statistic else [],
+            lambda: modes(df, categories).collect()[0].asDict() if categories else {},
+            lambda: self.chunks(df) if by_order else None,
+        )
+        filled = {row.column_name: F.coalesce(number(row.column_name), F.lit(row.fill_value)) for row in fitted}
+        filled |= {name: F.coalesce(column(name), F.lit(value)) for name, value in commonest.items()}
+        table = df.withColumns(filled)
+        left = {name: n for name, n in gaps.items() if n == self._n_rows or name in along_line + dates}
+        if by_order:
+            table, counted = _fill_in_order(table, by_order, chunks)
+            left |= counted
+        self._gaps_left = {name: n for name, n in left.items() if n}
+
+        methods = {row.column_name: row.fill_method for row in fitted}
+        for method, names in (("interpolate", along_line), ("mode", categories), ("ffill", dates)):
+            methods |= dict.fromkeys(names, method)
+        return Logged(table, [Decision(name, "impute", methods[name]) for name in gaps]), self._gaps_left
+
+    def repair(self, df: DataFrame, gaps: Mapping[str, int], drop: Collection[str] = ()) -> Logged:
+        """Drop the incomplete columns listed in ``drop``, fill the others once, and log what stays open."""
+        table, dropped = drop_logged(df, [Decision(name, "drop", "manual") for name in gaps if name in drop])
+        (table, filled), left = self.fill(table, {name: n for name, n in gaps.items() if name not in drop})
+        unresolved = [Decision(name, "unresolved", "missing", n) for name, n in left.items()]
+        return Logged(table, dropped + filled + unresolved)
+
+
+def _fill_in_order(df: DataFrame, columns: Sequence[str], chunks: Chunks) -> tuple[DataFrame, dict[str, int]]:
+    """Store the result, so that later passes need not sort again, and count its gaps on the way."""
+    filled = chunks.fill(df, interpolate=numeric_columns(df, columns), carry_forward=temporal_columns(df, columns))
+    gaps = Observation()
+    counts = [F.count_if(column(name).isNull()).alias(name) for name in columns]
+    return materialize(filled.observe(gaps, *counts), "filled"), gaps.get

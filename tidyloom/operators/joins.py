@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import column, quoted
-from tidyloom.runtime import fits_broadcast
+from tidyloom.runtime import fits_broadcast, materialize
 
 ROWS_PER_PIECE = 100_000
 _SAMPLE_RATE = 0.01
@@ -24,7 +24,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left_join`` to a table that has few rows per key, such as an aggregate."""
+    """``left_join`` to a table that has few rows per key, such as an aggregate.
+
+    Catalyst takes an aggregate to be as large as its input. One that seems too large to broadcast is
+    stored first to learn its true size, which usually spares the left side its shuffle.
+    """
+    if not fits_broadcast(right):
+        right = materialize(right, "lookup")
     return left_join(left, right, keys, right_may_be_skewed=False)
 
 

@@ -30,4 +30,5 @@ class Logged(NamedTuple):
 def log_table(spark: SparkSession, log: Iterable[Decision]) -> DataFrame:
     """Decisions as a table in one partition, so that a written log keeps its order."""
     rows = [(d.stage, d.column_name, d.action, d.reason, d.n_cells) for d in log]
-    return local_table(spark, rows, "stage int, column_name string, action string, reason string, n_cells long").coalesce(1)
+    schema = "stage int, column_name string, action string, reason string, n_cells long"
+    return local_table(spark, rows, schema).coalesce(1)

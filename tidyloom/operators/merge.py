@@ -88,7 +88,9 @@ def merge_chain(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
     return merged
 
 
-def left_enrich(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def left_enrich(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """A single merge, which fails instead of being skipped."""
     [step] = resolve_steps(left, [MergeStep("right", right, keys, columns)])
     if list(step.keys) != list(keys):
@@ -141,7 +143,11 @@ def stack(tables: Mapping[str, DataFrame], label: str = "source_table") -> DataF
 
 
 def attach_summary(
-    base: DataFrame, detail: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], counts: Sequence[str] = ()
+    base: DataFrame,
+    detail: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    counts: Sequence[str] = (),
 ) -> DataFrame:
     """Add aggregates over the ``detail`` rows of each key, which never multiplies the rows of ``base``.
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import named_cells, number, quoted
+from tidyloom.functions.columns import named_cells, number
 from tidyloom.functions.rules import DEFAULT_RULES, TREATMENTS, Rules, clipped, is_outside, outlier_bounds
 from tidyloom.operators import statistics
 from tidyloom.operators.joins import lookup
@@ -24,14 +24,10 @@ Treatment = str | Mapping[str, str]
 
 
 class Detection(NamedTuple):
-    """A table, perhaps with helper columns, and the condition that flags each column's outliers in it.
-
-    ``auto_bounds`` holds the result of ``fit_bounds(..., "auto")`` if the detector has already fitted it.
-    """
+    """A table, perhaps with helper columns, and the condition that flags each column's outliers in it."""
 
     table: DataFrame
     flags: dict[str, Column]
-    auto_bounds: DataFrame | None = None
 
 
 def fit_bounds(
@@ -72,13 +68,11 @@ def outlying_cells(
 
 
 def detect_by_bounds(
-    df: DataFrame, columns: Sequence[str], detector: str = "auto", rules: Rules = DEFAULT_RULES
+    df: DataFrame, stats: DataFrame, detector: str = "auto", rules: Rules = DEFAULT_RULES
 ) -> Detection:
-    """Flag the cells outside bounds fitted on the whole table."""
-    bounds = fit_bounds(df, columns, detector, rules=rules)
-    _, parameters = statistics.attach(df, bounds, columns, BOUNDS)
-    flags = {name: is_outside(number(name), parameters[name]) for name in columns}
-    return Detection(df, flags, bounds if detector == "auto" else None)
+    """Flag the cells outside the bounds that follow from whole-column ``statistics.describe`` results."""
+    parameters = statistics.as_literals(stats.withColumns(outlier_bounds(detector, rules)), BOUNDS)
+    return Detection(df, {name: is_outside(number(name), bounds) for name, bounds in parameters.items()})
 
 
 def count_flags(detection: Detection) -> dict[str, int]:
@@ -88,7 +82,9 @@ def count_flags(detection: Detection) -> dict[str, int]:
     return dict(zip(detection.flags, counts))
 
 
-def treat(detection: Detection, treatment: Treatment = "null", rules: Rules = DEFAULT_RULES) -> Logged:
+def treat(
+    detection: Detection, stats: DataFrame, treatment: Treatment = "null", rules: Rules = DEFAULT_RULES
+) -> Logged:
     """Blank, clip, average or keep the flagged cells, and log each column that has any.
 
     "mean" is the mean of all the column's values, outliers included. "clip" always uses the bounds that
@@ -100,15 +96,19 @@ def treat(detection: Detection, treatment: Treatment = "null", rules: Rules = DE
     chosen = {name: choice if choice in TREATMENTS else "null" for name, choice in asked.items()}
 
     results = {name: number(name) for name in flags}
-    results.update({name: F.when(~flags[name], results[name]) for name in chosen if chosen[name] == "null"})
-    replaced = [name for name in chosen if chosen[name] in ("clip", "mean")]
-    if replaced:
-        bounds = fit_bounds(df, replaced, rules=rules) if detection.auto_bounds is None else detection.auto_bounds
-        _, parameters = statistics.attach(df, bounds, replaced, ("mean", *BOUNDS))
-        for name, fitted in parameters.items():
-            value = results[name]
-            if chosen[name] == "clip":
-                results[name] = F.when(is_outside(value, fitted), clipped(value, fitted)).otherwise(value)
-            else:
-                results[name] = F.when(flags[name], fitted["mean"]).otherwise(value)
+    parameters = statistics.as_literals(stats.withColumns(outlier_bounds("auto", rules)), ("mean", *BOUNDS))
+    for name, choice in chosen.items():
+        value, fitted = results[name], parameters[name]
+        if choice == "clip":
+            results[name] = F.when(is_outside(value, fitted), clipped(value, fitted)).otherwise(value)
+        elif choice != "keep":
+            results[name] = F.when(flags[name], fitted["mean"] if choice == "mean" else None).otherwise(value)
     return Logged(df.withColumns(results), [Decision(name, "outlier", chosen[name], counts[name]) for name in chosen])
+
+
+def treat_outliers(
+    df: DataFrame, columns: Sequence[str], treatment: Treatment = "null", rules: Rules = DEFAULT_RULES
+) -> Logged:
+    """Find outliers with the detector that suits each column, and treat them."""
+    stats = statistics.describe(df, columns, rules=rules)
+    return treat(detect_by_bounds(df, stats, rules=rules), stats, treatment, rules)

@@ -6,6 +6,7 @@ Missing values stay missing, and a constant column becomes 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.boxcox import fit_exponent_to_bins
-from tidyloom.functions.columns import named_cells, number, quoted
+from tidyloom.functions.columns import named_cells, number, numbered_cells, per_slot_sql, quoted
 from tidyloom.functions.rules import (
     DEFAULT_RULES,
     SCALINGS,
@@ -27,7 +28,7 @@ from tidyloom.functions.rules import (
 from tidyloom.operators import statistics
 from tidyloom.operators.joins import join_on, lookup
 from tidyloom.operators.log import Decision, Logged
-from tidyloom.runtime import local_table, materialize
+from tidyloom.runtime import local_table, materialize, pin
 
 PARAMETERS = ("method", "center", "divisor", "exponent", "min_value", "max_value")
 _LOG_BINS = 2048
@@ -47,7 +48,7 @@ def fit_scalings(
     by: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The ``PARAMETERS`` of each group and column.
+    """The ``PARAMETERS`` of each group and column, beside the statistics that they came from.
 
     ``method`` is one of ``SCALINGS``, "auto", or a mapping that overrides "auto" for some columns.
     Box-Cox falls back to min-max where a value is not positive or all values are equal.
@@ -65,11 +66,8 @@ def fit_scalings(
         stats = choose_scalings(df, columns, by, rules)
     chosen = F.coalesce(_by_column_name(overrides, "string"), "method")
     unfit = (chosen == "boxcox") & F.expr("(ln(min_value) < ln(max_value)) IS NOT TRUE")
-    fitted = (
-        stats.withColumn("method", F.when(unfit, "minmax").otherwise(chosen))
-        .withColumns({**scaling_parameters(), "exponent": F.lit(None).cast("double")})
-        .select(*quoted(by), "column_name", *PARAMETERS)
-    )
+    settled = stats.withColumn("method", F.when(unfit, "minmax").otherwise(chosen))
+    fitted = settled.withColumns({**scaling_parameters(), "exponent": F.lit(None).cast("double")})
     if not by:
         return _with_column_exponents(df, fitted)
     may_need_exponents = method == "boxcox" or method not in SCALINGS
@@ -81,42 +79,38 @@ def _by_column_name(values: Mapping[str, object], kind: str) -> Column:
     return F.coalesce(*matches, F.lit(None).cast(kind))
 
 
-def _log_histograms(df: DataFrame, fitted: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One pass that condenses each Box-Cox sample, of any size, into the moments of narrow bins."""
-    keys = [*by, "column_name"]
-    ranges = fitted.where("method = 'boxcox'").selectExpr(*quoted(keys), "ln(min_value) AS low", "ln(max_value) AS high")
-    logs = lookup(named_cells(df, columns, by).withColumn("value", F.ln("value")), ranges, keys)
+def _log_histograms(cells: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
+    """One pass that condenses the logarithms of samples of any size into the moments of narrow bins."""
+    logs = cells.selectExpr(*quoted(keys), "ln(value) AS x", f"{low} AS low", f"{high} AS high")
     return (
         logs.where("value IS NOT NULL AND low IS NOT NULL")
-        .groupBy(*quoted(keys), F.expr(f"floor((value - low) / (high - low) * {_LOG_BINS}) AS bin"))
-        .agg(F.expr("array(double(count(*)), avg(value), stddev_pop(value), coalesce(skewness(value), 0D)) AS moments"))
+        .groupBy(*quoted(keys), F.expr(f"floor((x - low) / (high - low) * {_LOG_BINS}) AS bin"))
+        .agg(F.expr("array(double(count(*)), avg(x), stddev_pop(x), coalesce(skewness(x), 0D)) AS moments"))
     )
 
 
-def _exponent(bins: Sequence[np.ndarray]) -> float:
-    moments = np.stack(bins)
+def _exponent(bins: pd.Series) -> float:
+    moments = np.stack(bins.tolist())
     return fit_exponent_to_bins(*moments[np.argsort(moments[:, 1])].T)
 
 
 def _with_column_exponents(df: DataFrame, fitted: DataFrame) -> DataFrame:
-    rows = fitted.collect()
-    fitted = local_table(df.sparkSession, rows, fitted.schema)
-    columns = [row.column_name for row in rows if row.method == "boxcox"]
-    if not columns:
-        return fitted
-    bins = _log_histograms(df, fitted, columns, ()).toArrow().to_pandas()
-    exponents = {name: _exponent(moments.tolist()) for name, moments in bins.groupby("column_name")["moments"]}
-    return fitted.withColumn("exponent", _by_column_name(exponents, "double"))
+    rows = [row.asDict() for row in fitted.collect()]
+    wanted = [row for row in rows if row["method"] == "boxcox"]
+    if wanted:
+        cells = numbered_cells(df, [row["column_name"] for row in wanted])
+        low, high = (per_slot_sql(math.log(row[end]) for row in wanted) for end in ("min_value", "max_value"))
+        for slot, bins in _log_histograms(cells, ["slot"], low, high).toArrow().to_pandas().groupby("slot"):
+            wanted[slot]["exponent"] = _exponent(bins["moments"])
+    return local_table(df.sparkSession, [row.values() for row in rows], fitted.schema)
 
 
 def _with_group_exponents(df: DataFrame, fitted: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    @F.pandas_udf("double")
-    def exponent(moments: pd.Series) -> float:
-        return _exponent(moments.tolist())
-
     keys = [*by, "column_name"]
     fitted = materialize(fitted, "scalings")
-    exponents = _log_histograms(df, fitted, columns, by).groupBy(*quoted(keys)).agg(exponent("moments").alias("exponent"))
+    cells = lookup(named_cells(df, columns, by), fitted.where("method = 'boxcox'"), keys)
+    bins = _log_histograms(cells, keys, "ln(min_value)", "ln(max_value)").groupBy(*quoted(keys))
+    exponents = bins.agg(F.pandas_udf(_exponent, "double")("moments").alias("exponent"))
     return join_on(fitted.drop("exponent"), exponents, keys, "left")
 
 
@@ -142,16 +136,46 @@ def scale(df: DataFrame, columns: Sequence[str], method: str, by: Sequence[str]
 
 
 def scale_auto(
-    df: DataFrame,
-    columns: Sequence[str],
-    *,
-    overrides: Mapping[str, str] | None = None,
-    unit_range: bool = False,
-    rules: Rules = DEFAULT_RULES,
+    df: DataFrame, columns: Sequence[str], *, unit_range: bool = False, fitted: DataFrame | None = None
 ) -> Logged:
-    """Scale each column with the method that suits its distribution, and log the choice."""
-    fitted = fit_scalings(df, columns, overrides or "auto", rules=rules)
+    """Scale each column with the method that suits its distribution, or as ``fitted``, and log the choice."""
+    fitted = fit_scalings(df, columns) if fitted is None else fitted
     log = [Decision(row.column_name, "scale", row.method) for row in fitted.collect()]
     if unit_range:
         log += [Decision(name, "final_scale", "unit_range") for name in columns]
     return Logged(apply_scalings(df, fitted, columns, unit_range=unit_range), log)
+
+
+def describe_scaled(
+    scaled_df: DataFrame, fitted: DataFrame, *, unit_range: bool = False, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``statistics.describe`` of automatically scaled columns, mostly without looking at them again.
+
+    An increasing transform keeps every value's rank, so the quartiles follow from the fitted ones. A linear
+    one also keeps the distribution's shape. Only columns under a logarithm or power need new moments.
+    """
+    parameters = {name: F.col(name) for name in PARAMETERS}
+
+    def image(value: Column) -> Column:
+        return (_scaled_to_unit_range if unit_range else scaled)(value, parameters)
+
+    def quartile(name: str) -> Column:
+        low, high = (image(F.get(f"{name}_between", side)) for side in (0, 1))
+        return low + (high - low) * (statistics.QUARTILES[name] * (F.col("n") - 1) % 1)
+
+    low, high = F.col("min_value"), F.col("max_value")
+    slope = F.coalesce(F.try_divide(image(high) - image(low), high - low), F.lit(0.0))
+    moved = fitted.select(
+        "column_name", "n_rows", "n", "skew_pop", "kurt_pop",
+        *[image(F.col(name)).alias(name) for name in ("min_value", "max_value", "mean")],
+        *[quartile(name).alias(name) for name in ("q1", "q3")],
+        (F.col("var_pop") * slope * slope).alias("var_pop"),
+        F.transform("few_values", image).alias("few_values"),
+        F.col("center").isNull().alias("is_curved"),
+    )
+    rows = {row.column_name: row.asDict() for row in moved.collect()}
+    curved = [name for name, row in rows.items() if row["is_curved"] and row["n"]]
+    for fresh in statistics.moments(scaled_df, curved).collect() if curved else ():
+        rows[fresh.column_name] |= {name: fresh[name] for name in ("mean", "var_pop", "skew_pop", "kurt_pop")}
+    stats = local_table(fitted.sparkSession, [row.values() for row in rows.values()], moved.schema)
+    return pin(statistics.with_tests(stats, rules))

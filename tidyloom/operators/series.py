@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
-from tidyloom.functions.columns import column, known_sql, number_sql, quote, quoted
+from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, number_sql, quote, quoted
 from tidyloom.functions.rules import interpolated
 from tidyloom.operators.joins import join_on
 
-MIN_CHUNK_ROWS = 20_000
-MAX_CHUNK_ROWS = 2_000_000
+MIN_CHUNK_ROWS = 500
+MAX_CHUNK_ROWS = 1_000_000
 # Bounds the sample, the cuts in the plan and the broadcast summary; beyond it, chunks grow and spill.
 MAX_CHUNKS = 32_768
+# Below this many rows per chunk, more chunks cost more in scheduling than they gain in parallelism.
+_WORTHWHILE_ROWS = 50_000
 _SAMPLES_PER_CHUNK = 16
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -51,33 +49,29 @@ class Series:
         fields = [f"{quote(name)} AS value_{at}" for at, name in enumerate(self.entity)]
         return F.expr(f"struct({', '.join(fields) or '0 AS whole'})")
 
+    def full_key(self, df: DataFrame) -> Column:
+        return F.struct(self.entity_key().alias("entity"), self.order_key(df).alias("place"))
+
     def split(self, df: DataFrame, n_rows: int | None = None) -> Chunks:
         """Choose where to cut the long series of ``df``. The result serves any table with the same rows."""
         n_rows = df.count() if n_rows is None else n_rows
-        share = n_rows / (2 * df.sparkSession.sparkContext.defaultParallelism)
-        chunk_rows = math.ceil(max(MIN_CHUNK_ROWS, min(share, MAX_CHUNK_ROWS), n_rows / MAX_CHUNKS))
+        per_task = max(n_rows / (4 * df.sparkSession.sparkContext.defaultParallelism), _WORTHWHILE_ROWS)
+        chunk_rows = math.ceil(max(min(per_task, n_rows / 5, MAX_CHUNK_ROWS), MIN_CHUNK_ROWS, n_rows / MAX_CHUNKS))
         if n_rows <= chunk_rows:
             return Chunks(self, n_rows)
-        key = F.struct(self.entity_key().alias("entity"), self.order_key(df).alias("place"))
-        keys = df.select(key.alias("key"))
-        sample = keys.sample(fraction=min(1.0, _SAMPLES_PER_CHUNK / chunk_rows), seed=0)
+        keys = df.select(self.full_key(df).alias("key"))
         # Every 16th sampled key is a cut, if its series also holds the 15 keys before it.
         last = _SAMPLES_PER_CHUNK - 1
-        cuts = F.expr(f"filter(keys, (key, at) -> at % {last + 1} = {last} AND key.entity = get(keys, at - {last}).entity)")
-        sorted_keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        [(n_cuts, text)] = sorted_keys.select(F.size(cuts), F.to_json(cuts, _JSON_OPTIONS)).collect()
-        if not n_cuts:
-            return Chunks(self, n_rows)
-        literal = F.from_json(F.lit(text), T.ArrayType(keys.schema["key"].dataType), _JSON_OPTIONS)
-        chunk = _count_leading(n_cuts, lambda at: F.get(literal, at) <= key)
-        borders = [F.get(literal, at)["entity"] == self.entity_key() for at in (F.col("_chunk") - 1, F.col("_chunk"))]
-        return Chunks(self, n_rows, chunk, borders[0] | borders[1] if self.entity else F.lit(True))
-
-
-def _count_leading(size: int, holds_at) -> Column:
-    """Binary search: how many of ``size`` places, from the first on, satisfy ``holds_at``."""
-    steps = F.array(*[F.lit(2**bit) for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(holds_at(found + step - 1), found + step).otherwise(found))
+        is_cut = f"at % {_SAMPLES_PER_CHUNK} = {last} AND key.entity = get(keys, at - {last}).entity"
+        [(text, hashes)] = (
+            keys.sample(fraction=min(1.0, _SAMPLES_PER_CHUNK / chunk_rows), seed=0)
+            .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+            .selectExpr(f"filter(keys, (key, at) -> {is_cut}) AS cuts")
+            .select(F.to_json("cuts", MICROSECOND_FORMATS), F.expr("transform(cuts, cut -> xxhash64(cut.entity))"))
+            .collect()
+        )
+        cuts = F.from_json(F.lit(text), T.ArrayType(keys.schema["key"].dataType), MICROSECOND_FORMATS)
+        return Chunks(self, n_rows, cuts, hashes)
 
 
 def _nearest(direction: str, point: str, window: WindowSpec) -> Column:
@@ -86,12 +80,21 @@ def _nearest(direction: str, point: str, window: WindowSpec) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Chunks:
-    """Series with their cuts: each row's ``chunk`` number and whether its series ``is_cut``, if any is."""
+    """Series with their ``cuts``, a sorted array of keys, and the hash of each cut's entity."""
 
     series: Series
     n_rows: int
-    chunk: Column | None = None
-    is_cut: Column | None = None
+    cuts: Column | None = None
+    cut_entities: Sequence[int] = ()
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_chunk``, the number of cuts up to each row, by a binary search with one projection per step."""
+        chunk = F.col("_chunk")
+        rows = df.withColumns({"_chunk": F.lit(0), "_key": self.series.full_key(df)})
+        for bit in reversed(range(len(self.cut_entities).bit_length())):
+            is_past = F.get(self.cuts, chunk + (2**bit - 1)) <= F.col("_key")
+            rows = rows.withColumn("_chunk", F.when(is_past, chunk + 2**bit).otherwise(chunk))
+        return rows.drop("_key")
 
     def fill(
         self,
@@ -115,13 +118,11 @@ class Chunks:
 
         order = [F.expr(known_sql(df.schema[name])).asc_nulls_last() for name in self.series.order]
         window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy(*order)
-        numbered = df.withColumn("_chunk", F.lit(0) if self.chunk is None else self.chunk).withColumn(
-            "_at", F.row_number().over(window).cast("long") - 1
-        )
+        numbered = self.assign(df).withColumn("_at", F.row_number().over(window).cast("long") - 1)
         rows = numbered.withColumns({f"_{way}_{slot}": _nearest(way, points[slot], window) for way, slot in sides})
         near = {(way, slot): F.col(f"_{way}_{slot}") for way, slot in sides}
         place = F.col("_at")
-        if self.chunk is not None:
+        if self.cut_entities:
             # At most two rows per cut, and the cuts are bounded by MAX_CHUNKS.
             carried = F.broadcast(self._across_cuts(numbered, points, sides))
             rows = join_on(rows, carried, [*self.series.entity, "_chunk"], "left")
@@ -130,26 +131,28 @@ class Chunks:
 
         results = {name: column(name) for name in df.columns}
         for slot, (name, value) in enumerate(values.items()):
-            before = near["lag", slot]
-            filling = interpolated(F.col("_at"), before, near["lead", slot]) if name in interpolate else before["value"]
+            before, after = near["lag", slot], near.get(("lead", slot))
+            filling = before["value"] if after is None else interpolated(F.col("_at"), before, after)
             results[name] = F.coalesce(F.expr(value), filling)
         if position:
             results[position] = place
         return rows.select(*[result.alias(name) for name, result in results.items()])
 
     def _across_cuts(self, numbered: DataFrame, points: Sequence[str], sides: Sequence[tuple[str, int]]) -> DataFrame:
-        """Per chunk: the rows before it, and the nearest known points outside it in its own numbering."""
-        entity = quoted(self.series.entity)
-        edges = [F.expr(f"{'max' if way == 'lag' else 'min'}({points[slot]}) AS _{way}_{slot}") for way, slot in sides]
-        chunks = numbered.where(self.is_cut).groupBy(*entity, "_chunk").agg(F.count("*").alias("_size"), *edges)
-        window = Window.partitionBy(*entity, F.isnull("_chunk")).orderBy("_chunk")
-        chunks = chunks.withColumn("_offset", F.sum("_size").over(window) - F.col("_size"))
+        """Per chunk of a cut series: the rows before it, and the nearest known points outside it."""
 
         def moved(point: str, distance: str) -> str:
             return f"if({point} IS NULL, NULL, struct({point}.at + {distance} AS at, {point}.value AS value))"
 
-        chunks = chunks.withColumns(
-            {f"_{way}_{slot}": _nearest(way, moved(f"_{way}_{slot}", "_offset"), window) for way, slot in sides}
+        entity, names = quoted(self.series.entity), {f"_{way}_{slot}": way for way, slot in sides}
+        hashes = ", ".join(f"{one}L" for one in set(self.cut_entities))
+        cut = numbered.withColumn("_entity", F.xxhash64(self.series.entity_key())).where(f"_entity IN ({hashes})")
+        edges = [F.expr(f"{'max' if way == 'lag' else 'min'}({points[slot]}) AS _{way}_{slot}") for way, slot in sides]
+        window = Window.partitionBy(*entity, "_series").orderBy("_chunk")
+        return (
+            cut.groupBy(*entity, "_chunk")
+            .agg(F.max("_entity").alias("_series"), F.count("*").alias("_size"), *edges)
+            .withColumn("_offset", F.sum("_size").over(window) - F.col("_size"))
+            .withColumns({name: _nearest(way, moved(name, "_offset"), window) for name, way in names.items()})
+            .selectExpr(*entity, "_chunk", "_offset", *[f"{moved(name, '-_offset')} AS _far{name}" for name in names])
         )
-        far = [f"{moved(f'_{way}_{slot}', '-_offset')} AS _far_{way}_{slot}" for way, slot in sides]
-        return chunks.selectExpr(*entity, "_chunk", "_offset", *far)

@@ -7,9 +7,10 @@ other. ``n_rows`` counts a group's rows and ``n`` its values that are neither nu
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
@@ -19,6 +20,7 @@ from tidyloom.functions.rules import DEFAULT_RULES, Parameters, Rules
 from tidyloom.operators.column_summary import summarize_columns
 from tidyloom.operators.group_summary import moment_aggregates, summarize_groups
 from tidyloom.operators.joins import lookup
+from tidyloom.runtime import pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -53,13 +55,14 @@ def describe(
     ``tails`` adds what choosing a scaling needs, at the cost of further passes: ``mean_abs_dev``,
     ``n_extreme`` and, for right-skewed values above 1, ``log_is_normal``.
     """
-    return _with_tests(_summarize(df, columns, by, QUARTILES, rules, tails), rules, tails)
+    stats = with_tests(_summarize(df, columns, by, QUARTILES, rules, tails), rules, tails)
+    return stats if by else pin(stats)
 
 
 def describe_arrays(df: DataFrame, values: str, *, rules: Rules = DEFAULT_RULES, tails: bool = False) -> DataFrame:
     """Add the statistics of ``describe`` to rows that each hold a small sample in the array ``values``."""
     samples = df.withColumn("sample", F.sort_array(F.array_compact(values)))
-    return _with_tests(summarize_samples(samples, QUARTILES, rules, tails), rules, tails)
+    return with_tests(summarize_samples(samples, QUARTILES, rules, tails), rules, tails)
 
 
 def _summarize(
@@ -75,11 +78,13 @@ def _summarize(
     return summarize_columns(df, columns, probabilities, rules, tails)
 
 
-def _with_tests(stats: DataFrame, rules: Rules, tails: bool) -> DataFrame:
+def with_tests(stats: DataFrame, rules: Rules, tails: bool = False) -> DataFrame:
+    """Complete base statistics with their sample forms and normality tests."""
     stats = with_normality(_with_sample_forms(stats), rules.alpha)
     if tails:
-        stats = with_normality(stats.withColumn("log_few_values", F.transform("few_values", F.log1p)), rules.alpha, "log_")
-    return stats.drop("few_values", "log_few_values")
+        logs = stats.withColumn("log_few_values", F.transform("few_values", F.log1p))
+        stats = with_normality(logs, rules.alpha, "log_").drop("log_few_values")
+    return stats
 
 
 def approximate_quantiles(
@@ -127,6 +132,16 @@ def normality_of_small_groups(
     return tested.select(*quoted(by), slot_name(columns), *results)
 
 
+def as_literals(fitted: DataFrame, fields: Sequence[str]) -> dict[str, Parameters]:
+    """``fields`` of a table with one row per ``column_name``, as literals by column and field."""
+    blanks = {field: F.lit(None).cast(fitted.schema[field].dataType) for field in fields}
+    literals = {
+        row.column_name: {field: blanks[field] if row[field] is None else F.lit(row[field]) for field in fields}
+        for row in fitted.select("column_name", *fields).collect()
+    }
+    return defaultdict(lambda: blanks, literals)
+
+
 def attach(
     df: DataFrame, fitted: DataFrame, columns: Sequence[str], fields: Sequence[str], by: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, Parameters]]:
@@ -136,13 +151,7 @@ def attach(
     caller leaves out of its result. Returns the table and each column's parameters.
     """
     if not by:
-        rows = {row.column_name: row for row in fitted.select("column_name", *fields).collect()}
-
-        def literal(name: str, field: str) -> Column:
-            value = rows[name][field] if name in rows else None
-            return F.lit(None).cast(fitted.schema[field].dataType) if value is None else F.lit(value)
-
-        return df, {name: {field: literal(name, field) for field in fields} for name in columns}
+        return df, as_literals(fitted, fields)
     aliases = {name: {field: f"_{field}_{slot}" for field in fields} for slot, name in enumerate(columns)}
     pivoted = [
         F.max(F.when(F.col("column_name") == name, F.col(field))).alias(alias)

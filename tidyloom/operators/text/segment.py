@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from tidyloom.functions.text import HAN, WordIndex, frequency_to_keep_whole, index_words, runs_of, split_text
+from tidyloom.functions.splitting import WordTree, split_texts, word_tree
+from tidyloom.functions.text import HAN, runs_of
 from tidyloom.operators.joins import lookup
 from tidyloom.runtime import spread
 
@@ -25,6 +22,10 @@ def substrings(df: DataFrame, run: Column, longest: int) -> DataFrame:
     return windows.withColumn("word", F.explode(F.expr(starts))).drop("_window")
 
 
+def _by_word(entries: pa.Table) -> dict[str, float]:
+    return dict(zip(entries["word"].to_numpy(), entries["freq"].to_numpy().tolist()))
+
+
 class Segmenter:
     """Splits texts by the most probable sequence of the ``word`` and ``freq`` entries of a lexicon.
 
@@ -36,61 +37,49 @@ class Segmenter:
         self._lexicon = lexicon.select("word", "freq")
         entries = self._lexicon.limit(MAX_BROADCAST_WORDS + 1).toArrow()
         if entries.num_rows <= MAX_BROADCAST_WORDS:
-            words, frequencies = entries.to_pydict().values()
-            self._shared = lexicon.sparkSession.sparkContext.broadcast(index_words(zip(words, frequencies)))
-            own_total = sum(frequencies)
+            frequencies = _by_word(entries)
+            self.total, self.longest = total or sum(frequencies.values()) or 1, max(map(len, frequencies), default=1)
+            # A plain tuple, because a broadcast value cannot bring its class along to the executors.
+            self._shared = lexicon.sparkSession.sparkContext.broadcast(tuple(word_tree(frequencies, self.total)))
         else:
-            self._shared = None
-            [(own_total, self._longest)] = self._lexicon.agg(F.sum("freq"), F.max(F.length("word"))).collect()
-        self.total = total or own_total or 1
+            [(own_total, self.longest)] = self._lexicon.agg(F.sum("freq"), F.max(F.length("word"))).collect()
+            self.total, self._shared = total or own_total, None
 
     def split(self, df: DataFrame, text: str = "body") -> DataFrame:
         """Add ``tokens``: the words of the column ``text`` in reading order."""
-        return self._apply(spread(df), text, split_text, "tokens", T.ArrayType(T.StringType()))
-
-    def suggest_frequencies(self, words: DataFrame) -> DataFrame:
-        """Set ``freq`` to the least value that would keep each ``word`` in one piece."""
-        return self._apply(words, "word", frequency_to_keep_whole, "freq", T.LongType())
-
-    def _apply(
-        self,
-        df: DataFrame,
-        text: str,
-        function: Callable[[str, WordIndex, float], object],
-        result: str,
-        result_type: T.DataType,
-    ) -> DataFrame:
-        shared, total, arrow_type = self._shared, self.total, to_arrow_type(result_type)
-
-        @F.arrow_udf(result_type)
-        def with_shared_lexicon(texts: pa.Array) -> pa.Array:
-            index = shared.value
-            return pa.array([function(one, index, total) for one in texts.to_pylist()], arrow_type)
-
-        @F.arrow_udf(result_type)
-        def with_own_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            pairs = zip(texts.to_pylist(), entries.to_pylist())
-            return pa.array([function(one, index_words(own or ()), total) for one, own in pairs], arrow_type)
+        shared, total = self._shared, self.total
+
+        @F.arrow_udf("array<string>")
+        def split_by_lexicon(texts: pa.Array) -> pa.Array:
+            return split_texts(texts.to_pylist(), WordTree(*shared.value))
+
+        @F.arrow_udf("array<string>")
+        def split_by_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            frequencies = _by_word(pa.Table.from_struct_array(entries.flatten()))
+            return split_texts(texts.to_pylist(), word_tree(frequencies, total))
 
         if shared is not None:
-            return df.withColumn(result, with_shared_lexicon(text))
-        joined = self._with_matching_entries(df, text)
-        return joined.withColumn(result, with_own_entries(text, "_entries")).drop("_text_hash", "_entries")
+            return spread(df).withColumn("tokens", split_by_lexicon(text))
+        joined = self._with_matching_entries(spread(df), text)
+        return joined.withColumn("tokens", split_by_entries(text, "_entries")).drop("_text_hash", "_entries")
 
     def _with_matching_entries(self, df: DataFrame, text: str) -> DataFrame:
         """Texts that share a hash merely see each other's entries too, which changes no split."""
         hashed = df.withColumn("_text_hash", F.xxhash64(text))
         runs = hashed.select("_text_hash", F.explode(runs_of(text, HAN)).alias("run"))
-        candidates = substrings(runs, F.col("run"), self._longest).select("_text_hash", "word").distinct()
+        candidates = substrings(runs, F.col("run"), self.longest).select("_text_hash", "word").distinct()
         entries = (
-            candidates.join(self._lexicon.hint("shuffle_merge"), "word")
+            lookup(candidates, self._lexicon, ["word"])
+            .where("freq IS NOT NULL")
             .groupBy("_text_hash")
-            .agg(F.map_from_entries(F.collect_list(F.struct("word", "freq"))).alias("_entries"))
+            .agg(F.collect_list(F.struct("word", "freq")).alias("_entries"))
         )
         return lookup(hashed, entries, ["_text_hash"])
 
 
 def tokenize(docs: DataFrame, segmenter: Segmenter) -> DataFrame:
     """One row per token, numbered from 1 within each document."""
-    numbered = segmenter.split(docs.select("doc_id", "body")).selectExpr("doc_id", "posexplode_outer(tokens) AS (at, token)")
+    split = segmenter.split(docs.select("doc_id", "body"))
+    # The plain posexplode would make Catalyst add a filter on the tokens, and split every text twice.
+    numbered = split.selectExpr("doc_id", "posexplode_outer(tokens) AS (at, token)")
     return numbered.where("token IS NOT NULL").selectExpr("doc_id", "at + 1 AS token_no", "token")

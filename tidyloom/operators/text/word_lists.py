@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyloom import filesystem
 from tidyloom.functions.columns import trim_space
 from tidyloom.functions.text import HAN
 from tidyloom.operators.text.segment import Segmenter
-from tidyloom.runtime import local_table
+from tidyloom.runtime import local_table, materialize
+from tidyloom.sources.tables import Source, read_table
 
 # Chinese function words that are always left out of word counts.
 BUILTIN_STOP_WORDS = """
@@ -49,7 +50,7 @@ def stop_words(spark: SparkSession, source: DataFrame | str | None = None) -> Da
 def user_entries(lines: DataFrame) -> DataFrame:
     """``word`` with its optional ``freq`` and ``pos`` from each word's last well-formed dictionary line."""
 
-    def part(group: int):
+    def part(group: int) -> Column:
         return F.nullif(F.regexp_extract("line", _DICTIONARY_LINE, group), F.lit(""))
 
     parsed = lines.withColumn("line", trim_space(F.col("line_text"))).select(
@@ -60,11 +61,31 @@ def user_entries(lines: DataFrame) -> DataFrame:
     return winners.select("word", "entry.freq", "entry.pos")
 
 
+def read_lexicon(spark: SparkSession, source: Source) -> DataFrame:
+    """``word``, ``freq`` and ``pos`` from a table, or from a ``.txt`` file of dictionary lines."""
+    if not (isinstance(source, str) and source.endswith(".txt")):
+        return read_table(spark, source).select("word", "freq", "pos")
+    lines = read_word_file(spark, source)
+    if lines is None:
+        raise FileNotFoundError(source)
+    return materialize(user_entries(lines).fillna({"freq": 1, "pos": "x"}).where("freq > 0"), "lexicon")
+
+
+def _frequencies_to_stay_whole(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The least whole ``freq`` at which each ``word`` is more probable than its present best split."""
+    segmenter = Segmenter(lexicon)
+    pieces = segmenter.split(words, "word").select("word", F.explode_outer("tokens").alias("piece"))
+    known = pieces.join(lexicon.selectExpr("word AS piece", "freq"), "piece", "left")
+    parts = known.groupBy("word").agg(F.expr("sort_array(collect_list(coalesce(freq, 1D))) AS parts"))
+    expected = f"aggregate(slice(parts, 2, size(parts)), parts[0], (so_far, part) -> so_far * part / {segmenter.total})"
+    return parts.selectExpr("word", f"1 + floor({expected}) AS freq")
+
+
 def amend_lexicon(lexicon: DataFrame, entries: DataFrame) -> DataFrame:
     """``word`` and ``freq`` after user entries add or replace words; a frequency of 0 removes one.
 
     An entry without a frequency gets just enough to stay whole under the original lexicon.
     """
-    suggested = Segmenter(lexicon).suggest_frequencies(entries.where("freq IS NULL").select("word"))
+    suggested = _frequencies_to_stay_whole(entries.where("freq IS NULL").select("word"), lexicon)
     untouched = lexicon.select("word", "freq").join(entries, "word", "left_anti")
     return untouched.union(entries.where("freq > 0").select("word", "freq")).unionByName(suggested)

@@ -44,7 +44,8 @@ class Language:
 
 def kept_words(texts: DataFrame, language: Language, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per occurrence of a ``word`` that is long enough and no stop word, with its ``token_no``."""
-    tokens = language.segmenter.split(texts.select(*keep, "body")).selectExpr(*keep, "posexplode_outer(tokens) AS (at, word)")
+    split = language.segmenter.split(texts.select(*keep, "body"))
+    tokens = split.selectExpr(*keep, "posexplode_outer(tokens) AS (at, word)")
     words = tokens.where(F.length("word") >= language.min_length).join(language.stop_words, "word", "left_anti")
     return words.selectExpr(*keep, "at + 1 AS token_no", "word")
 

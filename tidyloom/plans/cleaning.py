@@ -12,31 +12,25 @@ No stage removes a row. The number of Spark jobs depends on the stages, not on t
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import (
-    numeric_columns,
-    pick_columns,
-    quoted,
-    require_columns,
-    scalar_columns,
-    temporal_columns,
-)
+from tidyloom.functions.columns import numeric_columns, pick_columns, quoted, require_columns, scalar_columns
 from tidyloom.functions.rules import CROSS_SECTIONAL, DEFAULT_RULES, PANEL, TIME_SERIES, Rules
 from tidyloom.functions.stl import Cycle
 from tidyloom.operators import charts, isolation, outliers, seasonal, statistics
 from tidyloom.operators.census import census
 from tidyloom.operators.classify import recognize_shape
-from tidyloom.operators.impute import fill_auto, gap_counts
+from tidyloom.operators.impute import Filler, count_gaps
 from tidyloom.operators.log import Decision, Logged, log_table
-from tidyloom.operators.prune import drop_gappy_columns, drop_logged, drop_redundant_columns, judge_missing
-from tidyloom.operators.scale import scale_auto
-from tidyloom.operators.series import Chunks, Series
-from tidyloom.runtime import concurrently, local_table, materialize
+from tidyloom.operators.prune import drop_gappy_columns, drop_redundant_columns, judge_missing
+from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
+from tidyloom.operators.series import Series
+from tidyloom.runtime import concurrently, local_table, materialize, pin
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
@@ -106,91 +100,53 @@ def table_shape_of(df: DataFrame, spec: CleaningSpec) -> str:
 def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     """Run the six stages."""
     shape, rules = table_shape_of(df, spec), spec.rules
-    in_time_order = shape != CROSS_SECTIONAL
     passed = {*spec.roles, *pick_columns(df.columns, spec.exclude)}
     included = [name for name in scalar_columns(df) if name not in passed]
     row_key = spec.row_key or _ROW_KEY
     table = df if spec.row_key else materialize(df.withColumn(row_key, F.monotonically_increasing_id()))
     log: list[Decision] = []
 
-    def finish(stage: int, result: Logged) -> tuple[DataFrame, list[str]]:
+    def finish(stage: int, result: Logged) -> DataFrame:
         log.extend(decision._replace(stage=stage) for decision in result.log)
-        return result.table, [name for name in included if name in result.table.columns]
+        return result.table
+
+    def remaining() -> list[str]:
+        return [name for name in included if name in table.columns]
 
     verdicts = judge_missing(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules)
     judged = verdicts.collect()
-    table, columns = finish(1, drop_gappy_columns(table, verdicts))
+    table = finish(1, drop_gappy_columns(table, verdicts))
 
+    in_time_order = shape != CROSS_SECTIONAL
     order = [spec.time_column, row_key] if in_time_order else [row_key]
-    series: Series | Chunks = Series(order, [spec.id_column] if shape == PANEL else [])
-    if in_time_order:
-        series = series.split(table, judged[0].n_rows)
-    to_fill = [row.column_name for row in judged if row.decision == "fill"]
-    table, columns = finish(2, _fill(table, to_fill, series, in_time_order, rules))
+    filler = Filler(Series(order, [spec.id_column] if shape == PANEL else []), judged[0].n_rows, in_time_order, rules)
+    filled, gaps = filler.fill(table, {row.column_name: row.n_missing for row in judged if row.decision == "fill"})
+    table = finish(2, filled)
 
-    numbers = numeric_columns(table, columns)
-    scaled = scale_auto(table, numbers, overrides=spec.scalings, unit_range=spec.unit_range, rules=rules)
-    table, columns = finish(3, scaled)
+    numbers = numeric_columns(table, remaining())
+    scalings = fit_scalings(table, numbers, spec.scalings or "auto", rules=rules)
+    table = finish(3, scale_auto(table, numbers, unit_range=spec.unit_range, fitted=scalings))
 
-    components = None
+    stats = describe_scaled(table, scalings, unit_range=spec.unit_range, rules=rules)
+    detection, components = outliers.detect_by_bounds(table, stats, "iqr" if in_time_order else "auto", rules), None
     if in_time_order and spec.period and numbers:
-        detection = seasonal.detect_by_residuals(table, numbers, series, Cycle(spec.period), rules)
+        detection = seasonal.detect_by_residuals(detection, filler.chunks(table), Cycle(spec.period), rules)
         components = seasonal.component_rows(detection.table, numbers, spec.roles)
     elif not in_time_order and len(numbers) > rules.wide_columns:
         detection = isolation.detect_isolated_rows(table, numbers, row_key, rules)
-    else:
-        detection = outliers.detect_by_bounds(table, numbers, "iqr" if in_time_order else "auto", rules)
-    table, columns = finish(4, outliers.treat(detection, spec.treatment, rules))
-
-    gaps = gap_counts(table, columns)
-    repaired = repair_gaps(table, gaps, series, spec.drop_if_incomplete, in_time_order, rules, dates_are_filled=True)
-    table, columns = finish(5, repaired)
-    left, pruned = concurrently(
-        df.sparkSession,
-        lambda: gap_counts(table, [name for name in columns if name in gaps]),
-        lambda: drop_redundant_columns(table, columns, spec.keep, rules),
-    )
-    finish(5, Logged(table, _unresolved(left)))
-    table, columns = finish(6, pruned)
+    treated = outliers.treat(detection, stats, spec.treatment, rules)
+    table = finish(4, treated)
+
+    blanked = Counter({entry.column_name: entry.n_cells for entry in treated.log if entry.reason == "null"})
+    table = finish(5, filler.repair(table, Counter(gaps) + blanked, spec.drop_if_incomplete))
+
+    table = finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
 
     result = quoted(name for name in df.columns if name in table.columns)
     if spec.mark_column:
         is_isolated = F.col(isolation.IS_ISOLATED) if isolation.IS_ISOLATED in table.columns else F.lit(False)
         result.append(is_isolated.alias(spec.mark_column))
-    return Cleaned(table.select(*result), log, verdicts, numeric_columns(table, columns), components)
-
-
-def _fill(df: DataFrame, columns: Sequence[str], series: Series | Chunks, in_time_order: bool, rules: Rules) -> Logged:
-    """Later stages scan the result several times, so one that took a sort is stored."""
-    table, log = fill_auto(df, columns, series, in_time_order=in_time_order, rules=rules)
-    was_sorted = any(decision.reason in ("interpolate", "ffill") for decision in log)
-    return Logged(materialize(table, "filled") if was_sorted else table, log)
-
-
-def _unresolved(gaps: Mapping[str, int]) -> list[Decision]:
-    return [Decision(name, "unresolved", "missing", n_cells) for name, n_cells in gaps.items() if n_cells]
-
-
-def repair_gaps(
-    df: DataFrame,
-    incomplete: Iterable[str],
-    series: Series | Chunks,
-    drop: Collection[str] = (),
-    in_time_order: bool = False,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    dates_are_filled: bool = False,
-) -> Logged:
-    """Drop the ``incomplete`` columns listed in ``drop`` and fill the others once.
-
-    Carrying dates forward a second time changes nothing, so with ``dates_are_filled`` it is only logged.
-    """
-    incomplete = list(incomplete)
-    table, dropped = drop_logged(df, [Decision(name, "drop", "manual") for name in incomplete if name in drop])
-    to_fill = [name for name in incomplete if name not in drop]
-    done = temporal_columns(table, to_fill) if dates_are_filled else []
-    table, filled = _fill(table, [name for name in to_fill if name not in done], series, in_time_order, rules)
-    return Logged(table, dropped + filled + [Decision(name, "impute", "ffill") for name in done])
+    return Cleaned(table.select(*result), log, verdicts, numeric_columns(table, remaining()), components)
 
 
 def repair_and_prune(
@@ -202,20 +158,18 @@ def repair_and_prune(
     rules: Rules = DEFAULT_RULES,
 ) -> tuple[Logged, DataFrame]:
     """The last two stages on their own, and a report of each column's gaps, distinct values and outcome."""
-    spark = df.sparkSession
-    gaps = gap_counts(df, columns)
-    repaired = repair_gaps(df, gaps, series, drop, rules=rules)
+    n_rows, gaps = count_gaps(df, columns)
+    repaired = Filler(series, n_rows, rules=rules).repair(df, gaps, drop)
     remaining = [name for name in columns if name in repaired.table.columns]
-    counted = census(repaired.table, remaining, rules)
-    counts = local_table(spark, counted.collect(), counted.schema)
+    counts = pin(census(repaired.table, remaining, rules))
     pruned = drop_redundant_columns(repaired.table, remaining, keep, rules, counts)
 
+    log = repaired.log + pruned.log
     after = {row.column_name: (row.n_missing, row.n_distinct) for row in counts.collect()}
-    log = repaired.log + _unresolved({name: after[name][0] for name in remaining}) + pruned.log
     outcomes = {decision.column_name: decision.reason for decision in log if decision.action == "drop"}
     rows = [(name, gaps.get(name, 0), *after.get(name, (None, None)), outcomes.get(name, "kept")) for name in columns]
     schema = "column_name string, gaps_before long, gaps_after long, n_distinct long, outcome string"
-    return Logged(pruned.table, log), local_table(spark, rows, schema)
+    return Logged(pruned.table, log), local_table(df.sparkSession, rows, schema)
 
 
 def write_log(spark: SparkSession, log: Iterable[Decision], path: str) -> None:

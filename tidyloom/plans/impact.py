@@ -16,7 +16,7 @@ def cleaning_impact(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAUL
     """Per column: the cells filled and clipped, and the mean and sample deviation before and after."""
     before = statistics.describe(df, columns, rules=rules).withColumns(fill_choice())
     filled = apply_fill_values(df, before, columns)
-    clipped, log = outliers.treat(outliers.detect_by_bounds(filled, columns, rules=rules), "clip", rules)
+    clipped, log = outliers.treat_outliers(filled, columns, "clip", rules)
     n_clipped = {decision.column_name: decision.n_cells for decision in log}
     after = {row.column_name: (row.mean, row.stddev) for row in statistics.moments(clipped, columns).collect()}
     rows = [

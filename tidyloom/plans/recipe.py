@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 
 from tidyloom.functions.rules import DEFAULT_RULES, Rules
 from tidyloom.operators.impute import apply_fill_values, fit_fill_values
-from tidyloom.operators.scale import apply_scalings, fit_scalings
-from tidyloom.runtime import local_table
+from tidyloom.operators.scale import PARAMETERS, apply_scalings, fit_scalings
+from tidyloom.runtime import local_table, pin
 
 
 def fit_recipe(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per column with its fill value and scaling. Store it like any other table."""
     fills = fit_fill_values(df, columns, rules=rules)
-    scalings = fit_scalings(apply_fill_values(df, fills, columns), columns, rules=rules)
+    filled = apply_fill_values(df, fills, columns)
+    scalings = fit_scalings(filled, columns, rules=rules).select("column_name", *PARAMETERS)
     scaling_of = {name: rest for name, *rest in scalings.collect()}
     rows = [(*fill, *scaling_of[fill.column_name]) for fill in fills.collect()]
     return local_table(df.sparkSession, rows, StructType([*fills.schema, *scalings.schema[1:]])).coalesce(1)
@@ -24,6 +25,6 @@ def fit_recipe(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RUL
 
 def apply_recipe(df: DataFrame, recipe: DataFrame) -> DataFrame:
     """Fill and scale as a pure projection: nothing is refitted or clipped, and no row affects another."""
-    rows = recipe.collect()
-    fitted, columns = local_table(df.sparkSession, rows, recipe.schema), [row.column_name for row in rows]
+    fitted = pin(recipe)
+    columns = [row.column_name for row in fitted.collect()]
     return apply_scalings(apply_fill_values(df, fitted, columns), fitted, columns)

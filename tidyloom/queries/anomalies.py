@@ -25,9 +25,8 @@ def outliers_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports each column's detector and number of flagged cells.
     """
     firms = load(spark, data_dir, "firm_survey")
-    detection = outliers.detect_by_bounds(firms, FIRM_MEASURES)
-    bounds = detection.auto_bounds.select("column_name", "detector", *outliers.BOUNDS)
-    counts = outliers.count_flags(detection)
+    bounds = outliers.fit_bounds(firms, FIRM_MEASURES)
+    counts = outliers.count_flags(outliers.detect_by_bounds(firms, bounds))
     summary = [(row.column_name, row.detector, counts[row.column_name]) for row in bounds.collect()]
     report = local_table(spark, summary, "column_name string, detector string, n_flagged long")
     write_report(report, f"{output_folder(spark, 'outliers_auto')}/detectors")
@@ -53,7 +52,7 @@ def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _treat(df: DataFrame, key: str, measures: Sequence[str], treatment: outliers.Treatment, query: str) -> DataFrame:
-    treated, log = outliers.treat(outliers.detect_by_bounds(df.select(key, *measures), measures), treatment)
+    treated, log = outliers.treat_outliers(df.select(key, *measures), measures, treatment)
     write_log(df.sparkSession, log, f"{output_folder(df.sparkSession, query)}/log")
     return treated
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyloom.functions.columns import number
 from tidyloom.operators import impute, prune
 from tidyloom.operators.log import log_table
 from tidyloom.operators.series import Series
 from tidyloom.plans import cleaning
-from tidyloom.queries.tables import FIRM_MEASURES, load, output_folder
+from tidyloom.queries.tables import load, output_folder
 from tidyloom.runtime import concurrently
 from tidyloom.sources.formats import write_parquet
 
@@ -21,8 +20,7 @@ METER_SERIES = Series(["read_at", "reading_id"], entity=["firm_id"])
 def impute_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firms with every gap filled by the method that its column's type and distribution call for."""
     firms = load(spark, data_dir, "firm_survey").drop("firm_id", "fiscal_year")
-    firms = firms.withColumns({name: number(name) for name in FIRM_MEASURES})
-    filled, log = impute.fill_auto(firms, list(impute.gap_counts(firms, firms.columns)), RESPONSE_ORDER)
+    filled, log = impute.fill_auto(firms, firms.columns[1:], RESPONSE_ORDER)
     cleaning.write_log(spark, log, f"{output_folder(spark, 'impute_auto')}/log")
     return filled
 
@@ -78,7 +76,7 @@ def drop_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assays made complete: each incomplete column filled by its distribution, the grade by its mode."""
     assays = load(spark, data_dir, "specimen_assays")
-    return cleaning.repair_gaps(assays, impute.gap_counts(assays, assays.columns), Series(["specimen_id"])).table
+    return impute.fill_auto(assays, assays.columns[1:], Series(["specimen_id"])).table
 
 
 def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:

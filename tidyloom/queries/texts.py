@@ -25,7 +25,9 @@ def _word_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_language(spark: SparkSession, data_dir: str, *, with_user_dictionary: bool = False) -> Language:
     dictionary = _word_file(spark, data_dir, "user_dict") if with_user_dictionary else None
-    return Language.load(load(spark, data_dir, "lexicon_entries"), _word_file(spark, data_dir, "stop_words"), dictionary)
+    return Language.load(
+        load(spark, data_dir, "lexicon_entries"), _word_file(spark, data_dir, "stop_words"), dictionary
+    )
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

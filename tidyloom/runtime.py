@@ -80,6 +80,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Evaluate a table with a few rows per column of the data once, into a ``local_table``."""
+    return local_table(df.sparkSession, df.collect(), df.schema)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

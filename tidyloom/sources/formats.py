@@ -9,22 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyloom.functions.columns import column, known_sql, nan_to_null, quote, quoted
+from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, nan_to_null, quote, quoted
 from tidyloom.functions.files import is_decimal, unless_missing
 from tidyloom.runtime import local_table
 
-# Spark's defaults stop at milliseconds.
-_TIME_FORMATS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 # RFC 4180: quotes are doubled, backslashes are plain and spaces belong to the value.
 _CSV = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    **_TIME_FORMATS,
+    **MICROSECOND_FORMATS,
 }
 
 
@@ -65,8 +60,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """One object per line, with ISO 8601 times; missing cells are left out."""
-    nan_to_null(df).write.options(**_TIME_FORMATS).json(path, "overwrite")
-    return df.sparkSession.read.options(**_TIME_FORMATS).json(path, df.schema)
+    nan_to_null(df).write.options(**MICROSECOND_FORMATS).json(path, "overwrite")
+    return df.sparkSession.read.options(**MICROSECOND_FORMATS).json(path, df.schema)
 
 
 class Typed(NamedTuple):
@@ -90,7 +85,7 @@ def infer_types(texts: DataFrame) -> Typed:
             F.count("*"),
             F.count(cell),
             F.count_if(is_decimal(cell)),
-            F.count_if(cell.rlike(r"\A[+-]?[0-9]{1,18}\z")),
+            F.expr("count_if(length(cell) < 19 AND NOT cell LIKE ANY ('%.%', '%e%', '%E%'))"),
             F.count_if(cell.isin("true", "false")),
         )
     )

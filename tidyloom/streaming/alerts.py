@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyloom.operators.outliers import BOUNDS, fit_bounds, outlying_cells
-from tidyloom.runtime import local_table
+from tidyloom.runtime import pin
 from tidyloom.sources.formats import write_parquet
 from tidyloom.streaming.run import start
 
@@ -23,10 +23,8 @@ def start_outlier_alerts(
     rows: DataFrame, keep: Sequence[str], output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every cell outside the saved bounds to ``alerts``, exactly once, with the ``keep`` columns."""
-    saved = rows.sparkSession.read.parquet(f"{output}/bounds")
-    fitted = saved.collect()
-    bounds = local_table(rows.sparkSession, fitted, saved.schema)
-    alerts = outlying_cells(rows, bounds, [row.column_name for row in fitted], keep).drop("slack")
+    bounds = pin(rows.sparkSession.read.parquet(f"{output}/bounds"))
+    alerts = outlying_cells(rows, bounds, [row.column_name for row in bounds.collect()], keep).drop("slack")
     return start(alerts.writeStream.format("parquet").option("path", f"{output}/alerts"), output, interval)
 
 
