@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import session_setting
 from tidyloom.functions import bins
 from tidyloom.operators import group_summary, joins, seasonal, series
 from tidyloom.operators.text import segment
@@ -57,9 +58,8 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 200)
     monkeypatch.setattr(seasonal, "BLOCK_ROWS", 1)
     monkeypatch.setattr(segment, "MAX_BROADCAST_WORDS", 1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

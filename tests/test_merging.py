@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import files as plain
-from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
+from tests.support import NAN, assert_same_rows, file_table, physical_plan, session_setting, table, workbook
 from tidyloom.operators import folders, merge
 from tidyloom.operators.joins import left_join
 from tidyloom.operators.merge import MergeStep
@@ -39,12 +39,9 @@ def test_salting_changes_no_row_whichever_side_is_heavy(spark, as_if_huge):
 
 def test_copies_of_one_row_spread_over_tasks(spark, as_if_huge):
     copies = spark.range(0, 8000, 1, 16).select(F.expr("id DIV 10000 AS key"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         joined = left_join(copies, table(spark, "key long, name string", [(0, "hot")]), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id(), "name").count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 8000 and max(sizes) <= 3000
 
 

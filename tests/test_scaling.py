@@ -7,8 +7,9 @@ import pytest
 from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, numbers, table, values
 from tidyloom.functions.boxcox import fit_exponent
-from tidyloom.operators import features
-from tidyloom.operators.scale import fit_scalings, scale, scale_auto
+from tidyloom.functions.rules import SCALINGS
+from tidyloom.operators import features, statistics
+from tidyloom.operators.scale import describe_scaled, fit_scalings, scale, scale_auto
 from tidyloom.plans.recipe import apply_recipe, fit_recipe
 
 
@@ -60,6 +61,18 @@ def test_overrides_and_the_final_unit_range_are_logged(spark):
     assert [decision.reason for decision in log] == ["log1p", "zscore", "unit_range", "unit_range"]
 
 
+@pytest.mark.parametrize("unit_range", [False, True])
+@pytest.mark.parametrize("size", [12, 302])
+def test_derived_statistics_equal_those_of_the_scaled_values(spark, unit_range, size):
+    sample = [None, *np.exp(np.random.default_rng(4).normal(3, 0.7, size))]
+    df = numbers(spark, **dict.fromkeys(SCALINGS, sample), flat=[2] * (size + 1), empty=[None] * (size + 1))
+    fitted = fit_scalings(df, df.columns[1:], {method: method for method in SCALINGS})
+    scaled, _ = scale_auto(df, df.columns[1:], fitted=fitted, unit_range=unit_range)
+    compared = ["column_name", "mean", "stddev", "q1", "q3", "p_value", "is_normal"]
+    derived = describe_scaled(scaled, fitted, unit_range=unit_range).select(compared)
+    assert_same_rows(derived, statistics.describe(scaled, df.columns[1:]).select(compared))
+
+
 def test_a_saved_recipe_neither_refits_nor_clips(spark, tmp_path):
     random = np.random.default_rng(2)
     past = numbers(spark, flat=np.linspace(10, 20, 401), skewed=2 + random.gamma(1.5, 1, 401), empty=[None] * 401)

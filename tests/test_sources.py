@@ -9,7 +9,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
+from tests.support import NAN, assert_same_rows, file_table, physical_plan, session_setting, table, workbook
 from tidyloom.operators.audio import audio_features
 from tidyloom.operators.images import ImageShape
 from tidyloom.plans.convert import convert_headerless, convert_images, scan_tables
@@ -19,6 +19,7 @@ from tidyloom.sources.decoders import DECODING_ERRORS, decode_csv, decode_json,
 from tidyloom.sources.formats import infer_types, read_csv, write_csv, write_json
 from tidyloom.sources.incremental import IncrementalTable, latest_by, summed_by
 from tidyloom.sources.keyed_results import KeyedResults
+from tidyloom.sources.large_csv import read_csv_as_text
 from tidyloom.sources.tables import read_table
 
 AWKWARD_TEXTS = [
@@ -134,6 +135,20 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path)
     assert sorted(read) == sorted([*AWKWARD_TEXTS, ""])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("has_line_breaks", [False, True])
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, as_if_huge, line_end, has_line_breaks):
+    texts = [*AWKWARD_TEXTS, '"\n"', "spans,splits\n\n" * 150]
+    usable = [text for text in texts if has_line_breaks or not {"\r", "\n"} & set(text)]
+    rows = [(str(at), usable[at % len(usable)], usable[at // 20 % len(usable)]) for at in range(300)]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("k", "a.b", "c d"), *rows])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        read = read_csv_as_text(spark, str(tmp_path / "large.csv"))
+        assert read.columns == ["k", "a.b", "c d"] and read.rdd.getNumPartitions() > 1
+        assert_same_rows(read, rows)
+
+
 def test_json_keeps_microseconds_and_writes_no_nan(spark, tmp_path):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     df = table(spark, "at timestamp_ntz, x double, s string", [(moment, 5e-324, ""), (None, NAN, "\n")])

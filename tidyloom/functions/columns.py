@@ -113,11 +113,6 @@ def slot_name(columns: Sequence[str]) -> Column:
     return string_array(columns)[F.col("slot")].alias("column_name")
 
 
-def named_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per numeric cell, missing ones included: ``keep``, ``column_name``, ``value``."""
-    return numbered_cells(df, columns, keep).select(*quoted(keep), slot_name(columns), "value")
-
-
 def trim_space(text: Column) -> Column:
     """Strip Unicode white space, such as tabs, CR and the ideographic space, from both ends."""
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")

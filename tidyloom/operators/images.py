@@ -31,6 +31,7 @@ def image_problem(shape: ImageShape = DEFAULT_SHAPE) -> Column:
 
 def channels_last(images: DataFrame, shape: ImageShape = DEFAULT_SHAPE) -> DataFrame:
     """The valid images with ``pixels`` reordered from (channel, row, column) to (row, column, channel)."""
-    channels, plane = shape.channels, shape.height * shape.width
-    reordered = f"transform(pixels, (unused, at) -> pixels[at % {channels} * {plane} + at DIV {channels}])"
+    plane = shape.height * shape.width
+    sources = [channel * plane + pixel for pixel in range(plane) for channel in range(shape.channels)]
+    reordered = f"transform(from_json('{sources}', 'array<int>'), source -> get(pixels, source))"
     return images.where(image_problem(shape).isNull()).withColumn("pixels", F.expr(reordered))

@@ -11,10 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import named_cells, number
+from tidyloom.functions.columns import number, quoted
 from tidyloom.functions.rules import DEFAULT_RULES, TREATMENTS, Rules, clipped, is_outside, outlier_bounds
 from tidyloom.operators import statistics
-from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 
 BOUNDS = ("lower_bound", "upper_bound", "slack")
@@ -62,9 +61,10 @@ def outlying_cells(
     df: DataFrame, bounds: DataFrame, columns: Sequence[str], keep: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per cell outside its bounds: ``keep``, ``by``, ``cell_value`` and the columns of ``bounds``."""
-    cells = lookup(named_cells(df, columns, [*keep, *by]), bounds, [*by, "column_name"])
+    cells = statistics.cells_with(df, bounds, columns, by, keep)
     outside = is_outside(F.col("value"), {name: F.col(name) for name in BOUNDS})
-    return cells.where(outside).withColumnRenamed("value", "cell_value")
+    details = [name for name in bounds.columns if name not in (*by, "column_name")]
+    return cells.where(outside).selectExpr(*quoted([*keep, *by]), "column_name", "value AS cell_value", *details)
 
 
 def detect_by_bounds(

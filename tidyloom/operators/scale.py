@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.boxcox import fit_exponent_to_bins
-from tidyloom.functions.columns import named_cells, number, numbered_cells, per_slot_sql, quoted
+from tidyloom.functions.columns import number, numbered_cells, per_slot_sql, quoted
 from tidyloom.functions.rules import (
     DEFAULT_RULES,
     SCALINGS,
@@ -26,7 +26,7 @@ from tidyloom.functions.rules import (
     scaling_parameters,
 )
 from tidyloom.operators import statistics
-from tidyloom.operators.joins import join_on, lookup
+from tidyloom.operators.joins import join_on
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.runtime import local_table, materialize, pin
 
@@ -108,7 +108,7 @@ def _with_column_exponents(df: DataFrame, fitted: DataFrame) -> DataFrame:
 def _with_group_exponents(df: DataFrame, fitted: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     keys = [*by, "column_name"]
     fitted = materialize(fitted, "scalings")
-    cells = lookup(named_cells(df, columns, by), fitted.where("method = 'boxcox'"), keys)
+    cells = statistics.cells_with(df, fitted.where("method = 'boxcox'"), columns, by)
     bins = _log_histograms(cells, keys, "ln(min_value)", "ln(max_value)").groupBy(*quoted(keys))
     exponents = bins.agg(F.pandas_udf(_exponent, "double")("moments").alias("exponent"))
     return join_on(fitted.drop("exponent"), exponents, keys, "left")
@@ -154,7 +154,8 @@ def describe_scaled(
     An increasing transform keeps every value's rank, so the quartiles follow from the fitted ones. A linear
     one also keeps the distribution's shape. Only columns under a logarithm or power need new moments.
     """
-    parameters = {name: F.col(name) for name in PARAMETERS}
+    # Bound to the table, or inside a lambda these names would resolve to the new columns defined beside it.
+    parameters = {name: fitted[name] for name in PARAMETERS}
 
     def image(value: Column) -> Column:
         return (_scaled_to_unit_range if unit_range else scaled)(value, parameters)

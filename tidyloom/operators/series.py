@@ -45,12 +45,12 @@ class Series:
         fields = [f"{value} IS NULL AS missing_{at}, {value} AS value_{at}" for at, value in enumerate(values)]
         return F.expr(f"struct({', '.join(fields)})")
 
-    def entity_key(self) -> Column:
+    def entity_sql(self) -> str:
         fields = [f"{quote(name)} AS value_{at}" for at, name in enumerate(self.entity)]
-        return F.expr(f"struct({', '.join(fields) or '0 AS whole'})")
+        return f"struct({', '.join(fields) or '0 AS whole'})"
 
     def full_key(self, df: DataFrame) -> Column:
-        return F.struct(self.entity_key().alias("entity"), self.order_key(df).alias("place"))
+        return F.struct(F.expr(self.entity_sql()).alias("entity"), self.order_key(df).alias("place"))
 
     def split(self, df: DataFrame, n_rows: int | None = None) -> Chunks:
         """Choose where to cut the long series of ``df``. The result serves any table with the same rows."""
@@ -87,10 +87,14 @@ class Chunks:
     cuts: Column | None = None
     cut_entities: Sequence[int] = ()
 
+    def _is_cut(self) -> Column:
+        hashes = ", ".join(f"{one}L" for one in set(self.cut_entities))
+        return F.expr(f"xxhash64({self.series.entity_sql()}) IN ({hashes})" if hashes else "false")
+
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add ``_chunk``, the number of cuts up to each row, by a binary search with one projection per step."""
+        """Add ``_chunk``: in a cut series the number of cuts up to the row, found by binary search, else 0."""
         chunk = F.col("_chunk")
-        rows = df.withColumns({"_chunk": F.lit(0), "_key": self.series.full_key(df)})
+        rows = df.withColumns({"_chunk": F.lit(0), "_key": F.when(self._is_cut(), self.series.full_key(df))})
         for bit in reversed(range(len(self.cut_entities).bit_length())):
             is_past = F.get(self.cuts, chunk + (2**bit - 1)) <= F.col("_key")
             rows = rows.withColumn("_chunk", F.when(is_past, chunk + 2**bit).otherwise(chunk))
@@ -145,13 +149,12 @@ class Chunks:
             return f"if({point} IS NULL, NULL, struct({point}.at + {distance} AS at, {point}.value AS value))"
 
         entity, names = quoted(self.series.entity), {f"_{way}_{slot}": way for way, slot in sides}
-        hashes = ", ".join(f"{one}L" for one in set(self.cut_entities))
-        cut = numbered.withColumn("_entity", F.xxhash64(self.series.entity_key())).where(f"_entity IN ({hashes})")
         edges = [F.expr(f"{'max' if way == 'lag' else 'min'}({points[slot]}) AS _{way}_{slot}") for way, slot in sides]
         window = Window.partitionBy(*entity, "_series").orderBy("_chunk")
         return (
-            cut.groupBy(*entity, "_chunk")
-            .agg(F.max("_entity").alias("_series"), F.count("*").alias("_size"), *edges)
+            numbered.where(self._is_cut())
+            .groupBy(*entity, "_chunk")
+            .agg(F.expr(f"max(xxhash64({self.series.entity_sql()})) AS _series"), F.count("*").alias("_size"), *edges)
             .withColumn("_offset", F.sum("_size").over(window) - F.col("_size"))
             .withColumns({name: _nearest(way, moved(name, "_offset"), window) for name, way in names.items()})
             .selectExpr(*entity, "_chunk", "_offset", *[f"{moved(name, '-_offset')} AS _far{name}" for name in names])

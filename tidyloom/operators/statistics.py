@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
-from tidyloom.functions.columns import number, numbered_cells, quoted, slot_name
+from tidyloom.functions.columns import number, numbered_cells, quoted, slot_name, string_array
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST, MIN_TESTABLE, with_normality
 from tidyloom.functions.rules import DEFAULT_RULES, Parameters, Rules
 from tidyloom.operators.column_summary import summarize_columns
@@ -132,6 +132,17 @@ def normality_of_small_groups(
     return tested.select(*quoted(by), slot_name(columns), *results)
 
 
+def cells_with(
+    df: DataFrame, fitted: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per cell, with its ``value``, ``keep`` and the row of ``fitted`` for its group and column."""
+    slots = (F.array_position(string_array(columns), F.col("column_name")) - 1).cast("int")
+    cells, numbered = numbered_cells(df, columns, [*keep, *by]), fitted.withColumn("slot", slots).drop("column_name")
+    # Without groups there is one fitted row per column, which is always few enough to broadcast.
+    joined = lookup(cells, numbered, [*by, "slot"]) if by else cells.join(F.broadcast(numbered), "slot", "left")
+    return joined.withColumn("column_name", slot_name(columns))
+
+
 def as_literals(fitted: DataFrame, fields: Sequence[str]) -> dict[str, Parameters]:
     """``fields`` of a table with one row per ``column_name``, as literals by column and field."""
     blanks = {field: F.lit(None).cast(fitted.schema[field].dataType) for field in fields}

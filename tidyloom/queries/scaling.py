@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import named_cells, pick_columns
-from tidyloom.operators import features, scale
-from tidyloom.operators.joins import lookup
+from tidyloom.functions.columns import pick_columns
+from tidyloom.operators import features, scale, statistics
 from tidyloom.plans.cleaning import write_log
 from tidyloom.plans.recipe import apply_recipe, fit_recipe
 from tidyloom.queries.tables import ASSAYS, FIRM_MEASURES, GRID_MEASURES, load, output_folder
@@ -82,9 +81,8 @@ def scale_boxcox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewed firm measures under their maximum-likelihood power transform, or min-max where none exists."""
     firms, measures = load(spark, data_dir, "firm_survey"), ["payroll", "floor_area", "staff", "revenue"]
     fitted = scale.fit_scalings(firms, measures, "boxcox")
-    cells = named_cells(scale.apply_scalings(firms, fitted, measures), measures, ["response_id"])
-    with_exponents = lookup(cells, fitted.select("column_name", "exponent"), ["column_name"])
-    return with_exponents.selectExpr("response_id", "column_name", "exponent", "value AS scaled")
+    cells = statistics.cells_with(scale.apply_scalings(firms, fitted, measures), fitted, measures, keep=["response_id"])
+    return cells.selectExpr("response_id", "column_name", "exponent", "value AS scaled")
 
 
 def fit_once_apply_later(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,15 +18,26 @@ from pyspark.sql.types import StructType
 
 from tidyloom import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, in the shared folder named by ``spark.checkpoint.dir``.
 
-    It lies in a new folder made here, which is removed when the application ends.
+    It lies in a new folder made here, which is removed when the application or a ``scratch_scope`` ends.
     """
-    folder = f"{_shared_folder(spark).rstrip('/')}/tidyloom-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/{label}"
+    folder = filesystem.TemporaryFolder(spark, _shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return f"{folder.path}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block at its end. Tables built on it are unusable afterwards."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -55,7 +67,16 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= _sql_settings(df.sparkSession).autoBroadcastJoinThreshold()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads: ``spark.sql.files.maxPartitionBytes``."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
+def _sql_settings(spark: SparkSession) -> Any:
+    return spark._jsparkSession.sessionState().conf()
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -64,15 +85,11 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs of at least one file split per core are returned as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * _sql_settings(df).filesMaxPartitionBytes():
+    if df.isStreaming or estimated_bytes(df) >= cores * split_bytes(df.sparkSession):
         return df
     return df.repartition(cores)
 
 
-def _sql_settings(df: DataFrame) -> Any:
-    return df.sparkSession._jsparkSession.sessionState().conf()
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a relation inside the plan, so that projecting or collecting them starts no job."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -90,5 +107,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=min(len(actions), 8)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -52,8 +52,7 @@ def write_report(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, **options) -> DataFrame:
     """CSV with a header, all columns as text unless ``schema`` is given.
 
-    Quoted line breaks are allowed, so each file is read by one task. If no value has any, pass
-    ``multiLine=False`` and Spark splits large files as well.
+    Quoted line breaks are allowed, so each file is read by one task; ``large_csv`` lifts that limit.
     """
     return spark.read.options(**{**_CSV, "multiLine": True, **options}).csv(path, schema)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidyloom.functions.columns import column
-from tidyloom.runtime import scratch_path
+from tidyloom.runtime import scratch_path, scratch_scope
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None = None) -> StreamingQuery:
@@ -26,7 +26,12 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None = None
 ) -> StreamingQuery:
     """``start`` with a function per batch. A batch can be handed over again after a failure."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle), output, interval)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up), output, interval)
 
 
 def replay(table: DataFrame, arrival_key: str, n_batches: int = 3) -> DataFrame:
@@ -37,8 +42,11 @@ def replay(table: DataFrame, arrival_key: str, n_batches: int = 3) -> DataFrame:
     spark, key = table.sparkSession, column(arrival_key)
     [(low, high)] = table.agg(F.min(key), F.max(key)).collect()
     folder = scratch_path(spark, "replay")
-    batch = F.width_bucket(key, F.lit(low or 0), F.lit((high or 0) + 1), n_batches)
-    table.withColumn("batch_no", batch).write.parquet(folder, partitionBy="batch_no")
+    if low is None:
+        table.write.parquet(folder)
+    else:
+        batch = F.width_bucket(key, F.lit(low), F.lit(high + 1), n_batches)
+        table.withColumn("batch_no", batch).write.parquet(folder, partitionBy="batch_no")
     listing = {"recursiveFileLookup": True}
     n_files = len(spark.read.options(**listing).schema(table.schema).parquet(folder).inputFiles())
     per_batch = max(1, math.ceil(n_files / n_batches))
