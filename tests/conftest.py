@@ -13,6 +13,7 @@ from tests.support import session_setting
 from tidyloom.functions import bins
 from tidyloom.operators import group_summary, joins, seasonal, series
 from tidyloom.operators.text import segment
+from tidyloom.plans import merge_folders
 from tidyloom.session import get_session
 
 
@@ -54,6 +55,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(bins, "SMALL_BIN", 50)
     monkeypatch.setattr(group_summary, "MAX_SORTED_GROUP", 100)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
+    monkeypatch.setattr(merge_folders, "COPIES_PER_PORTION", 3)
     monkeypatch.setattr(series, "MIN_CHUNK_ROWS", 20)
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 200)
     monkeypatch.setattr(seasonal, "BLOCK_ROWS", 1)

@@ -43,7 +43,7 @@ def expected_cleaning(df, entity, time):
 def test_a_csv_panel_is_recognised_cleaned_and_written_anew(spark, tmp_path, panel):
     panel.to_csv(tmp_path / "panel.csv", index=False)
     (tmp_path / "out" / "table").mkdir(parents=True)
-    (tmp_path / "out" / "table" / "stale.csv").write_text("from,an,earlier,run\n")
+    (tmp_path / "out" / "table" / "part-99999.csv").write_text("from,an,earlier,run\n")
     spec = CleaningSpec(id_column="unit id", time_column="年份", keep=["rate.pct", "value"])
     result = run_cleaning(spark, str(tmp_path / "panel.csv"), str(tmp_path / "out"), spec)
 

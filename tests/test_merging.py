@@ -107,6 +107,19 @@ def test_folder_merges_follow_keys_gained_on_the_way(spark, both_sizes, tmp_path
     assert list(pd.concat(map(pd.read_csv, tmp_path.glob("too_few_tables/*.csv"))).folder) == ["lonely"]
 
 
+def test_hundreds_of_tables_in_one_folder_take_a_few_jobs(spark, both_sizes, tmp_path):
+    def content(at):
+        repeats = "1,x\n1,\n" * (at % 100 == 1) + "2,y\n2,z\n2,\n" * (at == 30)
+        return f"id,c{at % 40}\n1,a\n{at % 7 + 2},b\n{repeats}"
+
+    files = file_table(spark, [("t.csv", content(at), "id", None) for at in range(300)])
+    expected, steps = plain.merge_folder(plain.folders(files.toArrow().to_pandas())["inbox"])
+    spark.sparkContext.setJobGroup(str(tmp_path), "counting jobs")
+    assert_same_rows(run_folder_merges(files, str(tmp_path)), steps)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) < 60
+    assert_same_rows(read_merged_folder(spark, str(tmp_path), "inbox"), expected)
+
+
 def test_key_candidates_are_complete_when_a_folder_spans_blocks(spark):
     headers = spark.range(600).selectExpr("id AS file_id", "'f' AS folder", "array('id', string(id)) AS names")
     candidates = folders.key_candidates(headers.withColumn("numeric", F.lit([True, True])))

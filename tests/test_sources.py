@@ -16,7 +16,7 @@ from tidyloom.plans.convert import convert_headerless, convert_images, scan_tabl
 from tidyloom.sources import files
 from tidyloom.sources.database import read_database_table
 from tidyloom.sources.decoders import DECODING_ERRORS, decode_csv, decode_json, decode_workbook
-from tidyloom.sources.formats import infer_types, read_csv, write_csv, write_json
+from tidyloom.sources.formats import infer_types, read_csv, write_csv, write_json, write_parquet
 from tidyloom.sources.incremental import IncrementalTable, latest_by, summed_by
 from tidyloom.sources.keyed_results import KeyedResults
 from tidyloom.sources.large_csv import read_csv_as_text
@@ -149,6 +149,17 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, as_if_huge, l
         assert_same_rows(read, rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_json, write_parquet])
+def test_writers_replace_their_own_results_but_no_other_files(spark, tmp_path, write):
+    write(spark.range(5), str(tmp_path / "result"))
+    assert write(spark.range(2), str(tmp_path / "result")).count() == 2
+    (tmp_path / "notes.txt").write_text("mine")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(2), str(occupied))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_json_keeps_microseconds_and_writes_no_nan(spark, tmp_path):
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     df = table(spark, "at timestamp_ntz, x double, s string", [(moment, 5e-324, ""), (None, NAN, "\n")])

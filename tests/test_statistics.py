@@ -67,6 +67,11 @@ def test_degenerate_columns(spark):
     )
 
 
+def test_a_group_column_named_like_a_statistic_is_refused(spark):
+    with pytest.raises(ValueError, match="Rename"):
+        choose_scalings(numbers(spark, method=[1], x=[2]), ["x"], ["method"])
+
+
 def test_tables_wider_than_one_scan(spark):
     columns = {f"c{at}": [at, at + 1, at + 5] for at in range(70)}
     medians = statistics.quantiles(numbers(spark, **columns), list(columns)).select("column_name", "median")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_temporary|\.spark-staging-.*|.+=.*")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,6 +35,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but an earlier result of Spark's, finished or interrupted."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in child_names(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[:3]}, which is no earlier result; choose another place.")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent`` that is removed at the latest when the application ends."""
 

@@ -12,6 +12,12 @@ _FLOATING = (T.FloatType, T.DoubleType)
 _CATEGORICAL = (T.StringType, T.BooleanType)
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType, T.DayTimeIntervalType)
 
+# Names that cells, statistics and fitted parameters use, and that a grouping column would be confused with.
+_TAKEN_NAMES = frozenset(
+    """slot value column_name sample bin low high size below n n_rows mean median q1 q3 min_value max_value stddev
+    skewness statistic p_value is_normal method center divisor exponent moments detector slack origin width""".split()
+)
+
 # Options for Spark's text formats, whose defaults stop at milliseconds.
 MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -104,6 +110,9 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 
 def numbered_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per numeric cell, missing ones included: ``keep``, ``slot`` (index in ``columns``), ``value``."""
+    clashes = [name for name in keep if name.lower() in _TAKEN_NAMES]
+    if clashes:
+        raise ValueError(f"Rename the columns {clashes} first: the statistics beside them use the same names.")
     values = f"cast(array({', '.join(map(number_sql, columns))}) AS array<double>)"
     return df.selectExpr(*quoted(keep), f"posexplode({values}) AS (slot, value)")
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import column, nan_to_null, number_sql, numbered_cells, quote, quoted
+from tidyloom.functions.columns import column, nan_to_null, number_sql, numbered_cells, quoted
 from tidyloom.functions.matrices import principal_axes, to_matrix
 from tidyloom.operators import statistics
 from tidyloom.operators.group_summary import moment_aggregates
@@ -80,9 +80,9 @@ def rank_features(df: DataFrame, columns: Sequence[str], label: str, n_selected:
 
     The ratio is null with fewer than two classes, or if no class varies within itself.
     """
-    labelled = nan_to_null(df).where(column(label).isNotNull())
-    cells = numbered_cells(labelled, columns, [label]).where("value IS NOT NULL")
-    classes = cells.groupBy("slot", quote(label)).agg(*moment_aggregates()).select("slot", "n", "mean", "var_pop")
+    labelled = nan_to_null(df).withColumn("_label", column(label)).where("_label IS NOT NULL")
+    cells = numbered_cells(labelled, columns, ["_label"]).where("value IS NOT NULL")
+    classes = cells.groupBy("slot", "_label").agg(*moment_aggregates()).select("slot", "n", "mean", "var_pop")
     overall = classes.groupBy("slot").agg(F.expr("sum(n * mean) / sum(n) AS grand_mean"))
     between = "try_divide(sum(n * pow(mean - grand_mean, 2)), count(*) - 1)"
     within = "try_divide(sum(n * var_pop), sum(n) - count(*))"

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
@@ -18,7 +18,7 @@ from tidyloom.functions.bins import bin_contents, magnitude_bin, sub_bin_sql
 from tidyloom.functions.columns import numbered_cells, quoted, slot_name
 from tidyloom.functions.rules import Rules
 from tidyloom.operators.joins import join_on, lookup
-from tidyloom.runtime import concurrently, materialize
+from tidyloom.runtime import concurrently, materialize, materialize_observing
 
 MAX_SORTED_GROUP = 50_000
 
@@ -50,7 +50,9 @@ def summarize_groups(
     """The base statistics of ``statistics.describe`` with one row per group and column."""
     keys = [*by, "slot"]
     df = df.select(*quoted(dict.fromkeys([*by, *columns])))
-    large = df.groupBy(*quoted(by)).agg(F.count("*").alias("_size")).where(F.col("_size") > MAX_SORTED_GROUP)
+    sizes = df.groupBy(*quoted(by)).agg(F.count("*").alias("_size"))
+    too_large = sizes.where(F.col("_size") > MAX_SORTED_GROUP)
+    large, found = materialize_observing(too_large, "large-groups", F.count("*").alias("n_large"))
 
     def by_sorting(rows: DataFrame) -> DataFrame:
         samples = (
@@ -60,10 +62,10 @@ def summarize_groups(
         )
         return summarize_samples(samples, probabilities, rules, tails)
 
-    if large.isEmpty():
+    if not found["n_large"]:
         summary = by_sorting(df)
     else:
-        sized = lookup(df, materialize(large, "large-groups"), by)
+        sized = lookup(df, large, by)
         cells = numbered_cells(sized.where("_size IS NOT NULL"), columns, by)
         counted = _by_counting(cells, keys, probabilities, rules, tails)
         summary = by_sorting(sized.where("_size IS NULL")).unionByName(counted, allowMissingColumns=True)
@@ -112,11 +114,10 @@ def _quantiles_by_counting(cells: DataFrame, keys: Sequence[str], probabilities:
     )
     settled = []
     while True:
-        progress = Observation()
         bins = bins.where(wanted).select(*group, "n", "low", "high", "size", "below")
-        bins = materialize(bins.observe(progress, F.expr("count_if(low < high) AS n_open")), "bins")
+        bins, progress = materialize_observing(bins, "bins", F.expr("count_if(low < high) AS n_open"))
         settled.append(bins.where("low = high"))
-        if not progress.get["n_open"]:
+        if not progress["n_open"]:
             break
         bins = (
             lookup(cells, bins.where("low < high"), keys)

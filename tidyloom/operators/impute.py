@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import (
@@ -24,7 +24,7 @@ from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
 from tidyloom.operators.series import Chunks, Series
-from tidyloom.runtime import concurrently, materialize
+from tidyloom.runtime import concurrently, materialize_observing
 
 
 def fit_fill_values(
@@ -142,6 +142,5 @@ class Filler:
 def _fill_in_order(df: DataFrame, columns: Sequence[str], chunks: Chunks) -> tuple[DataFrame, dict[str, int]]:
     """Store the result, so that later passes need not sort again, and count its gaps on the way."""
     filled = chunks.fill(df, interpolate=numeric_columns(df, columns), carry_forward=temporal_columns(df, columns))
-    gaps = Observation()
     counts = [F.count_if(column(name).isNull()).alias(name) for name in columns]
-    return materialize(filled.observe(gaps, *counts), "filled"), gaps.get
+    return materialize_observing(filled, "filled", *counts)

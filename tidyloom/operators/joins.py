@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import column, quoted
+from tidyloom.functions.columns import column, quoted, scalar_columns
 from tidyloom.runtime import fits_broadcast, materialize
 
 ROWS_PER_PIECE = 100_000
@@ -51,12 +51,12 @@ def left_join(
         return join_on(left, right, keys, "left")
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        salt = _salt(side, keys)
         for name, heavy in (("_left_pieces", heavy_left), ("_right_pieces", heavy_right)):
-            if heavy is None:
-                side = side.withColumn(name, F.lit(1))
-            else:
-                side = join_on(side, F.broadcast(heavy), keys, "left").withColumn(name, F.coalesce(name, F.lit(1)))
-        side = side.withColumn(f"_{own}_piece", _piece(F.col(f"_{own}_pieces")))
+            if heavy is not None:
+                side = join_on(side, F.broadcast(heavy), keys, "left")
+            side = side.withColumn(name, F.lit(1) if heavy is None else F.coalesce(name, F.lit(1)))
+        side = side.withColumn(f"_{own}_piece", F.pmod(salt, F.col(f"_{own}_pieces")))
         return side.withColumn(f"_{other}_piece", F.expr(f"explode(sequence(0, _{other}_pieces - 1))"))
 
     pieces = ["_left_piece", "_right_piece"]
@@ -67,9 +67,10 @@ def left_join(
     return whole.drop(*pieces, "_left_pieces", "_right_pieces", "_matched")
 
 
-def _piece(pieces: Column) -> Column:
-    """Rows go by input partition: that separates exact copies, and a retried task repeats the choice."""
-    return F.pmod(F.spark_partition_id(), pieces)
+def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Unlike a random number this is the same when a task is retried. The partition separates exact copies."""
+    others = [name for name in scalar_columns(df) if name not in keys]
+    return F.hash(F.spark_partition_id(), *quoted(others[:2]))
 
 
 def _heavy_keys(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame | None:

@@ -39,7 +39,7 @@ class MergeStep:
     status: str | None = None
 
 
-def judge_merge(left: Mapping[str, object], right: Mapping[str, object], keys: Sequence[str]) -> tuple[str, list[str]]:
+def merge_status(left: Mapping[str, object], right: Mapping[str, object], keys: Sequence[str]) -> tuple[str, list[str]]:
     """The status and usable keys of a merge, from each side's column names mapped to their type families."""
     usable = [key for key in dict.fromkeys(keys) if key in left and key in right]
     if not any(name in left for name in right):
@@ -66,7 +66,7 @@ def resolve_steps(base: DataFrame, steps: Sequence[MergeStep]) -> list[MergeStep
     have, resolved = _type_families(base), []
     for step in steps:
         offered = _type_families(step.table)
-        status, keys = judge_merge(have, offered, list(offered) if step.keys is None else step.keys)
+        status, keys = merge_status(have, offered, list(offered) if step.keys is None else step.keys)
         wanted = dict.fromkeys(offered if step.columns is None else step.columns) if keys else {}
         added = [name for name in wanted if name in offered and name not in have]
         have.update({name: offered[name] for name in added})

@@ -14,7 +14,7 @@ from tidyloom.operators.log import Decision, Logged
 from tidyloom.runtime import local_table
 
 
-def judge_missing(df: DataFrame, exclude: str | Iterable[str | int] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
+def assess_gaps(df: DataFrame, exclude: str | Iterable[str | int] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each column's gaps with a ``decision``: "excluded", "drop", "fill" or "complete".
 
     ``exclude`` lists columns by name or position, as ``pick_columns`` reads them.
@@ -36,9 +36,9 @@ def judge_missing(df: DataFrame, exclude: str | Iterable[str | int] = (), rules:
     return local_table(df.sparkSession, rows, schema)
 
 
-def drop_gappy_columns(df: DataFrame, verdicts: DataFrame) -> Logged:
-    """Drop the columns that ``judge_missing`` found too incomplete to fill."""
-    dropped = [row for row in verdicts.collect() if row.decision == "drop"]
+def drop_gappy_columns(df: DataFrame, assessment: DataFrame) -> Logged:
+    """Drop the columns that ``assess_gaps`` found too incomplete to fill."""
+    dropped = [row for row in assessment.collect() if row.decision == "drop"]
     return drop_logged(df, [Decision(row.column_name, "drop", "missing", row.n_missing) for row in dropped])
 
 

@@ -64,7 +64,7 @@ def fit_scalings(
         stats = statistics.moments(df, columns, by).withColumns({"method": F.lit(method), **unused})
     else:
         stats = choose_scalings(df, columns, by, rules)
-    chosen = F.coalesce(_by_column_name(overrides, "string"), "method")
+    chosen = F.coalesce(*[F.when(F.col("column_name") == name, own) for name, own in overrides.items()], "method")
     unfit = (chosen == "boxcox") & F.expr("(ln(min_value) < ln(max_value)) IS NOT TRUE")
     settled = stats.withColumn("method", F.when(unfit, "minmax").otherwise(chosen))
     fitted = settled.withColumns({**scaling_parameters(), "exponent": F.lit(None).cast("double")})
@@ -74,18 +74,14 @@ def fit_scalings(
     return _with_group_exponents(df, fitted, columns, by) if may_need_exponents else fitted
 
 
-def _by_column_name(values: Mapping[str, object], kind: str) -> Column:
-    matches = [F.when(F.col("column_name") == name, value) for name, value in values.items()]
-    return F.coalesce(*matches, F.lit(None).cast(kind))
-
-
 def _log_histograms(cells: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
     """One pass that condenses the logarithms of samples of any size into the moments of narrow bins."""
-    logs = cells.selectExpr(*quoted(keys), "ln(value) AS x", f"{low} AS low", f"{high} AS high")
+    logs = cells.selectExpr(*quoted(keys), f"{low} AS low", f"{high} AS high", "ln(value) AS value")
+    moments = "array(double(count(*)), avg(value), stddev_pop(value), coalesce(skewness(value), 0D)) AS moments"
     return (
         logs.where("value IS NOT NULL AND low IS NOT NULL")
-        .groupBy(*quoted(keys), F.expr(f"floor((x - low) / (high - low) * {_LOG_BINS}) AS bin"))
-        .agg(F.expr("array(double(count(*)), avg(x), stddev_pop(x), coalesce(skewness(x), 0D)) AS moments"))
+        .groupBy(*quoted(keys), F.expr(f"floor((value - low) / (high - low) * {_LOG_BINS}) AS bin"))
+        .agg(F.expr(moments))
     )
 
 

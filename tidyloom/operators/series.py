@@ -74,8 +74,8 @@ class Series:
         return Chunks(self, n_rows, cuts, hashes)
 
 
-def _nearest(direction: str, point: str, window: WindowSpec) -> Column:
-    return F.expr(f"{direction}({point}) IGNORE NULLS").over(window)
+def _last_before(point: str, window: WindowSpec) -> Column:
+    return F.expr(f"last({point}, true)").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,44 +118,52 @@ class Chunks:
         values = {name: number_sql(name) for name in interpolate}
         values.update({name: known_sql(df.schema[name]) for name in carry_forward})
         points = [f"if({value} IS NULL, NULL, struct(_at AS at, {value} AS value))" for value in values.values()]
-        sides = [("lag", slot) for slot in range(len(points))] + [("lead", slot) for slot in range(len(interpolate))]
+        before = {f"_before_{slot}": point for slot, point in enumerate(points)}
+        after = {f"_after_{slot}": point for slot, point in enumerate(points[: len(interpolate)])}
 
         order = [F.expr(known_sql(df.schema[name])).asc_nulls_last() for name in self.series.order]
         window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy(*order)
         numbered = self.assign(df).withColumn("_at", F.row_number().over(window).cast("long") - 1)
-        rows = numbered.withColumns({f"_{way}_{slot}": _nearest(way, points[slot], window) for way, slot in sides})
-        near = {(way, slot): F.col(f"_{way}_{slot}") for way, slot in sides}
-        place = F.col("_at")
+        # A frame that runs to the end of the chunk would take quadratic time; lead does not.
+        rows = numbered.withColumns(
+            {name: _last_before(point, window) for name, point in before.items()}
+            | {name: F.expr(f"lead({point}) IGNORE NULLS").over(window) for name, point in after.items()}
+        )
+        nearest, place = {name: F.col(name) for name in before | after}, F.col("_at")
         if self.cut_entities:
             # At most two rows per cut, and the cuts are bounded by MAX_CHUNKS.
-            carried = F.broadcast(self._across_cuts(numbered, points, sides))
+            carried = F.broadcast(self._across_cuts(numbered, before, after))
             rows = join_on(rows, carried, [*self.series.entity, "_chunk"], "left")
-            near = {(way, slot): F.coalesce(own, F.col(f"_far_{way}_{slot}")) for (way, slot), own in near.items()}
-            place = place + F.coalesce("_offset", F.lit(0))
+            nearest = {name: F.coalesce(name, f"_far{name}") for name in nearest}
+            place = F.expr("_at + coalesce(_offset, 0)")
 
         results = {name: column(name) for name in df.columns}
         for slot, (name, value) in enumerate(values.items()):
-            before, after = near["lag", slot], near.get(("lead", slot))
-            filling = before["value"] if after is None else interpolated(F.col("_at"), before, after)
+            earlier, later = nearest[f"_before_{slot}"], nearest.get(f"_after_{slot}")
+            filling = earlier["value"] if later is None else interpolated(F.col("_at"), earlier, later)
             results[name] = F.coalesce(F.expr(value), filling)
         if position:
             results[position] = place
         return rows.select(*[result.alias(name) for name, result in results.items()])
 
-    def _across_cuts(self, numbered: DataFrame, points: Sequence[str], sides: Sequence[tuple[str, int]]) -> DataFrame:
+    def _across_cuts(self, numbered: DataFrame, before: dict[str, str], after: dict[str, str]) -> DataFrame:
         """Per chunk of a cut series: the rows before it, and the nearest known points outside it."""
 
         def moved(point: str, distance: str) -> str:
             return f"if({point} IS NULL, NULL, struct({point}.at + {distance} AS at, {point}.value AS value))"
 
-        entity, names = quoted(self.series.entity), {f"_{way}_{slot}": way for way, slot in sides}
-        edges = [F.expr(f"{'max' if way == 'lag' else 'min'}({points[slot]}) AS _{way}_{slot}") for way, slot in sides]
-        window = Window.partitionBy(*entity, "_series").orderBy("_chunk")
+        entity = quoted(self.series.entity)
+        edges = [
+            f"max(xxhash64({self.series.entity_sql()})) AS _series",
+            "count(*) AS _size",
+            *[f"max({point}) AS {name}" for name, point in before.items()],
+            *[f"min({point}) AS {name}" for name, point in after.items()],
+        ]
+        chunks = numbered.where(self._is_cut()).groupBy(*entity, "_chunk").agg(*map(F.expr, edges))
+        forwards, backwards = (Window.partitionBy(*entity, "_series").orderBy(way("_chunk")) for way in (F.asc, F.desc))
+        ways = dict.fromkeys(before, forwards) | dict.fromkeys(after, backwards)
         return (
-            numbered.where(self._is_cut())
-            .groupBy(*entity, "_chunk")
-            .agg(F.expr(f"max(xxhash64({self.series.entity_sql()})) AS _series"), F.count("*").alias("_size"), *edges)
-            .withColumn("_offset", F.sum("_size").over(window) - F.col("_size"))
-            .withColumns({name: _nearest(way, moved(name, "_offset"), window) for name, way in names.items()})
-            .selectExpr(*entity, "_chunk", "_offset", *[f"{moved(name, '-_offset')} AS _far{name}" for name in names])
+            chunks.withColumn("_offset", F.sum("_size").over(forwards) - F.col("_size"))
+            .withColumns({name: _last_before(moved(name, "_offset"), way) for name, way in ways.items()})
+            .selectExpr(*entity, "_chunk", "_offset", *[f"{moved(name, '-_offset')} AS _far{name}" for name in ways])
         )

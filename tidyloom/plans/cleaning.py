@@ -27,7 +27,7 @@ from tidyloom.operators.census import census
 from tidyloom.operators.classify import recognize_shape
 from tidyloom.operators.impute import Filler, count_gaps
 from tidyloom.operators.log import Decision, Logged, log_table
-from tidyloom.operators.prune import drop_gappy_columns, drop_redundant_columns, judge_missing
+from tidyloom.operators.prune import drop_gappy_columns, drop_redundant_columns, assess_gaps
 from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
 from tidyloom.operators.series import Series
 from tidyloom.runtime import concurrently, local_table, materialize, pin
@@ -113,9 +113,9 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     def remaining() -> list[str]:
         return [name for name in included if name in table.columns]
 
-    verdicts = judge_missing(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules)
-    judged = verdicts.collect()
-    table = finish(1, drop_gappy_columns(table, verdicts))
+    assessment = assess_gaps(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules)
+    judged = assessment.collect()
+    table = finish(1, drop_gappy_columns(table, assessment))
 
     in_time_order = shape != CROSS_SECTIONAL
     order = [spec.time_column, row_key] if in_time_order else [row_key]
@@ -146,7 +146,7 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     if spec.mark_column:
         is_isolated = F.col(isolation.IS_ISOLATED) if isolation.IS_ISOLATED in table.columns else F.lit(False)
         result.append(is_isolated.alias(spec.mark_column))
-    return Cleaned(table.select(*result), log, verdicts, numeric_columns(table, remaining()), components)
+    return Cleaned(table.select(*result), log, assessment, numeric_columns(table, remaining()), components)
 
 
 def repair_and_prune(

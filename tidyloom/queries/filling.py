@@ -68,9 +68,9 @@ def interpolate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which firm columns are dropped, filled, complete or excluded by the user. Writes the remaining table."""
     firms, output = load(spark, data_dir, "firm_survey"), output_folder(spark, "drop_missing_columns")
-    verdicts = prune.judge_missing(firms, exclude="1, 2,remarks, 99, Revenue")
-    write_parquet(prune.drop_gappy_columns(firms, verdicts).table, f"{output}/table")
-    return verdicts.select("column_name", "column_no", "missing_rate", "decision")
+    assessment = prune.assess_gaps(firms, exclude="1, 2,remarks, 99, Revenue")
+    write_parquet(prune.drop_gappy_columns(firms, assessment).table, f"{output}/table")
+    return assessment.select("column_name", "column_no", "missing_rate", "decision")
 
 
 def repair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,12 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_observing(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of named aggregates that are computed during the same write."""
+    observation = Observation()
+    return materialize(df.observe(observation, *metrics), label), observation.get
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate, which costs no job. After joins it errs far on the high side."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

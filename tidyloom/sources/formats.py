@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyloom.filesystem import require_replaceable
 from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, nan_to_null, quote, quoted
 from tidyloom.functions.files import is_decimal, unless_missing
 from tidyloom.runtime import local_table
@@ -24,6 +25,7 @@ _CSV = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    require_replaceable(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted(df.columns))
 
@@ -39,6 +41,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     Null, NaN and the empty string become an empty field. Nested values are written as JSON and bytes in hex.
     """
+    require_replaceable(df.sparkSession, path)
     flat = df.selectExpr(*[f"{_flat_sql(field)} AS {quote(field.name)}" for field in df.schema])
     flat.write.options(**_CSV, emptyValue="", lineSep="\n").csv(path, "overwrite")
     return read_csv(df.sparkSession, path, flat.schema, lineSep="\n")
@@ -59,6 +62,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """One object per line, with ISO 8601 times; missing cells are left out."""
+    require_replaceable(df.sparkSession, path)
     nan_to_null(df).write.options(**MICROSECOND_FORMATS).json(path, "overwrite")
     return df.sparkSession.read.options(**MICROSECOND_FORMATS).json(path, df.schema)
 

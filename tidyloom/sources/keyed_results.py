@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidyloom import filesystem
 from tidyloom.functions.columns import column, nan_to_null
+from tidyloom.sources.formats import write_parquet
 
 _PARTITION = "result_key"
 
@@ -36,12 +37,14 @@ class KeyedResults:
 
     def write_all(self, df: DataFrame) -> None:
         """Replace the data set. Rows are not gathered by key, so a huge result is written by many tasks."""
-        self._write(df, "static")
-        filesystem.write_note(self.spark, f"{self.path}/_schema.json", df.schema.json())
+        write_parquet(self._keyed(df), self._results, [_PARTITION])
+        filesystem.write_note(self.spark, f"{self.path}/schema.json", df.schema.json())
 
     def replace(self, df: DataFrame) -> None:
         """Replace just the results that occur in ``df``."""
-        self._write(df, "dynamic")
+        self._keyed(df).write.option("partitionOverwriteMode", "dynamic").parquet(
+            self._results, "overwrite", _PARTITION
+        )
 
     def read_all(self) -> DataFrame:
         return self._scan().drop(_PARTITION)
@@ -50,10 +53,13 @@ class KeyedResults:
         """One result, from its own folder only."""
         return self._scan().where(F.col(_PARTITION) == _folder_name(F.lit(name))).drop(_PARTITION)
 
+    @property
+    def _results(self) -> str:
+        return f"{self.path}/results"
+
     def _scan(self) -> DataFrame:
-        schema = StructType.fromJson(json.loads(filesystem.read_note(self.spark, f"{self.path}/_schema.json")))
-        return self.spark.read.schema(schema.add(_PARTITION, "string")).parquet(self.path)
+        schema = StructType.fromJson(json.loads(filesystem.read_note(self.spark, f"{self.path}/schema.json")))
+        return self.spark.read.schema(schema.add(_PARTITION, "string")).parquet(self._results)
 
-    def _write(self, df: DataFrame, overwrite_mode: str) -> None:
-        rows = nan_to_null(df).withColumn(_PARTITION, _folder_name(column(self.key)))
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite", _PARTITION)
+    def _keyed(self, df: DataFrame) -> DataFrame:
+        return nan_to_null(df).withColumn(_PARTITION, _folder_name(column(self.key)))
