@@ -9,12 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_setting
 from tidyloom.functions import bins
 from tidyloom.operators import group_summary, joins, seasonal, series
 from tidyloom.operators.text import segment
 from tidyloom.plans import merge_folders
-from tidyloom.session import get_session
+from tidyloom.session import get_session, session_setting
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

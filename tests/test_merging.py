@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import files as plain
-from tests.support import NAN, assert_same_rows, file_table, physical_plan, session_setting, table, workbook
+from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
 from tidyloom.operators import folders, merge
 from tidyloom.operators.joins import left_join
 from tidyloom.operators.merge import MergeStep
 from tidyloom.operators.prune import drop_duplicate_rows
 from tidyloom.plans.merge_folders import read_merged_folder, run_folder_merges
 from tidyloom.plans.merging import run_merge
+from tidyloom.session import session_setting
 
 
 def test_missing_keys_match_and_repeated_keys_multiply(spark, both_sizes):

@@ -9,10 +9,11 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tests.support import NAN, assert_same_rows, file_table, physical_plan, session_setting, table, workbook
+from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
 from tidyloom.operators.audio import audio_features
 from tidyloom.operators.images import ImageShape
 from tidyloom.plans.convert import convert_headerless, convert_images, scan_tables
+from tidyloom.session import session_setting
 from tidyloom.sources import files
 from tidyloom.sources.database import read_database_table
 from tidyloom.sources.decoders import DECODING_ERRORS, decode_csv, decode_json, decode_workbook

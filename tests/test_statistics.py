@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, numbers, table
 from tidyloom.operators import census, charts, statistics
+from tidyloom.operators.correlation import correlation_matrix
 from tidyloom.operators.scale import choose_scalings
 
 RANDOM = np.random.default_rng(7)
@@ -125,7 +126,7 @@ def test_counts_of_an_empty_table(spark):
     assert_same_rows(census.missing_rates(empty), [("x", 0, 0, None)])
     assert_same_rows(census.census(empty), [("x", 0, 0, 0, 0, False, False)])
     assert_same_rows(census.estimate_cardinality(empty), [("x", 0, 0, False)])
-    assert_same_rows(charts.correlation_matrix(empty, ["x"]), [("x", "x", 0, None)])
+    assert_same_rows(correlation_matrix(empty, ["x"]), [("x", "x", 0, None)])
     assert_same_rows(statistics.approximate_quantiles(empty, ["x"], [0.5]), [("x", 0, None)])
 
 
@@ -147,5 +148,5 @@ def test_density_integrates_to_one_and_skips_constants(spark):
 def test_correlation_uses_only_the_rows_that_have_both_columns(spark):
     columns = {"a": [1, 2, 3, 1e12, None], "b": [2, 1, 7, None, 3], "c": [0.1, 0.1, 0.1, 5, NAN]}
     expected = pd.DataFrame(columns).corr()
-    for a, b, _, correlation in charts.correlation_matrix(numbers(spark, **columns), list(columns)).collect():
+    for a, b, _, correlation in correlation_matrix(numbers(spark, **columns), list(columns)).collect():
         assert correlation == (None if {a, b} == {"b", "c"} else pytest.approx(expected[a][b]))

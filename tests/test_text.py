@@ -153,6 +153,18 @@ def test_words_held_out_of_the_lexicon_are_found_again(spark, data_dir):
     assert len(recovered) > 0.7 * len(held_out)
 
 
+def test_chance_neighbours_are_not_taken_for_words(spark, data_dir, raw):
+    entries = raw("lexicon_entries")
+    held_out = set(entries.word[entries.word.str.len() > 1].sample(frac=0.04, random_state=0))
+    drawn = entries.word.sample(60_000, replace=True, weights=entries.freq, random_state=0).to_numpy()
+    docs = documents(spark, *map("".join, drawn.reshape(-1, 20)))
+    lexicon = load(spark, data_dir, "lexicon_entries")
+    found = {row.word for row in find_new_words(docs, lexicon.where(~lexicon.word.isin(held_out))).collect()}
+    used = held_out & set(drawn)
+    precision, recall = len(found & used) / len(found), len(found & used) / len(used)
+    assert precision > 0.8 and recall > 0.7
+
+
 def test_word_classes_are_learned_from_spelling(spark):
     stems = [chr(0x5000 + at) for at in range(300)]
     entries = [(stem + "们", 1, "n") for stem in stems] + [(stem + "化", 1, "v") for stem in stems[:100]]

@@ -22,7 +22,7 @@ from tidyloom.plans.merging import run_merge
 from tidyloom.plans.prepare import STAGES, Preparation
 from tidyloom.plans.word_tables import run_annotation, run_word_counts
 from tidyloom.queries import all_queries
-from tidyloom.session import get_session
+from tidyloom.session import get_session, session_setting
 from tidyloom.sources.files import read_folder
 from tidyloom.sources.formats import write_parquet
 from tidyloom.sources.tables import read_table
@@ -118,11 +118,8 @@ def _name_columns(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables and write its result."""
-    spark.conf.set("spark.tidyloom.outputDir", options.output)
-    try:
+    with session_setting(spark, "spark.tidyloom.outputDir", options.output):
         write_parquet(all_queries()[options.name](spark, options.source), f"{options.output}/{options.name}/result")
-    finally:
-        spark.conf.unset("spark.tidyloom.outputDir")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -114,8 +114,8 @@ def scaled(value: Column, fitted: Parameters) -> Column:
     method, exponent = fitted["method"], fitted["exponent"]
     power = F.coalesce(F.try_divide(F.expm1(exponent * F.ln(value)), exponent), F.ln(value))
     return (
-        F.when(method == "log1p", F.log1p(value))
-        .when(method == "boxcox", power)
+        F.when(method.isin("log1p"), F.log1p(value))
+        .when(method.isin("boxcox"), power)
         .otherwise((value - fitted["center"]) / fitted["divisor"])
     )
 

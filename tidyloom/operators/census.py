@@ -30,6 +30,12 @@ def missing_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return counts.withColumn("missing_rate", F.try_divide("n_missing", "n_rows"))
 
 
+def sparsity(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``n_nonzero`` and ``is_sparse`` of numeric or boolean columns, without the shuffle of a full ``census``."""
+    counts = _per_column(df, columns, "count_if(NOT double({0}) <=> 0D)", "n_nonzero")
+    return counts.withColumn("is_sparse", redundancy_flags(rules)["is_sparse"])
+
+
 def estimate_cardinality(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Screen for nearly unique columns with sketches, in one scan and without shuffling any value."""
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"

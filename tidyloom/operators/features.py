@@ -34,7 +34,7 @@ def gram_matrix(df: DataFrame, vector: Column, width: int) -> np.ndarray:
     return gram.reshape(width, width)
 
 
-def _standardized(name: str, mean: float | None, deviation: float | None) -> str:
+def standardized_sql(name: str, mean: float | None, deviation: float | None) -> str:
     """SQL for a column's z-score. A gap takes the mean and so becomes 0, as does a constant column."""
     return f"coalesce(({number_sql(name)} - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D"
 
@@ -50,7 +50,7 @@ def fit_components(df: DataFrame, columns: Sequence[str], n_components: int = 3)
     filled_deviation = "sqrt(var_pop * n / n_rows)"
     moments = statistics.moments(df, columns).selectExpr("column_name", "n_rows", "mean", filled_deviation).collect()
     scales = dict.fromkeys(columns, (None, None)) | {name: (mean, deviation) for name, _, mean, deviation in moments}
-    scores = ", ".join(_standardized(name, *scale) for name, scale in scales.items())
+    scores = ", ".join(standardized_sql(name, *scale) for name, scale in scales.items())
     gram = gram_matrix(df, F.expr(f"array({scores})"), len(columns))
     variances, axes = principal_axes(gram / (moments[0].n_rows if moments else 1))
     rows = [
@@ -69,7 +69,7 @@ def apply_components(df: DataFrame, fitted: DataFrame) -> DataFrame:
     loadings = sorted(fitted.select("component", "column_name", "mean", "deviation", "loading").collect())
     terms: dict[int, list[str]] = {}
     for component, name, mean, deviation, loading in loadings:
-        terms.setdefault(component, []).append(f"{_standardized(name, mean, deviation)} * {loading!r}D")
+        terms.setdefault(component, []).append(f"{standardized_sql(name, mean, deviation)} * {loading!r}D")
     used = {row.column_name for row in loadings}
     others = quoted(name for name in df.columns if name not in used)
     return df.selectExpr(*others, *[f"{' + '.join(parts)} AS pc{component}" for component, parts in terms.items()])

@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
@@ -59,7 +59,9 @@ def describe(
     return stats if by else pin(stats)
 
 
-def describe_arrays(df: DataFrame, values: str, *, rules: Rules = DEFAULT_RULES, tails: bool = False) -> DataFrame:
+def describe_arrays(
+    df: DataFrame, values: Column | str, *, rules: Rules = DEFAULT_RULES, tails: bool = False
+) -> DataFrame:
     """Add the statistics of ``describe`` to rows that each hold a small sample in the array ``values``."""
     samples = df.withColumn("sample", F.sort_array(F.array_compact(values)))
     return with_tests(summarize_samples(samples, QUARTILES, rules, tails), rules, tails)

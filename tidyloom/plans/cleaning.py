@@ -7,12 +7,12 @@
 5. Fill again, or drop, what is incomplete now.
 6. Drop nearly unique and nearly empty columns.
 
-No stage removes a row. The number of Spark jobs depends on the stages, not on the number of columns.
+No stage removes a row. Statistics take a few column-pruned scans per stage, each for dozens of columns at
+once. Rows are only shuffled where they must be put in order.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -137,8 +137,9 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     treated = outliers.treat(detection, stats, spec.treatment, rules)
     table = finish(4, treated)
 
-    blanked = Counter({entry.column_name: entry.n_cells for entry in treated.log if entry.reason == "null"})
-    table = finish(5, filler.repair(table, Counter(gaps) + blanked, spec.drop_if_incomplete))
+    blanked = {entry.column_name: entry.n_cells for entry in treated.log if entry.reason == "null"}
+    gaps = {name: n for name in remaining() if (n := gaps.get(name, 0) + blanked.get(name, 0))}
+    table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete))
 
     table = finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
 

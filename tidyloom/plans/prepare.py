@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyloom import filesystem
 from tidyloom.functions.columns import numeric_columns, pick_columns
-from tidyloom.operators.charts import correlation_matrix
+from tidyloom.operators.correlation import correlation_matrix
 from tidyloom.operators.merge import MergeStep
 from tidyloom.plans.cleaning import CleaningSpec, clean, table_shape_of, write_distributions, write_log
 from tidyloom.plans.merging import write_merge

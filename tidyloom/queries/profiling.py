@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyloom.operators import census, charts, prune, statistics
+from tidyloom.operators import census, charts, correlation, prune, statistics
 from tidyloom.operators.classify import classify_shape
 from tidyloom.operators.merge import stack
 from tidyloom.queries.tables import ASSAYS, FIRM_MEASURES, GRID_MEASURES, METER_MEASURES, load
@@ -100,8 +100,7 @@ def high_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of non-zero cells in each grid measure, and whether that is under 1% of the rows."""
-    counts = census.census(load(spark, data_dir, "grid_load"), GRID_MEASURES)
-    return counts.select("column_name", "n_rows", "n_nonzero", "is_sparse")
+    return census.sparsity(load(spark, data_dir, "grid_load"), GRID_MEASURES)
 
 
 def high_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +126,4 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation heat map of the assays, each entry over the specimens that have both values."""
-    return charts.correlation_matrix(load(spark, data_dir, "specimen_assays"), ASSAYS)
+    return correlation.correlation_matrix(load(spark, data_dir, "specimen_assays"), ASSAYS)

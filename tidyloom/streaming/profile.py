@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidyloom.functions.columns import column
 from tidyloom.operators import statistics
+from tidyloom.session import session_setting
 from tidyloom.sources.incremental import IncrementalTable, latest_by
 from tidyloom.streaming.run import start_batches
 
+_STATE_PARTITIONS = 4
+
 
 def daily_profile(spark: SparkSession, output: str) -> IncrementalTable:
     """Statistics per ``day`` and ``column_name``. A day only gains rows, so its row count is its version."""
@@ -35,4 +38,6 @@ def start_daily_profile(
         if not daily_profile(changed.sparkSession, output).add(changed, batch_id):
             changed.write.format("noop").mode("append").save()
 
-    return start_batches(profile, handle, output, interval)
+    # A stream keeps the number of state partitions that it first starts with, and commits each in every batch.
+    with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_batches(profile, handle, output, interval)
