@@ -28,4 +28,4 @@ def sub_bin_sql(low: str, high: str, size: str) -> str:
 
 
 def bin_contents() -> list[Column]:
-    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
+    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS bin_size")]

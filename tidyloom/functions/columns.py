@@ -14,7 +14,7 @@ _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType, T.DayTimeIntervalT
 
 # Names that cells, statistics and fitted parameters use, and that a grouping column would be confused with.
 _TAKEN_NAMES = frozenset(
-    """slot value column_name sample bin low high size below n n_rows mean median q1 q3 min_value max_value stddev
+    """slot value column_name sample bin low high bin_size below n n_rows mean median q1 q3 min_value max_value stddev
     skewness statistic p_value is_normal method center divisor exponent moments detector slack origin width""".split()
 )
 

@@ -51,7 +51,7 @@ class _RankSearch:
         for rank, parent in self.bins.items():
             if parent.low < parent.high:
                 inside = (counts["low"] >= parent.low) & (counts["high"] <= parent.high)
-                low, high, size = (counts[name][inside] for name in ("low", "high", "size"))
+                low, high, size = (counts[name][inside] for name in ("low", "high", "bin_size"))
                 ends = parent.below + size.cumsum()
                 at = ends.searchsorted(rank, "right")
                 self.bins[rank] = _Bin(float(low[at]), float(high[at]), int(size[at]), int(ends[at] - size[at]))
@@ -125,8 +125,8 @@ def _count_bins(df: DataFrame, columns: Sequence[str], bin_of_value: Column, ext
 
 def _first_look(counts: _Counts, probabilities: Iterable[float]) -> tuple[dict, _RankSearch]:
     known = ~np.isnan(counts["low"])
-    n = int(counts["size"][known].sum())
-    summary = {"n_rows": int(counts["size"].sum()), "n": n, "n_extreme": 0}
+    n = int(counts["bin_size"][known].sum())
+    summary = {"n_rows": int(counts["bin_size"].sum()), "n": n, "n_extreme": 0}
     if not n:
         return summary, _RankSearch({})
     low, high = float(counts["low"][0]), float(counts["high"][known][-1])

@@ -101,20 +101,20 @@ def _quantiles_by_counting(cells: DataFrame, keys: Sequence[str], probabilities:
     places = {name: probability * (F.col("n") - 1) for name, probability in probabilities.items()}
 
     def holds(rank: Column) -> Column:
-        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("size"))
+        return (F.col("below") <= rank) & (rank < F.col("below") + F.col("bin_size"))
 
     def earlier(*within: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*group, *within).orderBy("low")) - F.col("size")
+        return F.sum("bin_size").over(Window.partitionBy(*group, *within).orderBy("low")) - F.col("bin_size")
 
     wanted = reduce(or_, [holds(side(place)) for place in places.values() for side in (F.floor, F.ceil)])
     bins = (
         cells.groupBy(*group, magnitude_bin().alias("bin"))
         .agg(*bin_contents())
-        .withColumns({"n": F.sum("size").over(Window.partitionBy(*group)), "below": earlier()})
+        .withColumns({"n": F.sum("bin_size").over(Window.partitionBy(*group)), "below": earlier()})
     )
     settled = []
     while True:
-        bins = bins.where(wanted).select(*group, "n", "low", "high", "size", "below")
+        bins = bins.where(wanted).select(*group, "n", "low", "high", "bin_size", "below")
         bins, progress = materialize_observing(bins, "bins", F.expr("count_if(low < high) AS n_open"))
         settled.append(bins.where("low = high"))
         if not progress["n_open"]:
@@ -122,7 +122,7 @@ def _quantiles_by_counting(cells: DataFrame, keys: Sequence[str], probabilities:
         bins = (
             lookup(cells, bins.where("low < high"), keys)
             .where("value BETWEEN low AND high")
-            .groupBy(*group, "n", "below", F.expr(sub_bin_sql("low", "high", "size")).alias("bin"))
+            .groupBy(*group, "n", "below", F.expr(sub_bin_sql("low", "high", "bin_size")).alias("bin"))
             .agg(*bin_contents())
             .withColumn("below", F.col("below") + earlier("below"))
         )
