@@ -9,16 +9,19 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidyloom import filesystem
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_stored: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,10 +29,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     It lies in a new folder made here, which is removed when the application or a ``scratch_scope`` ends.
     """
+    return f"{_scratch_folder(spark).path}/{label}"
+
+
+def _scratch_folder(spark: SparkSession) -> filesystem.TemporaryFolder:
     folder = filesystem.TemporaryFolder(spark, _shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
-    return f"{folder.path}/{label}"
+    return folder
 
 
 @contextmanager
@@ -55,9 +62,12 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     Unlike a cache the copy outlives lost executors, and being Parquet it gives later passes column
     pruning and true size statistics.
     """
-    path = scratch_path(df.sparkSession, label)
+    folder = _scratch_folder(df.sparkSession)
+    path = f"{folder.path}/{label}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[table] = folder
+    return table
 
 
 def materialize_observing(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,6 +76,19 @@ def materialize_observing(df: DataFrame, label: str, *metrics: Column) -> tuple[
     return materialize(df.observe(observation, *metrics), label), observation.get
 
 
+def materialize_counting(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    table, seen = materialize_observing(df, label, F.count(F.lit(1)).alias("rows"))
+    return table, seen["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that ``materialize`` returned. Any other table is left alone."""
+    for table in tables:
+        if (folder := _stored.pop(table, None)) is not None:
+            folder.remove()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate, which costs no job. After joins it errs far on the high side."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -88,10 +111,10 @@ def _sql_settings(spark: SparkSession) -> Any:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to be split by the scan, ahead of heavy per-row work.
 
-    Inputs of at least one file split per core are returned as they are, without a shuffle.
+    Inputs of at least one file or file split per core are returned as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * split_bytes(df.sparkSession):
+    if df.isStreaming or estimated_bytes(df) >= cores * split_bytes(df.sparkSession) or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 
