@@ -29,7 +29,7 @@ from tidyloom.llm.tokenizing import Encoder
 
 STRETCH_BYTES = 2 << 20
 # A corpus gets the usual number of shards, as far as their size can stay within these limits.
-MIN_SHARD_BYTES, MAX_SHARD_BYTES, _USUAL_SHARDS = 2 << 20, 256 << 20, 12
+MIN_SHARD_BYTES, MAX_SHARD_BYTES, _USUAL_SHARDS = 2 << 20, 96 << 20, 12
 # Bounds the list of shard boundaries in the plan; beyond it, shards grow.
 _MAX_SHARDS = 100_000
 _MARKS_PER_SHARD = 16

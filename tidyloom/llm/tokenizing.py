@@ -14,7 +14,10 @@ from tokenizers import Tokenizer
 
 # Bounds the remembered pieces to about 150 MB per task.
 _MAX_KNOWN_PIECES, _MAX_PIECE_BYTES = 800_000, 48
-_ENCODED_AT_ONCE = 4096
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 _SENTENCE_END = re.compile(r"""[.!?。！？…]["')\]]*$|\n""")
 
 
@@ -42,6 +45,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._merge = self._tokenizer.model.tokenize
         self._in_pieces = self._splits_like_bytes(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         # Spark gives each task one core.
@@ -81,11 +85,15 @@ class Encoder:
         new = [at for at, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(new) > _MAX_KNOWN_PIECES:
             self._known.clear()
-        for start in range(0, len(new), _ENCODED_AT_ONCE):
-            some = new[start : start + _ENCODED_AT_ONCE]
-            texts = [pieces[at].decode(errors="replace") for at in some]
-            for at, encoding in zip(some, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[at] = array("i", encoding.ids).tobytes()
-                if len(pieces[at]) <= _MAX_PIECE_BYTES:
-                    self._known[pieces[at]] = packed[at]
+        for at in new:
+            packed[at] = array("i", self._ids(pieces[at])).tobytes()
+            if len(pieces[at]) <= _MAX_PIECE_BYTES:
+                self._known[pieces[at]] = packed[at]
         return packed
+
+    def _ids(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self._in_pieces and _LATIN_WORD.fullmatch(text):
+            # Pre-tokenisation would leave this word whole, and takes most of the time.
+            return [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
