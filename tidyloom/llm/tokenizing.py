@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -12,26 +13,29 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Bounds the remembered pieces to about 150 MB per task.
-_MAX_KNOWN_PIECES, _MAX_PIECE_BYTES = 800_000, 48
+# Bounds the remembered pieces to about 200 MB per task.
+_MAX_KNOWN_PIECES, _MAX_PIECE_BYTES = 1_200_000, 48
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 _SENTENCE_END = re.compile(r"""[.!?。！？…]["')\]]*$|\n""")
 
 
 def _piece_starts(data: np.ndarray) -> np.ndarray:
     """A mask of places in UTF-8 where byte-level pre-tokenisation always splits, whatever the context.
 
-    They lie before white space that follows something else, and between an ASCII letter and a comma or full stop.
+    They lie before white space that follows something else, between a single line feed and an ASCII letter, and
+    between such a letter and a comma or full stop.
     """
-    previous, second, third = (np.r_[np.zeros(back, np.uint8), data][: len(data)] for back in (1, 2, 3))
+    padded = np.r_[np.zeros(3, np.uint8), data]
+    previous, second, third = (padded[3 - back : -back] for back in (1, 2, 3))
     # White space beyond ASCII begins with one of these bytes.
     after_space = (previous <= 0x20) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    after_letter = ((previous | 0x20) >= ord("a")) & ((previous | 0x20) <= ord("z"))
+    is_letter = (padded | 0x20) - ord("a") < 26
     is_space, is_stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(",")) | (data == ord("."))
-    return (is_space & ~after_space) | (is_stop & after_letter)
+    opens_line = is_letter[3:] & (previous == ord("\n")) & (second > 0x20) & (second < 0x80)
+    return (is_space & ~after_space) | (is_stop & is_letter[2:-1]) | opens_line
 
 
 class Encoder:
@@ -86,14 +90,14 @@ class Encoder:
         if len(self._known) + len(new) > _MAX_KNOWN_PIECES:
             self._known.clear()
         for at in new:
-            packed[at] = array("i", self._ids(pieces[at])).tobytes()
-            if len(pieces[at]) <= _MAX_PIECE_BYTES:
-                self._known[pieces[at]] = packed[at]
+            piece = pieces[at]
+            text = piece.decode(errors="replace")
+            if self._in_pieces and _LATIN_WORD.fullmatch(text):
+                # Pre-tokenisation would leave this word whole, and takes most of the time.
+                ids = [token.id for token in self._merge(codecs.charmap_decode(piece, "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            packed[at] = array("i", ids).tobytes()
+            if len(piece) <= _MAX_PIECE_BYTES:
+                self._known[piece] = packed[at]
         return packed
-
-    def _ids(self, piece: bytes) -> list[int]:
-        text = piece.decode(errors="replace")
-        if self._in_pieces and _LATIN_WORD.fullmatch(text):
-            # Pre-tokenisation would leave this word whole, and takes most of the time.
-            return [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_SYMBOLS))]
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
