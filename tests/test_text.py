@@ -131,9 +131,22 @@ def test_count_vectors_cover_wordless_documents(spark, lexicon):
     assert_same_rows(found, [(0, 3, [0, 1, 2], [1, 2, 1]), (1, 3, [], [])])
 
 
-@pytest.mark.parametrize("own_dimensions", [2, 100])
-def test_few_terms_keep_all_their_weight_and_pad_with_zeros(spark, monkeypatch, own_dimensions):
-    monkeypatch.setattr(components, "OWN_DIMENSIONS", own_dimensions)
+def test_a_large_vocabulary_loses_no_weight(spark):
+    # 300 documents on 40 topics of falling size, each topic with 2,500 terms of its own.
+    terms = spark.range(300 * 600).selectExpr("id DIV 600 AS doc_id", "pmod(xxhash64(id), 2500) AS pick").selectExpr(
+        "doc_id", "concat(int(sqrt(doc_id / 300) * 40), '-', pick) AS term", "1 AS tf", "true AS is_first"
+    ).distinct()
+    entries = weights.apply_idf(terms, weights.fit_idf(terms, 300)).toPandas()
+    matrix = np.zeros((300, entries.term.nunique()), np.float32)
+    matrix[entries.doc_id, entries.term.factorize()[0]] = entries.tfidf
+    assert matrix.shape[1] > 2**16
+    found = components.project_documents(spark.range(300).toDF("doc_id"), terms, components.fit_directions(terms, 300))
+    explained = (np.array([row.components for row in found.collect()]) ** 2).sum(axis=0)
+    assert list(explained) == sorted(explained, reverse=True)
+    assert 0.98 < explained.sum() / np.linalg.eigvalsh(matrix @ matrix.T)[-20:].sum() < 1.0001
+
+
+def test_few_terms_keep_all_their_weight_and_pad_with_zeros(spark):
     docs = documents(spark, "aa bb", "bb aa", "cc dd", "aa ee", None)
     terms = weights.with_terms(words.latin_word_counts(docs))
     found = components.project_documents(docs, terms, components.fit_directions(terms, docs.count()))

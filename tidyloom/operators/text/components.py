@@ -1,28 +1,23 @@
 """Dense document features: coordinates along the leading directions of the TF-IDF vectors.
 
-The directions come from randomised subspace iteration (Halko, Martinsson and Tropp 2011). While iterating,
-the commonest terms have a dimension each and all others share hashed ones, so what is broadcast and summed
-does not grow with the vocabulary. A last, exact multiplication by joins gives every term its own weights.
+The directions come from randomised subspace iteration (Halko, Martinsson and Tropp 2011). The basis is a table with
+one row per term, and each multiplication is a join and an aggregation, so the vocabulary may have any size. Only
+matrices as wide as the basis are gathered.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.matrices import flat_values, principal_axes, to_lists, to_matrix
+from tidyloom.functions.matrices import principal_axes, to_lists, to_matrix
 from tidyloom.operators.features import gram_matrix
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.text.weights import apply_idf, fit_idf
-from tidyloom.runtime import concurrently, materialize
+from tidyloom.runtime import concurrently, materialize, release
 
-OWN_DIMENSIONS = 2**16
-SHARED_DIMENSIONS = 2**15
 # Iteration stops once a step adds less than this share to the weight that the directions explain.
 _MIN_GAIN = 0.01
 
@@ -32,37 +27,18 @@ def fit_directions(terms: DataFrame, n_docs: int, n_components: int = 20, seed:
 
     ``terms`` is the result of ``weights.with_terms``. It is read more than once, so it should be stored.
     """
-    idf = materialize(fit_idf(terms, n_docs), "idf")
-    common = idf.orderBy("idf", "term").limit(OWN_DIMENSIONS).select("term").toArrow()
-    if not common.num_rows:
-        return idf.withColumn("direction", F.array_repeat(F.lit(0.0), n_components))
-    vectors = materialize(_document_vectors(apply_idf(terms, idf).where("is_first"), common), "vectors")
-    size = common.num_rows + (SHARED_DIMENSIONS if common.num_rows == OWN_DIMENSIONS else 0)
-    shared = terms.sparkSession.sparkContext.broadcast(_leading_subspace(vectors, size, n_components, seed))
-
-    @F.arrow_udf("array<double>")
-    def scores(dimensions: pa.Array, weights: pa.Array) -> pa.Array:
-        return to_lists(_sparse_product(*_entries(dimensions, weights), shared.value, len(dimensions)).T)
-
-    scored = vectors.select(scores("dimensions", "weights").alias("scores"), "entries")
-    per_term = scored.select("scores", F.inline("entries")).groupBy("term")
-    spanning = materialize(per_term.agg(_weighted_sum("scores", n_components).alias("direction")), "directions")
+    idf, width = materialize(fit_idf(terms, n_docs), "idf"), 2 * n_components + 8
+    weights = materialize(apply_idf(terms, idf).where("is_first").select("doc_id", "term", "tfidf"), "weights")
+    basis = _leading_subspace(weights, idf, width, n_components, seed)
 
     # Within their span, make the directions orthonormal and turn them into falling order of explained weight.
-    coordinates = _coordinates(vectors.select("doc_id", F.inline("entries")), spanning, n_components)
     overlap, explained = concurrently(
         terms.sparkSession,
-        lambda: gram_matrix(spanning, F.col("direction"), n_components),
-        lambda: gram_matrix(coordinates, F.col("components"), n_components),
+        lambda: gram_matrix(basis, F.col("direction"), width),
+        lambda: gram_matrix(_coordinates(weights, basis, width), F.col("components"), width),
     )
     _, whiten = _whitening(overlap)
-    turn = whiten @ principal_axes(whiten.T @ explained @ whiten)[1]
-
-    @F.arrow_udf("array<double>")
-    def turned(directions: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(directions) @ turn)
-
-    return idf.join(spanning.withColumn("direction", turned("direction")), "term")
+    return idf.join(_turned(basis, whiten @ principal_axes(whiten.T @ explained @ whiten)[1][:, :n_components]), "term")
 
 
 def project_documents(docs: DataFrame, terms: DataFrame, directions: DataFrame, n_components: int = 20) -> DataFrame:
@@ -81,34 +57,12 @@ def _coordinates(weights: DataFrame, directions: DataFrame, n_components: int) -
     return joined.groupBy("doc_id").agg(_weighted_sum("direction", n_components).alias("components"))
 
 
-def _document_vectors(weights: DataFrame, common: pa.Table) -> DataFrame:
-    """One row per document: its exact ``entries``, and the same as ``dimensions`` and ``weights``."""
-    numbered = weights.sparkSession.createDataFrame(common.append_column("own", pa.array(range(common.num_rows))))
-    # Terms that share a dimension get random signs, so that their collisions cancel out on average.
-    entry = f"""struct(term, tfidf,
-                       coalesce(own, {OWN_DIMENSIONS} + pmod(xxhash64(term), {SHARED_DIMENSIONS})) AS dimension,
-                       if(own IS NULL AND hash(term) < 0, -tfidf, tfidf) AS weight)"""
-    collected = weights.join(F.broadcast(numbered), "term", "left").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.expr(entry))).alias("entries")
-    )
-    return collected.selectExpr(
-        "doc_id",
-        "transform(entries, entry -> struct(entry.term, entry.tfidf)) AS entries",
-        "entries.dimension AS dimensions",
-        "entries.weight AS weights",
-    )
-
-
-def _entries(dimensions: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    documents = np.repeat(np.arange(len(dimensions)), dimensions.value_lengths().to_numpy())
-    return documents, flat_values(dimensions), flat_values(weights)
-
+def _turned(basis: DataFrame, turn: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def multiplied(directions: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(directions) @ turn)
 
-def _sparse_product(
-    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray, size: int
-) -> np.ndarray:
-    """For each row of ``dense``, the sums by target of weight times the row's entry at the source."""
-    return np.stack([np.bincount(targets, weights * row[sources], size) for row in dense])
+    return basis.withColumn("direction", multiplied("direction"))
 
 
 def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,41 +74,17 @@ def _whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(squares), axes / np.sqrt(np.where(squares > 1e-14 * squares[0], squares, np.inf))
 
 
-def _leading_subspace(vectors: DataFrame, size: int, n_components: int, seed: int) -> np.ndarray:
-    basis = np.random.default_rng(seed).standard_normal((2 * n_components + 8, size)) / np.sqrt(size)
-    before, steps = 0.0, 0
+def _leading_subspace(weights: DataFrame, terms: DataFrame, width: int, n_components: int, seed: int) -> DataFrame:
+    """Multiply a random basis by AᵀA, for the document matrix A, until its strongest directions settle."""
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64("term", at, F.lit(seed)) / 2.0**63)
+    basis, before, steps = materialize(terms.select("term", noise.alias("direction")), "basis"), 0.0, 0
     while True:
-        product = _times_gram(vectors, basis)
-        strengths, whiten = _whitening(product @ product.T)
-        basis, explained, steps = whiten.T @ product, strengths[:n_components].sum(), steps + 1
+        scored = weights.join(_coordinates(weights, basis, width), "doc_id")
+        product = materialize(scored.groupBy("term").agg(_weighted_sum("components", width).alias("direction")))
+        strengths, whiten = _whitening(gram_matrix(product, F.col("direction"), width))
+        basis, superseded = materialize(_turned(product, whiten), "basis"), basis
+        release(superseded, product)
+        explained, steps = strengths[:n_components].sum(), steps + 1
         if steps > 2 and explained <= before * (1 + _MIN_GAIN):
-            return basis[:n_components]
+            return basis
         before = explained
-
-
-def _times_gram(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """The rows of ``basis`` times AᵀA, for the document matrix A. Each core sums its share, and tasks add those."""
-    context, (width, size) = vectors.sparkSession.sparkContext, basis.shape
-    shared = context.broadcast(basis)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, size))
-        for batch in batches:
-            documents, dimensions, weights = _entries(batch["dimensions"], batch["weights"])
-            scores = _sparse_product(documents, dimensions, weights, shared.value, batch.num_rows)
-            total += _sparse_product(dimensions, documents, weights, scores, size)
-        yield pa.record_batch({"row": np.arange(width), "sums": [row.tobytes() for row in total]})
-
-    def add_up(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in partials:
-            for row, sums in zip(*batch.to_pydict().values()):
-                totals[row] += np.frombuffer(sums)
-        for row, total in totals.items():
-            yield pa.record_batch({"row": [row], "sums": [total.tobytes()]})
-
-    schema = "row long, sums binary"
-    partials = vectors.select("dimensions", "weights").coalesce(context.defaultParallelism).mapInArrow(multiply, schema)
-    rows = partials.repartition("row").mapInArrow(add_up, schema).toArrow().sort_by("row")
-    shared.destroy()
-    return np.stack([np.frombuffer(sums) for sums in rows["sums"].to_pylist()])
