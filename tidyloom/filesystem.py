@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import re
 import uuid
-from typing import Any
+from datetime import UTC, datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_temporary|\.spark-staging-.*|.+=.*")
+_SPARK_MARKER = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_[0-9]+|\..*\.crc")
+
+
+class Entry(NamedTuple):
+    path: str
+    name: str
+    size: int
+    modified_at: datetime
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name although it is none of Spark's own markers."""
+    return name.startswith(("_", ".")) and not _SPARK_MARKER.fullmatch(name)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -35,6 +49,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """Spark reads every path as a glob pattern. One that exists as written is escaped, so that it means itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path) if exists(spark, path) else path
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
+    system, location = _resolve(spark, pattern)
+
+    def entry(status: Any) -> Entry:
+        path, modified_at = status.getPath(), datetime.fromtimestamp(status.getModificationTime() / 1e3, UTC)
+        return Entry(path.toString(), path.getName(), status.getLen(), modified_at)
+
+    return [entry(status) for status in system.globStatus(location) or () if status.isFile()]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but an earlier result of Spark's, finished or interrupted."""
     if not exists(spark, f"{path}/_SUCCESS"):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +105,39 @@ def pick_columns(names: Sequence[str], choice: str | Iterable[str | int]) -> lis
     return [name for position, name in enumerate(names, 1) if wanted & {name, position}]
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Spark ignores case in column names, so a name that repeats an earlier one in any case gets "_2", "_3", ..."""
+    names = list(names)
+    given, chosen = {name.lower() for name in names}, {}
+    for name in names:
+        spare = (option for number in count(2) if (option := f"{name}_{number}").lower() not in given)
+        unique = next(option for option in chain([name], spare) if option and option.lower() not in chosen)
+        chosen[unique.lower()] = unique
+    return list(chosen.values())
+
+
+def any_group_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator of ``df`` and ``by`` group by columns whose names it also uses, such as "value" or "method".
+
+    They go by private names inside it. One that is named like a column of the result comes back as ``group_<name>``.
+    """
+
+    @wraps(operator)
+    def renaming(*args, **kwargs) -> DataFrame:
+        call = inspect.signature(operator).bind(*args, **kwargs)
+        by = call.arguments.get("by", ())
+        private = {name: f"_group_{at}" for at, name in enumerate(by) if name.lower() in _TAKEN_NAMES}
+        if not private:
+            return operator(*args, **kwargs)
+        call.arguments["df"] = call.arguments["df"].withColumnsRenamed(private)
+        call.arguments["by"] = [private.get(name, name) for name in by]
+        result = operator(*call.args, **call.kwargs)
+        public = {alias: f"group_{name}" if name.lower() in result.columns else name for name, alias in private.items()}
+        return result.withColumnsRenamed(public)
+
+    return renaming
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     absent = [name for name in names if name not in df.columns]
     if absent:

@@ -22,6 +22,8 @@ MISSING_MARKERS = (
 
 # A decimal number with an optional exponent; the pattern reads the same in Python and in Java.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A whole number's sign and significant digits. A double holds those below the limit exactly.
+WHOLE_NUMBER, EXACT_BELOW = r"\A\+?(-?)0*([0-9]+)(?:\.0*)?\z", 1e15
 
 
 def written_extension(file_name: Column | str) -> Column:
@@ -52,5 +54,12 @@ def is_decimal(cell: Column) -> Column:
 
 
 def comparable(cell: Column, is_numeric: Column) -> Column:
-    """A cell's text in a form that is equal for equal values, so that 7, 7.0 and 07 match in a numeric column."""
-    return F.when(is_numeric, (cell.try_cast("double") + 0.0).cast("string")).otherwise(cell)
+    """A cell's text in a form that is equal for equal values, so that 7, 7.0 and 07 match in a numeric column.
+
+    Whole numbers too long for a double, such as identifiers, keep every digit.
+    """
+    value = cell.try_cast("double") + 0.0
+    digits = F.when(cell.rlike(WHOLE_NUMBER), F.regexp_replace(cell, WHOLE_NUMBER, "$1$2"))
+    exact = F.coalesce(digits, F.regexp_replace(cell.try_cast("decimal(38, 8)").cast("string"), r"\.0*$", ""))
+    number = F.coalesce(F.when(F.abs(value) >= EXACT_BELOW, exact), value.cast("string"))
+    return F.when(is_numeric, number).otherwise(cell)

@@ -1,6 +1,7 @@
 """Combining tables: chains of left joins, stacking, and attaching per-key summaries.
 
-Missing keys match each other, repeated keys multiply rows, and NaN becomes null.
+Missing keys match each other, repeated keys multiply rows, and NaN becomes null. Names match exactly; of columns
+whose names differ only in case, the later ones get a numbered ending.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyloom.functions.columns import column, nan_to_null, quoted
+from tidyloom.functions.columns import column, distinct_names, nan_to_null, quoted
 from tidyloom.operators.joins import left_join, lookup
 from tidyloom.runtime import concurrently, local_table
 
 MERGED, NO_SHARED_COLUMN, NO_KEY, TYPE_CLASH = "merged", "no_shared_column", "no_key", "type_clash"
+UNREADABLE = "unreadable"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,23 @@ def _type_families(df: DataFrame) -> dict[str, str]:
     return {field.name: family(field.dataType) for field in df.schema}
 
 
+def _spelt_apart(tables: Sequence[DataFrame]) -> tuple[list[DataFrame], dict[str, str]]:
+    """The tables under names that Spark can tell apart, and the new name of each old one."""
+    exact = list(dict.fromkeys(name for table in tables for name in table.columns))
+    names = dict(zip(exact, distinct_names(exact)))
+    return [table.toDF(*[names[name] for name in table.columns]) for table in tables], names
+
+
+def _prepared(base: DataFrame, steps: Sequence[MergeStep]) -> tuple[DataFrame, list[MergeStep]]:
+    resolved = resolve_steps(base, steps)
+    used = [step.table.select(*quoted([*step.keys, *step.columns])) for step in resolved]
+    (base, *tables), names = _spelt_apart([base, *used])
+    return base, [
+        replace(step, table=table, keys=[*map(names.get, step.keys)], columns=[*map(names.get, step.columns)])
+        for step, table in zip(resolved, tables)
+    ]
+
+
 def resolve_steps(base: DataFrame, steps: Sequence[MergeStep]) -> list[MergeStep]:
     """Settle each step's status, keys and added columns from the schemas alone.
 
@@ -70,19 +89,20 @@ def resolve_steps(base: DataFrame, steps: Sequence[MergeStep]) -> list[MergeStep
         wanted = dict.fromkeys(offered if step.columns is None else step.columns) if keys else {}
         added = [name for name in wanted if name in offered and name not in have]
         have.update({name: offered[name] for name in added})
-        resolved.append(replace(step, keys=keys, columns=added, status=status))
+        resolved.append(replace(step, keys=keys, columns=added, status=step.status or status))
     return resolved
 
 
 def _right_side(step: MergeStep) -> DataFrame:
-    right = nan_to_null(step.table.select(*quoted([*step.keys, *step.columns])))
+    right = nan_to_null(step.table)
     return right if step.match_missing else right.dropna(subset=quoted(step.keys))
 
 
 def merge_chain(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
     """Left-join the tables onto ``base`` in order, skipping those that cannot be merged."""
+    base, resolved = _prepared(base, steps)
     merged = nan_to_null(base)
-    for step in resolve_steps(base, steps):
+    for step in resolved:
         if step.status == MERGED:
             merged = left_join(merged, _right_side(step), step.keys)
     return merged
@@ -104,7 +124,7 @@ def merge_statistics(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
     Each side is reduced to row counts per key and the counts are multiplied, so the cost does not grow
     with the fan-out. Steps that add no column, skipped ones too, have one row without ``column_name``.
     """
-    resolved = resolve_steps(base, steps)
+    base, resolved = _prepared(base, steps)
 
     def counted(df: DataFrame, from_step: int, *aggregates: Column) -> DataFrame:
         needed = {key for step in resolved[from_step:] for key in step.keys}
@@ -138,7 +158,8 @@ def merge_statistics(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
 
 def stack(tables: Mapping[str, DataFrame], label: str = "source_table") -> DataFrame:
     """All rows of all tables, columns aligned by name, with each row's table named in ``label``."""
-    labelled = [nan_to_null(table).select(F.lit(name).alias(label), "*") for name, table in tables.items()]
+    parts, _ = _spelt_apart(list(tables.values()))
+    labelled = [nan_to_null(table).select(F.lit(name).alias(label), "*") for name, table in zip(tables, parts)]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 

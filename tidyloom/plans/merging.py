@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyloom.operators.merge import MergeStep, merge_chain, merge_statistics
+from tidyloom.operators.merge import UNREADABLE, MergeStep, merge_chain, merge_statistics
 from tidyloom.runtime import concurrently
 from tidyloom.sources.formats import write_parquet, write_report
-from tidyloom.sources.tables import Source, read_folder_tables, read_table
+from tidyloom.sources.tables import Source, folder_table_paths, read_table
+
+logger = logging.getLogger(__name__)
 
 
 class Merged(NamedTuple):
@@ -43,19 +46,25 @@ def run_merge(
     """Left-join named tables, or a folder's CSV and workbook files, onto the one named ``base``.
 
     By default all other tables are merged in their given order, on all shared columns, adding all new ones;
-    ``keys`` and ``columns`` override that by table name. Writes ``<base>_merged`` and ``merge_statistics``.
+    ``keys`` and ``columns`` override that by table name. Writes ``<base>_merged`` and ``merge_statistics``,
+    where a table that cannot be read is reported as skipped.
     """
     if isinstance(tables, str):
-        tables = read_folder_tables(spark, tables)
+        tables = folder_table_paths(spark, tables)
     if len(tables) < 2:
         raise ValueError(f"Merging needs at least two tables, but there are only {list(tables)}.")
     order = [name for name in tables if name != base] if order is None else order
     unknown = [name for name in (base, *order) if name not in tables]
     if unknown:
         raise ValueError(f"Unknown tables {unknown}; there are {list(tables)}.")
-    steps = [
-        MergeStep(name, read_table(spark, tables[name]), (keys or {}).get(name), (columns or {}).get(name))
-        for name in order
-    ]
+
+    def step(name: str) -> MergeStep:
+        try:
+            return MergeStep(name, read_table(spark, tables[name]), (keys or {}).get(name), (columns or {}).get(name))
+        except ValueError as problem:
+            logger.warning("%s", problem)
+            return MergeStep(name, spark.range(0).drop("id"), status=UNREADABLE)
+
+    steps = concurrently(spark, *[lambda name=name: step(name) for name in order])
     result_name = re.sub(r"\W", "_", base).lstrip("_") + "_merged"
     return write_merge(read_table(spark, tables[base]), steps, f"{output}/{result_name}", f"{output}/merge_statistics")

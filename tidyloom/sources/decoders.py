@@ -17,6 +17,8 @@ from tidyloom.functions.files import DECIMAL_NUMBER, MISSING_MARKERS
 
 _MISSING = frozenset(MISSING_MARKERS)
 _DECIMAL = re.compile(DECIMAL_NUMBER)
+# A CR without LF is data, but would end a record in the csv module. It hides behind a code point that UTF-8 lacks.
+_LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
 
 # How malformed content shows itself in the standard library's parsers.
 DECODING_ERRORS = (
@@ -36,8 +38,10 @@ class Decoded(NamedTuple):
 def decode_csv(content: bytes) -> Decoded:
     """UTF-8 with a header and RFC 4180 quoting. Empty lines are skipped and short records padded."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-    records = [record for record in csv.reader(lines, strict=True) if record]
+    text, n_hidden = _LONE_RETURN.subn(_STAND_IN, content.decode("utf-8-sig"))
+    records = [record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record]
+    if n_hidden:
+        records = [[cell.replace(_STAND_IN, "\r") for cell in record] for record in records]
     if not records:
         raise ValueError("no header")
     names, *records = records
@@ -48,9 +52,16 @@ def decode_csv(content: bytes) -> Decoded:
     return Decoded(names, numeric, rows)
 
 
+class _Spelt(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+
+
 def decode_json(content: bytes) -> Decoded:
     """An array of records, or an object of columns that are arrays or map row labels to values."""
-    document = json.loads(content.decode("utf-8-sig"), parse_constant=_reject_constant)
+    document = json.loads(content.decode("utf-8-sig"), parse_float=_Spelt, parse_constant=_reject_constant)
     if isinstance(document, list) and all(isinstance(record, dict) for record in document):
         names, records = list({name: None for record in document for name in record}), document
     elif isinstance(document, dict) and all(isinstance(cells, (dict, list)) for cells in document.values()):
@@ -61,7 +72,7 @@ def decode_json(content: bytes) -> Decoded:
         names, records = list(document), list(by_label.values())
     else:
         raise ValueError("the document is not a table")
-    numeric = [all(type(record.get(name)) in (int, float, type(None)) for record in records) for name in names]
+    numeric = [all(type(record.get(name)) in (int, _Spelt, type(None)) for record in records) for name in names]
     rows = [[_json_text(record.get(name)) for name in names] for record in records]
     return Decoded([_json_text(name) for name in names], numeric, rows)
 
@@ -73,6 +84,8 @@ def _reject_constant(name: str) -> None:
 def _json_text(value: Any) -> str | None:
     if value is None:
         return None
+    if isinstance(value, _Spelt):
+        return value.text
     text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
     # Encoding rejects an escaped half of a surrogate pair here, instead of failing the whole batch later.
     return text if text.isascii() else text.encode().decode()
@@ -86,15 +99,14 @@ def decode_workbook(content: bytes) -> Decoded:
             sheet.setdefault(row_no, {})[column_no] = kind, text
     if not sheet:
         return Decoded([], [], [])
-    first, last = min(sheet), max(sheet)
-    header = sheet.pop(first)
-    names = [header.get(at, ("", ""))[1] for at in range(max(header) + 1)]
+    last, header = max(sheet), sheet.pop(1, {})
+    names = [header.get(at, ("", ""))[1] for at in range(max(header, default=-1) + 1)]
     numeric = [True] * len(names)
-    rows: list[list[str | None]] = [[None] * len(names) for _ in range(first, last)]
+    rows: list[list[str | None]] = [[None] * len(names) for _ in range(1, last)]
     for row_no, cells in sheet.items():
         for at, (kind, text) in cells.items():
             if at < len(names) and kind != "e" and text not in _MISSING:
-                rows[row_no - first - 1][at] = text
+                rows[row_no - 2][at] = text
                 numeric[at] &= kind == "n"
     return Decoded(names, numeric, rows)
 

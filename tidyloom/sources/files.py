@@ -7,13 +7,12 @@ and without a shuffle; a file that cannot be read yields an ``error`` instead of
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,12 +20,11 @@ from pyspark.sql.types import StructType
 from tidyloom import filesystem
 from tidyloom.functions.columns import quoted
 from tidyloom.functions.files import extension, is_decimal, unless_missing, utf8_text
-from tidyloom.runtime import local_table, spread
+from tidyloom.runtime import local_table, scratch_path, spread
 from tidyloom.sources.decoders import DECODERS, DECODING_ERRORS
 
 _DECODED = "error string, names array<string>, numeric array<boolean>, n_rows long, rows array<array<string>>"
-
-logger = logging.getLogger(__name__)
+_STAGING = "hidden-files"
 
 # A file table, or the path of a folder to read as one.
 Files = DataFrame | str
@@ -36,10 +34,32 @@ def as_file_table(spark: SparkSession, source: Files) -> DataFrame:
     return read_folder(spark, source) if isinstance(source, str) else source
 
 
+def scan_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Load files, folders or glob patterns, adding each row's ``file`` and the ``block`` at which its split starts.
+
+    Spark cannot read files whose names start with "_" or ".". Those are copied to scratch space under other names.
+    """
+    patterns, hidden = [filesystem.as_pattern(spark, path) for path in paths], []
+    for pattern in patterns:
+        folder, _, name = pattern.rstrip("/").rpartition("/")
+        searches = [f"{pattern}/[_.]*", f"{folder or '.'}/[_.]{name}" if name.startswith("*") else pattern]
+        hidden += [entry for search in searches for entry in filesystem.matching_files(spark, search)]
+    originals = {f"{at}-{one.name}": one.path for at, one in enumerate(hidden) if filesystem.is_hidden(one.name)}
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    if originals:
+        staging = scratch_path(spark, _STAGING)
+        for name, original in originals.items():
+            filesystem.copy_file(spark, original, f"{staging}/{name}")
+        patterns.append(f"{staging}/*")
+        restored = F.map_from_arrays(F.lit([f"{_STAGING}/{name}" for name in originals]), F.lit([*originals.values()]))
+        file = F.coalesce(F.try_element_at(restored, F.substring_index(file, "/", -2)), file)
+    return reader.load(patterns).select("*", file.alias("file"), F.col("_metadata.file_block_start").alias("block"))
+
+
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The given files or glob patterns as ``file_id``, ``file_name`` (the full path) and ``file_bytes``."""
-    scanned = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return scanned.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_bytes")
+    """The given non-empty files as ``file_id``, ``file_name`` (the full path) and ``file_bytes``."""
+    scanned = scan_paths(spark, spark.read.format("binaryFile"), [paths] if isinstance(paths, str) else paths)
+    return scanned.selectExpr("xxhash64(file) AS file_id", "file AS file_name", "content AS file_bytes")
 
 
 def read_folder(
@@ -49,8 +69,8 @@ def read_folder(
 
     ``roles`` maps a file name, or "*" for all others, to its (id column, time column).
     """
-    scanned = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
-    uri = filesystem.full_uri(spark, path)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    scanned, uri = reader.load(filesystem.as_pattern(spark, path)), filesystem.full_uri(spark, path)
     depth = len([part for part in uri.split("/") if part]) + 1
     visible = scanned.where(F.size(F.array_remove(F.split("_metadata.file_path", "/"), "")) == depth).select(
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -62,7 +82,7 @@ def read_folder(
     )
     defaults = zip(("id_col", "time_col"), (roles or {}).get("*", (None, None)))
     return (
-        visible.union(_files_spark_skips(spark, uri, pattern))
+        visible.union(_files_spark_skips(spark, path, pattern))
         .join(declared, F.col("file_name") == F.col("named"), "left")
         .select(
             F.xxhash64(F.lit(uri), "file_name").alias("file_id"),
@@ -75,14 +95,13 @@ def read_folder(
     )
 
 
-def _files_spark_skips(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
+def _files_spark_skips(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Spark's file sources pass over empty files and names that start with "_" or "."; deliveries have both."""
     try:
-        system, folder = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
+        system, folder = pyarrow.fs.FileSystem.from_uri(filesystem.full_uri(spark, path).replace("s3a:", "s3:", 1))
         entries = system.get_file_info(pyarrow.fs.FileSelector(folder))
-    except (pa.ArrowException, OSError) as problem:
-        logger.warning("Empty and hidden files in %s are left out: %s", uri, problem)
-        system, entries = None, []
+    except (pa.ArrowException, OSError):
+        return _skipped_files_by_hadoop(spark, path, pattern)
     skipped = [
         (entry.base_name, entry.mtime, entry.path)
         for entry in entries
@@ -97,6 +116,17 @@ def _files_spark_skips(spark: SparkSession, uri: str, pattern: str) -> DataFrame
     return listing.select("file_name", "modified_at", content("path"))
 
 
+def _skipped_files_by_hadoop(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The same, more slowly, on a file system that only Spark can open."""
+    entries = filesystem.matching_files(spark, f"{filesystem.as_pattern(spark, path)}/{pattern}")
+    skipped = [(one.name, one.modified_at) for one in entries if not one.size or filesystem.is_hidden(one.name)]
+    listing = local_table(spark, skipped, "file_name string, modified_at timestamp")
+    if not (hidden := [one.path for one in entries if one.size and filesystem.is_hidden(one.name)]):
+        return listing.withColumn("file_bytes", F.lit(b""))
+    contents = read_files(spark, hidden).withColumn("file_name", F.substring_index("file_name", "/", -1))
+    return listing.join(contents, "file_name", "left").select(*listing.columns, F.coalesce("file_bytes", F.lit(b"")))
+
+
 def decode_tables(files: DataFrame, *, with_rows: bool = True) -> DataFrame:
     """Add ``error``, ``names``, ``numeric``, ``n_rows`` and ``rows`` (text cells) to a file table.
 

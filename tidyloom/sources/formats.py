@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyloom.filesystem import require_replaceable
 from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, nan_to_null, quote, quoted
-from tidyloom.functions.files import is_decimal, unless_missing
+from tidyloom.functions.files import EXACT_BELOW, WHOLE_NUMBER, is_decimal, unless_missing
 from tidyloom.runtime import local_table
 
 # RFC 4180: quotes are doubled, backslashes are plain and spaces belong to the value.
@@ -74,33 +74,56 @@ class Typed(NamedTuple):
     columns: DataFrame
 
 
-def infer_types(texts: DataFrame) -> Typed:
+def _number_type(found: Row, is_verbatim: bool) -> str:
+    """The narrowest type that loses no digit. Identifiers stay text if every numeric type would change them."""
+    if is_verbatim and found.padded:
+        return "string"
+    if 0 < found.longs == found.known:
+        return "long"
+    if found.huge and found.decimals == found.known:
+        return "decimal(38, 0)"
+    return "string" if is_verbatim and found.huge else "double"
+
+
+def infer_types(texts: DataFrame, verbatim: Collection[str] = (), numeric: Sequence[bool] | None = None) -> Typed:
     """Give text columns their types, judged from every row once missing-value markers are nulled.
 
-    A column is a "number" (bigint if all are whole, else double), a "boolean", or else "text".
+    A column is a "number" (bigint or decimal if all are whole, else double), a "boolean", or else "text". The
+    columns ``verbatim`` keep leading zeros. Cells from a format with its own types come with ``numeric`` flags,
+    and then only the kind of number is judged.
     """
+
+    def known(cell: Column) -> Column:
+        return unless_missing(cell) if numeric is None else cell
+
     cell = F.col("cell")
-    cells = texts.select(F.posexplode(F.array(*quoted(texts.columns))).alias("slot", "cell"))
+    cells = texts.select(F.posexplode(F.array(*quoted(texts.columns)).cast("array<string>")).alias("slot", "cell"))
+    tests = {
+        "rows": F.lit(True),
+        "known": cell.isNotNull(),
+        "numbers": F.col("is_number"),
+        "booleans": cell.isin("true", "false"),
+        "longs": F.col("is_whole") & ~cell.contains(".") & cell.try_cast("long").isNotNull(),
+        "decimals": F.col("is_whole") & (F.length(cell) <= 38),
+        "huge": F.col("is_whole") & (F.abs(cell.try_cast("double")) >= EXACT_BELOW),
+        "padded": F.col("is_whole") & cell.startswith("0") & cell.rlike("^0[0-9]"),
+    }
     findings = (
-        cells.withColumn("cell", unless_missing(cell))
+        cells.withColumn("cell", known(cell))
+        .withColumns({"is_number": is_decimal(cell), "is_whole": cell.rlike(WHOLE_NUMBER)})
         .groupBy("slot")
-        .agg(
-            F.count("*"),
-            F.count(cell),
-            F.count_if(is_decimal(cell)),
-            F.expr("count_if(length(cell) < 19 AND NOT cell LIKE ANY ('%.%', '%e%', '%E%'))"),
-            F.count_if(cell.isin("true", "false")),
-        )
+        .agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
     )
-    counts = {slot: rest for slot, *rest in findings.collect()}
+    counts = {row.slot: row for row in findings.collect()}
     typed, report = [], []
     for slot, name in enumerate(texts.columns):
-        n_rows, n_known, n_numbers, n_whole, n_booleans = counts.get(slot, [0] * 5)
-        if n_numbers == n_known:
-            kind, spark_type = "number", "long" if 0 < n_whole == n_known else "double"
-        else:
-            kind, spark_type = ("boolean", "boolean") if n_booleans == n_known else ("text", "string")
-        typed.append(unless_missing(column(name)).cast(spark_type).alias(name))
-        report.append((name, slot + 1, kind, n_rows, n_rows - n_known))
+        found = counts.get(slot, Row(**dict.fromkeys(tests, 0)))
+        kind, spark_type = "text", "string"
+        if found.numbers == found.known and (numeric is None or numeric[slot]):
+            kind, spark_type = "number", _number_type(found, name in verbatim)
+        elif found.booleans == found.known and numeric is None:
+            kind = spark_type = "boolean"
+        typed.append(known(column(name)).cast(spark_type).alias(name))
+        report.append((name, slot + 1, kind, found.rows, found.rows - found.known))
     schema = "column_name string, column_no int, inferred_type string, n_rows long, n_missing long"
     return Typed(texts.select(*typed), local_table(texts.sparkSession, report, schema))
