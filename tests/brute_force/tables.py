@@ -190,6 +190,8 @@ def clean_column(
     spare: bool,
     seasonal: bool = False,
     flags: pd.Series | None = None,
+    treatment: str = "null",
+    drop_if_incomplete: bool = False,
 ) -> tuple[pd.Series | None, list[tuple]]:
     """One column through the six stages: the result, None if dropped, and (stage, action, reason, cells) rows."""
     log = []
@@ -207,9 +209,13 @@ def clean_column(
         if seasonal:
             parts = decompose(column, entities)
             flags.loc[parts.index] = parts.residual.abs() > parts.threshold
-        column = column.mask(flags)
-        log += [(4, "outlier", "null", flags.sum())] if flags.any() else []
+        if flags.any():
+            clipped, averaged = column.clip(*bounds(column)[1:3]), column.mask(flags, column.mean())
+            column = {"null": column.mask(flags), "clip": clipped, "mean": averaged, "keep": column}[treatment]
+            log.append((4, "outlier", treatment, flags.sum()))
     if column.isna().any():
+        if drop_if_incomplete:
+            return None, [*log, (5, "drop", "manual", None)]
         column, method = fill(column, entities)
         log.append((5, "impute", method, None))
         log += [(5, "unresolved", "missing", column.isna().sum())] if column.isna().any() else []
@@ -223,3 +229,18 @@ def in_series_order(
     """The sorted rows, and a series number for each."""
     df = df.sort_values(list(order), na_position="last")
     return df, df.groupby(entity, dropna=False).ngroup() if entity else pd.Series(0, df.index)
+
+
+def charts(x: np.ndarray) -> tuple:
+    """Extremes, box plot, histogram and density of a sample."""
+    (q1, median, q3), span, n = np.quantile(x, [0.25, 0.5, 0.75]), np.ptp(x), len(x)
+    if span < 1e-12:
+        return x.min(), x.max(), x.min(), q1, median, q3, x.max(), 0, 1, [1], [n], []
+    inside = x[~bounds(pd.Series(x), by_quartiles=True)[3]]
+    by_spread = span * n ** (1 / 3) / (2 * (q3 - q1)) if q3 - q1 >= 1e-9 * span else 0
+    n_bins = math.ceil(max(math.log2(n) + 1, by_spread) - 1e-9)
+    bins = np.unique([min(int((v - x.min()) / (span / n_bins) + 1e-9) + 1, n_bins) for v in x], return_counts=True)
+    width = x.std(ddof=1) * n**-0.2
+    kernels = np.exp(-(((np.linspace(x.min(), x.max(), 200)[:, None] - x) / width) ** 2) / 2)
+    box = inside.min(), q1, median, q3, inside.max(), n - len(inside)
+    return x.min(), x.max(), *box, n_bins, *bins, kernels.mean(axis=1) / (width * math.sqrt(2 * math.pi))

@@ -1,5 +1,7 @@
 """The cleaning jobs as a user runs them: from files, on odd tables, twice, and after a stop."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,9 @@ from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, file_table, numbers, table
 from tidyloom.operators.merge import MergeStep
 from tidyloom.plans import prepare
-from tidyloom.plans.clean_files import read_cleaned_table, run_file_cleaning
+from tidyloom.plans.clean_files import FileChoices, column_report, read_cleaned_table, run_file_cleaning
 from tidyloom.plans.cleaning import CleaningSpec, clean, run_cleaning
+from tidyloom.session import session_setting
 from tidyloom.sources.formats import read_csv
 
 
@@ -52,7 +55,7 @@ def test_a_csv_panel_is_recognised_cleaned_and_written_anew(spark, tmp_path, pan
     assert_same_rows(result.table, expected, 1e-7)
     assert_same_rows(result.table, pd.concat(map(pd.read_csv, tmp_path.glob("out/table/*.csv"))))
     assert {path.name for path in (tmp_path / "out").iterdir()} == {
-        "table", "log", "missing_rates", "histogram", "box_plot"
+        "table", "flagged_cells", "density", "log", "missing_rates", "histogram", "box_plot"
     }
     [log] = map(pd.read_csv, tmp_path.glob("out/log/*.csv"))
     assert log.stage.is_monotonic_increasing and set(log.stage) == {1, 2, 3, 4, 5, 6}
@@ -105,7 +108,7 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark):
 def test_many_small_files_are_each_cleaned_by_their_shape(spark, tmp_path, panel):
     roles = [("unit id", "年份"), (None, "年份"), ("unit id", None)]
     delivered = [("t.csv", panel.to_csv(index=False), *pair) for pair in roles] + [("empty.csv", "id,x\n", "id", None)]
-    report = run_file_cleaning(spark, file_table(spark, delivered), str(tmp_path))
+    report = column_report(run_file_cleaning(spark, file_table(spark, delivered), str(tmp_path)))
     assert {row.file_id for row in report.collect()} == {1, 2, 3}
     for file_id, pair in enumerate(roles, 1):
         stored, expected = read_cleaned_table(spark, str(tmp_path), file_id), expected_cleaning(panel, *pair)
@@ -116,7 +119,7 @@ def test_many_small_files_are_each_cleaned_by_their_shape(spark, tmp_path, panel
 @pytest.mark.parametrize("treatment", ["clip", "mean"])
 def test_small_files_and_large_tables_are_cleaned_and_logged_alike(spark, tmp_path, panel, treatment):
     delivered = file_table(spark, [("t.csv", panel.to_csv(index=False), "unit id", "年份")])
-    run_file_cleaning(spark, delivered, str(tmp_path), treatment)
+    run_file_cleaning(spark, delivered, str(tmp_path), FileChoices(by_file={1: FileChoices(treatment=treatment)}))
     spec = CleaningSpec("unit id", "年份", keep=["rate.pct", "value"], treatment=treatment)
     large = clean(spark.createDataFrame(panel).replace(NAN, None), spec)
     assert_same_rows(read_cleaned_table(spark, str(tmp_path), 1), large.table)
@@ -153,3 +156,15 @@ def test_preparation_continues_after_its_last_finished_stage(spark, tmp_path, mo
     assert {"merge_statistics", "histogram", "box_plot", "correlation"} <= {path.name for path in tmp_path.iterdir()}
     job.run_stage("merge")
     assert list(job.finished()) == ["classify", "clean", "merge"]
+    assert list(replace(job, merges=[replace(merges[0], columns=[])]).finished()) == ["classify", "clean"]
+    assert not replace(job, spec=replace(job.spec, keep=["x"])).finished()
+    assert not replace(job, source=source.where("k > 0")).finished()
+
+
+def test_a_superseded_copy_is_freed(spark, tmp_path):
+    df = numbers(spark, t=range(43), x=[None, *range(20), 500, *range(21)])
+    with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with session_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
+            cleaned = clean(df, CleaningSpec(time_column="t", row_key="k"))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert_same_rows(cleaned.flagged_cells.select("row_id", "raw_value", "detector"), [(21, 500, "iqr")])

@@ -1,14 +1,20 @@
 """The queries over delivered files against versions that handle one file at a time."""
 
+import io
+import wave
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from tests.brute_force import files as plain
 from tests.brute_force import tables as plain_tables
-from tests.support import assert_same_rows
+from tests.support import NAN, assert_same_rows
+from tidyloom.plans.word_tables import run_annotation
 from tidyloom.queries import cleaning, deliveries, merging, streams
+from tidyloom.queries.tables import load
+from tidyloom.queries.texts import load_language
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +67,102 @@ def test_stream_file_catalog(spark, data_dir, catalog):
     assert_same_rows(streams.stream_file_catalog(spark, data_dir), totals.reset_index())
 
 
-def test_audio_to_table_has_a_row_for_every_audio_file(spark, data_dir, catalog):
-    assert_same_rows(deliveries.audio_to_table(spark, data_dir).select("file_id"), catalog[catalog.kind == "audio"])
+def ordered_tables(parsed):
+    """Each structured file with its table in series order, its series numbers, and its columns that are no role."""
+    for file, df in parsed:
+        if kind := plain.table_kind(file, df):
+            (entity, time), entities = plain.roles(file), None
+            if kind != "cross_sectional_data":
+                order, entity_of_row = [time, "row number"], kind == "panel_data" and entity
+                df, entities = plain_tables.in_series_order(df.rename_axis("row number"), order, entity_of_row)
+            yield file, df, entities, [name for name in df if name not in (entity, time)]
+
+
+def forest_measures(df, entities, names):
+    """The columns whose outliers an isolation forest would find."""
+    measures = [name for name in names if df[name].dtype == float and 10 * df[name].isna().sum() <= 3 * len(df)]
+    return measures if entities is None and len(measures) > 10 else []
+
+
+def test_clean_files_with_choices(spark, data_dir, parsed):
+    treatments, expected = {"output": "clip", "收入": "clip", "unit cost": "mean", "score": "keep"}, []
+    result = cleaning.clean_files_with_choices(spark, data_dir)
+    stored = {(row.file_id, row.row_no, row.column_name): row.text_value for row in result.collect()}
+    for file, df, entities, others in ordered_tables(parsed):
+        included = [name for name in others if name not in ("note", *df.columns[4:5])]
+        by_forest = forest_measures(df, entities, included)
+        for column_no, (name, cells) in enumerate(df.items() if len(df) else (), 1):
+            if name in by_forest:
+                cells = cells * NAN if name != "depth" or (file.file_id, 1, name) in stored else None
+            elif name in included:
+                choices = {"treatment": treatments.get(name, "null"), "drop_if_incomplete": name == "depth"}
+                spare = cells.dtype == float or name == "zone"
+                cells, _ = plain_tables.clean_column(cells, entities, spare=spare, **choices)
+            for at, cell in () if cells is None else cells.astype(object).where(cells.notna(), None).items():
+                values = (cell, None) if cells.dtype == float else (None, cell)
+                if name not in others and values[0] is not None:
+                    values = None, stored[file.file_id, at + 1, name]
+                    assert float(values[1]) == cell
+                expected.append((file.file_id, at + 1, column_no, name, *values))
+    assert_same_rows(result, expected, 1e-6)
+
+
+def test_cleaned_files_chart_report(spark, data_dir, parsed):
+    expected = []
+    for file, df, entities, others in ordered_tables(parsed):
+        for name in df[others].select_dtypes(float) if len(df) else ():
+            cells, _ = plain_tables.clean_column(df[name], entities, spare=True)
+            if cells is not None:
+                by_forest = forest_measures(df, entities, others)
+                data = [None] * 12 if by_forest else plain_tables.charts(cells.dropna().to_numpy())
+                expected.append((file.file_id, df.columns.get_loc(name) + 1, name, cells.count(), *data))
+    assert_same_rows(cleaning.cleaned_files_chart_report(spark, data_dir), expected, 1e-6)
+
+
+def test_prepare_deliveries_agrees_with_the_separate_jobs(spark, data_dir, catalog, tmp_path):
+    account = deliveries.prepare_deliveries(spark, data_dir)
+    assert_same_rows(account.select("file_id", "family", "kind"), catalog)
+    columns = cleaning.clean_classified_tables(spark, data_dir).toPandas().groupby("file_id")
+    outliers, dropped = columns.n_outliers.sum(), columns.dropped_for.count()
+    structured = catalog[catalog.family == "structure_data"]
+    shapes = {file.file_id: plain.read_table(file).shape for file in structured.itertuples()}
+    tables = [(key, n, width - dropped.get(key, 0), outliers.get(key, 0)) for key, (n, width) in shapes.items()]
+    cleaned, unreadable = (account.where(account.outcome == outcome) for outcome in ("cleaned", "unreadable"))
+    assert_same_rows(cleaned.select("file_id", "n_rows", "n_columns", "n_outliers"), tables)
+
+    corpus = deliveries.text_corpus_scan(spark, data_dir).selectExpr("file_id AS doc_id", "body")
+    assert_same_rows(unreadable.select("file_id"), corpus.where("body IS NULL").drop("body"))
+    assert account.where("outcome = 'annotated' AND sentiment IS NOT NULL").count() == corpus.dropna().count()
+    language, reviews = load_language(spark, data_dir), load(spark, data_dir, "rated_reviews")
+    words = run_annotation(corpus.dropna(), language, reviews, str(tmp_path)).toPandas()
+    ranked = words.assign(rank=-words.tfidf.round(9)).sort_values(["rank", "word"]).groupby("doc_id")
+    texts = [(key, len(own), own.freq.sum(), *own[["word", "tfidf", "sentiment"]].iloc[0]) for key, own in ranked]
+    assert_same_rows(account.where("n_tokens > 0").drop("family", "kind", "outcome", "n_columns", "n_outliers"), texts)
+
+
+def test_image_to_table(spark, data_dir, raw):
+    expected = []
+    for image_id, label, pixels in raw("image_batch").itertuples(index=False):
+        features = ["invalid", *[None] * 5]
+        if pixels is not None and len(pixels) == 3072:
+            grey = pixels.reshape(3, 32, 32).sum(axis=0) / 3
+            edges = (abs(grey[1:] - grey[:-1]).sum() + abs(grey[:, 1:] - grey[:, :-1]).sum()) / 1984
+            features = ["ok", *pixels.reshape(3, -1).mean(axis=1), grey.std(), edges]
+        expected.append((image_id, label if label == label else None, *features))
+    assert_same_rows(deliveries.image_to_table(spark, data_dir), expected)
+
+
+def test_sound_file_features_of_16_bit_recordings(spark, data_dir, raw):
+    contents, compared = raw("sound_files").set_index("file_id").file_bytes, 0
+    for row in deliveries.sound_file_features(spark, data_dir).where("status = 'decoded'").collect():
+        with wave.open(io.BytesIO(contents[row.file_id])) as sound:
+            if sound.getsampwidth() == 2:
+                samples, width = sound.readframes(sound.getnframes()), sound.getnchannels()
+                whole = np.frombuffer(samples, "<i2", len(samples) // (2 * width) * width)
+                signal, compared = whole.reshape(-1, width).mean(axis=1) / 2**15, compared + 1
+                expected = len(signal) / sound.getframerate(), np.sqrt(np.mean(signal**2)), abs(signal).max()
+                assert (row.duration_s, row.rms, row.peak) == pytest.approx(expected)
+    assert compared > len(contents) / 5
 
 
 def test_clean_classified_tables(spark, data_dir, parsed):

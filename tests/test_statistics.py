@@ -10,7 +10,7 @@ from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, numbers, table
 from tidyloom.operators import census, charts, statistics
 from tidyloom.operators.correlation import correlation_matrix
-from tidyloom.operators.scale import choose_scalings
+from tidyloom.operators.scale import choose_scalings, scale
 
 RANDOM = np.random.default_rng(7)
 SAMPLES = {
@@ -68,9 +68,11 @@ def test_degenerate_columns(spark):
     )
 
 
-def test_a_group_column_named_like_a_statistic_is_refused(spark):
-    with pytest.raises(ValueError, match="Rename"):
-        choose_scalings(numbers(spark, method=[1], x=[2]), ["x"], ["method"])
+def test_a_group_column_may_be_named_like_a_statistic(spark):
+    df = numbers(spark, method=[1, 1], sample=[5, 5], x=[2, 4])
+    chosen = choose_scalings(df, ["x"], ["method", "sample"])
+    assert_same_rows(chosen.select("group_method", "sample", "method"), [(1, 5, "minmax")])
+    assert_same_rows(scale(df, ["x"], "robust", ["method", "sample"]), [(0, 1, 5, -1), (1, 1, 5, 1)])
 
 
 def test_tables_wider_than_one_scan(spark):

@@ -15,9 +15,10 @@ from tidyloom.operators.merge import MergeStep
 from tidyloom.operators.text.word_lists import read_lexicon
 from tidyloom.operators.text.words import Language
 from tidyloom.plans.catalog import run_catalog
-from tidyloom.plans.clean_files import run_file_cleaning
+from tidyloom.plans.clean_files import FileChoices, run_file_cleaning, write_charts
 from tidyloom.plans.cleaning import CleaningSpec, run_cleaning
 from tidyloom.plans.convert import convert_headerless
+from tidyloom.plans.deliveries import run_delivery
 from tidyloom.plans.merging import run_merge
 from tidyloom.plans.prepare import STAGES, Preparation
 from tidyloom.plans.word_tables import run_annotation, run_word_counts
@@ -65,6 +66,15 @@ def _spec(options: argparse.Namespace) -> CleaningSpec:
     )
 
 
+def _file_choices(options: argparse.Namespace) -> FileChoices:
+    exclude = [int(entry) if entry.isdecimal() else entry for entry in _names(options.exclude)]
+    return FileChoices(exclude, dict(options.treat) or options.treatment, options.drop_if_incomplete, options.keep)
+
+
+def _language(spark: SparkSession, options: argparse.Namespace) -> Language:
+    return Language.load(read_lexicon(spark, options.lexicon), options.stop_words, options.user_dictionary)
+
+
 def _delivered_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     roles = json.loads(options.roles.read_text("utf-8")) if options.roles else {}
     return read_folder(spark, options.source, roles={"*": (options.id, options.time), **roles})
@@ -77,7 +87,14 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _clean_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean every table of a folder on its own, by its shape."""
-    run_file_cleaning(spark, _delivered_files(spark, options), options.output, options.treatment, _rules(options))
+    files, rules = _delivered_files(spark, options), _rules(options)
+    write_charts(run_file_cleaning(spark, files, options.output, _file_choices(options), rules), options.output, rules)
+
+
+def _delivery(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Catalog a folder once, clean its tables, annotate its texts and account for every file."""
+    files, labelled = _delivered_files(spark, options), read_table(spark, options.labelled)
+    run_delivery(files, _language(spark, options), labelled, options.output, _file_choices(options), _rules(options))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,8 +104,9 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify, clean, merge and export one table, in stages that can be resumed."""
-    merges = [MergeStep(path, read_table(spark, path), keys or None) for path, keys in options.merge]
-    job = Preparation(spark, options.source, options.output, _spec(options), merges)
+    spec = _spec(options)
+    merges = [MergeStep(path, read_table(spark, path, None, spec.roles), keys or None) for path, keys in options.merge]
+    job = Preparation(spark, options.source, options.output, spec, merges)
     if options.stage:
         job.run_stage(options.stage)
     else:
@@ -103,7 +121,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of a folder's .txt files, and annotate them if labelled texts are given."""
-    language = Language.load(read_lexicon(spark, options.lexicon), options.stop_words, options.user_dictionary)
+    language = _language(spark, options)
     if options.labelled:
         run_annotation(options.source, language, read_table(spark, options.labelled), options.output)
     else:
@@ -138,22 +156,23 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog, clean_files = command("catalog", _catalog), command("clean-files", _clean_files)
     clean, prepare = command("clean", _clean), command("prepare", _prepare)
-    for options in (catalog, clean_files, clean, prepare):
+    delivery = command("delivery", _delivery)
+    for options in (catalog, clean_files, delivery, clean, prepare):
         options.add_argument("--id", help="the entity column")
         options.add_argument("--time", help="the time column")
-    for options in (catalog, clean_files):
+    for options in (catalog, clean_files, delivery):
         options.add_argument("--roles", type=Path, help="a JSON file that maps file names to their own [id, time]")
     for options in (clean, prepare):
         options.add_argument("--row-key", help="a unique column that orders rows of equal time")
         options.add_argument("--shape", choices=(CROSS_SECTIONAL, TIME_SERIES, PANEL), help="recognised if omitted")
-        options.add_argument("--exclude", default="", help="columns to pass through, by name or position: 1,3,notes")
-        options.add_argument("--keep", type=_names, default=[], help="columns never pruned as nearly unique or empty")
         options.add_argument("--period", type=int, help="rows per cycle, to find outliers among seasonal residuals")
         options.add_argument("--unit-range", action="store_true", help="bring all scaled numbers into [0, 1]")
+        repeated(options, "--scale", "COLUMN=METHOD", _assignment, "override the automatic scaling")
+    for options in (clean_files, delivery, clean, prepare):
+        options.add_argument("--exclude", default="", help="columns to pass through, by name or position: 1,3,notes")
+        options.add_argument("--keep", type=_names, default=[], help="columns never pruned as nearly unique or empty")
         options.add_argument("--drop-if-incomplete", type=_names, default=[], help="columns not to fill a second time")
         repeated(options, "--treat", "COLUMN=TREATMENT", _assignment, "treat outliers by column, blanking all others")
-        repeated(options, "--scale", "COLUMN=METHOD", _assignment, "override the automatic scaling")
-    for options in (clean_files, clean, prepare):
         options.add_argument("--treatment", choices=TREATMENTS, default="null", help="what happens to outliers")
         thresholds = options.add_argument_group("thresholds, as described in tidyloom.functions.rules.Rules")
         for field in fields(Rules):
@@ -169,11 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     repeated(merge, "--keys", "FILE=COLUMNS", _named_list, "join on these instead of all shared columns")
     repeated(merge, "--columns", "FILE=COLUMNS", _named_list, "add these instead of all new columns")
 
-    words = command("words", _words)
-    words.add_argument("--lexicon", required=True, help="a table of word, freq and pos, or a .txt file of such lines")
-    words.add_argument("--stop-words", help="a file with one word per line")
-    words.add_argument("--user-dictionary", help="a file of lines 'word [freq] [tag]'")
-    words.add_argument("--labelled", help="a table of body and polarity (1 or -1) to train the sentiment model on")
+    for options in (command("words", _words), delivery):
+        options.add_argument("--lexicon", required=True, help="a table of word, freq and pos, or a .txt file of those")
+        options.add_argument("--stop-words", help="a file with one word per line")
+        options.add_argument("--user-dictionary", help="a file of lines 'word [freq] [tag]'")
+        purpose = "a table of body and polarity (1 or -1) to train the sentiment model on"
+        options.add_argument("--labelled", required=options is delivery, help=purpose)
 
     name_columns = command("name-columns", _name_columns)
     name_columns.add_argument("--columns", type=_names, required=True, help="the names of all fields in order")

@@ -18,6 +18,7 @@ from tidyloom.runtime import spread
 
 FRAME_SAMPLES = 2048
 SILENCE_RMS = 1e-3
+_IS_WAV = "extension = 'wav' OR substring(file_bytes, 1, 4) = binary('RIFF')"
 _FRAMES = (
     "file_id long, sample_rate int, n_channels int, n_samples long, "
     "energy double, peak double, crossings long, centroid_hz double"
@@ -69,7 +70,7 @@ def audio_features(files: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, frame)) for frame in frames], arrow_schema)
 
     audio = classify_by_name(files).where("kind = 'audio'")
-    frames = spread(audio.where("extension = 'wav'").select("file_id", "file_bytes")).mapInArrow(frames_of, schema)
+    frames = spread(audio.where(_IS_WAV).select("file_id", "file_bytes")).mapInArrow(frames_of, schema)
     features = frames.groupBy("file_id", "sample_rate", "n_channels").agg(
         F.expr("sum(n_samples) / sample_rate AS duration_s"),
         F.expr("sqrt(sum(energy) / sum(n_samples)) AS rms"),
@@ -78,7 +79,7 @@ def audio_features(files: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(centroid_hz * energy), sum(energy)) AS centroid_hz"),
         F.expr(f"sum(if(sqrt(energy / n_samples) < {SILENCE_RMS}, n_samples, 0)) / sum(n_samples) AS silent_share"),
     )
-    status = "CASE WHEN rms IS NOT NULL THEN 'decoded' WHEN extension = 'wav' THEN 'unreadable' ELSE 'no_decoder' END"
+    status = f"CASE WHEN rms IS NOT NULL THEN 'decoded' WHEN {_IS_WAV} THEN 'unreadable' ELSE 'no_decoder' END"
     return audio.join(features, "file_id", "left").selectExpr(
-        "file_id", "folder", "file_name", "extension", "size_bytes", f"{status} AS status", *features.columns[1:]
+        "file_id", "file_name", "extension", "size_bytes", f"{status} AS status", *features.columns[1:]
     )

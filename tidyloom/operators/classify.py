@@ -53,15 +53,28 @@ def declared_role(name: str) -> Column:
     return F.nullif(trim_space(F.col(name)), F.lit(""))
 
 
+def _declared_roles() -> dict[str, Column]:
+    return {"id": declared_role("id_col"), "time": declared_role("time_col")}
+
+
+def _decode_with_roles(files: DataFrame) -> DataFrame:
+    roles = _declared_roles()
+    places = {f"{role}_at": F.array_position("names", name).cast("int") - 1 for role, name in roles.items()}
+    return decode_tables(files).withColumns(places)
+
+
+def decode_catalogued(files: DataFrame) -> DataFrame:
+    """As ``classify_files`` for structured files whose ``kind`` is already known."""
+    return _decode_with_roles(files).withColumn("shape", F.regexp_replace("kind", "_data$", ""))
+
+
 def classify_files(files: DataFrame) -> DataFrame:
     """Decode a file table and add each file's ``family``, ``kind`` and ``problem``.
 
     A readable table whose declared roles all exist is structured: it gets a ``shape``, and ``id_at`` and
     ``time_at`` index its role columns. Any other file is unstructured and has its media kind.
     """
-    roles = {"id": declared_role("id_col"), "time": declared_role("time_col")}
-    places = {f"{role}_at": F.array_position("names", name).cast("int") - 1 for role, name in roles.items()}
-    tables = decode_tables(files).withColumns(places)
+    roles, tables = _declared_roles(), _decode_with_roles(files)
 
     def n_distinct(at: Column) -> Column:
         cells = F.transform("rows", lambda row: comparable(F.get(row, at), F.get("numeric", at)))

@@ -1,12 +1,20 @@
-"""Images stored as flat pixel arrays: checking their shape and reordering their channels."""
+"""Images stored as flat pixel arrays: checking their shape, reordering their channels and measuring them."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyloom.functions.columns import quoted
+from tidyloom.functions.matrices import to_lists, to_matrix
+
+FEATURES = ("mean_red", "mean_green", "mean_blue", "contrast", "edge_strength")
+_IMAGES_AT_ONCE = 512
+
 
 class ImageShape(NamedTuple):
     channels: int = 3
@@ -35,3 +43,35 @@ def channels_last(images: DataFrame, shape: ImageShape = DEFAULT_SHAPE) -> DataF
     sources = [channel * plane + pixel for pixel in range(plane) for channel in range(shape.channels)]
     reordered = f"transform(from_json('{sources}', 'array<int>'), source -> get(pixels, source))"
     return images.where(image_problem(shape).isNull()).withColumn("pixels", F.expr(reordered))
+
+
+def _measure(images: np.ndarray) -> np.ndarray:
+    """``FEATURES`` for an array of shape (images, channels, rows, columns)."""
+    grey = images.mean(axis=1)
+    steps = np.concatenate([np.abs(np.diff(grey, axis=axis)).reshape(len(grey), -1) for axis in (1, 2)], axis=1)
+    return np.c_[images.mean(axis=(2, 3)), grey.std(axis=(1, 2)), steps.mean(axis=1)]
+
+
+def image_features(images: DataFrame, shape: ImageShape = DEFAULT_SHAPE) -> DataFrame:
+    """Replace the ``pixels`` of colour images by a ``status``, "ok" or "invalid", and ``FEATURES``, null if invalid.
+
+    ``contrast`` is the standard deviation of the grey values, and ``edge_strength`` the mean difference between
+    those of neighbouring pixels.
+    """
+    if shape.channels != 3:
+        raise ValueError("Colour features need a red, a green and a blue channel.")
+
+    @F.arrow_udf("array<double>")
+    def measured(pixels: pa.Array) -> pa.Array:
+        is_valid, features = pixels.is_valid().to_numpy(False), np.zeros((len(pixels), len(FEATURES)))
+        for start in range(0, is_valid.sum(), _IMAGES_AT_ONCE):
+            rows = np.flatnonzero(is_valid)[start : start + _IMAGES_AT_ONCE]
+            features[rows] = _measure(to_matrix(pixels.take(rows)).reshape(-1, *shape))
+        return to_lists(features)
+
+    is_ok = F.col("status") == "ok"
+    judged = images.withColumn("status", F.when(image_problem(shape).isNull(), "ok").otherwise("invalid"))
+    return judged.withColumn("pixels", measured(F.when(is_ok, F.col("pixels")))).select(
+        *quoted(name for name in judged.columns if name != "pixels"),
+        *[F.when(is_ok, F.col("pixels")[at]).alias(name) for at, name in enumerate(FEATURES)],
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import (
+    any_group_names,
     categorical_columns,
     column,
     known_sql,
@@ -44,14 +45,17 @@ def apply_fill_values(
     return rows.withColumns(filled).select(*quoted(df.columns))
 
 
+@any_group_names
 def fill_with_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return apply_fill_values(df, statistics.moments(df, columns, by), columns, by, "mean")
 
 
+@any_group_names
 def fill_with_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return apply_fill_values(df, statistics.quantiles(df, columns, by, {"median": 0.5}), columns, by, "median")
 
 
+@any_group_names
 def fill_with_mode(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Fill with the commonest value of the column or group, the smallest on a tie."""
     aliases = {name: f"_mode_{slot}" for slot, name in enumerate(columns)}

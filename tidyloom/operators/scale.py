@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.boxcox import fit_exponent_to_bins
-from tidyloom.functions.columns import number, numbered_cells, per_slot_sql, quoted
+from tidyloom.functions.columns import any_group_names, number, numbered_cells, per_slot_sql, quoted
 from tidyloom.functions.rules import (
     DEFAULT_RULES,
     SCALINGS,
@@ -34,6 +34,7 @@ PARAMETERS = ("method", "center", "divisor", "exponent", "min_value", "max_value
 _LOG_BINS = 2048
 
 
+@any_group_names
 def choose_scalings(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -126,6 +127,7 @@ def _scaled_to_unit_range(value: Column, fitted: Parameters) -> Column:
     return (scaled(value, fitted) - low) / F.when(high > low, high - low).otherwise(1.0)
 
 
+@any_group_names
 def scale(df: DataFrame, columns: Sequence[str], method: str, by: Sequence[str] = ()) -> DataFrame:
     """Fit and apply one method, over the whole table or within each group."""
     return apply_scalings(df, fit_scalings(df, columns, method, by), columns, by)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.arrays import summarize_samples
-from tidyloom.functions.columns import number, numbered_cells, quoted, slot_name, string_array
+from tidyloom.functions.columns import any_group_names, number, numbered_cells, quoted, slot_name, string_array
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST, MIN_TESTABLE, with_normality
 from tidyloom.functions.rules import DEFAULT_RULES, Parameters, Rules
 from tidyloom.operators.column_summary import summarize_columns
@@ -34,12 +34,14 @@ def _with_sample_forms(stats: DataFrame) -> DataFrame:
     )
 
 
+@any_group_names
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, range, mean, variance, skewness and kurtosis from one lazy aggregation."""
     stats = numbered_cells(df, columns, by).groupBy(*quoted(by), "slot").agg(*moment_aggregates())
     return _with_sample_forms(stats.withColumn("column_name", slot_name(columns)).drop("slot"))
 
 
+@any_group_names
 def quantiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), probabilities: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def quantiles(
     return _with_sample_forms(_summarize(df, columns, by, probabilities, DEFAULT_RULES, tails=False))
 
 
+@any_group_names
 def describe(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, rules: Rules = DEFAULT_RULES, tails: bool = False
 ) -> DataFrame:
@@ -106,6 +109,7 @@ def approximate_quantiles(
     return df.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
 
 
+@any_group_names
 def normality_of_large_groups(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), alpha: float = DEFAULT_RULES.alpha
 ) -> DataFrame:
@@ -115,6 +119,7 @@ def normality_of_large_groups(
     return tested.select(*quoted(by), "column_name", "n", F.col("statistic").alias("k2"), "p_value", "is_normal")
 
 
+@any_group_names
 def normality_of_small_groups(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), alpha: float = DEFAULT_RULES.alpha
 ) -> DataFrame:

@@ -16,25 +16,27 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import numeric_columns, pick_columns, quoted, require_columns, scalar_columns
-from tidyloom.functions.rules import CROSS_SECTIONAL, DEFAULT_RULES, PANEL, TIME_SERIES, Rules
+from tidyloom.functions.columns import number, numeric_columns, pick_columns, quoted, require_columns, scalar_columns
+from tidyloom.functions.rules import CROSS_SECTIONAL, DEFAULT_RULES, PANEL, TIME_SERIES, Rules, outlier_bounds
 from tidyloom.functions.stl import Cycle
 from tidyloom.operators import charts, isolation, outliers, seasonal, statistics
 from tidyloom.operators.census import census
 from tidyloom.operators.classify import recognize_shape
 from tidyloom.operators.impute import Filler, count_gaps
 from tidyloom.operators.log import Decision, Logged, log_table
-from tidyloom.operators.prune import drop_gappy_columns, drop_redundant_columns, assess_gaps
+from tidyloom.operators.prune import assess_gaps, drop_gappy_columns, drop_redundant_columns
 from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
 from tidyloom.operators.series import Series
-from tidyloom.runtime import concurrently, local_table, materialize, pin
+from tidyloom.runtime import concurrently, is_stored, local_table, materialize, pin, release
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
 _ROW_KEY = "_row_key"
+_FLAGGED_CELL = """struct<column_name: string, raw_value: double, scaled_value: double, detector: string,
+    lower_bound: double, upper_bound: double, final_value: double, column_kept: boolean>"""
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,13 @@ class CleaningSpec:
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A cleaned table, its log, the input's missing rates, the scaled columns and any seasonal components."""
+    """A cleaned table, its log, the input's missing rates, the scaled columns, the outliers and any cycles."""
 
     table: DataFrame
     log: list[Decision]
     missing_rates: DataFrame
     measures: list[str]
+    flagged_cells: DataFrame
     components: DataFrame | None = None
 
 
@@ -116,6 +119,10 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     assessment = assess_gaps(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules)
     judged = assessment.collect()
     table = finish(1, drop_gappy_columns(table, assessment))
+    # Each number's raw value travels with its row until stage 4, and from there on only if it was flagged.
+    numbers = numeric_columns(table, remaining())
+    traces = {name: f"_trace_{slot}" for slot, name in enumerate(numbers)}
+    table = table.withColumns({trace: number(name) for name, trace in traces.items()})
 
     in_time_order = shape != CROSS_SECTIONAL
     order = [spec.time_column, row_key] if in_time_order else [row_key]
@@ -123,31 +130,59 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     filled, gaps = filler.fill(table, {row.column_name: row.n_missing for row in judged if row.decision == "fill"})
     table = finish(2, filled)
 
-    numbers = numeric_columns(table, remaining())
     scalings = fit_scalings(table, numbers, spec.scalings or "auto", rules=rules)
     table = finish(3, scale_auto(table, numbers, unit_range=spec.unit_range, fitted=scalings))
 
     stats = describe_scaled(table, scalings, unit_range=spec.unit_range, rules=rules)
-    detection, components = outliers.detect_by_bounds(table, stats, "iqr" if in_time_order else "auto", rules), None
+    detector = "iqr" if in_time_order else "auto"
+    detection, components = outliers.detect_by_bounds(table, stats, detector, rules), None
     if in_time_order and spec.period and numbers:
         detection = seasonal.detect_by_residuals(detection, filler.chunks(table), Cycle(spec.period), rules)
-        components = seasonal.component_rows(detection.table, numbers, spec.roles)
+        detector, components = "seasonal", seasonal.component_rows(detection.table, numbers, spec.roles)
     elif not in_time_order and len(numbers) > rules.wide_columns:
-        detection = isolation.detect_isolated_rows(table, numbers, row_key, rules)
-    treated = outliers.treat(detection, stats, spec.treatment, rules)
+        detector, detection = "isolation", isolation.detect_isolated_rows(table, numbers, row_key, rules)
+    flagged = {trace: F.when(detection.flags[name], F.array(trace, number(name))) for name, trace in traces.items()}
+    traced = detection._replace(table=detection.table.withColumns(flagged))
+    treated = outliers.treat(traced, stats, spec.treatment, rules)
     table = finish(4, treated)
 
     blanked = {entry.column_name: entry.n_cells for entry in treated.log if entry.reason == "null"}
     gaps = {name: n for name in remaining() if (n := gaps.get(name, 0) + blanked.get(name, 0))}
     table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete))
+    if is_stored(table) and components is None:
+        release(filled.table)
 
-    table = finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
+    repaired, table = table, finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
 
     result = quoted(name for name in df.columns if name in table.columns)
     if spec.mark_column:
         is_isolated = F.col(isolation.IS_ISOLATED) if isolation.IS_ISOLATED in table.columns else F.lit(False)
         result.append(is_isolated.alias(spec.mark_column))
-    return Cleaned(table.select(*result), log, assessment, numeric_columns(table, remaining()), components)
+    cells = _flagged_cells(repaired, row_key, traces, _detectors(stats, detector, rules), table.columns)
+    return Cleaned(table.select(*result), log, assessment, numeric_columns(table, remaining()), cells, components)
+
+
+def _detectors(stats: DataFrame, detector: str, rules: Rules) -> dict[str, tuple]:
+    """Each column's detector and bounds. Forests and residuals have no bounds on the values."""
+    if detector in ("seasonal", "isolation"):
+        return {row.column_name: (detector, None, None) for row in stats.collect()}
+    rows = stats.withColumns(outlier_bounds(detector, rules)).collect()
+    return {row.column_name: (row.detector, row.lower_bound, row.upper_bound) for row in rows}
+
+
+def _flagged_cells(
+    repaired: DataFrame, row_key: str, traces: Mapping[str, str], detectors: Mapping[str, tuple], kept: Collection[str]
+) -> DataFrame:
+    """One row per outlier: its ``row_id``, its raw and scaled value, the bounds it broke and what replaced it."""
+
+    def cell(name: str) -> Column:
+        final = number(name) if name in repaired.columns else F.lit(None)
+        values = [F.get(traces[name], 0), F.get(traces[name], 1), *map(F.lit, detectors[name]), final]
+        return F.struct(F.lit(name), *values, F.lit(name in kept)).cast(_FLAGGED_CELL)
+
+    cells = F.array(*map(cell, traces)).cast(f"array<{_FLAGGED_CELL}>")
+    rows = repaired.where(F.coalesce(*traces.values(), F.lit(None)).isNotNull())
+    return rows.select(F.col(*quoted([row_key])).alias("row_id"), F.inline(cells)).where("scaled_value IS NOT NULL")
 
 
 def repair_and_prune(
@@ -178,26 +213,29 @@ def write_log(spark: SparkSession, log: Iterable[Decision], path: str) -> None:
 
 
 def write_distributions(df: DataFrame, columns: Sequence[str], output: str) -> None:
-    """Write ``histogram`` and ``box_plot`` data for numeric columns, from one search for their quartiles."""
+    """Write ``histogram``, ``box_plot`` and ``density`` data for numeric columns, from one summary of them."""
     stats = statistics.quantiles(df, columns)
     concurrently(
         df.sparkSession,
         lambda: write_csv(charts.histogram(df, columns, stats=stats), f"{output}/histogram"),
         lambda: write_report(charts.box_summary(df, columns, stats=stats), f"{output}/box_plot"),
+        lambda: write_csv(charts.density_curve(df, columns, stats=stats), f"{output}/density"),
     )
 
 
 def run_cleaning(spark: SparkSession, source: Source, output: str, spec: CleaningSpec) -> Cleaned:
     """Clean a table or its files and write the results under ``output``, replacing earlier ones.
 
-    ``table``, ``log``, ``missing_rates``, ``histogram`` and ``box_plot`` are CSV; ``components`` is Parquet.
+    ``table``, ``log``, ``missing_rates``, ``histogram``, ``box_plot`` and ``density`` are CSV;
+    ``flagged_cells`` and ``components`` are Parquet.
     """
-    cleaned = clean(read_table(spark, source), spec)
+    cleaned = clean(read_table(spark, source, verbatim=spec.roles), spec)
     writes = [
         lambda: write_csv(cleaned.table, f"{output}/table"),
         lambda: write_distributions(cleaned.table, cleaned.measures, output),
         lambda: write_log(spark, cleaned.log, f"{output}/log"),
         lambda: write_report(cleaned.missing_rates, f"{output}/missing_rates"),
+        lambda: write_parquet(cleaned.flagged_cells, f"{output}/flagged_cells"),
     ]
     if cleaned.components is not None:
         writes.append(lambda: write_parquet(cleaned.components, f"{output}/components"))

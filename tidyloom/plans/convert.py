@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyloom.operators.images import DEFAULT_SHAPE, ImageShape, channels_last, image_problem
+from tidyloom.operators.images import DEFAULT_SHAPE, ImageShape, channels_last, image_features, image_problem
 from tidyloom.runtime import concurrently, materialize, spread
 from tidyloom.sources import files as file_tables
 from tidyloom.sources.files import Files
@@ -39,10 +39,19 @@ def convert_headerless(
 
 def convert_images(images: DataFrame, output: str, shape: ImageShape = DEFAULT_SHAPE) -> DataFrame:
     """Write the valid ``images`` in channels-last order as Parquet, and the ``rejected`` ones' details as CSV."""
+    return _write_with_rejects(channels_last(spread(images), shape), "images", images, shape, output)
+
+
+def tabulate_images(images: DataFrame, output: str, shape: ImageShape = DEFAULT_SHAPE) -> DataFrame:
+    """Write every image's ``features`` beside its labels as Parquet, and the ``rejected`` ones' details as CSV."""
+    return _write_with_rejects(image_features(spread(images), shape), "features", images, shape, output)
+
+
+def _write_with_rejects(result: DataFrame, name: str, images: DataFrame, shape: ImageShape, output: str) -> DataFrame:
     rejected = images.withColumn("problem", image_problem(shape)).where("problem IS NOT NULL").drop("pixels")
     stored, _ = concurrently(
         images.sparkSession,
-        lambda: write_parquet(channels_last(spread(images), shape), f"{output}/images"),
+        lambda: write_parquet(result, f"{output}/{name}"),
         lambda: write_csv(rejected, f"{output}/rejected"),
     )
     return stored

@@ -1,15 +1,18 @@
 """The main job: load a table, recognise its shape, clean it, merge other tables in and export the result.
 
 Stages hand over through the output folder, so any one of them can run alone and an interrupted run can
-continue after its last finished stage.
+continue after its last finished stage. A stage counts as finished only for the inputs and choices that it ran with.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +22,26 @@ from tidyloom.operators.correlation import correlation_matrix
 from tidyloom.operators.merge import MergeStep
 from tidyloom.plans.cleaning import CleaningSpec, clean, table_shape_of, write_distributions, write_log
 from tidyloom.plans.merging import write_merge
-from tidyloom.runtime import concurrently
+from tidyloom.runtime import concurrently, estimated_bytes
+from tidyloom.sources.files import scan_paths
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
 STAGES = ("classify", "clean", "merge", "export")
 
 
-@dataclass
+def _version(spark: SparkSession, source: Source) -> object:
+    """Something that changes when a table's definition or files do. No row is read for it."""
+    if isinstance(source, str):
+        files = scan_paths(spark, spark.read.format("binaryFile").option("recursiveFileLookup", True), [source])
+        stamp = "xxhash64(file, length, if(endswith(path, substring_index(file, '/', -2)), modificationTime, NULL))"
+        return files.selectExpr(f"bit_xor({stamp})").first()[0]
+    if not (files := sorted(source.inputFiles())):
+        return source.semanticHash()
+    return re.sub(r"#\d+", "", source._jdf.queryExecution().analyzed().toString()), files, estimated_bytes(source)
+
+
+@dataclass(frozen=True)
 class Preparation:
     """One table's way from ``source`` to the folder ``output``.
 
@@ -54,18 +69,27 @@ class Preparation:
         progress = {name: progress[name] for name in earlier}
         self._record(progress)
         work = {"classify": self._classify, "clean": self._clean, "merge": self._merge, "export": self._export}
-        self._record({**progress, stage: work[stage]() or {}})
+        self._record({**progress, stage: {"fingerprint": self._fingerprints[stage], **(work[stage]() or {})}})
 
     def finished(self) -> dict[str, dict]:
         """The finished stages in order, with what each found out."""
-        return json.loads(filesystem.read_note(self.spark, f"{self.output}/progress.json") or "{}")
+        recorded = json.loads(filesystem.read_note(self.spark, f"{self.output}/progress.json") or "{}")
+        current = takewhile(lambda stage: recorded[stage].get("fingerprint") == self._fingerprints[stage], recorded)
+        return {stage: recorded[stage] for stage in current}
+
+    @cached_property
+    def _fingerprints(self) -> dict[str, str]:
+        cleaning = [_version(self.spark, self.source), self.spec]
+        merging = [*cleaning, *[replace(step, table=_version(self.spark, step.table)) for step in self.merges]]
+        inputs = dict(zip(STAGES, (cleaning, cleaning, merging, merging)))
+        return {stage: hashlib.sha256(repr(own).encode()).hexdigest() for stage, own in inputs.items()}
 
     def _record(self, progress: dict[str, dict]) -> None:
         filesystem.write_note(self.spark, f"{self.output}/progress.json", json.dumps(progress))
 
     @cached_property
     def _input(self) -> DataFrame:
-        return read_table(self.spark, self.source)
+        return read_table(self.spark, self.source, verbatim=self.spec.roles)
 
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.output}/{name}")
@@ -81,6 +105,7 @@ class Preparation:
             lambda: write_parquet(cleaned.table, f"{self.output}/cleaned"),
             lambda: write_log(self.spark, cleaned.log, f"{self.output}/cleaning_log"),
             lambda: write_report(cleaned.missing_rates, f"{self.output}/missing_rates"),
+            lambda: write_parquet(cleaned.flagged_cells, f"{self.output}/flagged_cells"),
         )
 
     def _merge(self) -> None:

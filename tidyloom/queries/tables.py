@@ -41,6 +41,7 @@ SCHEMAS = {
     "lexicon_entries": "word string, freq long, pos string",
     "word_list_lines": "line_id long, list_name string, line_text string",
     "image_batch": "image_id long, fine_label int, pixels array<smallint>",
+    "sound_files": "file_id long, file_name string, file_bytes binary",
     "documents": "doc_id long, text string",
 }
 
