@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from tidyloom.runtime import materialize_counting
 
 # Working on a batch takes some tens of times its text's size in memory.
 BATCH_BYTES = 1 << 19
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 # Narrow tables up to this length are broadcast, which takes at most some tens of megabytes.
 MAX_BROADCAST_ROWS = 300_000
 # Identifies a document even where ids are null or repeated.
@@ -61,6 +62,15 @@ def matching(wide: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFra
     return attach(wide, narrow.withColumn("_found", F.lit(True)), keys).where("_found").drop("_found")
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session pass rows to Python a megabyte at a time, unless its user has chosen a size.
+
+    Spark's default is 64 MB, and each task holds several copies of that outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.Table]:
     """Regroup rows so that each table ends with the row that brings its ``text`` column to ``size`` bytes."""
     held, room = [], size
@@ -84,6 +94,7 @@ def map_texts(
 
     It returns one value per text in each column, or any number of them together with ``row``, their texts' indexes.
     """
+    limit_transfers(rows.sparkSession)
     result = StructType([*[rows.schema[name] for name in keep], *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result)
 

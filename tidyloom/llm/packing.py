@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tidyloom.llm.corpus import Columns, ids_and_texts, list_column, text_batches
+from tidyloom.llm.corpus import Columns, ids_and_texts, limit_transfers, list_column, text_batches
 from tidyloom.llm.tokenizing import Encoder
 
 STRETCH_BYTES = 2 << 20
@@ -150,6 +150,7 @@ def pack(
     packed once each, rows that share an id are ordered by a hash of their text, and null ids come last.
     ``tokenizer_file`` is read here and travels with the job.
     """
+    limit_transfers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast((definition, Encoder(definition).sentence_ends()))
     rows = _sharded(ids_and_texts(docs, id_column, text_column)).select("shard", "doc_id", "text")
