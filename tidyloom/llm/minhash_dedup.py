@@ -123,7 +123,8 @@ def near_duplicates(
 
     The component is the smallest id that chains of links reach, and that document is the one kept. A text with
     fewer words than a shingle has them all as one. Texts without words, null ones included, and rows with a null
-    id link with nothing and are kept. Rows that share an id count as one document with the links of all its texts.
+    id link with nothing and are kept. Rows that share an id are each placed by their text, and groups that such
+    an id leads are one.
     """
     return _grouped(ids_and_texts(docs, id_column, text_column), similarity).drop("text_hash")
 
