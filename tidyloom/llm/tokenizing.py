@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Bounds the remembered pieces to about 200 MB per task.
-_MAX_KNOWN_PIECES, _MAX_PIECE_BYTES = 1_200_000, 48
+# Bounds the ids that a task remembers.
+_MAX_KNOWN_BYTES = 32 << 20
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -51,10 +51,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._merge = self._tokenizer.model.tokenize
         self._in_pieces = self._splits_like_bytes(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+    def _forget(self) -> None:
+        """Known pieces are held as sorted 64-bit hashes, each with its place in an array of packed ids."""
+        self._hashes, self._places = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids = pa.array([], pa.large_binary())
+
     @staticmethod
     def _splits_like_bytes(settings: dict) -> bool:
         splitter = settings.get("pre_tokenizer") or {}
@@ -78,26 +83,31 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        packed = pa.array(self._packed_ids(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        packed = self._packed_ids(coded.dictionary.to_numpy(False))
         _, offsets, values = packed.take(coded.indices).buffers()
         ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_ends)] // 4
         return np.frombuffer(values, np.int32, ends[-1]), ends
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids as 32-bit integers."""
-        packed = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _MAX_KNOWN_PIECES:
-            self._known.clear()
-        for at in new:
-            piece = pieces[at]
-            text = piece.decode(errors="replace")
-            if self._in_pieces and _LATIN_WORD.fullmatch(text):
-                # Pre-tokenisation would leave this word whole, and takes most of the time.
-                ids = [token.id for token in self._merge(codecs.charmap_decode(piece, "strict", _BYTE_SYMBOLS)[0])]
-            else:
-                ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            packed[at] = array("i", ids).tobytes()
-            if len(piece) <= _MAX_PIECE_BYTES:
-                self._known[piece] = packed[at]
-        return packed
+    def _packed_ids(self, pieces: np.ndarray) -> pa.Array:
+        """Each of some distinct pieces' ids, as 32-bit integers."""
+        if self._ids.nbytes > _MAX_KNOWN_BYTES:
+            self._forget()
+        hashes = np.fromiter(map(hash, pieces), np.int64, len(pieces))
+        order = np.argsort(hashes)
+        before, after = (np.searchsorted(self._hashes, hashes[order], side) for side in ("left", "right"))
+        new, gaps = order[before == after], before[before == after]
+        self._hashes = np.insert(self._hashes, gaps, hashes[new])
+        self._places = np.insert(self._places, gaps, len(self._ids) + np.arange(len(new)))
+        added = pa.array(list(map(self._encode_piece, pieces[new])), pa.large_binary())
+        # Arrow's default allocator would hold on to every outgrown copy.
+        self._ids = pa.concat_arrays([self._ids, added], pa.system_memory_pool())
+        return self._ids.take(self._places[np.searchsorted(self._hashes, hashes[order])][np.argsort(order)])
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._in_pieces and _LATIN_WORD.fullmatch(text):
+            # Pre-tokenisation would leave this word whole, and takes most of the time.
+            ids = [token.id for token in self._merge(codecs.charmap_decode(piece, "strict", _BYTE_SYMBOLS)[0])]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("i", ids).tobytes()
