@@ -97,8 +97,8 @@ def near_duplicate_vectors(
         .where("n_links > 0")
     )
     components = connected_components(links.select("first_id", "root_id"))
-    verdicts = with_component(materialize(linked, "linked"), components, "first_id")
-    return lookup(rows.select("vec_id", *_FINGERPRINT), verdicts, list(_FINGERPRINT)).selectExpr(
+    outcomes = with_component(materialize(linked, "linked"), components, "first_id")
+    return lookup(rows.select("vec_id", *_FINGERPRINT), outcomes, list(_FINGERPRINT)).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component, vec_id) AS component_id",

@@ -133,9 +133,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``near_duplicates`` keeps. Of rows equal in id and text, one stays."""
-    verdicts = _grouped(ids_and_texts(docs, id_column, text_column), similarity).groupBy(*ROW_KEY, "kept").count()
+    outcomes = _grouped(ids_and_texts(docs, id_column, text_column), similarity).groupBy(*ROW_KEY, "kept").count()
     exceptions, seen = materialize_observing(
-        verdicts.where("NOT kept OR count > 1").drop("count"), "exceptions", F.count_if("kept").alias("repeated")
+        outcomes.where("NOT kept OR count > 1").drop("count"), "exceptions", F.count_if("kept").alias("repeated")
     )
     rows = attach(keyed_rows(docs, id_column, text_column), exceptions, ROW_KEY)
     staying = rows.where("kept IS NULL").select("row")
