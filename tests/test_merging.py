@@ -1,7 +1,11 @@
 """Joins under skew, merge chains and folder merges."""
 
+from functools import reduce
+from random import Random
+
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import files as plain
@@ -121,6 +125,22 @@ def test_hundreds_of_tables_in_one_folder_take_a_few_jobs(spark, both_sizes, tmp
     assert_same_rows(read_merged_folder(spark, str(tmp_path), "inbox"), expected)
 
 
+def test_folders_of_random_headers_merge_as_they_would_in_order(spark, as_if_huge, tmp_path):
+    random = Random(6)
+
+    def delivered():
+        names = random.sample(["id", "year", "code", "x", "y", "z"], 2)
+        cells = [random.choice([["1", "2"], ["2", "3"], ["1", ""], ["a", "b"]] * 4 + [["1", "1"]]) for _ in names]
+        return "t.csv", "\n".join(map(",".join, [names, *zip(*cells)])), random.choice(["id", "code"]), "year"
+
+    # The first folder holds most of the files.
+    parts = [file_table(spark, [delivered() for _ in range(n)], f"f{n}", first_id=100 * n) for n in (70, 12, 9, 8)]
+    files = reduce(DataFrame.union, parts)
+    expected = {name: plain.merge_folder(own) for name, own in plain.folders(files.toArrow().to_pandas()).items()}
+    assert_same_rows(run_folder_merges(files, str(tmp_path)), [step for _, own in expected.values() for step in own])
+    assert_same_rows(read_merged_folder(spark, str(tmp_path), "f70"), expected["f70"][0])
+
+
 def test_key_candidates_are_complete_when_a_folder_spans_blocks(spark):
     headers = spark.range(600).selectExpr("id AS file_id", "'f' AS folder", "array('id', string(id)) AS names")
     candidates = folders.key_candidates(headers.withColumn("numeric", F.lit([True, True])))

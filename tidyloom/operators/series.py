@@ -146,6 +146,18 @@ class Chunks:
             results[position] = place
         return rows.select(*[result.alias(name) for name, result in results.items()])
 
+    def running_total(self, df: DataFrame, value: str, name: str) -> DataFrame:
+        """Add ``name``, the sum of a column without gaps along each series, up to and including the row."""
+        keys = [*self.series.entity, "_chunk"]
+        within = Window.partitionBy(*quoted(keys)).orderBy(self.series.order_key(df))
+        across = Window.partitionBy(*quoted(self.series.entity)).orderBy("_chunk")
+        rows = self.assign(df)
+        chunks = rows.where(self._is_cut()).groupBy(*quoted(keys)).agg(F.sum(column(value)).alias("_total"))
+        offsets = chunks.select(*quoted(keys), (F.sum("_total").over(across) - F.col("_total")).alias("_offset"))
+        total = F.sum(column(value)).over(within) + F.coalesce("_offset", F.lit(0))
+        # As in ``fill``, the cuts bound what is broadcast.
+        return join_on(rows, F.broadcast(offsets), keys, "left").withColumn(name, total).drop("_chunk", "_offset")
+
     def _across_cuts(self, numbered: DataFrame, before: dict[str, str], after: dict[str, str]) -> DataFrame:
         """Per chunk of a cut series: the rows before it, and the nearest known points outside it."""
 
