@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, file_table, numbers, table
 from tidyloom.operators.merge import MergeStep
-from tidyloom.plans import prepare
+from tidyloom.plans import clean_files, large_files, prepare
 from tidyloom.plans.clean_files import FileChoices, column_report, read_cleaned_table, run_file_cleaning
 from tidyloom.plans.cleaning import CleaningSpec, clean, run_cleaning
 from tidyloom.session import session_setting
@@ -102,7 +102,22 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark):
         clean(df, CleaningSpec(row_key="k"))
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"width-{width}"))
 
-    assert 0 < jobs_for(2) == jobs_for(10)
+    assert 0 < jobs_for(2) == jobs_for(10) <= 16
+
+
+def test_a_whole_job_scans_its_table_at_most_eleven_times(spark, tmp_path):
+    random, n_read = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    df = numbers(spark, even=[None, 70, *random.normal(50, 5, 998)], skewed=[None, *(2 + random.gamma(2, 9, 999))])
+    spec = CleaningSpec(row_key="k", keep=["even"], scalings={"skewed": "boxcox"})
+    cleaned = run_cleaning(spark, df.coalesce(1).mapInArrow(counted, df.schema), str(tmp_path), spec)
+    assert {entry.stage for entry in cleaned.log} == {2, 3, 4, 5, 6}
+    assert n_read.value <= 11 * 1000
 
 
 def test_many_small_files_are_each_cleaned_by_their_shape(spark, tmp_path, panel):
@@ -127,6 +142,26 @@ def test_small_files_and_large_tables_are_cleaned_and_logged_alike(spark, tmp_pa
     assert_same_rows(log, large.log)
 
 
+def test_large_files_among_small_ones_are_cleaned_in_parts_alike(spark, tmp_path, panel, as_if_huge, monkeypatch):
+    content = panel.assign(flat=4, spiky=[*range(59), 900]).to_csv(index=False)
+    large = [("t.csv", content, *pair) for pair in [("unit id", "年份"), (None, "年份"), ("unit id", None)]]
+    odd = [("header.csv", "id,x" + "\n" * 2000, "id", None), ("roleless.csv", content), ("gone.csv", None)]
+    files = file_table(spark, [*large, *odd, ("small.csv", "id,x\n1,5\n2,6\n", "id", None)])
+    choices = FileChoices(by_file={3: FileChoices(["zone"], {"value": "clip"}, ["spiky"], ["note"])})
+    whole = run_file_cleaning(spark, files, str(tmp_path / "whole"), choices)
+    monkeypatch.setattr(clean_files, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(large_files, "CELLS_PER_PART", 180)
+    in_parts = run_file_cleaning(spark, files, str(tmp_path / "parts"), choices)
+
+    assert dict(in_parts.groupBy("file_id").max("part").collect()) == {1: 2, 2: 2, 3: 2, 4: 0, 7: None}
+    assert_same_rows(clean_files.cleaned_cells(in_parts), clean_files.cleaned_cells(whole))
+    clean_files.write_charts(whole, str(tmp_path / "whole"))
+    clean_files.write_charts(in_parts, str(tmp_path / "parts"))
+    for name in ("columns", "logs", "flagged_cells", "charts"):
+        assert_same_rows(*[spark.read.parquet(str(tmp_path / way / name)) for way in ("parts", "whole")])
+    assert_same_rows(*[read_cleaned_table(spark, str(tmp_path / way), 1) for way in ("parts", "whole")])
+
+
 def test_a_wide_small_file_has_its_isolated_row_repaired(spark, tmp_path):
     wide = pd.DataFrame(np.random.default_rng(0).normal(size=(100, 11))).add_prefix("c").rename_axis("id")
     wide.loc[42] += 40
@@ -166,5 +201,5 @@ def test_a_superseded_copy_is_freed(spark, tmp_path):
     with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
         with session_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
             cleaned = clean(df, CleaningSpec(time_column="t", row_key="k"))
-    assert len(list(tmp_path.iterdir())) == 1
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["filled", "flagged_cells"]
     assert_same_rows(cleaned.flagged_cells.select("row_id", "raw_value", "detector"), [(21, 500, "iqr")])

@@ -10,6 +10,7 @@ from tests.brute_force import tables as plain
 from tests.support import NAN, assert_same_rows, numbers, table
 from tidyloom.operators import census, charts, statistics
 from tidyloom.operators.correlation import correlation_matrix
+from tidyloom.operators.column_summary import bin_columns, with_gaps_filled
 from tidyloom.operators.scale import choose_scalings, scale
 
 RANDOM = np.random.default_rng(7)
@@ -152,3 +153,24 @@ def test_correlation_uses_only_the_rows_that_have_both_columns(spark):
     expected = pd.DataFrame(columns).corr()
     for a, b, _, correlation in correlation_matrix(numbers(spark, **columns), list(columns)).collect():
         assert correlation == (None if {a, b} == {"b", "c"} else pytest.approx(expected[a][b]))
+
+
+@pytest.mark.parametrize("value", [-7.0, 2.0, 2.01, 40.0, 1e6])
+def test_bins_follow_a_constant_fill_without_a_new_count(spark, value):
+    df = numbers(spark, x=[None, NAN, None, 1, 2, 2.02, 3, 99], whole=range(8))
+    binned = with_gaps_filled(bin_columns(df, ["x", "whole"]), {"x": value, "whole": value})
+    filled = df.fillna(value)
+    expected = statistics.quantiles(filled, ["x", "whole"])
+    assert_same_rows(statistics.quantiles(filled, ["x", "whole"], binned=binned), expected)
+
+
+def test_charts_drawn_together_equal_those_drawn_alone(spark):
+    sample = np.r_[np.random.default_rng(4).lognormal(size=997), 4e4, -900]
+    df = numbers(spark, x=[*sample, None], flat=[3] * 1000, empty=[None] * 1000)
+    names = df.columns[1:]
+    together = charts.distributions(df, names)
+    assert_same_rows(together.histogram, charts.histogram(df, names))
+    assert_same_rows(together.box_plot, charts.box_summary(df, names))
+    grid, bandwidth = np.linspace(-900, 4e4, 200), sample.std(ddof=1) * len(sample) ** -0.2
+    kernels = np.exp(-(((grid[:, None] - sample) / bandwidth) ** 2) / 2) / (bandwidth * np.sqrt(2 * np.pi))
+    assert_same_rows(together.density.select("point_no", "density"), enumerate(kernels.mean(axis=1), 1), 1e-15)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 MAX_EXPONENT = 5.0
+LOG_MOMENTS = "array(double(count(*)), avg(ln(value)), stddev_pop(ln(value)), coalesce(skewness(ln(value)), 0D))"
 _HALVINGS = 44
+_LOG_BINS = 2048
 
 
 def fit_exponent(logs: np.ndarray, weights: np.ndarray | None = None) -> float:
@@ -35,13 +39,21 @@ def _variance_slope(logs: np.ndarray, shares: np.ndarray, exponent: float) -> fl
     return slope if np.isfinite(slope) else exponent
 
 
-def fit_exponent_to_bins(size: np.ndarray, mean: np.ndarray, deviation: np.ndarray, skew: np.ndarray) -> float:
-    """``fit_exponent`` for logarithms that were summarised in narrow bins.
+def box_cox(logs: np.ndarray, exponent: float) -> np.ndarray:
+    return np.expm1(exponent * logs) / exponent if exponent else logs
 
-    Each bin stands in as the two weighted points that share its first three moments.
-    """
+
+def log_bin_sql(low: str, high: str) -> str:
+    """The narrow bin of ``ln(value)``, given the smallest and the greatest logarithm."""
+    return f"floor(try_divide(ln(value) - {low}, {high} - {low}) * {_LOG_BINS})"
+
+
+def stand_ins(bins: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms and weights of two points per bin, which share the bin's ``LOG_MOMENTS``."""
+    moments = np.stack(bins)
+    size, mean, deviation, skew = moments[np.argsort(moments[:, 1])].T
     half_skew = np.nan_to_num(skew) / 2
     reach = np.sqrt(1 + half_skew**2)
     lower_share = (1 + half_skew / reach) / 2
     logs = np.concatenate([mean + deviation * (half_skew - reach), mean + deviation * (half_skew + reach)])
-    return fit_exponent(logs, np.concatenate([size * lower_share, size * (1 - lower_share)]))
+    return logs, np.concatenate([size * lower_share, size * (1 - lower_share)])

@@ -6,7 +6,7 @@ Only bin counts are collected between the passes; their number is bounded whatev
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import NamedTuple
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.bins import FINEST_SPLIT, bin_contents, magnitude_bin, sub_bin_sql
-from tidyloom.functions.columns import numbered_cells, per_slot_sql
+from tidyloom.functions.boxcox import LOG_MOMENTS, box_cox, fit_exponent, log_bin_sql, stand_ins
+from tidyloom.functions.columns import known_sql, numbered_cells, per_slot_sql
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST
 from tidyloom.functions.rules import Rules
 from tidyloom.runtime import concurrently, local_table
@@ -26,6 +27,12 @@ _COLUMNS_PER_SCAN = 32
 
 # One column's bins in ascending order, as an array per aggregate. Missing cells form a last bin of NaN.
 _Counts = dict[str, np.ndarray]
+# The first pass over some columns, by name. A summary that is given it does not count them again.
+Binned = Mapping[str, _Counts]
+
+MOMENTS = ("mean", "var_pop", "skew_pop", "kurt_pop")
+# With ``tails``, the prefix of the moments that a right-skewed column would have under each curved scaling.
+CURVES = {"log1p": "log_", "boxcox": "box_cox_"}
 
 
 class _Bin(NamedTuple):
@@ -60,8 +67,46 @@ class _RankSearch:
         return [self.bins[side(place)].low for side in (math.floor, math.ceil)]
 
 
+def bin_columns(df: DataFrame, numbers: Sequence[str], others: Collection[str] = ()) -> Binned:
+    """The first pass on its own. Of ``others``, which may be of any type, it only counts the gaps."""
+    marked = df.withColumns({name: F.expr(f"nvl2({known_sql(df.schema[name])}, 0D, NULL)") for name in others})
+
+    def count_slice(names: Sequence[str]) -> list[_Counts]:
+        return _count_bins(marked, names, magnitude_bin(), ["sum(value) AS total"])
+
+    columns = [*numbers, *others]
+    return dict(zip(columns, _in_slices(df, columns, count_slice)))
+
+
+def rows_and_gaps(counts: _Counts) -> tuple[int, int]:
+    return int(counts["bin_size"].sum()), int(counts["bin_size"][np.isnan(counts["low"])].sum())
+
+
+def with_gaps_filled(binned: Binned, values: Mapping[str, float]) -> Binned:
+    """The bins after each column in ``values`` has had its gaps filled with that constant."""
+
+    def filled(counts: _Counts, value: float) -> _Counts:
+        known, n_gaps = ~np.isnan(counts["low"]), rows_and_gaps(counts)[1]
+        empty = {"low": value, "high": value, "bin_size": 0, "total": 0.0}
+        bins = {name: counts[name][known] for name in empty}
+        at = bins["high"].searchsorted(value)
+        if at == len(bins["low"]) or value < bins["low"][at]:
+            bins = {name: np.insert(array, at, empty[name]) for name, array in bins.items()}
+        bins["bin_size"][at] += n_gaps
+        bins["total"][at] += n_gaps * value
+        return bins
+
+    changed = [name for name in binned if not math.isnan(values.get(name, math.nan)) and rows_and_gaps(binned[name])[1]]
+    return {**binned, **{name: filled(binned[name], values[name]) for name in changed}}
+
+
 def summarize_columns(
-    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], rules: Rules, tails: bool
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Mapping[str, float],
+    rules: Rules,
+    tails: bool,
+    binned: Binned,
 ) -> DataFrame:
     """The base statistics of ``statistics.describe`` as a local table with one row per column.
 
@@ -72,24 +117,30 @@ def summarize_columns(
     types = {"column_name": "string", "n_rows": "long", "n": "long"}
     types |= dict.fromkeys(doubles, "double") | dict.fromkeys(arrays, "array<double>")
     if tails:
-        types |= {"n_extreme": "long", "log_var_pop": "double", "log_skew_pop": "double", "log_kurt_pop": "double"}
+        types |= {"n_extreme": "long", "box_cox_exponent": "double"}
+        types |= {prefix + name: "double" for prefix in CURVES.values() for name in MOMENTS}
+    binned = {**binned, **bin_columns(df, [name for name in columns if name not in binned])}
 
     def summarize_slice(names: Sequence[str]) -> list[dict]:
-        summaries = _summarize(df, names, probabilities)
+        summaries = _summarize(df, names, probabilities, binned)
         if tails:
             _add_tails(df, summaries, rules)
         return summaries
 
-    slices = [columns[at : at + _COLUMNS_PER_SCAN] for at in range(0, len(columns), _COLUMNS_PER_SCAN)]
-    parts = concurrently(df.sparkSession, *[lambda names=names: summarize_slice(names) for names in slices])
-    rows = [[summary.get(name) for name in types] for part in parts for summary in part]
+    rows = [[summary.get(name) for name in types] for summary in _in_slices(df, columns, summarize_slice)]
     return local_table(df.sparkSession, rows, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
-def _summarize(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]) -> list[dict]:
+def _in_slices(df: DataFrame, columns: Sequence[str], work: Callable[[Sequence[str]], list]) -> list:
+    slices = [columns[at : at + _COLUMNS_PER_SCAN] for at in range(0, len(columns), _COLUMNS_PER_SCAN)]
+    parts = concurrently(df.sparkSession, *[lambda names=names: work(names) for names in slices])
+    return [result for part in parts for result in part]
+
+
+def _summarize(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], binned: Binned) -> list[dict]:
     summaries, searches = [], []
-    for name, counts in zip(columns, _count_bins(df, columns, magnitude_bin(), ["sum(value) AS total"])):
-        summary, search = _first_look(counts, probabilities.values())
+    for name in columns:
+        summary, search = _first_look(binned[name], probabilities.values())
         summaries.append({"column_name": name, **summary})
         searches.append(search)
 
@@ -166,7 +217,7 @@ def _shape(power_sums: Sequence[float], n: int, prefix: str = "") -> dict:
 
 
 def _add_tails(df: DataFrame, summaries: Sequence[dict], rules: Rules) -> None:
-    """One more pass counts extremes, and takes the moments of ln(1 + x) for right-skewed columns above 1."""
+    """One more pass counts extremes, and tries both ``CURVES`` on right-skewed columns above 1."""
 
     def limit(summary: dict) -> float:
         return rules.extreme_deviations * summary["mean_abs_dev"]
@@ -182,11 +233,25 @@ def _add_tails(df: DataFrame, summaries: Sequence[dict], rules: Rules) -> None:
         return
     medians, limits = per_slot_sql(one["median"] for one in chosen), per_slot_sql(map(limit, chosen))
     centers = per_slot_sql(map(log_center, chosen))
-    cells = numbered_cells(df, [one["column_name"] for one in chosen]).selectExpr(
-        "slot",
+    ends = ([log_center(one) and math.log(one[end]) for one in chosen] for end in ("min_value", "max_value"))
+    cells = numbered_cells(df, [one["column_name"] for one in chosen]).where("value IS NOT NULL").selectExpr(
+        "*",
+        f"{log_bin_sql(*map(per_slot_sql, ends))} AS bin",
         f"abs(value - {medians}) > {limits} AS is_extreme",
         f"if({centers} IS NULL, NULL, log1p(value) - {centers}) AS log_deviation",
     )
-    totals = cells.groupBy("slot").agg(F.count_if("is_extreme"), *map(F.expr, _power_sums("log_deviation")))
-    for slot, n_extreme, *sums in totals.collect():
-        chosen[slot] |= {"n_extreme": n_extreme} | (_shape(sums, chosen[slot]["n"], "log_") if sums[0] else {})
+    totals = ["count_if(is_extreme) AS n_extreme", f"{LOG_MOMENTS} AS moments", *_power_sums("log_deviation")]
+    for slot, bins in cells.groupBy("slot", "bin").agg(*map(F.expr, totals)).toArrow().to_pandas().groupby("slot"):
+        summary, sums = chosen[slot], [float(bins[f"power_{power}"].sum()) for power in range(5)]
+        summary["n_extreme"] = int(bins["n_extreme"].sum())
+        if sums[0]:
+            summary |= _shape(sums, summary["n"], "log_") | {"log_mean": log_center(summary) + sums[1] / summary["n"]}
+            summary |= _box_cox_shape(*stand_ins(bins["moments"].tolist()), summary["n"])
+
+
+def _box_cox_shape(logs: np.ndarray, weights: np.ndarray, n: int) -> dict:
+    exponent = fit_exponent(logs, weights)
+    values = box_cox(logs, exponent)
+    mean = float(np.average(values, weights=weights))
+    sums = [weights @ np.abs(values - mean), *[weights @ (values - mean) ** power for power in range(1, 5)]]
+    return {"box_cox_exponent": exponent, "box_cox_mean": mean} | _shape(list(map(float, sums)), n, "box_cox_")

@@ -21,6 +21,7 @@ from tidyloom.functions.columns import (
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, fill_choice
 from tidyloom.operators import statistics
 from tidyloom.operators.census import missing_rates, modes
+from tidyloom.operators.column_summary import Binned, with_gaps_filled
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
@@ -29,10 +30,14 @@ from tidyloom.runtime import concurrently, materialize_observing
 
 
 def fit_fill_values(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    rules: Rules = DEFAULT_RULES,
+    binned: Binned | None = None,
 ) -> DataFrame:
     """``fill_method`` and ``fill_value`` per numeric column: the mean if it is normal, else the median."""
-    stats = statistics.describe(df, columns, by, rules=rules).withColumns(fill_choice())
+    stats = statistics.describe(df, columns, by, rules=rules, binned=binned).withColumns(fill_choice())
     return stats.select(*quoted(by), "column_name", "fill_method", "fill_value")
 
 
@@ -96,20 +101,27 @@ class Filler:
 
     Numbers are interpolated if the rows are ``in_time_order``, and otherwise get their mean or median.
     Text and booleans get their commonest value. Dates and times are carried forward along ``series``.
+    Numbers that come ``binned`` are not counted again, and the attribute ``binned`` then holds them as filled.
     """
 
     def __init__(self, series: Series, n_rows: int, in_time_order: bool = False, rules: Rules = DEFAULT_RULES) -> None:
         self._series, self._n_rows, self._in_time_order, self._rules = series, n_rows, in_time_order, rules
         self._chunks: Chunks | None = None
         self._gaps_left: dict[str, int] = {}
+        self.binned: Binned = {}
 
     def chunks(self, df: DataFrame) -> Chunks:
         """The series' cuts, which are only sampled once something needs them."""
         self._chunks = self._chunks or self._series.split(df, self._n_rows)
         return self._chunks
 
-    def fill(self, df: DataFrame, gaps: Mapping[str, int]) -> tuple[Logged, dict[str, int]]:
-        """Fill the columns in ``gaps``, which counts their missing cells. Also returns the gaps that remain."""
+    def fill(
+        self, df: DataFrame, gaps: Mapping[str, int], binned: Binned | None = None
+    ) -> tuple[Logged, dict[str, int]]:
+        """Fill the columns in ``gaps``, which counts their missing cells. Also returns the gaps that remain.
+
+        For numbers, any count above that of the gaps left by the previous call will do.
+        """
         numbers = numeric_columns(df, gaps)
         categories, dates = categorical_columns(df, gaps), temporal_columns(df, gaps)
         along_line, by_statistic = (numbers, []) if self._in_time_order else ([], numbers)
@@ -117,7 +129,7 @@ class Filler:
         by_order = [name for name in along_line + dates if gaps[name] != self._gaps_left.get(name)]
         fitted, commonest, chunks = concurrently(
             df.sparkSession,
-            lambda: fit_fill_values(df, by_statistic, rules=self._rules).collect() if by_statistic else [],
+            lambda: fit_fill_values(df, by_statistic, (), self._rules, binned).collect() if by_statistic else [],
             lambda: modes(df, categories).collect()[0].asDict() if categories else {},
             lambda: self.chunks(df) if by_order else None,
         )
@@ -125,6 +137,10 @@ class Filler:
         filled |= {name: F.coalesce(column(name), F.lit(value)) for name, value in commonest.items()}
         table = df.withColumns(filled)
         left = {name: n for name, n in gaps.items() if n == self._n_rows or name in along_line + dates}
+        left |= {row.column_name: self._n_rows for row in fitted if row.fill_value is None}
+        constants = {row.column_name: row.fill_value for row in fitted if row.fill_value is not None}
+        unchanged = {name: counts for name, counts in (binned or {}).items() if name not in gaps or name in constants}
+        self.binned = with_gaps_filled(unchanged, constants)
         if by_order:
             table, counted = _fill_in_order(table, by_order, chunks)
             left |= counted
@@ -135,10 +151,12 @@ class Filler:
             methods |= dict.fromkeys(names, method)
         return Logged(table, [Decision(name, "impute", methods[name]) for name in gaps]), self._gaps_left
 
-    def repair(self, df: DataFrame, gaps: Mapping[str, int], drop: Collection[str] = ()) -> Logged:
+    def repair(
+        self, df: DataFrame, gaps: Mapping[str, int], drop: Collection[str] = (), binned: Binned | None = None
+    ) -> Logged:
         """Drop the incomplete columns listed in ``drop``, fill the others once, and log what stays open."""
         table, dropped = drop_logged(df, [Decision(name, "drop", "manual") for name in gaps if name in drop])
-        (table, filled), left = self.fill(table, {name: n for name, n in gaps.items() if name not in drop})
+        (table, filled), left = self.fill(table, {name: n for name, n in gaps.items() if name not in drop}, binned)
         unresolved = [Decision(name, "unresolved", "missing", n) for name, n in left.items()]
         return Logged(table, dropped + filled + unresolved)
 

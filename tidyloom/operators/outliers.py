@@ -82,16 +82,30 @@ def count_flags(detection: Detection) -> dict[str, int]:
     return dict(zip(detection.flags, counts))
 
 
+def columns_with_outliers(stats: DataFrame, detector: str = "auto", rules: Rules = DEFAULT_RULES) -> list[str] | None:
+    """The columns in which ``detect_by_bounds`` flags a cell, told by their extremes. None if one is unknown."""
+    ends, bounds = [number("min_value"), number("max_value")], outlier_bounds(detector, rules)
+    breaks = [F.when(end.isNotNull() | (F.col("n") == 0), is_outside(end, bounds)) for end in ends]
+    verdicts = dict(stats.select("column_name", breaks[0] | breaks[1]).collect())
+    return None if None in verdicts.values() else [name for name, has_any in verdicts.items() if has_any]
+
+
 def treat(
-    detection: Detection, stats: DataFrame, treatment: Treatment = "null", rules: Rules = DEFAULT_RULES
+    detection: Detection,
+    stats: DataFrame,
+    treatment: Treatment = "null",
+    rules: Rules = DEFAULT_RULES,
+    affected: Sequence[str] | None = None,
 ) -> Logged:
     """Blank, clip, average or keep the flagged cells, and log each column that has any.
 
     "mean" is the mean of all the column's values, outliers included. "clip" always uses the bounds that
     the column's own distribution calls for, because forests and residuals have no bounds to clip to.
+    Naming the ``affected`` columns saves a scan, and leaves the log without counts.
     """
     df, flags = detection.table, detection.flags
-    counts = {name: count for name, count in count_flags(detection).items() if count}
+    counts = count_flags(detection) if affected is None else dict.fromkeys(affected)
+    counts = {name: count for name, count in counts.items() if count != 0}
     asked = {name: treatment if isinstance(treatment, str) else treatment.get(name) for name in counts}
     chosen = {name: choice if choice in TREATMENTS else "null" for name, choice in asked.items()}
 

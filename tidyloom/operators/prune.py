@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from tidyloom.functions.columns import column, nan_to_null, pick_columns, quoted
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, redundancy_reason
 from tidyloom.operators.census import census, missing_rates
+from tidyloom.operators.column_summary import Binned, rows_and_gaps
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.runtime import local_table
 
 
-def assess_gaps(df: DataFrame, exclude: str | Iterable[str | int] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
+def assess_gaps(
+    df: DataFrame, exclude: str | Iterable[str | int] = (), rules: Rules = DEFAULT_RULES, binned: Binned | None = None
+) -> DataFrame:
     """Each column's gaps with a ``decision``: "excluded", "drop", "fill" or "complete".
 
-    ``exclude`` lists columns by name or position, as ``pick_columns`` reads them.
+    ``exclude`` lists columns by name or position, as ``pick_columns`` reads them. If all columns have been
+    ``binned`` already, the table is not scanned.
     """
     excluded = pick_columns(df.columns, exclude)
 
@@ -28,9 +32,10 @@ def assess_gaps(df: DataFrame, exclude: str | Iterable[str | int] = (), rules: R
             return "drop"
         return "fill" if rate else "complete"
 
+    counts = [(name, *rows_and_gaps(binned[name])) for name in df.columns] if binned else missing_rates(df).collect()
     rows = [
-        (name, number, n_rows, n_missing, rate or 0.0, decision(name, rate or 0.0))
-        for number, (name, n_rows, n_missing, rate) in enumerate(missing_rates(df).collect(), 1)
+        (name, number, n_rows, n_missing, rate := n_missing / max(n_rows, 1), decision(name, rate))
+        for number, (name, n_rows, n_missing, *_) in enumerate(counts, 1)
     ]
     schema = "column_name string, column_no int, n_rows long, n_missing long, missing_rate double, decision string"
     return local_table(df.sparkSession, rows, schema)

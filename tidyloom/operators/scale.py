@@ -9,12 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.boxcox import fit_exponent_to_bins
+from tidyloom.functions.boxcox import LOG_MOMENTS, fit_exponent, log_bin_sql, stand_ins
 from tidyloom.functions.columns import any_group_names, number, numbered_cells, per_slot_sql, quoted
 from tidyloom.functions.rules import (
     DEFAULT_RULES,
@@ -26,20 +25,25 @@ from tidyloom.functions.rules import (
     scaling_parameters,
 )
 from tidyloom.operators import statistics
+from tidyloom.operators.column_summary import CURVES, MOMENTS, Binned
 from tidyloom.operators.joins import join_on
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.runtime import local_table, materialize, pin
 
 PARAMETERS = ("method", "center", "divisor", "exponent", "min_value", "max_value")
-_LOG_BINS = 2048
 
 
 @any_group_names
 def choose_scalings(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rules: Rules = DEFAULT_RULES
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    rules: Rules = DEFAULT_RULES,
+    binned: Binned | None = None,
 ) -> DataFrame:
     """The statistics of each group and column, with the scaling ``method`` that they call for."""
-    return statistics.describe(df, columns, by, rules=rules, tails=True).withColumn("method", scaling_choice(rules))
+    stats = statistics.describe(df, columns, by, rules=rules, tails=True, binned=binned)
+    return stats.withColumn("method", scaling_choice(rules))
 
 
 def fit_scalings(
@@ -48,6 +52,7 @@ def fit_scalings(
     method: str | Mapping[str, str] = "auto",
     by: Sequence[str] = (),
     rules: Rules = DEFAULT_RULES,
+    binned: Binned | None = None,
 ) -> DataFrame:
     """The ``PARAMETERS`` of each group and column, beside the statistics that they came from.
 
@@ -64,7 +69,7 @@ def fit_scalings(
         unused = dict.fromkeys(statistics.QUARTILES, F.lit(None).cast("double"))
         stats = statistics.moments(df, columns, by).withColumns({"method": F.lit(method), **unused})
     else:
-        stats = choose_scalings(df, columns, by, rules)
+        stats = choose_scalings(df, columns, by, rules, binned)
     chosen = F.coalesce(*[F.when(F.col("column_name") == name, own) for name, own in overrides.items()], "method")
     unfit = (chosen == "boxcox") & F.expr("(ln(min_value) < ln(max_value)) IS NOT TRUE")
     settled = stats.withColumn("method", F.when(unfit, "minmax").otherwise(chosen))
@@ -77,24 +82,19 @@ def fit_scalings(
 
 def _log_histograms(cells: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
     """One pass that condenses the logarithms of samples of any size into the moments of narrow bins."""
-    logs = cells.selectExpr(*quoted(keys), f"{low} AS low", f"{high} AS high", "ln(value) AS value")
-    moments = "array(double(count(*)), avg(value), stddev_pop(value), coalesce(skewness(value), 0D)) AS moments"
-    return (
-        logs.where("value IS NOT NULL AND low IS NOT NULL")
-        .groupBy(*quoted(keys), F.expr(f"floor((value - low) / (high - low) * {_LOG_BINS}) AS bin"))
-        .agg(F.expr(moments))
-    )
+    binned = cells.selectExpr(*quoted(keys), "value", f"{log_bin_sql(low, high)} AS bin").where("bin IS NOT NULL")
+    return binned.groupBy(*quoted(keys), "bin").agg(F.expr(f"{LOG_MOMENTS} AS moments"))
 
 
 def _exponent(bins: pd.Series) -> float:
-    moments = np.stack(bins.tolist())
-    return fit_exponent_to_bins(*moments[np.argsort(moments[:, 1])].T)
+    return fit_exponent(*stand_ins(bins.tolist()))
 
 
 def _with_column_exponents(df: DataFrame, fitted: DataFrame) -> DataFrame:
     rows = [row.asDict() for row in fitted.collect()]
-    wanted = [row for row in rows if row["method"] == "boxcox"]
-    if wanted:
+    for row in rows:
+        row["exponent"] = row.get("box_cox_exponent") if row["method"] == "boxcox" else None
+    if wanted := [row for row in rows if row["method"] == "boxcox" and row["exponent"] is None]:
         cells = numbered_cells(df, [row["column_name"] for row in wanted])
         low, high = (per_slot_sql(math.log(row[end]) for row in wanted) for end in ("min_value", "max_value"))
         for slot, bins in _log_histograms(cells, ["slot"], low, high).toArrow().to_pandas().groupby("slot"):
@@ -150,7 +150,8 @@ def describe_scaled(
     """``statistics.describe`` of automatically scaled columns, mostly without looking at them again.
 
     An increasing transform keeps every value's rank, so the quartiles follow from the fitted ones. A linear
-    one also keeps the distribution's shape. Only columns under a logarithm or power need new moments.
+    one also keeps the distribution's shape, and the moments under a logarithm or power were taken in choosing
+    it. Only columns on which such a curve was forced are scanned.
     """
     # Bound to the table, or inside a lambda these names would resolve to the new columns defined beside it.
     parameters = {name: fitted[name] for name in PARAMETERS}
@@ -162,19 +163,27 @@ def describe_scaled(
         low, high = (image(F.get(f"{name}_between", side)) for side in (0, 1))
         return low + (high - low) * (statistics.QUARTILES[name] * (F.col("n") - 1) % 1)
 
-    low, high = F.col("min_value"), F.col("max_value")
-    slope = F.coalesce(F.try_divide(image(high) - image(low), high - low), F.lit(0.0))
+    low, high, is_curved = F.col("min_value"), F.col("max_value"), F.col("center").isNull()
+    moments = {name: F.when(~is_curved, F.col(name)) for name in MOMENTS}
+    if "box_cox_mean" in fitted.columns:
+        for method, prefix in CURVES.items():
+            moments = {name: own.when(F.col("method") == method, F.col(prefix + name)) for name, own in moments.items()}
+    # Once any curve is applied, the rest is a straight line from the ends of the range to their images.
+    start, end = (F.when(is_curved, scaled(value, parameters)).otherwise(value) for value in (low, high))
+    slope = F.coalesce(F.try_divide(image(high) - image(low), end - start), F.lit(0.0))
+    mean = F.when(is_curved, image(low) + (moments["mean"] - start) * slope).otherwise(image(F.col("mean")))
     moved = fitted.select(
-        "column_name", "n_rows", "n", "skew_pop", "kurt_pop",
-        *[image(F.col(name)).alias(name) for name in ("min_value", "max_value", "mean")],
+        "column_name", "n_rows", "n",
+        *[image(F.col(name)).alias(name) for name in ("min_value", "max_value")],
         *[quartile(name).alias(name) for name in ("q1", "q3")],
-        (F.col("var_pop") * slope * slope).alias("var_pop"),
+        mean.alias("mean"),
+        (moments["var_pop"] * slope * slope).alias("var_pop"),
+        *[moments[name].alias(name) for name in ("skew_pop", "kurt_pop")],
         F.transform("few_values", image).alias("few_values"),
-        F.col("center").isNull().alias("is_curved"),
     )
     rows = {row.column_name: row.asDict() for row in moved.collect()}
-    curved = [name for name, row in rows.items() if row["is_curved"] and row["n"]]
-    for fresh in statistics.moments(scaled_df, curved).collect() if curved else ():
-        rows[fresh.column_name] |= {name: fresh[name] for name in ("mean", "var_pop", "skew_pop", "kurt_pop")}
+    unknown = [name for name, row in rows.items() if row["mean"] is None and row["n"]]
+    for fresh in statistics.moments(scaled_df, unknown).collect() if unknown else ():
+        rows[fresh.column_name] |= {name: fresh[name] for name in MOMENTS}
     stats = local_table(fitted.sparkSession, [row.values() for row in rows.values()], moved.schema)
     return pin(statistics.with_tests(stats, rules))

@@ -1,7 +1,8 @@
 """Statistics of numeric columns, over a whole table or within groups, and their way back onto rows.
 
 Every function returns one row per group in ``by`` and per ``column_name``. Null is a group like any
-other. ``n_rows`` counts a group's rows and ``n`` its values that are neither null nor NaN.
+other. ``n_rows`` counts a group's rows and ``n`` its values that are neither null nor NaN. Without groups,
+``binned`` may pass in the result of ``column_summary.bin_columns``, which saves the first scan.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tidyloom.functions.arrays import summarize_samples
 from tidyloom.functions.columns import any_group_names, number, numbered_cells, quoted, slot_name, string_array
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST, MIN_TESTABLE, with_normality
 from tidyloom.functions.rules import DEFAULT_RULES, Parameters, Rules
-from tidyloom.operators.column_summary import summarize_columns
+from tidyloom.operators.column_summary import Binned, summarize_columns
 from tidyloom.operators.group_summary import moment_aggregates, summarize_groups
 from tidyloom.operators.joins import lookup
 from tidyloom.runtime import pin
@@ -43,22 +44,32 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
 
 @any_group_names
 def quantiles(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), probabilities: Mapping[str, float] = QUARTILES
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    probabilities: Mapping[str, float] = QUARTILES,
+    binned: Binned | None = None,
 ) -> DataFrame:
     """``moments`` plus exact, linearly interpolated quantiles under the names given in ``probabilities``."""
-    return _with_sample_forms(_summarize(df, columns, by, probabilities, DEFAULT_RULES, tails=False))
+    return _with_sample_forms(_summarize(df, columns, by, probabilities, DEFAULT_RULES, tails=False, binned=binned))
 
 
 @any_group_names
 def describe(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, rules: Rules = DEFAULT_RULES, tails: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    *,
+    rules: Rules = DEFAULT_RULES,
+    tails: bool = False,
+    binned: Binned | None = None,
 ) -> DataFrame:
     """Everything the decision rules read: ``moments``, exact quartiles and a normality test.
 
     ``tails`` adds what choosing a scaling needs, at the cost of further passes: ``mean_abs_dev``,
     ``n_extreme`` and, for right-skewed values above 1, ``log_is_normal``.
     """
-    stats = with_tests(_summarize(df, columns, by, QUARTILES, rules, tails), rules, tails)
+    stats = with_tests(_summarize(df, columns, by, QUARTILES, rules, tails, binned), rules, tails)
     return stats if by else pin(stats)
 
 
@@ -77,10 +88,11 @@ def _summarize(
     probabilities: Mapping[str, float],
     rules: Rules,
     tails: bool,
+    binned: Binned | None,
 ) -> DataFrame:
     if by:
         return summarize_groups(df, columns, by, probabilities, rules, tails)
-    return summarize_columns(df, columns, probabilities, rules, tails)
+    return summarize_columns(df, columns, probabilities, rules, tails, binned or {})
 
 
 def with_tests(stats: DataFrame, rules: Rules, tails: bool = False) -> DataFrame:

@@ -8,7 +8,8 @@
 6. Drop nearly unique and nearly empty columns.
 
 No stage removes a row. Statistics take a few column-pruned scans per stage, each for dozens of columns at
-once. Rows are only shuffled where they must be put in order.
+once, and counts are handed on wherever a stage only adds a constant. Rows are only shuffled where they must be
+put in order.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import functions as F
 from tidyloom.functions.columns import number, numeric_columns, pick_columns, quoted, require_columns, scalar_columns
 from tidyloom.functions.rules import CROSS_SECTIONAL, DEFAULT_RULES, PANEL, TIME_SERIES, Rules, outlier_bounds
 from tidyloom.functions.stl import Cycle
-from tidyloom.operators import charts, isolation, outliers, seasonal, statistics
+from tidyloom.operators import charts, isolation, outliers, seasonal
 from tidyloom.operators.census import census
 from tidyloom.operators.classify import recognize_shape
+from tidyloom.operators.column_summary import Binned, bin_columns
 from tidyloom.operators.impute import Filler, count_gaps
 from tidyloom.operators.log import Decision, Logged, log_table
 from tidyloom.operators.prune import assess_gaps, drop_gappy_columns, drop_redundant_columns
 from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
 from tidyloom.operators.series import Series
-from tidyloom.runtime import concurrently, is_stored, local_table, materialize, pin, release
+from tidyloom.runtime import concurrently, is_stored, local_table, materialize, materialize_observing, pin, release
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
 _ROW_KEY = "_row_key"
+_WITHOUT_BOUNDS = ("seasonal", "isolation")
 _FLAGGED_CELL = """struct<column_name: string, raw_value: double, scaled_value: double, detector: string,
     lower_bound: double, upper_bound: double, final_value: double, column_kept: boolean>"""
 
@@ -79,7 +82,10 @@ class CleaningSpec:
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A cleaned table, its log, the input's missing rates, the scaled columns, the outliers and any cycles."""
+    """A cleaned table, its log, the input's missing rates, the scaled columns, the outliers and any cycles.
+
+    ``binned`` holds those measures whose final values were counted on the way.
+    """
 
     table: DataFrame
     log: list[Decision]
@@ -87,6 +93,7 @@ class Cleaned:
     measures: list[str]
     flagged_cells: DataFrame
     components: DataFrame | None = None
+    binned: Binned = field(default_factory=dict)
 
 
 def table_shape_of(df: DataFrame, spec: CleaningSpec) -> str:
@@ -116,7 +123,10 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     def remaining() -> list[str]:
         return [name for name in included if name in table.columns]
 
-    assessment = assess_gaps(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules)
+    # Unless numbers are interpolated, the scan that counts the gaps is also the first one of stages 2 and 3.
+    in_time_order, numbers = shape != CROSS_SECTIONAL, numeric_columns(df, included)
+    binned = {} if in_time_order else bin_columns(table, numbers, [name for name in df.columns if name not in numbers])
+    assessment = assess_gaps(table.drop(_ROW_KEY), [name for name in df.columns if name not in included], rules, binned)
     judged = assessment.collect()
     table = finish(1, drop_gappy_columns(table, assessment))
     # Each number's raw value travels with its row until stage 4, and from there on only if it was flagged.
@@ -124,13 +134,13 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     traces = {name: f"_trace_{slot}" for slot, name in enumerate(numbers)}
     table = table.withColumns({trace: number(name) for name, trace in traces.items()})
 
-    in_time_order = shape != CROSS_SECTIONAL
     order = [spec.time_column, row_key] if in_time_order else [row_key]
     filler = Filler(Series(order, [spec.id_column] if shape == PANEL else []), judged[0].n_rows, in_time_order, rules)
-    filled, gaps = filler.fill(table, {row.column_name: row.n_missing for row in judged if row.decision == "fill"})
+    gaps = {row.column_name: row.n_missing for row in judged if row.decision == "fill"}
+    filled, gaps = filler.fill(table, gaps, binned)
     table = finish(2, filled)
 
-    scalings = fit_scalings(table, numbers, spec.scalings or "auto", rules=rules)
+    scalings = fit_scalings(table, numbers, spec.scalings or "auto", rules=rules, binned=filler.binned)
     table = finish(3, scale_auto(table, numbers, unit_range=spec.unit_range, fitted=scalings))
 
     stats = describe_scaled(table, scalings, unit_range=spec.unit_range, rules=rules)
@@ -143,12 +153,14 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
         detector, detection = "isolation", isolation.detect_isolated_rows(table, numbers, row_key, rules)
     flagged = {trace: F.when(detection.flags[name], F.array(trace, number(name))) for name, trace in traces.items()}
     traced = detection._replace(table=detection.table.withColumns(flagged))
-    treated = outliers.treat(traced, stats, spec.treatment, rules)
+    affected = None if detector in _WITHOUT_BOUNDS else outliers.columns_with_outliers(stats, detector, rules)
+    treated = outliers.treat(traced, stats, spec.treatment, rules, affected)
     table = finish(4, treated)
 
-    blanked = {entry.column_name: entry.n_cells for entry in treated.log if entry.reason == "null"}
+    blanked = {entry.column_name: entry.n_cells or 1 for entry in treated.log if entry.reason == "null"}
     gaps = {name: n for name in remaining() if (n := gaps.get(name, 0) + blanked.get(name, 0))}
-    table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete))
+    binned = bin_columns(table, numbers) if blanked and not in_time_order else {}
+    table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete, binned))
     if is_stored(table) and components is None:
         release(filled.table)
 
@@ -159,12 +171,24 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
         is_isolated = F.col(isolation.IS_ISOLATED) if isolation.IS_ISOLATED in table.columns else F.lit(False)
         result.append(is_isolated.alias(spec.mark_column))
     cells = _flagged_cells(repaired, row_key, traces, _detectors(stats, detector, rules), table.columns)
-    return Cleaned(table.select(*result), log, assessment, numeric_columns(table, remaining()), cells, components)
+    cells, log = _store_and_count(cells, log)
+    measures = numeric_columns(table, remaining())
+    return Cleaned(table.select(*result), log, assessment, measures, cells, components, filler.binned)
+
+
+def _store_and_count(cells: DataFrame, log: Sequence[Decision]) -> tuple[DataFrame, list[Decision]]:
+    """One scan both finds the flagged cells and gives the log their numbers."""
+    treated = {str(at): entry.column_name for at, entry in enumerate(log) if entry.action == "outlier"}
+    if not treated:
+        return cells.limit(0), list(log)
+    counts = [F.count_if(F.col("column_name") == name).alias(at) for at, name in treated.items()]
+    stored, seen = materialize_observing(cells, "flagged_cells", *counts)
+    return stored, [entry._replace(n_cells=seen.get(str(at), entry.n_cells)) for at, entry in enumerate(log)]
 
 
 def _detectors(stats: DataFrame, detector: str, rules: Rules) -> dict[str, tuple]:
     """Each column's detector and bounds. Forests and residuals have no bounds on the values."""
-    if detector in ("seasonal", "isolation"):
+    if detector in _WITHOUT_BOUNDS:
         return {row.column_name: (detector, None, None) for row in stats.collect()}
     rows = stats.withColumns(outlier_bounds(detector, rules)).collect()
     return {row.column_name: (row.detector, row.lower_bound, row.upper_bound) for row in rows}
@@ -212,14 +236,14 @@ def write_log(spark: SparkSession, log: Iterable[Decision], path: str) -> None:
     write_report(log_table(spark, log), path)
 
 
-def write_distributions(df: DataFrame, columns: Sequence[str], output: str) -> None:
+def write_distributions(df: DataFrame, columns: Sequence[str], output: str, binned: Binned | None = None) -> None:
     """Write ``histogram``, ``box_plot`` and ``density`` data for numeric columns, from one summary of them."""
-    stats = statistics.quantiles(df, columns)
+    drawn = charts.distributions(df, columns, binned)
     concurrently(
         df.sparkSession,
-        lambda: write_csv(charts.histogram(df, columns, stats=stats), f"{output}/histogram"),
-        lambda: write_report(charts.box_summary(df, columns, stats=stats), f"{output}/box_plot"),
-        lambda: write_csv(charts.density_curve(df, columns, stats=stats), f"{output}/density"),
+        lambda: write_csv(drawn.histogram, f"{output}/histogram"),
+        lambda: write_report(drawn.box_plot, f"{output}/box_plot"),
+        lambda: write_csv(drawn.density, f"{output}/density"),
     )
 
 
@@ -232,7 +256,7 @@ def run_cleaning(spark: SparkSession, source: Source, output: str, spec: Cleanin
     cleaned = clean(read_table(spark, source, verbatim=spec.roles), spec)
     writes = [
         lambda: write_csv(cleaned.table, f"{output}/table"),
-        lambda: write_distributions(cleaned.table, cleaned.measures, output),
+        lambda: write_distributions(cleaned.table, cleaned.measures, output, cleaned.binned),
         lambda: write_log(spark, cleaned.log, f"{output}/log"),
         lambda: write_report(cleaned.missing_rates, f"{output}/missing_rates"),
         lambda: write_parquet(cleaned.flagged_cells, f"{output}/flagged_cells"),
