@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidyloom.functions.columns import column
+from tidyloom.llm import sieve
 from tidyloom.operators.joins import join_on, left_join
 from tidyloom.runtime import materialize_counting
 
@@ -49,12 +50,16 @@ def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join rows that are costly to shuffle to a table of a few short columns. Null keys match each other.
 
-    The narrow table is stored and counted. Beyond ``MAX_BROADCAST_ROWS`` both sides are shuffled, heavy keys salted.
+    The narrow table is stored and counted. Beyond ``MAX_BROADCAST_ROWS`` only a filter of its keys is broadcast,
+    and the rows that pass it are shuffled, heavy keys salted. Beyond ``sieve.MAX_KEYS`` all rows are.
     """
     narrow, n_rows = materialize_counting(narrow, "narrow")
     if n_rows <= MAX_BROADCAST_ROWS:
         return join_on(wide, F.broadcast(narrow), keys, "left")
-    return left_join(wide, narrow, keys)
+    if n_rows > sieve.MAX_KEYS or wide.select(*keys).dtypes != narrow.select(*keys).dtypes:
+        return left_join(wide, narrow, keys)
+    likely, unmatched = sieve.sift(wide, narrow, keys, n_rows)
+    return left_join(likely, narrow, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
 def matching(wide: DataFrame, narrow: DataFrame, keys: Sequence[str]) -> DataFrame:
