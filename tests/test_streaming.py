@@ -1,10 +1,13 @@
 """Streams that stop, lose a commit, resume and receive late rows."""
 
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from tests.support import NAN, assert_same_rows, file_table, numbers, table
+from tidyloom.operators.impute import interpolate
+from tidyloom.operators.series import Series
 from tidyloom.operators.text.words import Language
 from tidyloom.streaming import alerts, catalog, profile, words
 from tidyloom.streaming.interpolation import LiveInterpolation
@@ -32,8 +35,9 @@ def output(tmp_path):
     return str(tmp_path / "out")
 
 
-def test_late_rows_revise_earlier_fills(spark, deliver, output):
-    live = LiveInterpolation(output, "k", "entity", "t", "x")
+@pytest.mark.parametrize("period", [1000, 7])
+def test_late_rows_revise_earlier_fills(spark, deliver, output, period):
+    live = LiveInterpolation(output, "k", "entity", "t", "x", period)
 
     def fills_after(*rows, crash=False):
         deliver(table(spark, "k long, entity string, t int, x double", rows), live.start, crash=crash)
@@ -45,6 +49,31 @@ def test_late_rows_revise_earlier_fills(spark, deliver, output):
     assert fills_after((9, "a", 70, 3.0)) == {2: 8, 3: 5, 6: 3, 7: 4}
 
 
+def test_history_reads_follow_the_affected_stretches(spark, deliver, output, monkeypatch):
+    random, schema, n_read = Random(1), "k long, entity string, t int, x double", []
+    # Each batch brings one period of three series, one of which falls silent for a while. A few rows come late.
+    cells = [(entity, t) for t in range(200) for entity in ("a", "b", None)]
+    is_gap = {(entity, t): random.random() < 0.3 or (entity == "b" and 55 < t < 85) for entity, t in cells}
+    rows = [(key, *cell, None if is_gap[cell] else random.random()) for key, cell in enumerate(cells)]
+    arrivals = {key: key // 30 for key in range(600)} | {random.randrange(30 * at): at for at in range(1, 20)}
+    read_history = LiveInterpolation._history
+
+    def counting(*arguments):
+        n_read.append((history := read_history(*arguments)).count())
+        return history
+
+    monkeypatch.setattr(LiveInterpolation, "_history", counting)
+    live = LiveInterpolation(output, "k", "entity", "t", "x", period=10, n_buckets=16)
+    for at in range(20):
+        deliver(table(spark, schema, [row for row in rows if arrivals[row[0]] == at]), live.start)
+
+    whole = table(spark, schema, rows).selectExpr("*", "x IS NULL AS is_gap")
+    expected = interpolate(whole, ["x"], Series(["t", "k"], ["entity"])).where("is_gap").drop("is_gap")
+    assert_same_rows(live.read_fills(spark), expected)
+    assert len(n_read) == 20 and max(n_read) <= 120
+    assert live._index(spark).read().count() <= 6
+
+
 def test_the_daily_profile_counts_late_rows_once(spark, deliver, output):
     def start(rows):
         return profile.start_daily_profile(rows, "at", ["x"], output)

@@ -1,40 +1,58 @@
 """Fill gaps in a live panel as later readings arrive, revising earlier fills when rows come late.
 
 A row may be arbitrarily late and one entity may be huge, so the history is kept in a stored table rather
-than in per-entity state. A batch changes only the fills between the known values that enclose its rows.
-Only that stretch of each series is interpolated again.
+than in per-entity state. It is filed by period of time and by a bucket of the entity. A new row changes only
+the fills between the known values that enclose it, so a batch reads just the folders of those stretches.
+
+An index tells where they end. It lists each entity's runs of consecutive periods, so that a series without long
+interruptions takes one row however old it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyloom.functions.columns import number, quoted
-from tidyloom.operators.impute import interpolate
+from tidyloom.functions.columns import column, number, quoted
 from tidyloom.operators.joins import join_on, lookup
 from tidyloom.operators.series import Series
-from tidyloom.runtime import materialize
-from tidyloom.sources.formats import write_parquet
+from tidyloom.runtime import concurrently, materialize, materialize_counting
 from tidyloom.sources.incremental import IncrementalTable, latest_by
 from tidyloom.streaming.run import start_batches
 
+_FOLDERS = ["_period", "_bucket"]
+# Rows without a time come last in their series, and so get the last period.
+_LAST_PERIOD = 2**52
+_INDEX_BATCHES = 4
+
 
 @dataclass(frozen=True)
 class LiveInterpolation:
-    """Fills of ``measure`` along each ``entity`` in order of ``time`` and ``row_key``, stored under ``output``."""
+    """Fills of ``measure`` along each ``entity`` in order of ``time`` and ``row_key``, stored under ``output``.
+
+    ``period`` is in seconds, or in the units of a numeric time; times that are text all share one period. It and
+    ``n_buckets`` set how finely the history is filed. They change no fill, but must stay the same for one ``output``.
+    """
 
     output: str
     row_key: str
     entity: str
     time: str
     measure: str
+    period: float = 7 * 86_400
+    n_buckets: int = 4
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        readings = rows.select(*quoted([self.row_key, self.entity, self.time]), number(self.measure).alias("filled"))
+        readings = rows.select(
+            *quoted([self.row_key, self.entity, self.time]),
+            number(self.measure).alias("filled"),
+            self._period_of(rows.schema[self.time].dataType).alias("_period"),
+            F.pmod(F.xxhash64(column(self.entity)), self.n_buckets).alias("_bucket"),
+        )
         return start_batches(readings, self._revise, self.output, interval)
 
     def read_fills(self, spark: SparkSession) -> DataFrame:
@@ -44,38 +62,92 @@ class LiveInterpolation:
     def _fills(self, spark: SparkSession) -> IncrementalTable:
         return IncrementalTable(spark, f"{self.output}/fills", latest_by([self.row_key], ["batch"]))
 
+    def _index(self, spark: SparkSession) -> IncrementalTable:
+        return IncrementalTable(spark, f"{self.output}/index", self._join_runs, _INDEX_BATCHES)
+
+    def _period_of(self, kind: T.DataType) -> Column:
+        """A number that never falls as the time rises, whatever the session's time zone."""
+        time = column(self.time)
+        if isinstance(kind, T.NumericType):
+            elapsed = number(self.time)
+        elif isinstance(kind, T.TimestampType):
+            elapsed = F.unix_seconds(time)
+        elif isinstance(kind, (T.DateType, T.TimestampNTZType)):
+            clock = time.cast("timestamp_ntz")
+            elapsed = ((F.unix_date(time.cast("date")) * 24.0 + F.hour(clock)) * 60 + F.minute(clock)) * 60
+        else:
+            elapsed = F.lit(0)
+        return F.greatest(F.least(F.floor(elapsed / self.period), F.lit(_LAST_PERIOD)), F.lit(-_LAST_PERIOD))
+
+    def _join_runs(self, runs: DataFrame) -> DataFrame:
+        """Unite runs that touch, and forget runs of mere gaps once their periods have known values.
+
+        An entity has a few runs per period at most, however many rows it has.
+        """
+        keys = [*quoted([self.entity]), "_has_known"]
+        in_order = Window.partitionBy(*keys).orderBy("_first")
+        reach = F.max("_last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+        numbered = runs.repartition(keys[0]).withColumn("_is_apart", F.col("_first") > reach + 1)
+        numbered = numbered.withColumn("_run", F.count_if("_is_apart").over(in_order))
+        ends = F.min("_first").alias("_first"), F.max("_last").alias("_last")
+        known_until = F.expr("max(if(_has_known, _last, NULL))").over(Window.partitionBy(keys[0]).orderBy("_first"))
+        united = numbered.groupBy(*keys, "_run").agg(*ends).withColumn("_known_until", known_until)
+        return united.where("_has_known OR (_known_until >= _last) IS NOT TRUE").drop("_run", "_known_until")
+
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        series = Series([self.time, self.row_key], [self.entity])
-        readings = batch.withColumn("is_gap", F.isnull("filled"))
-        new = write_parquet(readings, f"{self.output}/history/batch={batch_id}")
-        stretches = materialize(self._affected_rows(new, batch_id, series), "stretches")
-        fills = interpolate(stretches, ["filled"], series).where("is_gap").drop("is_gap")
-        self._fills(batch.sparkSession).add(fills.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-
-    def _affected_rows(self, new: DataFrame, batch_id: int, series: Series) -> DataFrame:
-        """The history between two known readings around each entity's new rows.
-
-        An index with one row per batch and entity supplies such readings, and tells which batches of the
-        history overlap the stretches. The others are not read.
+        spark, series = batch.sparkSession, Series([self.time, self.row_key], [self.entity])
+        new = materialize(batch, "readings")
+        _, wanted = concurrently(spark, lambda: self._file(new, batch_id), lambda: self._wanted_periods(new, batch_id))
+        stretches, n_rows = materialize_counting(self._stretches(wanted, new, series), "stretches")
+        fills = series.split(stretches, n_rows).fill(stretches, interpolate=["filled"]).where("_is_gap").drop("_is_gap")
+        self._fills(spark).add(fills.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def _file(self, new: DataFrame, batch_id: int) -> None:
+        """Add rows to the history. A batch that is handed over again replaces its own folders and no others."""
+        writer = new.hint("rebalance", *_FOLDERS).withColumn("_batch", F.lit(batch_id)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{self.output}/history", "overwrite", [*_FOLDERS, "_batch"]
+        )
+
+    def _wanted_periods(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Index the new rows, and list the periods around theirs up to the nearest ones with a known value.
+
+        ``_opens`` marks a period that only serves as the start of stretches, and ``_closes`` one that only ends them.
         """
-        spark, entity, place = new.sparkSession, quoted([self.entity]), series.order_key(new)
-        known = F.when(~F.col("is_gap"), place)
-        extents = new.groupBy(*entity).agg(
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.array(F.min(known), F.max(known)).alias("known"),
+        entity, index = quoted([self.entity]), self._index(new.sparkSession)
+        touched = materialize(new.groupBy(*entity, *_FOLDERS).agg(F.expr("count(filled) > 0 AS _has_known")), "touched")
+        index.add(touched.selectExpr(*entity, "_has_known", "_period AS _first", "_period AS _last"), batch_id)
+        around = Window.partitionBy(*entity, "_period")
+        anchors = {
+            "_since": F.expr("max(if(_has_known AND _first < _period, least(_last, _period - 1), NULL))"),
+            "_until": F.expr("min(if(_has_known AND _last > _period, greatest(_first, _period + 1), NULL))"),
+        }
+        wanted = (
+            join_on(touched.drop("_has_known"), index.read(), [self.entity])
+            .withColumns({name: anchor.over(around) for name, anchor in anchors.items()})
+            .withColumns({"_first": F.greatest("_first", "_since"), "_last": F.least("_last", "_until")})
+            .where("_first <= _last")
+            .withColumn("_period", F.explode(F.sequence("_first", "_last")))
+            .groupBy(*entity, *_FOLDERS)
+            .agg(F.expr("every(_period <=> _since) AS _opens"), F.expr("every(_period <=> _until) AS _closes"))
         )
-        latest = write_parquet(extents, f"{self.output}/index/batch={batch_id}")
-        index = spark.read.schema(extents.schema).parquet(f"{self.output}/index").where(F.col("batch") <= batch_id)
-        touched = join_on(index, latest.selectExpr(*entity, "first AS first_new", "last AS last_new"), [self.entity])
-        bounds = touched.groupBy(*entity).agg(
-            F.expr("max(array_max(filter(known, place -> place < first_new))) AS _from"),
-            F.expr("min(array_min(filter(known, place -> place > last_new))) AS _to"),
+        return materialize(wanted, "wanted")
+
+    def _history(self, wanted: DataFrame, new: DataFrame) -> DataFrame:
+        """The folders that hold a wanted period. There are at most ``n_buckets`` per period; no other is listed."""
+        base = f"{self.output}/history"
+        folders = wanted.select(*_FOLDERS).distinct().collect()
+        paths = [f"{base}/_period={period}/_bucket={bucket}" for period, bucket in folders]
+        return new.sparkSession.read.schema(new.schema).option("basePath", base).parquet(*paths) if paths else new
+
+    def _stretches(self, wanted: DataFrame, new: DataFrame, series: Series) -> DataFrame:
+        """The rows to interpolate again. Each stretch ends in known values, so none affects the next."""
+        keys, place = [self.entity, "_period"], series.order_key(new)
+        rows = lookup(self._history(wanted, new), wanted.drop("_bucket"), keys).where("_opens IS NOT NULL")
+        rows = materialize(rows, "periods")
+        edges = rows.where("(_opens OR _closes) AND filled IS NOT NULL").groupBy(*quoted(keys)).agg(
+            F.max(F.when(F.col("_opens"), place)).alias("_from"), F.min(F.when(F.col("_closes"), place)).alias("_to")
         )
-        bounds = materialize(bounds, "bounds")
-        overlapping = join_on(index, bounds, [self.entity]).where("(last < _from OR first > _to) IS NOT TRUE")
-        batches = {batch_id, *[row.batch for row in overlapping.select("batch").distinct().collect()]}
-        history = spark.read.schema(new.schema).parquet(*[f"{self.output}/history/batch={one}" for one in batches])
         outside = F.coalesce((place < F.col("_from")) | (place > F.col("_to")), F.lit(False))
-        bounded = lookup(history, bounds.withColumn("_is_touched", F.lit(True)), [self.entity])
-        return bounded.where(F.col("_is_touched") & ~outside).select(*quoted(new.columns))
+        inside = lookup(rows, edges, keys).where(~outside)
+        return inside.select(*quoted(new.drop(*_FOLDERS).columns), F.isnull("filled").alias("_is_gap"))
