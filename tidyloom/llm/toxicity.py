@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import column
-from tidyloom.llm.corpus import ROW_KEY, Columns, ids_and_texts, map_texts, matching
+from tidyloom.llm.corpus import ROW_KEY, Columns, attach, ids_and_texts, map_texts, matching
 from tidyloom.llm.label_model import UNKNOWN, LabelModel, fit_label_model, pattern_codes
 from tidyloom.llm.linear import Features, LinearScorer, fit_scorer
 from tidyloom.llm.sampling import originals, sample_texts
@@ -53,7 +53,9 @@ def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
         .agg(F.max("label").alias("label"))
     )
     marked = materialize(matching(rows, marks, ["doc_id"]), "labelled")
-    return matching(marked, originals(marked), ROW_KEY).select("text", "label")
+    # Copies are usually fewer than originals, so joining to them moves fewer texts.
+    copies = marked.select(*ROW_KEY).subtract(originals(marked).select(*ROW_KEY)).withColumn("is_copy", F.lit(True))
+    return attach(marked, copies, ROW_KEY).where("is_copy IS NULL").select("text", "label")
 
 
 def fit_toxicity(
