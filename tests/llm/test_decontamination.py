@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import by_id, documents, identified, prose, words
 from tests.support import assert_same_rows, table
+from tidyloom.llm import decontamination
 from tidyloom.llm.decontamination import drop_contaminated, find_leaks
 
 QUESTION = "{} walks {} {} to the market and {} walks {} {} more. How far do {} and {} walk before {} rests?"
@@ -48,6 +49,28 @@ def test_two_variants_in_one_document_are_not_mixed(spark, benchmark):
     assert [(leak.start, leak.consistency) for leak in row.leaks] == [(0, 1)]
 
 
+def test_a_stock_phrase_pairs_no_strangers_but_counts_towards_a_leak(spark, monkeypatch):
+    random, phrase = Random(7), "pick the best answer to the question below"
+    questions = [words(random, 20) for _ in range(30)]
+    items = [f"{phrase} {' '.join(question)}" for question in questions] + [f"{phrase} please"]
+    benchmark = table(spark, "item_id long, text string", enumerate(items))
+    # Eight words of the phrase and five of the question are just enough.
+    openings = [questions[3][:5], questions[3][:4], *[words(random, 9) for _ in range(20)]]
+    docs = documents(spark, [f"{phrase} {' '.join(opening)}" for opening in openings])
+    align, n_pairs = decontamination._aligned_tokens, []
+
+    def counting(shared):
+        n_pairs.append(shared.select("doc_id", "item_id").distinct().count())
+        return align(shared)
+
+    monkeypatch.setattr(decontamination, "_aligned_tokens", counting)
+    found = by_id(find_leaks(docs, benchmark))
+    assert [[leak.item_id for leak in found[key].leaks] for key in range(3)] == [[3, 30], [30], [30]]
+    monkeypatch.setattr(decontamination, "MAX_RARE_USES", len(items))
+    assert by_id(find_leaks(docs, benchmark)) == found
+    assert n_pairs == [len(openings) + 2, len(openings) * len(items)]
+
+
 def test_odd_rows_and_very_long_texts(spark, benchmark):
     clean = [(1, "clean"), (None, "clean"), (2, None), (3, ""), (3, "")]
     leaking = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (4, "word " * 300_000 + ORIGINAL)]

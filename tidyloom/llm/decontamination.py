@@ -2,7 +2,8 @@
 
 1. Items and documents are canonicalised into templates and cut into overlapping windows of tokens.
 2. Windows are joined on their hashes. A Bloom filter of the benchmark first discards nearly all of the corpus's,
-   so that only windows with a partner are shuffled.
+   so that only windows with a partner are shuffled. A stock phrase of many items is only looked up for the
+   documents that share some other window with the item, which loses no leak.
 3. The windows near a document's best alignment with an item pair up their tokens, which gives the coverage.
 4. The paired slots must be consistent. One value of the item has to stand for one value of the document, and
    different names have to stay different: otherwise the text only shares a way of speaking with the item.
@@ -22,15 +23,18 @@ from pyspark.sql import functions as F
 from tidyloom.llm.corpus import ROW_KEY, Columns, attach, ids_and_texts, keyed_rows, list_column, map_texts, matching
 from tidyloom.llm.templates import NAME, NUMBER, UNIT, WORD, SlotWords, literal_tokens, template_tokens
 from tidyloom.llm.words import Words, ngrams
-from tidyloom.operators.joins import lookup
-from tidyloom.runtime import materialize, materialize_observing, spread
+from tidyloom.operators.joins import join_on, lookup
+from tidyloom.runtime import materialize, materialize_counting, materialize_observing, spread
 
 # The Bloom filter takes between 512 KB and 32 MB. A benchmark that overfills it only lets more windows through.
 _MIN_FILTER_BITS, _MAX_FILTER_BITS, _BITS_PER_WINDOW = 1 << 22, 1 << 28, 64
 _PROBE_SHIFTS = (0, 32)
 _WINDOWS = """templated boolean, window long, at int, tokens int, start int, end int,
     kinds array<tinyint>, values array<long>"""
-_MATCH_KEY = [*ROW_KEY, "item_id", "item_hash", "templated"]
+_WINDOW_KEY, _ITEM_KEY = ["templated", "window"], ["item_id", "item_hash", "templated"]
+_MATCH_KEY = [*ROW_KEY, *_ITEM_KEY]
+# A window with more uses in the benchmark may be a stock phrase. This changes the plan, never the result.
+MAX_RARE_USES = 16
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,9 @@ class LeakRules:
     min_consistency: float = 0.8
     slot_words: SlotWords = SlotWords()
 
+    def suffices(self, n_tokens: Column, coverage: Column) -> Column:
+        return (coverage >= self.min_coverage) | (n_tokens >= self.min_passage)
+
 
 def _windows(
     texts: list[str],
@@ -110,6 +117,33 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
+def _stock_windows(common: DataFrame, rules: LeakRules) -> DataFrame:
+    """Of each item's common windows, those with the most ``uses`` that together cover too little of it to be a leak."""
+    by_uses = Window.partitionBy(*_ITEM_KEY).orderBy(F.desc("uses"), "item_at")
+    places = F.sequence("item_at", F.col("item_at") + F.size("item_values") - 1)
+    return (
+        common.withColumn("rank", F.row_number().over(by_uses))
+        .where(F.col("rank") < rules.min_passage)
+        .withColumn("covered", F.size(F.array_distinct(F.flatten(F.collect_list(places).over(by_uses)))))
+        .where(~rules.suffices(F.col("covered"), F.col("covered") / F.col("item_tokens")))
+        .drop("uses", "rank", "covered")
+    )
+
+
+def _join_windows(found: DataFrame, partners: DataFrame, rules: LeakRules) -> DataFrame:
+    """Pair equal windows of documents and items, except where a document shares only stock phrases with the item."""
+    uses = partners.groupBy(*_WINDOW_KEY).agg(F.count("*").alias("uses"))
+    common, n_common = materialize_counting(uses.where(F.col("uses") > MAX_RARE_USES), "common_windows")
+    if not n_common:
+        return matching(found, partners, _WINDOW_KEY)
+    found = materialize(found, "found_windows")
+    stock = materialize(_stock_windows(matching(partners, common, _WINDOW_KEY), rules), "stock_windows")
+    place = [*_ITEM_KEY, "item_at"]
+    telling = matching(found, join_on(partners, stock.select(*place), place, "left_anti"), _WINDOW_KEY)
+    expected = matching(telling.select(*_MATCH_KEY).distinct(), stock, _ITEM_KEY)
+    return telling.unionByName(join_on(found, expected, [*ROW_KEY, *_WINDOW_KEY]))
+
+
 def _shared_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     listed, all_sizes = rules.slot_words.hashed(), range(rules.min_words, rules.window + 1)
     item_windows, seen = materialize_observing(
@@ -128,7 +162,8 @@ def _shared_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Data
         "templated", "window", "doc_id AS item_id", "text_hash AS item_hash", "at AS item_at", "tokens AS item_tokens",
         "values AS item_values",
     )
-    return matching(map_texts(spread(rows), probe, _WINDOWS, ROW_KEY), partners, ["templated", "window"])
+    # Repeated rows collapse here, before each document's windows are gathered in one task.
+    return _join_windows(map_texts(spread(rows), probe, _WINDOWS, ROW_KEY).distinct(), partners, rules)
 
 
 def _aligned_tokens(shared: DataFrame) -> DataFrame:
@@ -169,7 +204,7 @@ def _leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .where((F.col("coverage") >= rules.min_coverage) | (F.col("matched") >= rules.min_passage))
+        .where(rules.suffices(F.col("matched"), F.col("coverage")))
         .where(F.col("consistency") >= rules.min_consistency)
         .groupBy(*ROW_KEY, "item_id", "item_hash")
         .agg(F.max_by(leak, F.struct("coverage", ~F.col("templated"))).alias("leak"))
