@@ -76,6 +76,17 @@ def test_the_most_restrictive_of_several_licenses_governs(spark):
     assert passages == ["All rights reserved", "Released under the MIT License", "licensed under CC BY-NC 4.0"]
 
 
+def test_tags_of_source_files_and_titles_of_full_texts(spark):
+    cases = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}": "LGPL-2.1",
+        "# SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        "# SPDX-License-Identifier: Acme-2.0": None,
+        "      GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "GPL-2.0",
+        "      Apache License\n   Version 2.0, January 2004": "Apache-2.0",
+    }
+    assert_same_rows(scan_licenses(documents(spark, cases)).select("doc_id", "license_id"), enumerate(cases.values()))
+
+
 def test_odd_rows_and_very_long_texts(spark):
     rows = [(1, MIT), (1, MIT), (None, "All rights reserved. " * 2000), (2, None), (3, ""), (4, "the " * 300_000 + MIT)]
     result = scan_licenses(identified(spark, rows)).selectExpr("doc_id", "license_id", "size(findings)")

@@ -48,13 +48,22 @@ version."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# Identifier, the word that the name adds to "General", and version.
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+Software is furnished to do so, all subject to the following:"""
+
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions: The origin of this software must not be
+misrepresented; you must not claim that you wrote the original software."""
+
+# Identifier, the word that the name adds to "General", version, and the date under the full text's title.
 _GNU_LICENSES = (
-    ("GPL-2.0", "", "2"),
-    ("GPL-3.0", "", "3"),
-    ("LGPL-2.1", "Lesser", "2.1"),
-    ("LGPL-3.0", "Lesser", "3"),
-    ("AGPL-3.0", "Affero", "3"),
+    ("GPL-2.0", "", "2", "June 1991"),
+    ("GPL-3.0", "", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero", "3", "19 November 2007"),
 )
 # Abbreviation, full name and category.
 _CREATIVE_COMMONS = (
@@ -67,9 +76,13 @@ _CREATIVE_COMMONS = (
 )
 
 
-def _gnu(license_id: str, variant: str, version: str) -> list[LicenseTemplate]:
+def _gnu(license_id: str, variant: str, version: str, date: str) -> list[LicenseTemplate]:
     name = f"GNU {variant} General Public License"
-    wordings = (_GNU.format(name=name, version=version), f"licensed under the {name}, version {version}")
+    wordings = (
+        _GNU.format(name=name, version=version),
+        f"licensed under the {name}, version {version}",
+        f"{name} Version {version}, {date}",
+    )
     return [LicenseTemplate(license_id, "copyleft", text, f"GNU {variant} General {version}") for text in wordings]
 
 
@@ -78,7 +91,13 @@ def _creative_commons(short: str, full: str, category: str, version: str) -> lis
     return [LicenseTemplate(f"CC-{short}-{version}", category, f"licensed under {name}", name) for name in names]
 
 
-COMMON_LICENSES = (
+def _spdx_tag(template: LicenseTemplate) -> LicenseTemplate:
+    """The one-line tag by which source files name the same license."""
+    tag = f"SPDX-License-Identifier: {template.license_id}"
+    return LicenseTemplate(template.license_id, template.category, tag, tag)
+
+
+_WORDINGS = (
     LicenseTemplate("MIT", "permissive", _MIT, "granted restriction"),
     LicenseTemplate("MIT", "permissive", "Released under the MIT License.", "MIT License"),
     LicenseTemplate("ISC", "permissive", _ISC, "fee granted"),
@@ -88,6 +107,11 @@ COMMON_LICENSES = (
     LicenseTemplate("BSD-3-Clause", "permissive", "Released under the BSD 3-Clause License.", "BSD 3"),
     LicenseTemplate("Apache-2.0", "permissive", _APACHE, "Apache 2"),
     LicenseTemplate("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
+    LicenseTemplate("Apache-2.0", "permissive", "Apache License Version 2.0, January 2004", "Apache 2 2004"),
+    LicenseTemplate("BSL-1.0", "permissive", _BOOST, "organization transmit"),
+    LicenseTemplate("BSL-1.0", "permissive", "Distributed under the Boost Software License, Version 1.0.", "Boost"),
+    LicenseTemplate("Zlib", "permissive", _ZLIB, "freely misrepresented"),
+    LicenseTemplate("EPL-2.0", "copyleft", "under the terms of the Eclipse Public License 2.0", "Eclipse 2"),
     LicenseTemplate("MPL-2.0", "copyleft", _MOZILLA, "Mozilla 2"),
     LicenseTemplate("MPL-2.0", "copyleft", "Licensed under the Mozilla Public License 2.0.", "Mozilla 2"),
     LicenseTemplate("Unlicense", "public_domain", _UNLICENSE, "unencumbered domain"),
@@ -101,3 +125,4 @@ COMMON_LICENSES = (
         for template in _creative_commons(*terms, version)
     ],
 )
+COMMON_LICENSES = (*_WORDINGS, *dict.fromkeys(_spdx_tag(one) for one in _WORDINGS if one.category != "reserved"))
