@@ -174,3 +174,22 @@ def test_charts_drawn_together_equal_those_drawn_alone(spark):
     grid, bandwidth = np.linspace(-900, 4e4, 200), sample.std(ddof=1) * len(sample) ** -0.2
     kernels = np.exp(-(((grid[:, None] - sample) / bandwidth) ** 2) / 2) / (bandwidth * np.sqrt(2 * np.pi))
     assert_same_rows(together.density.select("point_no", "density"), enumerate(kernels.mean(axis=1), 1), 1e-15)
+
+
+@pytest.mark.parametrize(
+    "profile",
+    [
+        census.missing_rates,
+        census.census,
+        census.estimate_cardinality,
+        lambda df, **options: census.sparsity(df, ["x"], **options),
+        lambda df, **options: charts.density_curve(df, ["x"], 7, **options),
+    ],
+    ids=["missing_rates", "census", "cardinality", "sparsity", "density"],
+)
+def test_a_grouped_profile_equals_the_profiles_of_its_groups(spark, profile):
+    groups = {"a": [(0.0, "u"), (NAN, "v"), (4.0, None), (4.0, "w")], None: [(0.0, "u"), (0.0, "u"), (1.5, "u")]}
+    grouped = table(spark, "method string, x double, t string", [(key, *row) for key in groups for row in groups[key]])
+    alone = {key: profile(table(spark, "x double, t string", rows)).collect() for key, rows in groups.items()}
+    assert_same_rows(profile(grouped, by=["method"]), [(key, *row) for key in groups for row in alone[key]])
+    assert profile(grouped.limit(0), by=["method"]).collect() == []

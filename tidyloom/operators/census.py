@@ -1,4 +1,7 @@
-"""Counts over columns of any scalar type: gaps, zeros, distinct and commonest values."""
+"""Counts over columns of any scalar type: gaps, zeros, distinct and commonest values.
+
+With ``by``, they are taken within each group, and the grouping columns are not counted by default.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyloom.functions.columns import known_sql, quoted, scalar_columns, slot_name
+from tidyloom.functions.columns import any_group_names, known_sql, quoted, scalar_columns, slot_name
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, redundancy_flags
 from tidyloom.runtime import local_table
 
@@ -16,30 +19,40 @@ from tidyloom.runtime import local_table
 _SKETCH_BITS = 15
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str, name: str) -> DataFrame:
+def _besides(columns: Sequence[str], by: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in by]
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str], aggregate: str, name: str) -> DataFrame:
     """One row per column with ``n_rows`` and a count, given as SQL with ``{0}`` for the column's values."""
     counts = ", ".join(aggregate.format(known_sql(df.schema[column])) for column in columns)
-    totals = df.selectExpr("count(*) AS n_rows", f"cast(array({counts}) AS array<bigint>) AS counts")
-    numbered = totals.selectExpr("n_rows", f"posexplode(counts) AS (slot, {name})")
-    return numbered.select(slot_name(columns), "n_rows", name)
+    aggregates = ["count(*) AS n_rows", f"cast(array({counts}) AS array<bigint>) AS _counts"]
+    totals = df.groupBy(*quoted(by)).agg(*map(F.expr, aggregates))
+    numbered = totals.selectExpr(*quoted(by), "n_rows", f"posexplode(_counts) AS (slot, {name})")
+    return numbered.select(*quoted(by), slot_name(columns), "n_rows", name)
 
 
-def missing_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+@any_group_names
+def missing_rates(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_missing`` and ``missing_rate`` per ``column_name``; the rate is null for an empty table."""
-    counts = _per_column(df, df.columns if columns is None else columns, "count(*) - count({0})", "n_missing")
+    columns = _besides(df.columns, by) if columns is None else columns
+    counts = _per_column(df, columns, by, "count(*) - count({0})", "n_missing")
     return counts.withColumn("missing_rate", F.try_divide("n_missing", "n_rows"))
 
 
-def sparsity(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+@any_group_names
+def sparsity(df: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
     """``n_nonzero`` and ``is_sparse`` of numeric or boolean columns, without the shuffle of a full ``census``."""
-    counts = _per_column(df, columns, "count_if(NOT double({0}) <=> 0D)", "n_nonzero")
+    counts = _per_column(df, columns, by, "count_if(NOT double({0}) <=> 0D)", "n_nonzero")
     return counts.withColumn("is_sparse", redundancy_flags(rules)["is_sparse"])
 
 
-def estimate_cardinality(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@any_group_names
+def estimate_cardinality(df: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
     """Screen for nearly unique columns with sketches, in one scan and without shuffling any value."""
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"
-    counts = _per_column(df, scalar_columns(df), f"least(hll_sketch_estimate({sketch}), count({{0}}))", "n_distinct")
+    estimate = f"least(hll_sketch_estimate({sketch}), count({{0}}))"
+    counts = _per_column(df, _besides(scalar_columns(df), by), by, estimate, "n_distinct")
     flagged = counts.withColumn("is_high_cardinality", redundancy_flags(rules)["is_high_cardinality"])
     return flagged.withColumnRenamed("n_distinct", "distinct_estimate")
 
@@ -70,24 +83,31 @@ def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Data
     return counts.groupBy(*quoted(by)).agg(*commonest)
 
 
-def census(df: DataFrame, columns: Sequence[str] | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@any_group_names
+def census(
+    df: DataFrame, columns: Sequence[str] | None = None, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+) -> DataFrame:
     """Exact ``n_rows``, ``n_missing``, ``n_distinct`` and ``n_nonzero`` per column, with the redundancy flags.
 
     Only the number 0 and the boolean false are zero; missing cells are not.
     """
-    columns = scalar_columns(df) if columns is None else columns
-    blanks = [(slot, 0, False, False) for slot in range(len(columns))]
-    values = local_table(df.sparkSession, blanks, "slot int, _n long, is_known boolean, is_zero boolean").coalesce(1)
+    columns, groups = _besides(scalar_columns(df), by) if columns is None else columns, quoted(by)
+    # An empty table has a row for each column, but no groups.
+    blanks = [] if by else [(slot, 0, False, False) for slot in range(len(columns))]
+    tallies = T.StructType.fromDDL("slot int, _n long, is_known boolean, is_zero boolean")
+    values = local_table(df.sparkSession, blanks, T.StructType([*df.select(*groups).schema, *tallies])).coalesce(1)
     if columns:
-        counts, holders = _value_counts(df, columns)
+        counts, holders = _value_counts(df, columns, by)
         types = {holder: counts.schema[holder].dataType for holder in holders}
         known = [f"{holder} IS NOT NULL" for holder in types]
         zero = [f"double({h}) <=> 0D" for h, kind in types.items() if isinstance(kind, (T.NumericType, T.BooleanType))]
-        values = values.union(counts.selectExpr("slot", "_n", " OR ".join(known), " OR ".join(["false", *zero])))
-    totals = values.groupBy("slot").agg(
+        tests = " OR ".join(known), " OR ".join(["false", *zero])
+        values = values.union(counts.selectExpr(*groups, "slot", "_n", *tests))
+    totals = values.groupBy(*groups, "slot").agg(
         F.expr("sum(_n) AS n_rows"),
         F.expr("sum(if(is_known, 0, _n)) AS n_missing"),
         F.expr("count_if(is_known) AS n_distinct"),
         F.expr("sum(if(is_zero, 0, _n)) AS n_nonzero"),
     )
-    return totals.select(slot_name(columns), *totals.columns[1:]).withColumns(redundancy_flags(rules))
+    named = totals.select(*groups, slot_name(columns), "n_rows", "n_missing", "n_distinct", "n_nonzero")
+    return named.withColumns(redundancy_flags(rules))
