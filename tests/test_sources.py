@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
 from tidyloom.operators.audio import audio_features
@@ -41,10 +42,19 @@ AWKWARD_TEXTS = [
 ]
 
 
-def test_csv_quoting_padding_and_types():
+def test_csv_quoting_padding_and_types(spark):
     content = '﻿a,"b,""c""",d\r\n1e3,"two\nlines",7\r\n\r\n"NA", x \n-.5,5, 7\n'.encode()
     rows = [["1e3", "two\nlines", "7"], [None, " x ", None], ["-.5", "5", " 7"]]
-    assert decode_csv(content) == (["a", 'b,"c"', "d"], [True, False, False], rows)
+    decoded = files.decode_tables(file_table(spark, [("t.csv", content)])).select("names", "numeric", "rows")
+    assert tuple(decoded.first()) == (["a", 'b,"c"', "d"], [True, False, False], rows)
+
+
+def test_tables_are_typed_without_their_rows_or_with_some_columns_only(spark):
+    delivered = file_table(spark, [("t.csv", "a,b\nx,1\ny,NA\n"), ("t.json", '{"a": ["x", "y"], "b": [1, null]}')])
+    headers = files.decode_tables(delivered, with_rows=False)
+    assert_same_rows(headers.select("numeric", "n_rows", "rows"), [([False, True], 2, None)] * 2)
+    narrow = files.decode_tables(delivered, only=F.lit(["b", None, "absent"])).select("names", "numeric", "rows")
+    assert list(map(tuple, narrow.collect())) == [(["b"], [True], [["1"], [None]])] * 2
 
 
 def test_json_records_and_columns_give_the_same_table():

@@ -20,7 +20,7 @@ MISSING_MARKERS = (
     "NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# A decimal number with an optional exponent; the pattern reads the same in Python and in Java.
+# A decimal number with an optional exponent.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A whole number's sign and significant digits. A double holds those below the limit exactly.
 WHOLE_NUMBER, EXACT_BELOW = r"\A\+?(-?)0*([0-9]+)(?:\.0*)?\z", 1e15

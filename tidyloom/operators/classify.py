@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyloom.functions.columns import known_sql, trim_space
+from tidyloom.functions.columns import known_sql, quoted, trim_space
 from tidyloom.functions.files import comparable, extension, media_kind
 from tidyloom.functions.rules import UNDECIDED, table_shape
 from tidyloom.runtime import local_table
@@ -57,10 +57,10 @@ def _declared_roles() -> dict[str, Column]:
     return {"id": declared_role("id_col"), "time": declared_role("time_col")}
 
 
-def _decode_with_roles(files: DataFrame) -> DataFrame:
+def _decode_with_roles(files: DataFrame, only: Column | None = None) -> DataFrame:
     roles = _declared_roles()
     places = {f"{role}_at": F.array_position("names", name).cast("int") - 1 for role, name in roles.items()}
-    return decode_tables(files).withColumns(places)
+    return decode_tables(files, only=only).withColumns(places)
 
 
 def decode_catalogued(files: DataFrame) -> DataFrame:
@@ -74,7 +74,17 @@ def classify_files(files: DataFrame) -> DataFrame:
     A readable table whose declared roles all exist is structured: it gets a ``shape``, and ``id_at`` and
     ``time_at`` index its role columns. Any other file is unstructured and has its media kind.
     """
-    roles, tables = _declared_roles(), _decode_with_roles(files)
+    return _with_classes(_decode_with_roles(files))
+
+
+def catalog_files(files: DataFrame) -> DataFrame:
+    """Add ``problem``, ``family`` and ``kind`` alone, for which only the role columns' cells are kept and typed."""
+    tables = _decode_with_roles(files, F.array(*_declared_roles().values()))
+    return _with_classes(tables).select(*quoted(files.columns), "problem", "family", "kind")
+
+
+def _with_classes(tables: DataFrame) -> DataFrame:
+    roles = _declared_roles()
 
     def n_distinct(at: Column) -> Column:
         cells = F.transform("rows", lambda row: comparable(F.get(row, at), F.get("numeric", at)))

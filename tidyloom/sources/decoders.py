@@ -9,14 +9,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
 
-from tidyloom.functions.files import DECIMAL_NUMBER, MISSING_MARKERS
+from tidyloom.functions.files import MISSING_MARKERS
 
 _MISSING = frozenset(MISSING_MARKERS)
-_DECIMAL = re.compile(DECIMAL_NUMBER)
 # A CR without LF is data, but would end a record in the csv module. It hides behind a code point that UTF-8 lacks.
 _LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
 
@@ -28,12 +27,23 @@ DECODING_ERRORS = (
 
 
 class Decoded(NamedTuple):
-    """Column names, whether each column is numeric, and equally long rows with None for missing cells."""
+    """Column names, whether each column is numeric, and equally long rows with None for missing cells.
+
+    A format without types of its own has no ``numeric`` flags, and its missing-value markers are still text.
+    """
 
     names: list[str]
-    numeric: list[bool]
+    numeric: list[bool] | None
     rows: list[list[str | None]]
 
+    def select(self, wanted: Collection[str | None]) -> Decoded:
+        places = [at for at, name in enumerate(self.names) if name in wanted]
+
+        def pick(cells: list) -> list:
+            return [cells[at] for at in places]
+
+        return Decoded(pick(self.names), self.numeric and pick(self.numeric), list(map(pick, self.rows)))
+
 
 def decode_csv(content: bytes) -> Decoded:
     """UTF-8 with a header and RFC 4180 quoting. Empty lines are skipped and short records padded."""
@@ -47,9 +57,7 @@ def decode_csv(content: bytes) -> Decoded:
     names, *records = records
     if any(len(record) > len(names) for record in records):
         raise ValueError("a record is longer than the header")
-    rows = [[None if cell in _MISSING else cell for cell in row] + [None] * (len(names) - len(row)) for row in records]
-    numeric = [all(row[at] is None or _DECIMAL.fullmatch(row[at]) for row in rows) for at in range(len(names))]
-    return Decoded(names, numeric, rows)
+    return Decoded(names, None, [record + [None] * (len(names) - len(record)) for record in records])
 
 
 class _Spelt(float):

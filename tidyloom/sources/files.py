@@ -127,32 +127,49 @@ def _skipped_files_by_hadoop(spark: SparkSession, path: str, pattern: str) -> Da
     return listing.join(contents, "file_name", "left").select(*listing.columns, F.coalesce("file_bytes", F.lit(b"")))
 
 
-def decode_tables(files: DataFrame, *, with_rows: bool = True) -> DataFrame:
+def decode_tables(files: DataFrame, *, with_rows: bool = True, only: Column | None = None) -> DataFrame:
     """Add ``error``, ``names``, ``numeric``, ``n_rows`` and ``rows`` (text cells) to a file table.
 
-    All five are null for files that are not CSV, JSON or ``.xlsx``, whose bytes never leave the JVM.
+    All five are null for files that are not CSV, JSON or ``.xlsx``, whose bytes never leave the JVM. ``only`` is an
+    array of the column names to keep of each file.
     """
 
-    def decode_one(kind: str, content: bytes | None) -> dict:
+    def decode_one(kind: str, content: bytes | None, wanted: list[str | None] | None) -> dict:
         if content is None:
             return {}
         try:
-            names, numeric, rows = DECODERS[kind](content)
+            table = DECODERS[kind](content)
         except DECODING_ERRORS as problem:
             return {"error": f"{type(problem).__name__}: {problem}"}
-        return {"names": names, "numeric": numeric, "n_rows": len(rows), "rows": rows if with_rows else None}
+        names, numeric, rows = table if wanted is None else table.select(wanted)
+        needs_rows = with_rows or numeric is None
+        return {"names": names, "numeric": numeric, "n_rows": len(rows), "rows": rows if needs_rows else None}
 
     schema = StructType.fromDDL(_DECODED)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def decode(kinds: pa.Array, contents: pa.Array) -> pa.Array:
-        return pa.array(list(map(decode_one, kinds.to_pylist(), contents.to_pylist())), arrow_type)
+    def decode(kinds: pa.Array, contents: pa.Array, choices: pa.Array) -> pa.Array:
+        return pa.array(list(map(decode_one, kinds.to_pylist(), contents.to_pylist(), choices.to_pylist())), arrow_type)
 
-    kind = extension("file_name")
+    kind, choice = extension("file_name"), F.lit(only).cast("array<string>")
     # Marked non-deterministic only so that a later filter on the result does not decode every file twice.
-    decoded = decode.asNondeterministic()(kind, F.when(kind.isin(*DECODERS), F.col("file_bytes")))
-    return spread(files).withColumn("_decoded", decoded).select(*quoted(files.columns), "_decoded.*")
+    decoded = decode.asNondeterministic()(kind, F.when(kind.isin(*DECODERS), F.col("file_bytes")), choice)
+    # The generator keeps Catalyst from copying the typing into later expressions, where it would run once per cell.
+    typed = F.inline_outer(F.array(_typed(F.col("_decoded"), with_rows)))
+    return spread(files).withColumn("_decoded", decoded).select(*quoted(files.columns), typed)
+
+
+def _typed(table: Column, with_rows: bool) -> Column:
+    """A decoded table in which, if its format has no types, markers are nulled and numeric columns are recognised."""
+
+    def holds_numbers(_: Column, at: Column) -> Column:
+        return F.forall(table["rows"], lambda row: F.coalesce(is_decimal(unless_missing(row[at])), F.lit(True)))
+
+    numeric = F.coalesce(table["numeric"], F.transform(table["names"], holds_numbers))
+    known = F.transform(table["rows"], lambda row: F.transform(row, unless_missing))
+    rows = F.when(F.lit(with_rows), F.when(table["numeric"].isNull(), known).otherwise(table["rows"]))
+    return table.withField("numeric", numeric).withField("rows", rows)
 
 
 def table_cells(tables: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyloom.operators.classify import classify_files
+from tidyloom.operators.classify import catalog_files
 from tidyloom.plans.catalog import ENTRY
 from tidyloom.sources.formats import write_parquet
 from tidyloom.sources.incremental import IncrementalTable, summed_by
@@ -22,7 +22,7 @@ def start_file_catalog(files: DataFrame, output: str, interval: str | None = Non
     """Append each batch's entries to ``catalog``, by family and kind; a repeated batch replaces itself."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_files(batch).select(*ENTRY, F.length("file_bytes").cast("long").alias("n_bytes"))
+        classified = catalog_files(batch).select(*ENTRY, F.length("file_bytes").cast("long").alias("n_bytes"))
         entries = write_parquet(classified, f"{output}/catalog/batch={batch_id}", ["family", "kind"])
         counted = entries.selectExpr("date(modified_at) AS modified_on", "family", "kind", "1L AS n_files", "n_bytes")
         daily_totals(batch.sparkSession, output).add(counted, batch_id)
