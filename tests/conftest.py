@@ -59,6 +59,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(merge_folders, "COPIES_PER_PORTION", 3)
     monkeypatch.setattr(series, "MIN_CHUNK_ROWS", 20)
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 200)
+    monkeypatch.setattr(series, "MAX_BROADCAST_CELLS", 10)
     monkeypatch.setattr(seasonal, "BLOCK_ROWS", 1)
     monkeypatch.setattr(segment, "MAX_BROADCAST_WORDS", 1)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

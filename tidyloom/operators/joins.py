@@ -12,7 +12,7 @@ from tidyloom.runtime import fits_broadcast, materialize
 
 ROWS_PER_PIECE = 100_000
 _SAMPLE_RATE = 0.01
-# Bounds the broadcast list of salted keys. Further keys join unsalted, under Spark's own skew handling.
+# Bounds the broadcast list of salted keys. It holds the heaviest, so no other has over a 10,000th of the sample.
 _MAX_SALTED_KEYS = 10_000
 
 

@@ -22,8 +22,10 @@ from tidyloom.operators.joins import join_on
 
 MIN_CHUNK_ROWS = 500
 MAX_CHUNK_ROWS = 1_000_000
-# Bounds the sample, the cuts in the plan and the broadcast summary; beyond it, chunks grow and spill.
+# Bounds the sample, the cuts in the plan and the summary's rows; beyond it, chunks grow and spill.
 MAX_CHUNKS = 32_768
+# A cell of the summary holds a position and a value in about 32 bytes.
+MAX_BROADCAST_CELLS = 1_000_000
 # Below this many rows per chunk, more chunks cost more in scheduling than they gain in parallelism.
 _WORTHWHILE_ROWS = 50_000
 _SAMPLES_PER_CHUNK = 16
@@ -131,9 +133,7 @@ class Chunks:
         )
         nearest, place = {name: F.col(name) for name in before | after}, F.col("_at")
         if self.cut_entities:
-            # At most two rows per cut, and the cuts are bounded by MAX_CHUNKS.
-            carried = F.broadcast(self._across_cuts(numbered, before, after))
-            rows = join_on(rows, carried, [*self.series.entity, "_chunk"], "left")
+            rows = self._with_summary(rows, self._across_cuts(numbered, before, after))
             nearest = {name: F.coalesce(name, f"_far{name}") for name in nearest}
             place = F.expr("_at + coalesce(_offset, 0)")
 
@@ -155,8 +155,13 @@ class Chunks:
         chunks = rows.where(self._is_cut()).groupBy(*quoted(keys)).agg(F.sum(column(value)).alias("_total"))
         offsets = chunks.select(*quoted(keys), (F.sum("_total").over(across) - F.col("_total")).alias("_offset"))
         total = F.sum(column(value)).over(within) + F.coalesce("_offset", F.lit(0))
-        # As in ``fill``, the cuts bound what is broadcast.
-        return join_on(rows, F.broadcast(offsets), keys, "left").withColumn(name, total).drop("_chunk", "_offset")
+        return self._with_summary(rows, offsets).withColumn(name, total).drop("_chunk", "_offset")
+
+    def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Join at most two rows per cut. A summary too wide to broadcast is shuffled, and no chunk is a heavy key."""
+        if 2 * len(self.cut_entities) * len(summary.columns) <= MAX_BROADCAST_CELLS:
+            summary = F.broadcast(summary)
+        return join_on(rows, summary, [*self.series.entity, "_chunk"], "left")
 
     def _across_cuts(self, numbered: DataFrame, before: dict[str, str], after: dict[str, str]) -> DataFrame:
         """Per chunk of a cut series: the rows before it, and the nearest known points outside it."""
