@@ -132,9 +132,8 @@ def test_headerless_files_keep_line_numbers_and_report_rejects(spark, tmp_path):
     delivered = file_table(spark, [("a.data", "1.5,x\r\n\n?,NA\n1,2,3\nInfinity\n1d,?"), ("b.data", b"\xff")])
     rows = convert_headerless(spark, delivered, {"size": True, "class": False}, str(tmp_path))
     assert_same_rows(rows, [(1, 1, 1.5, "x"), (1, 2, None, None), (1, 4, None, None), (1, 5, None, "?")])
-    assert_same_rows(
-        read_csv(spark, str(tmp_path / "rejected")), [("1", "3", "too many fields"), ("2", None, "not UTF-8")]
-    )
+    rejected = [("1", "a.data", "3", "too many fields"), ("2", "b.data", None, "not UTF-8")]
+    assert_same_rows(read_csv(spark, str(tmp_path / "rejected")), rejected)
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):

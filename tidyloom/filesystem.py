@@ -64,6 +64,15 @@ def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
     return [entry(status) for status in system.globStatus(location) or () if status.isFile()]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files without content that match a pattern or lie in a folder that does, Spark's markers aside."""
+    found = []
+    for search in (pattern, f"{pattern}/*"):
+        system, location = _resolve(spark, search)
+        found += [one.getPath() for one in system.globStatus(location) or () if not one.getLen() and one.isFile()]
+    return [path.toString() for path in found if not _SPARK_MARKER.fullmatch(path.getName())]
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
     copy(*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())

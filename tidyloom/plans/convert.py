@@ -31,8 +31,8 @@ def convert_headerless(
     """
     files = source if isinstance(source, DataFrame) else file_tables.read_files(spark, source)
     lines = file_tables.name_headerless_columns(files, columns)
-    rows = lines.where("error IS NULL").drop("error")
-    rejected = lines.where("error IS NOT NULL").select("file_id", "line_no", "error")
+    rows = lines.where("error IS NULL").drop("file_name", "error")
+    rejected = lines.where("error IS NOT NULL").select("file_id", "file_name", "line_no", "error")
     concurrently(spark, lambda: write_csv(rows, f"{output}/table"), lambda: write_csv(rejected, f"{output}/rejected"))
     return rows
 

@@ -34,32 +34,47 @@ def as_file_table(spark: SparkSession, source: Files) -> DataFrame:
     return read_folder(spark, source) if isinstance(source, str) else source
 
 
-def scan_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Load files, folders or glob patterns, adding each row's ``file`` and the ``block`` at which its split starts.
+def readable_paths(
+    spark: SparkSession, paths: Sequence[str], endings: tuple[str, ...] = ("",)
+) -> tuple[list[str], dict[str, str]]:
+    """Patterns under which Spark finds all the given files, and the original path of each copy among them, by name.
 
-    Spark cannot read files whose names start with "_" or ".". Those are copied to scratch space under other names.
+    Spark cannot read files whose names start with "_" or ".". Those with one of the ``endings`` are copied to
+    scratch space under other names.
     """
     patterns, hidden = [filesystem.as_pattern(spark, path) for path in paths], []
     for pattern in patterns:
         folder, _, name = pattern.rstrip("/").rpartition("/")
         searches = [f"{pattern}/[_.]*", f"{folder or '.'}/[_.]{name}" if name.startswith("*") else pattern]
         hidden += [entry for search in searches for entry in filesystem.matching_files(spark, search)]
-    originals = {f"{at}-{one.name}": one.path for at, one in enumerate(hidden) if filesystem.is_hidden(one.name)}
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    hidden = [one for one in hidden if filesystem.is_hidden(one.name) and one.name.lower().endswith(endings)]
+    originals = {f"{at}-{one.name}": one.path for at, one in enumerate(hidden)}
     if originals:
         staging = scratch_path(spark, _STAGING)
         for name, original in originals.items():
             filesystem.copy_file(spark, original, f"{staging}/{name}")
         patterns.append(f"{staging}/*")
+    return patterns, originals
+
+
+def scan_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Load files, folders or glob patterns, adding each row's ``file`` and the ``block`` at which its split starts."""
+    patterns, originals = readable_paths(spark, paths)
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    if originals:
         restored = F.map_from_arrays(F.lit([f"{_STAGING}/{name}" for name in originals]), F.lit([*originals.values()]))
         file = F.coalesce(F.try_element_at(restored, F.substring_index(file, "/", -2)), file)
     return reader.load(patterns).select("*", file.alias("file"), F.col("_metadata.file_block_start").alias("block"))
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The given non-empty files as ``file_id``, ``file_name`` (the full path) and ``file_bytes``."""
-    scanned = scan_paths(spark, spark.read.format("binaryFile"), [paths] if isinstance(paths, str) else paths)
-    return scanned.selectExpr("xxhash64(file) AS file_id", "file AS file_name", "content AS file_bytes")
+    """The given files, even hidden and empty ones, as ``file_id``, ``file_name`` (the full path) and ``file_bytes``."""
+    paths = [paths] if isinstance(paths, str) else paths
+    patterns = [filesystem.as_pattern(spark, path) for path in paths]
+    empty = [(file, b"") for pattern in patterns for file in filesystem.empty_files(spark, pattern)]
+    scanned = scan_paths(spark, spark.read.format("binaryFile"), paths).select("file", "content")
+    found = scanned.union(local_table(spark, empty, scanned.schema))
+    return found.selectExpr("xxhash64(file) AS file_id", "file AS file_name", "content AS file_bytes")
 
 
 def read_folder(
@@ -207,20 +222,22 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def name_headerless_columns(files: DataFrame, columns: Mapping[str, bool]) -> DataFrame:
     """Rows of unquoted comma-separated files under the given names, each mapped to whether it is numeric.
 
-    ``line_no`` counts a file's non-empty lines. Lines with too many fields and files that are not UTF-8
-    come with an ``error``.
+    ``line_no`` counts a file's non-empty lines. Lines with too many fields, and files that are not UTF-8 or
+    have no lines, come with an ``error`` beside their ``file_name``.
     """
 
     def typed(cell: Column, is_numeric: bool) -> Column:
         return F.when(is_decimal(cell), cell.try_cast("double")) if is_numeric else unless_missing(cell)
 
     lines = F.array_remove(F.split(F.ltrim(utf8_text("file_bytes"), F.lit("﻿")), r"\r?\n"), "")
-    # A file that is not UTF-8 stays in the result as one null line.
-    numbered = files.select("file_id", F.posexplode(F.coalesce(lines, F.array(F.lit(None)))).alias("at", "line"))
-    fields = F.col("fields")
+    # A file that is not UTF-8 stays in the result as one null line, and one without lines as a null place.
+    line = F.posexplode_outer(F.coalesce(lines, F.array(F.lit(None)))).alias("at", "line")
+    numbered, fields = files.select("file_id", "file_name", line), F.col("fields")
+    unusable = F.when(F.isnull("at"), "no lines").when(fields.isNull(), "not UTF-8")
     return numbered.withColumn("fields", F.split("line", ",")).select(
         "file_id",
         F.expr("if(line IS NULL, NULL, at + 1L) AS line_no"),
         *[typed(F.get(fields, at), is_numeric).alias(name) for at, (name, is_numeric) in enumerate(columns.items())],
-        F.when(fields.isNull(), "not UTF-8").when(F.size(fields) > len(columns), "too many fields").alias("error"),
+        "file_name",
+        unusable.when(F.size(fields) > len(columns), "too many fields").alias("error"),
     )
