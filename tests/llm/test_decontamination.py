@@ -43,6 +43,30 @@ def test_reparameterised_questions_are_caught_if_their_slots_are_consistent(spar
     assert (texts[0][leak.start : leak.end], leak.coverage, leak.consistency) == (ORIGINAL[:-1], 1, 1)
 
 
+def test_questions_dense_in_slots_are_covered_whole(spark):
+    race = "{} ran {} {}, {} ran {} {}, {} ran {} {}, {} ran {} {}. How far did they run"
+    sums = "add {0} to {0} and {0}"
+    items = [
+        race.format("Tom", 5, "miles", "Sue", 3, "miles", "Ann", 4, "miles", "Bob", 9, "miles"),
+        sums.format(", ".join(map(str, range(15)))),
+    ]
+    copies = [
+        race.format("Al", 7, "km", "Bo", 2, "km", "Cy", 8, "km", "Di", 6, "km"),
+        sums.format(", ".join(map(str, range(50, 65)))),
+    ]
+    others = [
+        race.format("Al", 7, "km", "Al", 2, "feet", "Al", 8, "yards", "Al", 6, "hours"),
+        copies[1].replace(" to ", " or "),
+        ", ".join(map(str, range(100, 199))),
+    ]
+    texts = [f"see here: {passage}, it says" for passage in copies + others]
+    rows = by_id(find_leaks(documents(spark, texts), table(spark, "item_id long, text string", enumerate(items))))
+    for key, copy in enumerate(copies):
+        found = [(leak.item_id, leak.coverage, texts[key][leak.start : leak.end]) for leak in rows[key].leaks]
+        assert found == [(key, 1, copy)]
+    assert not any(rows[key].contaminated for key in range(len(copies), len(texts)))
+
+
 def test_two_variants_in_one_document_are_not_mixed(spark, benchmark):
     variants = [QUESTION.format(a, 1, "km", b, 2, "km", a, b, "he") for a, b in (("Al", "Bo"), ("Cy", "Di"))]
     [row] = find_leaks(documents(spark, [" ".join(variants)]), benchmark).collect()

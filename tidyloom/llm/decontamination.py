@@ -1,6 +1,7 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units have been changed.
 
-1. Items and documents are canonicalised into templates and cut into overlapping windows of tokens.
+1. Items and documents are canonicalised into templates and cut into overlapping windows of tokens. A window that
+   is mostly slots is hashed together with its surroundings, as far as it takes to include enough fixed words.
 2. Windows are joined on their hashes. A Bloom filter of the benchmark first discards nearly all of the corpus's,
    so that only windows with a partner are shuffled. A stock phrase of many items is only looked up for the
    documents that share some other window with the item, which loses no leak.
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyloom.llm.corpus import ROW_KEY, Columns, attach, ids_and_texts, keyed_rows, list_column, map_texts, matching
-from tidyloom.llm.templates import NAME, NUMBER, UNIT, WORD, SlotWords, literal_tokens, template_tokens
-from tidyloom.llm.words import Words, ngrams
+from tidyloom.llm.templates import NAME, NUMBER, UNIT, WORD, SlotWords, Tokens, literal_tokens, template_tokens
+from tidyloom.llm.words import Words, combine, ngrams, run_hashes
 from tidyloom.operators.joins import join_on, lookup
 from tidyloom.runtime import materialize, materialize_counting, materialize_observing, spread
 
@@ -43,7 +44,8 @@ class LeakRules:
 
     It must match ``min_coverage`` of the item's tokens, or ``min_passage`` tokens of a longer item, and at least
     ``min_consistency`` of the matched slots must agree with the others. An item shorter than ``window`` is matched
-    whole. Under ``min_words`` fixed words a window is no evidence, so items that short are never found.
+    whole. A shared run of tokens counts in full, however dense in slots, if it has ``min_words`` fixed words anywhere.
+    An item with fewer fixed words is only found verbatim, and one with fewer words of any kind is never found.
     """
 
     window: int = 6
@@ -57,6 +59,28 @@ class LeakRules:
         return (coverage >= self.min_coverage) | (n_tokens >= self.min_passage)
 
 
+def _telling_windows(tokens: Tokens, firsts: np.ndarray, size: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes by which two windows meet exactly if they lie in a shared run with enough fixed words.
+
+    A window that lacks some has one hash for each way of taking the nearest ones from its left and its right.
+    """
+    canonical, is_fixed = tokens.canonical, tokens.kinds == WORD
+    positions, hashes = ngrams(canonical, tokens.rows, size)
+    n_before = np.r_[0, np.cumsum(is_fixed)]
+    telling = n_before[positions + size] - n_before[positions] >= min_words
+    if telling.all():
+        return positions, hashes
+    fixed, sparse = np.flatnonzero(is_fixed), positions[~telling]
+    at, rows = np.repeat(sparse, min_words + 1), np.repeat(tokens.rows[sparse], min_words + 1)
+    lowest = (n_before[sparse, None] - np.arange(min_words + 1)).ravel()
+    beyond = lowest + min_words
+    in_text = (lowest >= n_before[firsts[rows]]) & (beyond <= n_before[firsts[rows + 1]])
+    at, lowest, beyond = (part[in_text & (beyond >= n_before[at + size])] for part in (at, lowest, beyond))
+    starts, stops = np.minimum(at, fixed[lowest]), np.maximum(at + size, fixed[beyond - 1] + 1)
+    widened = combine(run_hashes(canonical, starts, stops), at - starts)
+    return np.r_[positions[telling], at], np.r_[hashes[telling], widened]
+
+
 def _windows(
     texts: list[str],
     rules: LeakRules,
@@ -68,13 +92,11 @@ def _windows(
     words, parts = Words.of(texts), []
     for templated, tokens in enumerate((literal_tokens(words), template_tokens(words, *listed))):
         firsts = np.searchsorted(tokens.rows, np.arange(len(texts) + 1))
-        counts, canonical = np.diff(firsts), tokens.canonical
+        counts = np.diff(firsts)
         for size in sizes:
-            positions, hashes = ngrams(canonical, tokens.rows, size)
+            positions, hashes = _telling_windows(tokens, firsts, size, rules.min_words)
             chosen = wanted(hashes) if wanted else np.minimum(counts, rules.window)[tokens.rows[positions]] == size
-            cells = positions[chosen, None] + np.arange(size)
-            telling = (tokens.kinds[cells] == WORD).sum(axis=1) >= rules.min_words
-            cells, hashes = cells[telling], hashes[chosen][telling]
+            cells, hashes = positions[chosen, None] + np.arange(size), hashes[chosen]
             rows = tokens.rows[cells[:, 0]]
             parts.append({
                 "row": rows,
@@ -119,7 +141,7 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _stock_windows(common: DataFrame, rules: LeakRules) -> DataFrame:
     """Of each item's common windows, those with the most ``uses`` that together cover too little of it to be a leak."""
-    by_uses = Window.partitionBy(*_ITEM_KEY).orderBy(F.desc("uses"), "item_at")
+    by_uses = Window.partitionBy(*_ITEM_KEY).orderBy(F.desc("uses"), "item_at", "window")
     places = F.sequence("item_at", F.col("item_at") + F.size("item_values") - 1)
     return (
         common.withColumn("rank", F.row_number().over(by_uses))
@@ -138,7 +160,7 @@ def _join_windows(found: DataFrame, partners: DataFrame, rules: LeakRules) -> Da
         return matching(found, partners, _WINDOW_KEY)
     found = materialize(found, "found_windows")
     stock = materialize(_stock_windows(matching(partners, common, _WINDOW_KEY), rules), "stock_windows")
-    place = [*_ITEM_KEY, "item_at"]
+    place = [*_ITEM_KEY, "item_at", "window"]
     telling = matching(found, join_on(partners, stock.select(*place), place, "left_anti"), _WINDOW_KEY)
     expected = matching(telling.select(*_MATCH_KEY).distinct(), stock, _ITEM_KEY)
     return telling.unionByName(join_on(found, expected, [*ROW_KEY, *_WINDOW_KEY]))
@@ -170,7 +192,9 @@ def _aligned_tokens(shared: DataFrame) -> DataFrame:
     """For each matched token of an item, the document's token in the best supported alignment."""
     match = Window.partitionBy(*_MATCH_KEY)
     return (
-        shared.withColumn("shift", F.col("at") - F.col("item_at"))
+        shared.repartition(*_MATCH_KEY)
+        .dropDuplicates([*_MATCH_KEY, "at", "item_at"])
+        .withColumn("shift", F.col("at") - F.col("item_at"))
         .withColumn("support", F.count("*").over(match.orderBy("shift").rangeBetween(0, 0)))
         .withColumn("rank", F.struct("support", (-F.col("shift")).alias("earliness")))
         .withColumn("best_shift", F.max_by("shift", "rank").over(match))
