@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, identified, with_clashes
 from tests.support import assert_same_rows, table
-from tidyloom.llm.key_formats import confirm
+from tidyloom.llm.key_formats import confirm, confirm_all
 from tidyloom.llm.secrets import redact_secrets, scan_secrets
 
 noise = Random(0).randbytes
@@ -86,6 +86,36 @@ def test_only_candidates_with_a_sound_structure_are_reported(spark):
     assert [rows[key].text for key in range(len(SECRETS), len(texts))] == texts[len(SECRETS) :]
 
 
+def short_key():
+    """An Ed25519 key, which takes 64 symbols and no padding."""
+    return encoded(der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, noise(32)))))
+
+
+def test_every_secret_of_a_candidate_is_masked(spark):
+    public, digest = der(0x30, ALGORITHM, der(3, noise(141))), noise(32).hex().upper()
+    certificate, private = armoured("CERTIFICATE", public), armoured("EC PRIVATE KEY", EC)
+    cases = {
+        "\n".join(short_key() for _ in range(3)): "[SECRET]\n[SECRET]\n[SECRET]",
+        f"{short_key()}\\n{short_key()}{short_key()}": "[SECRET]\\n[SECRET][SECRET]",
+        f"{digest}\r\n  {short_key()}\n{digest}": f"{digest}\r\n  [SECRET]\n{digest}",
+        f"{SIGNED}\n{short_key()}": "[SECRET]\n[SECRET]",
+        f"{SIGNED}.{SIGNED}": "[SECRET].[SECRET]",
+        encoded(f"{certificate}\n{private}\n".encode()): "[SECRET]",
+        encoded(f"{private}\n{LOOKALIKES[3]}\n{private}".encode()): "[SECRET][SECRET]",
+        encoded(public + EC): encoded(public + EC)[: 4 * len(public) // 3] + "[SECRET]",
+    }
+    rows = by_id(scan_secrets(documents(spark, cases)))
+    assert [rows[key].text for key in range(len(cases))] == list(cases.values())
+
+
+@pytest.mark.parametrize("width", range(40, 44))
+def test_keys_of_every_format_are_found_among_other_lines(width):
+    decoded = [RSA, EC, PKCS8, ENCRYPTED, OPENSSH, PGP, SIGNED.encode(), armoured("EC PRIVATE KEY", EC).encode()]
+    keys = [*[encoded(data).rstrip("=") for data in decoded], EC.hex(), f"0x{RSA.hex()}"]
+    text = "\n".join(line for key in keys for line in ("A" * width, key, key, "Z" * width))
+    assert [text[start:end] for _, start, end in confirm_all("encoded", text)] == [key for key in keys for _ in "12"]
+
+
 def test_plain_credentials_match_plain_regular_expressions(spark):
     random = Random(2)
     parts = ["token", "PassWord", "api_key", "AKIA", "ABCDEFGHIJKL", "0123456789abcdef" * 2, "short", *"=:\"'  é\n"]

@@ -5,6 +5,10 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import accumulate
 
 # DER tags, and the object identifiers of password-based encryption in PKCS #5 and PKCS #12.
 _INTEGER, _OCTETS, _OID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -19,8 +23,21 @@ _SIGNATURE_BYTES = {
     "EdDSA": [64, 114], **dict.fromkeys(["RS256", "RS384", "RS512", "PS256", "PS384", "PS512"], range(128, 1025)),
 }
 
-_ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(.*?)-----END [A-Z0-9 ]+-----\s*", re.DOTALL)
+_ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----((?:(?!-----BEGIN ).)*?)-----END [A-Z0-9 ]+-----\s*", re.DOTALL)
 _LAYOUT = re.compile(r"\\[nr]|\s")
+_LINE = re.compile(r"\\[nr]|([^\\\s=]+)=*")
+_HEX = re.compile("[0-9A-Fa-f]{40,}")
+_DECODED_TOKEN = re.compile(rb"ey[\w+/=-]*+(?:\.[\w+/=-]*+){2,4}\s*")
+
+# The kind of a secret, its start and its end.
+Span = tuple[str, int, int]
+
+
+def _attempt(parse: Callable[..., tuple[str | None, int]], *arguments: object) -> tuple[str | None, int]:
+    try:
+        return parse(*arguments)
+    except (ValueError, RecursionError):
+        return None, 0
 
 
 def _base64(text: str) -> bytes:
@@ -31,7 +48,7 @@ def _base64(text: str) -> bytes:
 def _take(data: bytes, start: int, length: int) -> tuple[bytes, int]:
     if start + length > len(data):
         raise ValueError("A declared length runs past the end.")
-    return data[start : start + length], start + length
+    return bytes(data[start : start + length]), start + length
 
 
 def _der_element(data: bytes, start: int, depth: int = 0) -> tuple[int, bytes | list, int]:
@@ -90,56 +107,134 @@ def _openssh_key(data: bytes) -> tuple[str | None, int]:
     return "openssh_private_key" if sound and int.from_bytes(n_keys) == 1 else None, end
 
 
-def _pgp_key(data: bytes) -> tuple[str | None, int]:
-    """A secret-key packet, and further packets that end where the data ends."""
-    at, packets = 0, []
-    while at < len(data):
-        (head, first), _ = _take(data, at, 2)
-        if head < 0x80:
-            return None, at
-        if head < 0xC0:
-            digits, at = _take(data, at + 1, 1 << (head & 3))
-            tag, length = head >> 2 & 15, int.from_bytes(digits)
-        else:
-            digits, at = _take(data, at + 1, 1 if first < 192 else 2 if first < 255 else 5)
-            tag, length = head & 63, int.from_bytes(digits[-4:]) - (0xC000 - 192 if len(digits) == 2 else 0)
-        body, at = _take(data, at, length)
-        packets.append((tag, body))
-    tag, body = packets[0]
-    sound = tag == _PGP_SECRET_KEY and len(body) > 32 and body[0] in _PGP_VERSIONS and body[5] in _PGP_ALGORITHMS
-    return "pgp_private_key" if sound else None, at
-
-
-def _decoded_key(data: bytes) -> tuple[str | None, int]:
-    """The kind of secret that the bytes begin with, and its length."""
-    if data.startswith(_OPENSSH_MAGIC):
+def _pgp_packet(data: memoryview, at: int) -> tuple[int, bytes, int]:
+    """Tag, body and end of a packet."""
+    (head, first), _ = _take(data, at, 2)
+    if head < 0x80:
+        raise ValueError("Not a packet.")
+    if head < 0xC0:
+        digits, at = _take(data, at + 1, 1 << (head & 3))
+        tag, length = head >> 2 & 15, int.from_bytes(digits)
+    else:
+        digits, at = _take(data, at + 1, 1 if first < 192 else 2 if first < 255 else 5)
+        tag, length = head & 63, int.from_bytes(digits[-4:]) - (0xC000 - 192 if len(digits) == 2 else 0)
+    return tag, *_take(data, at, length)
+
+
+def _pgp_key(data: memoryview, may_end: Callable[[int], bool]) -> tuple[str | None, int]:
+    """A secret-key packet, and further packets that end where the data may end or the next key begins."""
+    tag, body, at = _pgp_packet(data, 0)
+    if not (tag == _PGP_SECRET_KEY and len(body) > 32 and body[0] in _PGP_VERSIONS and body[5] in _PGP_ALGORITHMS):
+        return None, 0
+    end = 0
+    with suppress(ValueError):
+        while True:
+            end = at if may_end(at) else end
+            tag, _, following = _pgp_packet(data, at)
+            if tag == _PGP_SECRET_KEY:
+                return "pgp_private_key", at
+            at = following
+    return "pgp_private_key" if end else None, end
+
+
+def _decoded_token(text: str, may_end: Callable[[int], bool]) -> tuple[str | None, int]:
+    """A token declares no length, so the next line may look like more of its signature."""
+    for end in filter(may_end, range(len(text), 0, -1)):
+        kind, length = _attempt(_token, text[:end])
+        if kind and length == end:
+            return kind, end
+    return _token(text.strip())[0], len(text)
+
+
+def _decoded_key(data: memoryview, may_end: Callable[[int], bool]) -> tuple[str | None, int]:
+    """The kind of secret that the bytes begin with, and the length of that structure, be it secret or not."""
+    if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
         return _openssh_key(data)
-    if data.startswith(b"ey") and b"." in data:
-        return _token(data.decode("ascii").strip())[0], len(data)
-    if (start := data.find(b"-----BEGIN ")) >= 0:
-        kind, length = _armoured(data[start:].decode("latin-1"))
-        return kind, start + length
+    if token := _DECODED_TOKEN.match(data):
+        return _decoded_token(token[0].decode("ascii"), may_end)
     (first,), _ = _take(data, 0, 1)
-    return _der_key(data) if first == _SEQUENCE else _pgp_key(data)
+    return _der_key(data) if first == _SEQUENCE else _pgp_key(data, may_end)
 
 
-def _armoured(text: str) -> tuple[str | None, int]:
-    if not (block := _ARMOUR.match(text)):
-        return None, 0
-    lines = re.split(r"\\[nr]|[\r\n]", block[1])
-    data = _base64(_LAYOUT.sub("", "".join(line for line in lines if ":" not in line)).partition("=")[0])
-    if "DEK-Info:" in block[1]:
-        return "encrypted_private_key" if len(data) >= 32 and len(data) % 8 == 0 else None, block.end()
-    return _decoded_key(data)[0], block.end()
+def _block_key(body: str) -> tuple[str | None, int]:
+    lines = re.split(r"\\[nr]|[\r\n]", body)
+    symbols = _LAYOUT.sub("", "".join(line for line in lines if ":" not in line)).partition("=")[0]
+    if "DEK-Info:" in body:
+        n_bytes = len(_base64(symbols))
+        return "encrypted_private_key" if n_bytes >= 32 and n_bytes % 8 == 0 else None, len(body)
+    return next((kind for kind, _, _ in _among_symbols(symbols, [0, len(symbols)])), None), len(body)
+
+
+def _armoured(text: str) -> Iterator[Span]:
+    for block in _ARMOUR.finditer(text):
+        if kind := _attempt(_block_key, block[1])[0]:
+            yield kind, *block.span()
 
 
-def _encoded(text: str) -> tuple[str | None, int]:
-    symbols = _LAYOUT.sub("", text).rstrip("=")
-    digits = re.match("(0x)?((?:[0-9A-Fa-f]{2}){20,})", symbols)
-    kind, length = _decoded_key(bytes.fromhex(digits[2]) if digits else _base64(symbols))
-    used = digits.start(2) + 2 * length if digits else -(-4 * length // 3)
-    # The structure tells where the secret ends, which matters if the next line looks like more of it.
-    return kind, re.match(rf"(?:(?:{_LAYOUT.pattern})*+[^=]){{{used}}}=*", text).end() if kind else 0
+class _Reading:
+    """Symbols of 4 or 6 ``bits``, decoded once from an ``origin`` for all the starts that are in step with it."""
+
+    def __init__(self, symbols: str, origin: int, stop: int, bits: int) -> None:
+        digits = symbols[origin:stop]
+        self.data = bytes.fromhex(digits[: len(digits) // 2 * 2]) if bits == 4 else _base64(digits)
+        self.origin, self.bits, self.tried = origin, bits, set()
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """The symbols that hold a range of bytes."""
+        return self.origin + 8 * start // self.bits, self.origin - (-8 * end // self.bits)
+
+    def structures(self, start: int, line_ends: set[int]) -> Iterator[tuple[str | None, int, int]]:
+        """The structures not seen yet that follow one another from a symbol on, with a kind if they are secret."""
+        at = (start - self.origin) * self.bits // 8
+
+        def may_end(length: int) -> bool:
+            return at + length == len(self.data) or self.span(at, at + length)[1] in line_ends
+
+        while at not in self.tried:
+            self.tried.add(at)
+            kind, length = _attempt(_decoded_key, memoryview(self.data)[at:], may_end)
+            if length:
+                yield kind, *self.span(at, at + length)
+            at += length
+
+
+def _among_symbols(symbols: str, breaks: list[int]) -> Iterator[Span]:
+    """In order, the secrets that begin at one of the line ``breaks`` or after another structure, or are armoured."""
+    hex_runs, line_ends = [(0, 0), *[run.span() for run in _HEX.finditer(symbols)]], set(breaks)
+    readings, found, pending = {}, [], breaks[-2::-1]
+    while pending:
+        opening = pending.pop()
+        first = opening + 2 * symbols.startswith("0x", opening)
+        low, high = hex_runs[bisect_right(hex_runs, (first, len(symbols))) - 1]
+        if high - first >= 40:
+            way = low + (first - low) % 2, high, 4
+        else:
+            first, way = opening, (opening % 4, len(symbols), 6)
+        if way not in readings:
+            readings[way] = _Reading(symbols, *way)
+            for kind, *block in _armoured(readings[way].data.decode("latin-1")):
+                start, end = readings[way].span(*block)
+                # What was encoded together with a block, such as its certificate, is masked with it.
+                found.append((start, end, kind, start if start in line_ends else min(opening, start)))
+        for kind, start, end in readings[way].structures(first, line_ends):
+            if end not in line_ends:
+                pending.append(end)
+            if kind:
+                found.append((start, end, kind, opening if start == first else start))
+    reach = 0
+    for _, end, kind, start in sorted(found, key=lambda one: (one[0], -one[1])):
+        if end > reach:
+            yield kind, max(start, reach), end
+            reach = end
+
+
+def _encoded(text: str) -> Iterator[Span]:
+    lines = [line for line in _LINE.finditer(text) if line[1]]
+    breaks = [0, *accumulate(len(line[1]) for line in lines)]
+    for kind, start, end in _among_symbols("".join(line[1] for line in lines), breaks):
+        first, last = bisect_right(breaks, start) - 1, bisect_left(breaks, end) - 1
+        stop = lines[last].end() if end == breaks[last + 1] else lines[last].start() + end - breaks[last]
+        yield kind, lines[first].start() + start - breaks[first], stop
 
 
 def _token(text: str) -> tuple[str | None, int]:
@@ -154,9 +249,23 @@ def _token(text: str) -> tuple[str | None, int]:
     return "signed_token" if sound else None, len(".".join(parts[:3]))
 
 
+def _tokens(text: str) -> Iterator[Span]:
+    parts, start, reach = text.split("."), 0, 0
+    for at, part in enumerate(parts[:-2]):
+        if start >= reach:
+            kind, length = _attempt(_token, ".".join(parts[at : at + 5]))
+            if kind:
+                reach = start + length
+                yield kind, start, reach
+        start += len(part) + 1
+
+
+def confirm_all(shape: str, candidate: str) -> Iterator[Span]:
+    """Every secret in an ``armoured``, ``encoded`` or ``token`` candidate, in order and without overlaps."""
+    with suppress(ValueError):
+        yield from {"armoured": _armoured, "encoded": _encoded, "token": _tokens}[shape](candidate)
+
+
 def confirm(shape: str, candidate: str) -> tuple[str | None, int]:
-    """The kind of secret in an ``armoured``, ``encoded`` or ``token`` candidate, if any, and its length."""
-    try:
-        return {"armoured": _armoured, "encoded": _encoded, "token": _token}[shape](candidate)
-    except (ValueError, RecursionError):
-        return None, 0
+    """The kind of a candidate's first secret, if any, and where that ends."""
+    return next(((kind, end) for kind, _, end in confirm_all(shape, candidate)), (None, 0))

@@ -4,6 +4,7 @@ Column expressions find plain credentials, and candidates for encoded ones: armo
 hex, and dotted tokens. Only the candidates leave the JVM. Each is decoded and reported only if it parses as a
 private key (DER, OpenSSH or OpenPGP, with all nested lengths adding up) or as a token whose header names an
 algorithm that fits its signature. Certificates, public keys, pictures and placeholders are thus left alone.
+A candidate is searched to its end: from every line, after every structure and in every block of a decoded bundle.
 Nothing is shuffled.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.llm.corpus import ids_and_texts, text_or_empty
-from tidyloom.llm.key_formats import confirm
+from tidyloom.llm.key_formats import confirm_all
 from tidyloom.llm.spans import Pattern, by_start, fields, find_all, replace_spans
 from tidyloom.runtime import spread
 
@@ -30,7 +31,7 @@ CREDENTIALS = (
 )
 _CANDIDATES = (
     Pattern("armoured", "-----BEGIN [A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----", "-----BEGIN "),
-    Pattern("token", r"e(?<![\w-]e)[wy][\w-]{8,}+(?:\.[\w-]*+){2,4}+", "."),
+    Pattern("token", r"e(?<![\w-]e)[wy][\w-]{8,}+(?:\.[\w-]*+){2,}+", "."),
     Pattern("encoded", rf"{_SYMBOL}{{40,}}+(?:(?<={_SYMBOL}{{40}}){_LINE_BREAK}{_SYMBOL}++)*+={{0,2}}"),
 )
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -40,11 +41,12 @@ def _confirmed_in(candidates: list[dict]) -> list[tuple[str, int, int]]:
     """The secrets among one text's ordered candidates. The body of a confirmed block is not reported again."""
     spans, reach = [], 0
     for candidate in candidates:
-        if candidate["start"] >= reach:
-            kind, length = confirm(candidate["kind"], candidate["value"])
-            if kind:
-                reach = candidate["start"] + length
-                spans.append((kind, candidate["start"], reach))
+        if candidate["end"] > reach:
+            offset = candidate["start"]
+            for kind, start, end in confirm_all(candidate["kind"], candidate["value"]):
+                if offset + end > reach:
+                    spans.append((kind, max(offset + start, reach), offset + end))
+                    reach = offset + end
     return spans
 
 
