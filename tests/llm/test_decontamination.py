@@ -73,6 +73,17 @@ def test_two_variants_in_one_document_are_not_mixed(spark, benchmark):
     assert [(leak.start, leak.consistency) for leak in row.leaks] == [(0, 1)]
 
 
+@pytest.mark.parametrize("ending", ["", " ".join(LONG_ITEM)], ids=["whole item", "passage of a long item"])
+def test_an_inconsistent_variant_does_not_hide_a_leak_beside_it(spark, ending):
+    decoy = QUESTION.format("Al", 7, "km", "Bo", 2, "feet", "Cy", "Di", "she")
+    copy = QUESTION.format("Mo", 8, "km", "Li", 4, "km", "Mo", "Li", "she")
+    texts = [" ".join(parts) for parts in ([decoy, copy], [copy, decoy], [decoy, decoy, copy, decoy], [decoy] * 3)]
+    benchmark = table(spark, "item_id long, text string", [(0, f"{ORIGINAL} {ending}")])
+    rows = by_id(find_leaks(documents(spark, texts), benchmark))
+    found = [[(text[one.start : one.end], one.consistency) for one in rows[at].leaks] for at, text in enumerate(texts)]
+    assert found == [[(copy[:-1], 1)]] * 3 + [[]]
+
+
 def test_a_stock_phrase_pairs_no_strangers_but_counts_towards_a_leak(spark, monkeypatch):
     random, phrase = Random(7), "pick the best answer to the question below"
     questions = [words(random, 20) for _ in range(30)]

@@ -5,11 +5,11 @@
 2. Windows are joined on their hashes. A Bloom filter of the benchmark first discards nearly all of the corpus's,
    so that only windows with a partner are shuffled. A stock phrase of many items is only looked up for the
    documents that share some other window with the item, which loses no leak.
-3. The windows near a document's best alignment with an item pair up their tokens, which gives the coverage.
+3. Shared windows are grouped into the item's occurrences. Each pairs up its own tokens, which gives its coverage.
 4. The paired slots must be consistent. One value of the item has to stand for one value of the document, and
    different names have to stay different: otherwise the text only shares a way of speaking with the item.
 
-The same is done with all words taken literally, and the better of the two views is reported.
+The same is done with all words taken literally, and the best occurrence that passes in either view is reported.
 """
 
 from __future__ import annotations
@@ -188,21 +188,60 @@ def _shared_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Data
     return _join_windows(map_texts(spread(rows), probe, _WINDOWS, ROW_KEY).distinct(), partners, rules)
 
 
-def _aligned_tokens(shared: DataFrame) -> DataFrame:
-    """For each matched token of an item, the document's token in the best supported alignment."""
+def _runs(shared: DataFrame) -> DataFrame:
+    """Unbroken runs of an item's windows, ``first`` to ``last``, that stand ``shift`` tokens later in a document."""
     match = Window.partitionBy(*_MATCH_KEY)
+    places = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
+    sides = {"kind": "kinds", "original": "item_values", "found": "values"}
+    tokens = F.arrays_zip(places.alias("place"), *[F.col(source).alias(name) for name, source in sides.items()])
+    return (
+        shared.withColumn("shift", F.col("at") - F.col("item_at"))
+        .withColumn("run", F.col("item_at") - F.dense_rank().over(match.orderBy("shift", "item_at")))
+        .groupBy(*_MATCH_KEY, "item_tokens", "shift", "run")
+        .agg(
+            F.min("item_at").alias("first"),
+            F.max("item_at").alias("last"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.flatten(F.collect_list(tokens)).alias("tokens"),
+        )
+        .withColumn("support", F.sum(F.expr("last - first + 1")).over(match.orderBy("shift").rangeBetween(0, 0)))
+    )
+
+
+def _occurrences(runs: DataFrame) -> DataFrame:
+    """Each run once for every ``occurrence`` that it is part of. An occurrence spans half an item of shift each way.
+
+    Every run starts one, unless a longer run has the same text. It leaves out the runs that repeat its part of the
+    item, which belong to other variants. The best supported shift around also starts one with all runs in reach.
+    """
+    around = Window.partitionBy(*_MATCH_KEY).orderBy("stretch").rangeBetween(-1, 1)
+    in_reach = "abs(other.shift - shift) <= item_tokens / 2"
+    better = "(other.support > support OR other.support = support AND other.shift < shift)"
+    encloses = """other.last - other.first > last - first
+        AND other.first + other.shift <= first + shift AND other.last + other.shift >= last + shift"""
+    started = f"""array_compact(array(
+        if(exists(near, other -> {encloses}), NULL, struct(shift, first, last)),
+        if(exists(near, other -> {in_reach} AND {better}), NULL, struct(shift, -1 AS first, -1 AS last))))"""
+    belongs = f"{in_reach} AND (other.shift = shift OR other.last < first OR other.first > last)"
+    return (
+        runs.withColumn("stretch", F.floor(F.col("shift") / F.col("item_tokens")))
+        .withColumn("near", F.collect_list(F.struct("shift", "first", "last", "support")).over(around))
+        .withColumn("started", F.expr(started))
+        .withColumn("near", F.array_distinct(F.flatten(F.collect_list("started").over(around))))
+        .select(*runs.columns, F.explode(F.expr(f"filter(near, other -> {belongs})")).alias("occurrence"))
+    )
+
+
+def _aligned_tokens(shared: DataFrame) -> DataFrame:
+    """For each occurrence and matched token of an item, the document's token at its own or the best supported shift."""
+    rank = F.struct(F.col("shift") == F.col("occurrence.shift"), "support", -F.col("shift"))
     return (
-        shared.repartition(*_MATCH_KEY)
-        .dropDuplicates([*_MATCH_KEY, "at", "item_at"])
-        .withColumn("shift", F.col("at") - F.col("item_at"))
-        .withColumn("support", F.count("*").over(match.orderBy("shift").rangeBetween(0, 0)))
-        .withColumn("rank", F.struct("support", (-F.col("shift")).alias("earliness")))
-        .withColumn("best_shift", F.max_by("shift", "rank").over(match))
-        .where(F.abs(F.col("shift") - F.col("best_shift")) <= F.col("item_tokens") / 2)
-        .select("*", F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("step", "token"))
-        .groupBy(*_MATCH_KEY, "item_tokens", (F.col("item_at") + F.col("step")).alias("place"))
-        .agg(F.max_by("token", "rank").alias("token"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .selectExpr("*", "token.kinds AS kind", "token.item_values AS original", "token.values AS found")
+        _occurrences(_runs(shared))
+        .withColumn("token", F.explode("tokens"))
+        .groupBy(*_MATCH_KEY, "occurrence", "item_tokens", "token.place")
+        .agg(F.max_by("token", rank).alias("token"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("*", "token.kind", "token.original", "token.found")
     )
 
 
@@ -217,9 +256,11 @@ def _leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     merged_names = different(is_name, "original", "found") - different(is_name, "found")
     conflicts = F.greatest(split_values, merged_names)
     leak = F.struct("item_id", "coverage", "consistency", "changed_slots", "start", "end")
+    ties = [-F.col(name) for name in ("start", "end", "changed_slots")]
+    merit = F.struct("coverage", ~F.col("templated"), "consistency", *ties)
     return (
         _aligned_tokens(_shared_windows(rows, items, rules))
-        .groupBy(*_MATCH_KEY)
+        .groupBy(*_MATCH_KEY, "occurrence")
         .agg(
             F.count("*").alias("matched"),
             (F.count("*") / F.max("item_tokens")).alias("coverage"),
@@ -231,7 +272,7 @@ def _leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
         .where(rules.suffices(F.col("matched"), F.col("coverage")))
         .where(F.col("consistency") >= rules.min_consistency)
         .groupBy(*ROW_KEY, "item_id", "item_hash")
-        .agg(F.max_by(leak, F.struct("coverage", ~F.col("templated"))).alias("leak"))
+        .agg(F.max_by(leak, merit).alias("leak"))
     )
 
 

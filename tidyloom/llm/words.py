@@ -48,6 +48,13 @@ def ngrams(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray,
     return positions, combine(*[hashes[shift : shift + count] for shift in range(size)])[positions]
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of the tokens from each start up to its stop, in a time that does not depend on the runs' lengths."""
+    powers, inverses = (np.cumprod(np.full(len(hashes), pow(_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
+    totals = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(hashes) * powers)]
+    return combine((totals[stops] - totals[starts]) * inverses[starts], stops - starts)
+
+
 def alphanumeric(character: str) -> str:
     """Spelling of words made of letters, digits and accents, in any case."""
     return character.casefold()[0] if character.isalnum() or unicodedata.category(character)[0] == "M" else ""
