@@ -5,7 +5,7 @@ import numpy as np
 from tests.llm import brute_force
 from tests.llm.support import documents, identified, smallest_reachable, with_clashes, words
 from tests.support import NAN, assert_same_rows, table
-from tidyloom.llm import crowds, embedding_dedup, projection_forest
+from tidyloom.llm import crowds, embedding_dedup, minhash_dedup, projection_forest
 from tidyloom.llm.components import connected_components
 from tidyloom.llm.embedding_dedup import near_duplicate_vectors
 from tidyloom.llm.minhash_dedup import drop_near_duplicates, near_duplicates
@@ -52,6 +52,17 @@ def test_document_groups_equal_those_from_all_pairs(spark, monkeypatch, both_joi
     assert_same_rows(near_duplicates(documents(spark, texts)), brute_force.near_duplicates(dict(enumerate(texts))))
 
 
+def test_a_pair_that_shares_a_single_crowded_region_is_linked(spark):
+    random, similarity = Random(17), minhash_dedup.Similarity()
+    texts = [words(random, 60) for _ in range(30)]
+    texts[20] = texts[10][:-1] + words(random, 1)
+    # Made-up signatures: all agree in the first tree and in no other, and the two copies are no neighbours there.
+    bands = [[0, *[key + 1 << 48] * (similarity.trees - 1)] for key in range(len(texts))]
+    signed = table(spark, "doc_id long, n_shingles long, bands array<long>", zip(range(30), [56] * 30, bands))
+    components = minhash_dedup._link_distinct_sets(documents(spark, map(" ".join, texts)), signed, similarity)
+    assert_same_rows(components, [(20, 10)])
+
+
 def test_short_wordless_and_very_long_texts(spark):
     long = words(Random(15), 100_000)
     texts = ["A b", "a\tB\n", "a b c", "É", "é", "a\xa0b", "x " * 9, "x " * 5, "x " * 4, "", " ", None, None]

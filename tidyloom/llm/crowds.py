@@ -1,8 +1,7 @@
 """Exact links within the crowded regions of an LSH forest.
 
-In a crowded region a document meets only a few neighbours. That loses nothing while it has quiet regions in other
-trees, but a document made mostly of widely shared text is in a crowd wherever it agrees with anyone. Such
-documents are settled here, in the regions where they still belong to several components:
+In a crowded region a document meets only a few neighbours. Its partner may not be among them, and may share no other
+region with it. All members are therefore settled here, in the regions that still hold several components:
 
 1. Shingles that no other component has cannot be in any intersection. Counting them rules out, in linear time,
    the many documents that share a long passage but differ too much besides.
@@ -28,11 +27,10 @@ BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 500_000
 _TOLERANCE = 1e-6
 
 
-def _mixed_crowds(memberships: DataFrame, components: DataFrame, min_crowds: int) -> DataFrame:
+def _mixed_crowds(memberships: DataFrame, components: DataFrame) -> DataFrame:
     """``crowd``, ``doc_id`` and ``component``. Regions with the same smallest component form one crowd."""
-    often = memberships.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
-    often = materialize(often.where(F.size("regions") >= min_crowds), "often_crowded")
-    members = with_component(often, components, "doc_id").withColumn("region", F.explode("regions"))
+    crowded = materialize(memberships.groupBy("doc_id").agg(F.collect_set("region").alias("regions")), "crowded")
+    members = with_component(crowded, components, "doc_id").withColumn("region", F.explode("regions"))
     mixed = (
         members.groupBy("region")
         .agg(F.min("component").alias("crowd"), F.max("component").alias("last"))
@@ -103,14 +101,12 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"doc_id": components.take(joined), "partner": components.take(roots[joined])})
 
 
-def crowd_links(
-    memberships: DataFrame, components: DataFrame, sets: DataFrame, threshold: float, min_crowds: int
-) -> DataFrame:
-    """Links between components, among documents that are in at least ``min_crowds`` crowded regions.
+def crowd_links(memberships: DataFrame, components: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between components, among documents that share a crowded region.
 
-    ``memberships`` has a ``doc_id`` and ``region`` for each of those.
+    ``memberships`` has a ``doc_id`` and ``region`` for each member of such a region.
     """
-    crowds, n_members = materialize_counting(_mixed_crowds(memberships, components, min_crowds), "crowds")
+    crowds, n_members = materialize_counting(_mixed_crowds(memberships, components), "crowds")
     if not n_members:
         return components.limit(0)
     contenders = _contenders(crowds, sets, threshold)

@@ -25,9 +25,6 @@ from tidyloom.llm.lsh_forest import neighbourhoods, shingle_sets, signatures
 from tidyloom.operators.joins import lookup
 from tidyloom.runtime import materialize, materialize_counting, materialize_observing, release, spread
 
-# A document that is crowded in a smaller share of the trees finds its partners in the others.
-_OFTEN_CROWDED = 1 / 8
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,8 +89,7 @@ def _link_distinct_sets(rows: DataFrame, distinct: DataFrame, similarity: Simila
     labelled = with_component(with_component(candidates, components, "doc_id"), components, "partner", "other")
     components = _extended(components, _confirmed(labelled.where("component != other"), sets, similarity.threshold))
 
-    min_crowds = max(int(similarity.trees * _OFTEN_CROWDED), 1)
-    missed = crowd_links(near.where("crowded"), components, sets, similarity.threshold, min_crowds)
+    missed = crowd_links(near.where("crowded"), components, sets, similarity.threshold)
     components = _extended(components, missed)
     release(near, sets, candidates)
     return components
