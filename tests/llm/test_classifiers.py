@@ -1,6 +1,7 @@
 """The abusive and junk texts in these tests are made up."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -89,6 +90,17 @@ def test_without_labels_the_given_lexicons_supervise(spark, forum):
     assert np.mean([rows[key].toxic == expected for key, expected in enumerate(english)]) > 0.98
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    random = Random(18)
+    insults = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(400)]
+    toxic = [f"{prose(random, 10)} {word}" for at, word in enumerate(insults) for _ in range(10 + at % 5)]
+    docs = documents(spark, [*toxic, *[prose(random, 10) for _ in range(3 * len(toxic))]])
+    model = fit_toxicity(docs, lexicons=dict.fromkeys(["insults", "slurs", "profanity"], insults))
+    unseen = [f"{prose(random, 10)} {word}" for word in [*insults, *[""] * 100]]
+    rows = by_id(score_toxicity(documents(spark, unseen), model))
+    assert [rows[key].toxic for key in range(len(unseen))] == [True] * len(insults) + [False] * 100
+
+
 def test_toxicity_of_odd_rows_and_very_long_texts(spark, toxicity):
     long = prose(Random(10), 100_000)
     clean = [(1, None), (2, ""), (3, "hello"), (3, "hello"), (None, "hello"), (4, long)]

@@ -72,7 +72,7 @@ class LinearScorer:
         return F.arrow_udf(linear_score, "double")(text_or_empty(text))
 
 
-def _related_buckets(examples: DataFrame, seen: dict, featurise: Featuriser, limit: int) -> pa.Table:
+def _related_buckets(examples: DataFrame, seen: dict, featurise: Featuriser, limit: int | None) -> pa.Table:
     """The buckets whose values correlate best with the target, in ascending order, with that ``association``."""
 
     def sums(texts: list[str], targets: np.ndarray) -> Columns:
@@ -85,24 +85,24 @@ def _related_buckets(examples: DataFrame, seen: dict, featurise: Featuriser, lim
     spread = F.col("xx") - F.col("x") ** 2 / max(seen["rows"], 1)
     chi_squared = F.try_divide(F.col("xy") ** 2, spread * seen["variance"])
     association = F.round(chi_squared * F.col("texts") / (F.col("texts") + _RARE_TEXTS), 4)
-    return (
+    related = (
         map_texts(examples, sums, "bucket long, texts long, x double, xx double, xy double", using=["target"])
         .groupBy("bucket")
         .agg(*[F.sum(name).alias(name) for name in ("texts", "x", "xx", "xy")])
         .where((F.col("texts") > 1) & (spread > 1e-9) & (association >= min(_MIN_ASSOCIATION, seen["rows"] / 16)))
         .select("bucket", association.alias("association"))
-        .orderBy(F.desc("association"), "bucket")
-        .limit(limit)
-        .toArrow()
-        .sort_by("bucket")
     )
+    if limit is not None:
+        related = related.orderBy(F.desc("association"), "bucket").limit(limit)
+    return related.toArrow().sort_by("bucket")
 
 
-def fit_scorer(examples: DataFrame, featurise: Featuriser, max_features: int, penalty: float) -> LinearScorer:
+def fit_scorer(examples: DataFrame, featurise: Featuriser, max_features: int | None, penalty: float) -> LinearScorer:
     """Fit to a bounded sample of ``text`` and ``target``, the probability of label 1, under a ridge ``penalty``.
 
-    Spark first picks the ``max_features`` most telling buckets, and only their values are gathered for the fit.
-    The penalty is heavier on the less telling ones. Without examples every score is one half.
+    Spark first picks the buckets related to the target, all or the ``max_features`` most telling, and only their
+    values are gathered for the fit. The penalty is heavier on the less telling ones. Without examples every score
+    is one half.
     """
     target = F.col("target")
     examples, seen = materialize_observing(

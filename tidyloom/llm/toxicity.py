@@ -26,7 +26,7 @@ from tidyloom.llm.words import Words
 from tidyloom.runtime import materialize, scratch_scope, spread
 
 THRESHOLD = 0.5
-_MAX_FEATURES, _PENALTY = 1024, 0.03
+_PENALTY = 0.03
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,7 @@ def fit_toxicity(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_size: int = 30_000,
+    max_features: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -72,7 +73,8 @@ def fit_toxicity(
 
     Null labels and labels of null ids are ignored, and a document with conflicting labels is toxic. Lexicons are
     mined from all labelled documents, and votes are counted over all documents. The classifier is trained on at
-    most ``sample_size`` texts.
+    most ``sample_size`` texts. It weighs every word and stem that is related to toxicity there, unless
+    ``max_features`` restricts it to that many of the most telling.
     """
     rows = spread(ids_and_texts(docs, id_column, text_column))
     with scratch_scope():
@@ -90,7 +92,7 @@ def fit_toxicity(
             return {"target": model.posterior(voters.vote(texts))}
 
         examples = map_texts(sample_texts(rows, sample_size), posteriors, "target double", ["text"])
-        return ToxicityModel(model, fit_scorer(examples, _features, _MAX_FEATURES, _PENALTY))
+        return ToxicityModel(model, fit_scorer(examples, _features, max_features, _PENALTY))
 
 
 def score_toxicity(
