@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, file_table, physical_plan, table, workbook
+from tidyloom.operators import audio
 from tidyloom.operators.audio import audio_features
 from tidyloom.operators.images import ImageShape
 from tidyloom.plans.convert import convert_headerless, convert_images, scan_tables
@@ -266,3 +267,21 @@ def test_audio_features_of_a_known_tone(spark):
     for row in rows[:3]:
         measured = row.duration_s, row.rms, row.peak, row.zero_crossing_rate, row.centroid_hz, row.silent_share
         assert measured == pytest.approx((1, 0.25, 0.5, 1000 / 16384, 1000, 0.5), rel=0.01)
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 4])
+def test_one_recording_is_measured_exactly_over_several_tasks(spark, width):
+    scale = 2 ** (8 * width - 1)
+    samples = np.random.default_rng(width).integers(-scale, scale, (20_000, 3))
+    stored = (samples + (128 if width == 1 else 0)).astype("<i4").view(np.uint8).reshape(-1, 4)[:, :width]
+    content = io.BytesIO()
+    with wave.open(content, "wb") as sound:
+        sound.setparams((3, width, 8000, 0, "NONE", ""))
+        sound.writeframes(stored.tobytes())
+    # Made-up damage: the file ends inside its last sample.
+    recording, signal = file_table(spark, [("a.wav", content.getvalue()[:-1])]), samples[:-1].mean(axis=1) / scale
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert len(set(audio._frames(recording).select(F.spark_partition_id()).collect())) > 1
+        [row] = audio_features(recording).collect()
+    expected = len(signal) / 8000, np.sqrt(np.mean(signal**2)), abs(signal).max(), np.diff(signal < 0).sum()
+    assert (row.duration_s, row.rms, row.peak, row.zero_crossing_rate * len(signal)) == pytest.approx(expected)

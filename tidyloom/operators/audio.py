@@ -1,56 +1,89 @@
-"""Audio files as table rows. Python only unpacks WAV containers; the features are Spark aggregates."""
+"""Audio files as table rows. Python reads WAV headers and takes each frame's spectrum; Spark does the rest."""
 
 from __future__ import annotations
 
 import io
 import wave
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tidyloom.operators.classify import classify_by_name
-from tidyloom.runtime import spread
 
 FRAME_SAMPLES = 2048
 SILENCE_RMS = 1e-3
 _IS_WAV = "extension = 'wav' OR substring(file_bytes, 1, 4) = binary('RIFF')"
-_FRAMES = (
-    "file_id long, sample_rate int, n_channels int, n_samples long, "
-    "energy double, peak double, crossings long, centroid_hz double"
-)
-
-
-def _read_wav(content: bytes) -> tuple[int, int, np.ndarray]:
-    """Sample rate, number of channels and the channels' mean signal in [-1, 1], for PCM of 8 to 32 bits."""
-    with wave.open(io.BytesIO(content)) as sound:
-        channels, width, rate, n_frames, *_ = sound.getparams()
-        raw = np.frombuffer(sound.readframes(n_frames), np.uint8)
-    if width > 4 or not 0 < rate < 2**31:
-        raise ValueError("unsupported sample format")
-    samples = raw[: len(raw) - len(raw) % (width * channels)].reshape(-1, width)
-    # Left-aligned in four bytes, samples of every width share one scale. Only 8-bit ones are unsigned.
-    padded = np.zeros((len(samples), 4), np.uint8)
-    padded[:, 4 - width :] = samples ^ 0x80 if width == 1 else samples
-    return rate, channels, padded.view("<i4").reshape(-1, channels).mean(axis=1) / 2**31
-
-
-def _measure_frames(file_id: int, content: bytes) -> Iterator[tuple]:
+_HEADER = ("sample_rate", "n_channels", "width", "offset", "n_bytes")
+# Binding the content to a lambda's variable keeps Spark from copying it once per frame.
+_PCM_FRAMES = f"""transform(array(file_bytes), content -> transform(
+    sequence(0, n_bytes - 1, {FRAME_SAMPLES} * step),
+    at -> struct(
+        substring(content, offset + greatest(at - step, 0) + 1, step) AS previous,
+        substring(content, offset + at + 1, least({FRAME_SAMPLES} * step, n_bytes - at)) AS pcm)))[0]"""
+# Reversed and left-aligned in four bytes, samples of every width share one scale. Only 8-bit ones are unsigned.
+_ALIGNED = " | ".join(f"shiftleft(shiftright(raw, {shift}) & 255, {24 - shift})" for shift in (0, 8, 16, 24))
+_LEVEL = f"(({_ALIGNED}) ^ if(width = 1, 0, {2**31})) - {2**31}"
+
+
+def _read_header(content: bytes | None) -> tuple[int, ...] | None:
+    """The ``_HEADER`` of PCM of 8 to 32 bits. A file that is cut short counts up to its last whole sample."""
+    stream = io.BytesIO(content)
     try:
-        rate, channels, signal = _read_wav(content)
+        with wave.open(stream) as sound:
+            channels, width, rate, n_samples, *_ = sound.getparams()
     except (wave.Error, EOFError, ValueError, RuntimeError):
-        return
-    crossings = np.diff(signal < 0, prepend=signal[:1] < 0)
-    for start in range(0, len(signal), FRAME_SAMPLES):
-        frame = signal[start : start + FRAME_SAMPLES]
+        return None
+    offset, end = stream.tell(), min(len(content), 8 + int.from_bytes(content[4:8], "little"))
+    n_bytes = min(n_samples, (end - offset) // (width * channels)) * width * channels
+    return (rate, channels, width, offset, n_bytes) if width <= 4 and 0 < rate < 2**31 and n_bytes > 0 else None
+
+
+def _headers(contents: pa.Array) -> pa.Array:
+    return pa.array(map(_read_header, contents.to_pylist()), pa.struct([(name, pa.int32()) for name in _HEADER]))
+
+
+def _centroids(signals: pa.Array) -> pa.Array:
+    """The mean frequency of each frame's power spectrum, in cycles per sample."""
+
+    def centroid(frame: np.ndarray) -> float:
         power = np.abs(np.fft.rfft(frame * np.hamming(len(frame)))) ** 2
-        centroid = power @ np.fft.rfftfreq(len(frame), 1 / rate) / (power.sum() or 1.0)
-        n_crossings = crossings[start : start + FRAME_SAMPLES].sum()
-        yield file_id, rate, channels, len(frame), frame @ frame, np.abs(frame).max(), n_crossings, centroid
+        return power @ np.fft.rfftfreq(len(frame)) / (power.sum() or 1.0)
+
+    return pa.array([centroid(signal.values.to_numpy()) for signal in signals], pa.float64())
+
+
+def _signal(pcm: str) -> str:
+    """The channels' mean signal in [-1, 1]."""
+    raw = "bigint(conv(hex(substring(bytes, at + 1, width)), 16, 10))"
+    channels = f"transform(sequence(start, start + step - 1, width), at -> {raw})"
+    mean = f"aggregate({channels}, 0L, (total, raw) -> total + {_LEVEL}) / n_channels / {2**31}"
+    return f"transform(array({pcm}), bytes -> transform(sequence(0, length(bytes) - 1, step), start -> {mean}))"
+
+
+def _frames(files: DataFrame) -> DataFrame:
+    """The measures of every frame. Frames are dealt out before decoding, so a long recording takes many tasks."""
+    header = F.arrow_udf(_headers, f"struct<{', '.join(f'{name}: int' for name in _HEADER)}>")
+    key = ["file_id", "sample_rate", "n_channels"]
+    crossings = "filter(signal, (level, at) -> (level < 0) != (if(at = 0, previous, signal[at - 1]) < 0))"
+    return (
+        files.select("file_id", "file_bytes", F.inline(F.array(header("file_bytes"))))
+        .where("n_bytes IS NOT NULL")
+        .withColumn("step", F.expr("width * n_channels"))
+        .selectExpr(*key, "width", "step", f"posexplode({_PCM_FRAMES}) AS (frame_no, frame)")
+        .repartition("file_id", "frame_no")
+        .select(*key, "width", "step", "frame.*")
+        .selectExpr(*key, f"{_signal('previous')}[0][0] AS previous", f"explode({_signal('pcm')}) AS signal")
+        .select(
+            *key,
+            F.size("signal").alias("n_samples"),
+            F.expr("aggregate(signal, 0D, (total, level) -> total + level * level) AS energy"),
+            F.expr("greatest(abs(array_min(signal)), abs(array_max(signal))) AS peak"),
+            F.expr(f"size({crossings}) AS crossings"),
+            (F.arrow_udf(_centroids, "double")("signal") * F.col("sample_rate")).alias("centroid_hz"),
+        )
+    )
 
 
 def audio_features(files: DataFrame) -> DataFrame:
@@ -59,18 +92,8 @@ def audio_features(files: DataFrame) -> DataFrame:
     ``status`` is "decoded" for PCM WAV, "unreadable" for a WAV file without such samples and "no_decoder"
     for compressed formats. The features of the last two are null, so the rows can still be merged.
     """
-    schema = StructType.fromDDL(_FRAMES)
-    arrow_schema = to_arrow_schema(schema)
-
-    def frames_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            frames = [
-                frame for file in batch.to_pylist() for frame in _measure_frames(file["file_id"], file["file_bytes"])
-            ]
-            yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, frame)) for frame in frames], arrow_schema)
-
     audio = classify_by_name(files).where("kind = 'audio'")
-    frames = spread(audio.where(_IS_WAV).select("file_id", "file_bytes")).mapInArrow(frames_of, schema)
+    frames = _frames(audio.where(_IS_WAV))
     features = frames.groupBy("file_id", "sample_rate", "n_channels").agg(
         F.expr("sum(n_samples) / sample_rate AS duration_s"),
         F.expr("sqrt(sum(energy) / sum(n_samples)) AS rms"),
