@@ -93,7 +93,12 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
 
 
 def map_texts(
-    rows: DataFrame, function: Callable[..., Columns], schema: str, keep: Sequence[str] = (), using: Sequence[str] = ()
+    rows: DataFrame,
+    function: Callable[..., Columns],
+    schema: str,
+    keep: Sequence[str] = (),
+    using: Sequence[str] = (),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Call ``function(texts, *using)`` on bounded batches, and put the columns ``keep`` before those it returns.
 
@@ -104,7 +109,7 @@ def map_texts(
     arrow_schema = to_arrow_schema(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, batch_bytes):
             made = function(batch["text"].to_pylist(), *[batch[name].to_numpy() for name in using])
             sources = pa.array(made.get("row", np.arange(batch.num_rows)), pa.int64())
             kept = {name: batch[name].take(sources) for name in keep}

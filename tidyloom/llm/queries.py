@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyloom.llm.collocations import find_collocations, strongest
 from tidyloom.llm.decontamination import find_leaks
 from tidyloom.llm.embedding_dedup import near_duplicate_vectors
 from tidyloom.llm.html.extraction import compose_labelled_pages, extract_main_text, fit_content_model
+from tidyloom.llm.language_models import bits_per_unit, fit_context_tree, fit_word_frequencies
 from tidyloom.llm.licenses import scan_licenses
 from tidyloom.llm.minhash_dedup import near_duplicates
 from tidyloom.llm.packing import pack
@@ -22,9 +24,10 @@ from tidyloom.llm.sanitisation import IDENTIFIERS, sanitise
 from tidyloom.llm.secrets import CREDENTIALS, scan_secrets
 from tidyloom.llm.spans import Pattern, listing
 from tidyloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tidyloom.llm.unit_scores import score_texts
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
-_FOLDS = 5
+_LISTED_PHRASES = 2000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,9 +39,9 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """A stable fifth of the documents, whose labels are reserved for evaluation."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % _FOLDS == 0, F.lit(False))
+def is_held_out(doc_id: Column, folds: int = 5) -> Column:
+    """One stable fold of the documents, which is reserved for evaluation."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -123,3 +126,24 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates(load(spark, data_dir, "documents"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return strongest(find_collocations(load(spark, data_dir, "documents")), _LISTED_PHRASES)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a context tree and under word frequencies, learned from nine tenths."""
+    docs, held_out = load(spark, data_dir, "documents"), is_held_out(F.col("doc_id"), folds=10)
+    words, tree = fit_word_frequencies(docs.where(~held_out)), fit_context_tree(docs.where(~held_out))
+    return score_texts(docs, {"words": words, "tree": tree}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_units").alias("n_tokens"),
+        "words.n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_probability").alias("base_score"),
+        F.col("tree.log10_probability").alias("score"),
+        bits_per_unit(F.col("tree")).alias("bits_per_byte"),
+    )
