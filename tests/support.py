@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,14 @@ def file_table(spark: SparkSession, files: Iterable[tuple], folder: str = "inbox
     return table(spark, SCHEMAS["inbox_files"], rows)
 
 
+def deliver(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files into a folder, or into folders below it, and return its path."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def workbook(sheet_rows: str, shared_items: str = "") -> bytes:
     """An ``.xlsx`` file whose first tab, stored as the second sheet, has these ``<row>`` elements."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

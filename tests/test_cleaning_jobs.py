@@ -13,6 +13,7 @@ from tidyloom.plans import clean_files, large_files, prepare
 from tidyloom.plans.clean_files import FileChoices, column_report, read_cleaned_table, run_file_cleaning
 from tidyloom.plans.cleaning import CleaningSpec, clean, run_cleaning
 from tidyloom.session import session_setting
+from tidyloom.sources import splits
 from tidyloom.sources.formats import read_csv
 
 
@@ -149,7 +150,7 @@ def test_large_files_among_small_ones_are_cleaned_in_parts_alike(spark, tmp_path
     files = file_table(spark, [*large, *odd, ("small.csv", "id,x\n1,5\n2,6\n", "id", None)])
     choices = FileChoices(by_file={3: FileChoices(["zone"], {"value": "clip"}, ["spiky"], ["note"])})
     whole = run_file_cleaning(spark, files, str(tmp_path / "whole"), choices)
-    monkeypatch.setattr(clean_files, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(splits, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(large_files, "CELLS_PER_PART", 180)
     in_parts = run_file_cleaning(spark, files, str(tmp_path / "parts"), choices)
 
@@ -196,10 +197,11 @@ def test_preparation_continues_after_its_last_finished_stage(spark, tmp_path, mo
     assert not replace(job, source=source.where("k > 0")).finished()
 
 
-def test_a_superseded_copy_is_freed(spark, tmp_path):
+def test_a_series_is_copied_once_and_only_its_blanked_rows_again(spark, tmp_path):
     df = numbers(spark, t=range(43), x=[None, *range(20), 500, *range(21)])
     with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
         with session_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
             cleaned = clean(df, CleaningSpec(time_column="t", row_key="k"))
-    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["filled", "flagged_cells"]
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["filled", "flagged_cells", "refilled"]
+    assert list(pd.read_parquet(*tmp_path.glob("*/refilled")).k) == [21]
     assert_same_rows(cleaned.flagged_cells.select("row_id", "raw_value", "detector"), [(21, 500, "iqr")])

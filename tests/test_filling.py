@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NAN, assert_same_rows, numbers, table, values
 from tidyloom.operators import impute, series
 from tidyloom.operators.series import Series
+from tidyloom.runtime import materialize
 
 
 def test_interpolation_goes_by_position_and_holds_both_ends(spark):
@@ -99,3 +100,17 @@ def test_automatic_filling_goes_by_type_and_distribution(spark):
     assert {
         entry.column_name: entry.n_cells for entry in log if entry.action == "unresolved"
     } == {"day": 2, "nothing": 6}
+
+
+@pytest.mark.parametrize("is_shuffled", [False, True], ids=["as_stored", "shuffled"])
+def test_later_gaps_are_closed_from_their_neighbours_alone(spark, skewed_panel, both_sizes, is_shuffled):
+    df = spark.createDataFrame(skewed_panel.assign(x=np.random.default_rng(1).random(4000), place=range(4000)))
+    chunks = Series(["t", "k"], ["entity"]).split(df)
+    stored = materialize(chunks.fill(df, interpolate=["x"], keep_layout=True))
+    # Single cells, a run over several chunks, both ends, and a whole entity.
+    is_blanked = "k % 97 = 0 OR place BETWEEN 1500 AND 2400 OR place < 30 OR place > 3970 OR entity <=> 'a'"
+    blanked = (stored.repartition(5) if is_shuffled else stored).withColumn("x", F.expr(f"if({is_blanked}, NULL, x)"))
+    sparse = materialize(chunks.around_gaps(blanked, ["x"]))
+    expected = chunks.fill(blanked, interpolate=["x"]).where(is_blanked).select("k", "x")
+    assert_same_rows(chunks.refill(sparse, ["x"]).select("k", "x"), expected, 0)
+    assert is_shuffled or sparse.count() < 1.3 * expected.count()

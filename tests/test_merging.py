@@ -14,6 +14,7 @@ from tidyloom.operators import folders, merge
 from tidyloom.operators.joins import left_join
 from tidyloom.operators.merge import MergeStep
 from tidyloom.operators.prune import drop_duplicate_rows
+from tidyloom.operators.reconcile import reconcile
 from tidyloom.plans.merge_folders import read_merged_folder, run_folder_merges
 from tidyloom.plans.merging import run_merge
 from tidyloom.session import session_setting
@@ -150,6 +151,37 @@ def test_key_candidates_are_complete_when_a_folder_spans_blocks(spark):
     assert_same_rows(counts, [(["id"], ["id"], 600 * 599, 600 * 599)])
 
 
+def test_equal_headers_are_compared_once_per_pair_of_classes(spark, both_sizes):
+    names = "CASE id % 3 WHEN 0 THEN array('id', 'x') WHEN 1 THEN array('x', 'id', 'x') ELSE array('y', 'id') END"
+    headers = spark.range(600).selectExpr("id AS file_id", "'f' AS folder", f"{names} AS names")
+    assert folders.class_key_candidates(folders.header_classes(headers)).count() == 4
+    counts = folders.key_candidates(headers).groupBy("shared_columns", "new_columns", "folder_columns").count()
+    expected = [(["id", "x"], [], 400 * 399), (["id", "y"], [], 200 * 199), *[(["id"], [new], 80_000) for new in "xy"]]
+    assert_same_rows(counts, [(shared, new, ["id"], n_pairs) for shared, new, n_pairs in expected])
+
+
+def test_reconciling_counts_what_each_merge_passes_over(spark, both_sizes):
+    base = table(spark, "k double, x double, s string", [(1, 0.0, "a"), (1, NAN, ""), (2, 5, "a"), (NAN, 1, None)])
+    rows = [(1, -0.0, "", "p"), (1, 3, None, "p"), (3, 1, "a", "q"), (None, 1, "b", None)]
+    steps = [
+        MergeStep("right", table(spark, "k int, x float, s string, code string", rows), ["k"]),
+        MergeStep("alien", table(spark, "other int", [(1,)])),
+        MergeStep("codes", table(spark, "code string", [("p",), ("P",), (None,)]), match_missing=False),
+    ]
+    reports = reconcile(base, steps)
+    assert list(reports) == ["right", "codes"]
+    matched = [(1, "matched", 2, 2, 2, 2, ["s", "x"]), (None, "matched", 1, 1, 0, 1, [])]
+    assert_same_rows(reports["right"], [*matched, (2, "left_only", 1, 0, 0, 0, []), (3, "right_only", 0, 1, 0, 0, [])])
+    sides = reports["codes"].select("code", "n_left", "n_right")
+    assert_same_rows(sides, [("p", 4, 1), ("P", 0, 1), (None, 2, 0), (None, 0, 1)])
+
+
+def test_reconciling_a_key_that_is_heavy_on_both_sides_builds_no_pair(spark):
+    side = spark.range(300_000).selectExpr("0 AS k", "id % 3 AS shared")
+    [row] = reconcile(side, [MergeStep("again", side, ["k"])])["again"].collect()
+    assert row.n_conflicts == 300_000 * 200_000
+
+
 def test_duplicates_treat_all_missing_values_and_both_zeros_alike(spark):
     rows = [(5, NAN, "a"), (3, None, "a"), (1, 0.0, "a"), (2, -0.0, "a"), (4, 0.0, "a ")]
     survivors = drop_duplicate_rows(table(spark, "k int, x double, s string", rows), "k")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,14 @@ from tidyloom.plans.clean_files import FileChoices, run_file_cleaning, write_cha
 from tidyloom.plans.cleaning import CleaningSpec, run_cleaning
 from tidyloom.plans.convert import convert_headerless
 from tidyloom.plans.deliveries import run_delivery
+from tidyloom.plans.handover import run_handover
 from tidyloom.plans.merging import run_merge
 from tidyloom.plans.prepare import STAGES, Preparation
 from tidyloom.plans.word_tables import run_annotation, run_word_counts
 from tidyloom.queries import all_queries
 from tidyloom.session import get_session, session_setting
 from tidyloom.sources.files import read_folder
-from tidyloom.sources.formats import write_parquet
+from tidyloom.sources.formats import write_csv, write_parquet
 from tidyloom.sources.tables import read_table
 
 
@@ -97,9 +98,16 @@ def _delivery(spark: SparkSession, options: argparse.Namespace) -> None:
     run_delivery(files, _language(spark, options), labelled, options.output, _file_choices(options), _rules(options))
 
 
+def _handover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Clean, annotate and merge a folder, and export every result as CSV of its own, with control totals."""
+    files, labelled, output = _delivered_files(spark, options), read_table(spark, options.labelled), options.output
+    totals = run_handover(files, _language(spark, options), labelled, output, _file_choices(options), _rules(options))
+    write_csv(totals, f"{output}/control_totals")
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one table and write it with its log and chart data."""
-    run_cleaning(spark, options.source, options.output, _spec(options))
+    run_cleaning(spark, options.source, options.output, replace(_spec(options), stage_charts=options.stage_charts))
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -156,11 +164,11 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog, clean_files = command("catalog", _catalog), command("clean-files", _clean_files)
     clean, prepare = command("clean", _clean), command("prepare", _prepare)
-    delivery = command("delivery", _delivery)
-    for options in (catalog, clean_files, delivery, clean, prepare):
+    deliveries = command("delivery", _delivery), command("handover", _handover)
+    for options in (catalog, clean_files, *deliveries, clean, prepare):
         options.add_argument("--id", help="the entity column")
         options.add_argument("--time", help="the time column")
-    for options in (catalog, clean_files, delivery):
+    for options in (catalog, clean_files, *deliveries):
         options.add_argument("--roles", type=Path, help="a JSON file that maps file names to their own [id, time]")
     for options in (clean, prepare):
         options.add_argument("--row-key", help="a unique column that orders rows of equal time")
@@ -168,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--period", type=int, help="rows per cycle, to find outliers among seasonal residuals")
         options.add_argument("--unit-range", action="store_true", help="bring all scaled numbers into [0, 1]")
         repeated(options, "--scale", "COLUMN=METHOD", _assignment, "override the automatic scaling")
-    for options in (clean_files, delivery, clean, prepare):
+    for options in (clean_files, *deliveries, clean, prepare):
         options.add_argument("--exclude", default="", help="columns to pass through, by name or position: 1,3,notes")
         options.add_argument("--keep", type=_names, default=[], help="columns never pruned as nearly unique or empty")
         options.add_argument("--drop-if-incomplete", type=_names, default=[], help="columns not to fill a second time")
@@ -178,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         for field in fields(Rules):
             flag = f"--{field.name.replace('_', '-')}"
             thresholds.add_argument(flag, type=type(field.default), default=field.default, metavar=str(field.default))
+    clean.add_argument("--stage-charts", action="store_true", help="also chart the columns inside stages 2, 4 and 5")
     repeated(prepare, "--merge", "PATH=KEYS", _named_list, "left-join a table, on all shared columns if KEYS is empty")
     prepare.add_argument("--stage", choices=STAGES, help="run only this stage")
     prepare.add_argument("--resume", action="store_true", help="continue after the last finished stage")
@@ -188,12 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     repeated(merge, "--keys", "FILE=COLUMNS", _named_list, "join on these instead of all shared columns")
     repeated(merge, "--columns", "FILE=COLUMNS", _named_list, "add these instead of all new columns")
 
-    for options in (command("words", _words), delivery):
+    for options in (command("words", _words), *deliveries):
         options.add_argument("--lexicon", required=True, help="a table of word, freq and pos, or a .txt file of those")
         options.add_argument("--stop-words", help="a file with one word per line")
         options.add_argument("--user-dictionary", help="a file of lines 'word [freq] [tag]'")
         purpose = "a table of body and polarity (1 or -1) to train the sentiment model on"
-        options.add_argument("--labelled", required=options is delivery, help=purpose)
+        options.add_argument("--labelled", required=options in deliveries, help=purpose)
 
     name_columns = command("name-columns", _name_columns)
     name_columns.add_argument("--columns", type=_names, required=True, help="the names of all fields in order")

@@ -6,7 +6,10 @@ import re
 import uuid
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_temporary|\.spark-staging-.*|.+=.*")
@@ -22,7 +25,31 @@ class Entry(NamedTuple):
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name although it is none of Spark's own markers."""
-    return name.startswith(("_", ".")) and not _SPARK_MARKER.fullmatch(name)
+    return is_passed_over(name) and not _SPARK_MARKER.fullmatch(name)
+
+
+def is_passed_over(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def for_tasks(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a ``qualified`` path, and the path within it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    system, inner = for_tasks(path)
+    return system.open_input_file(inner)
+
+
+def tasks_can_open(spark: SparkSession, path: str) -> bool:
+    """Whether Python tasks can read this store themselves. Some can only be opened by Spark's own readers."""
+    try:
+        system, inner = for_tasks(qualified(spark, path))
+        system.get_file_info(inner)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -41,6 +68,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``full_uri`` without escapes."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names in a folder with few entries; none if the folder is absent."""
     system, location = _resolve(spark, path)
@@ -49,9 +82,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def as_pattern(spark: SparkSession, path: str) -> str:
     """Spark reads every path as a glob pattern. One that exists as written is escaped, so that it means itself."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path) if exists(spark, path) else path
+    return _escaped(path) if exists(spark, path) else path
 
 
 def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
@@ -64,10 +101,26 @@ def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
     return [entry(status) for status in system.globStatus(location) or () if status.isFile()]
 
 
+def partition_folders(spark: SparkSession, pattern: str, depth: int = 1) -> list[tuple[int, str]]:
+    """The depth and the pattern of every ``name=value`` folder below what a pattern matches."""
+    system, location = _resolve(spark, deeper := f"{pattern.rstrip('/')}/*=*")
+    found = [one.getPath().toString() for one in system.globStatus(location) or () if one.isDirectory()]
+    return [(depth, _escaped(path)) for path in found] + (partition_folders(spark, deeper, depth + 1) if found else [])
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[tuple[list[str], Entry]]:
+    """The files that Spark would read under a pattern but for their names, each after its partition folders."""
+    folder, _, name = pattern.rstrip("/").rpartition("/")
+    searches = [(0, f"{folder or '.'}/[_.]{name}" if name.startswith("*") else pattern)]
+    searches += [(depth, f"{below}/[_.]*") for depth, below in [(0, pattern), *partition_folders(spark, pattern)]]
+    found = [(depth, one) for depth, search in searches for one in matching_files(spark, search) if is_hidden(one.name)]
+    return [(one.path.split("/")[-1 - depth : -1], one) for depth, one in found]
+
+
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of the files without content that match a pattern or lie in a folder that does, Spark's markers aside."""
+    """Paths of the files without content that match a pattern or lie in a table that does, Spark's markers aside."""
     found = []
-    for search in (pattern, f"{pattern}/*"):
+    for search in (pattern, f"{pattern}/*", *[f"{below}/*" for _, below in partition_folders(spark, pattern)]):
         system, location = _resolve(spark, search)
         found += [one.getPath() for one in system.globStatus(location) or () if not one.getLen() and one.isFile()]
     return [path.toString() for path in found if not _SPARK_MARKER.fullmatch(path.getName())]

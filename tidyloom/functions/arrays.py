@@ -83,21 +83,32 @@ def commonest(texts: Column | str) -> Column:
     return F.aggregate(F.sort_array(F.array_compact(texts)), start, advance)["best"]
 
 
-def interpolate_array(values: Column, entities: Column) -> Column:
-    """Fill nulls linearly by position. ``entities`` labels each element; one label's elements are adjacent."""
+def interpolate_array(
+    values: Column, entities: Column, before: Column | None = None, after: Column | None = None
+) -> Column:
+    """Fill nulls linearly by position. ``entities`` labels each element; one label's elements are adjacent.
+
+    If the array is a stretch of something longer, ``before`` and ``after`` are the nearest known elements beyond its
+    ends: structs of a ``value``, its ``label`` and its place ``at``, counted from the array's start.
+    """
 
     def fill(table: Column) -> Column:
         numbers, labels = table["numbers"], table["labels"]
         known = F.array_compact(F.transform(numbers, lambda value, at: F.when(value.isNotNull(), at)))
 
-        def neighbour(of: Column, at: Column) -> dict[str, Column]:
-            return {"at": at, "value": F.when(F.get(labels, at).eqNullSafe(F.get(labels, of)), F.get(numbers, at))}
+        def neighbour(of: Column, at: Column, beyond: Column | None) -> dict[str, Column]:
+            point = {"at": at, "value": F.get(numbers, at), "label": F.get(labels, at)}
+            if beyond is not None:
+                is_inside = point["value"].isNotNull()
+                point = {name: F.when(is_inside, own).otherwise(beyond[name]) for name, own in point.items()}
+            return {"at": point["at"], "value": F.when(point["label"].eqNullSafe(F.get(labels, of)), point["value"])}
 
         def stretch(start: Column, end: Column) -> Column:
-            return F.transform(
-                F.sequence(start + 1, end),
-                lambda at: F.coalesce(F.get(numbers, at), interpolated(at, neighbour(at, start), neighbour(at, end))),
-            )
+            def value(at: Column) -> Column:
+                line = interpolated(at, neighbour(at, start, before), neighbour(at, end, after))
+                return F.coalesce(F.get(numbers, at), line)
+
+            return F.transform(F.sequence(start + 1, end), value)
 
         starts, ends = F.concat(F.array(F.lit(-1)), known), F.concat(known, F.array(F.size(numbers)))
         return F.slice(F.flatten(F.zip_with(starts, ends, stretch)), 1, F.size(numbers))

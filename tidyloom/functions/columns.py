@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import wraps
 from itertools import chain, count
 
@@ -21,6 +21,9 @@ _TAKEN_NAMES = frozenset(
     skewness statistic p_value is_normal method center divisor exponent moments detector slack origin width""".split()
 )
 
+# In a text column's metadata: it holds numbers whose spelling matters, such as 000001. Merges compare them by value.
+SPELT_NUMBER = "spelt_number"
+
 # Options for Spark's text formats, whose defaults stop at milliseconds.
 MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -67,6 +70,10 @@ def per_slot_sql(values: Iterable[float | None]) -> str:
     return f"array({', '.join(items)})[slot]"
 
 
+def named_struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def string_array(values: Iterable[str]) -> Column:
     return F.array(*[F.lit(value) for value in values]).cast("array<string>")
 
@@ -116,6 +123,18 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(chosen.values())
 
 
+def unique_header(names: Sequence[str]) -> list[str]:
+    """An empty name becomes "Unnamed: i" after its place from 0, and a repeat gets the first free of ".1", ".2", ..."""
+    names = [name or f"Unnamed: {at}" for at, name in enumerate(names)]
+    taken, chosen = set(names), {}
+    for name in names:
+        if name in chosen:
+            name = next(option for number in count(1) if (option := f"{name}.{number}") not in taken)
+        taken.add(name)
+        chosen[name] = None
+    return list(chosen)
+
+
 def any_group_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let an operator of ``df`` and ``by`` group by columns whose names it also uses, such as "value" or "method".
 

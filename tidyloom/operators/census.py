@@ -73,6 +73,13 @@ def _value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return counts, [holders[field.dataType] for field in fields]
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``n_rows`` that hold each known ``value``, as text, per ``column_name``."""
+    counts, holders = _value_counts(df, columns)
+    value = F.coalesce(*[F.col(holder).cast("string") for holder in dict.fromkeys(holders)]).alias("value")
+    return counts.select(slot_name(columns), value, F.col("_n").alias("n_rows")).where("value IS NOT NULL")
+
+
 def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with each column's commonest known value, the smallest on a tie."""
     counts, holders = _value_counts(df, columns, by)

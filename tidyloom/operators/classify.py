@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tidyloom.functions.columns import known_sql, quoted, trim_space
 from tidyloom.functions.files import comparable, extension, media_kind
 from tidyloom.functions.rules import UNDECIDED, table_shape
-from tidyloom.runtime import local_table
-from tidyloom.sources.files import decode_tables
+from tidyloom.operators.joins import lookup
+from tidyloom.runtime import local_table, materialize
+from tidyloom.sources.files import decode_splits, decode_tables
+from tidyloom.sources.splits import attach_to_parts, by_size
 
 STRUCTURED, UNSTRUCTURED = "structure_data", "unstructured_data"
 
 
 def classify_by_name(files: DataFrame) -> DataFrame:
     """Add ``extension``, ``size_bytes`` and the media ``kind`` to a file table."""
-    named = files.withColumns({"extension": extension("file_name"), "size_bytes": F.length("file_bytes").cast("long")})
+    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
+    named = files.withColumns({"extension": extension("file_name"), "size_bytes": size.cast("long")})
     return named.withColumn("kind", media_kind(F.col("extension")))
 
 
@@ -57,43 +60,80 @@ def _declared_roles() -> dict[str, Column]:
     return {"id": declared_role("id_col"), "time": declared_role("time_col")}
 
 
-def _decode_with_roles(files: DataFrame, only: Column | None = None) -> DataFrame:
-    roles = _declared_roles()
-    places = {f"{role}_at": F.array_position("names", name).cast("int") - 1 for role, name in roles.items()}
-    return decode_tables(files, only=only).withColumns(places)
+def _with_role_places(tables: DataFrame) -> DataFrame:
+    roles = _declared_roles().items()
+    return tables.withColumns({f"{role}_at": F.array_position("names", name).cast("int") - 1 for role, name in roles})
 
 
-def decode_catalogued(files: DataFrame) -> DataFrame:
-    """As ``classify_files`` for structured files whose ``kind`` is already known."""
-    return _decode_with_roles(files).withColumn("shape", F.regexp_replace("kind", "_data$", ""))
+def _role_values(role: str, as_numbers: Column) -> Column:
+    return F.transform("rows", lambda row: comparable(F.get(row, F.col(f"{role}_at")), as_numbers))
 
 
-def classify_files(files: DataFrame) -> DataFrame:
-    """Decode a file table and add each file's ``family``, ``kind`` and ``problem``.
+def _is_numeric(role: str) -> Column:
+    return F.get("numeric", F.col(f"{role}_at"))
+
+
+def _counts_over_splits(parts: DataFrame) -> DataFrame:
+    """Each file's ``error``, role places, and whether its roles have none, one or many values, as 0, 1 or 2.
+
+    For that, a split need only tell its least and greatest value. It tells them as text and as numbers, because any
+    other split may hold the cell that makes the column text.
+    """
+
+    def none_one_or_many(values: Column) -> Column:
+        return F.coalesce((F.min(F.array_min(values)) < F.max(F.array_max(values))).cast("int") + 1, F.lit(0))
+
+    def count(role: str) -> Column:
+        numbers, texts = (none_one_or_many(_role_values(role, flag)) for flag in (_is_numeric(role), F.lit(False)))
+        return F.when(F.every(_is_numeric(role)), numbers).otherwise(texts).alias(f"n_{role}s")
+
+    first_error = F.min_by("error", F.when(F.isnotnull("error"), F.col("part"))).alias("error")
+    places = F.expr("struct(max(part) + 1 AS n_parts, max(id_at) AS id_at, max(time_at) AS time_at) AS places")
+    counts = parts.groupBy("file_id").agg(first_error, places, *map(count, _declared_roles()))
+    return counts.select("*", "places.*").drop("places")
+
+
+def as_catalogued(tables: DataFrame) -> DataFrame:
+    """As ``classify_tables`` for decoded structured files or their splits, whose ``kind`` is already known."""
+    return _with_role_places(tables).withColumn("shape", F.regexp_replace("kind", "_data$", ""))
+
+
+def classify_tables(tables: DataFrame) -> DataFrame:
+    """Add each file's ``family``, ``kind`` and ``problem`` to decoded files, or to every ``part`` of large ones.
 
     A readable table whose declared roles all exist is structured: it gets a ``shape``, and ``id_at`` and
     ``time_at`` index its role columns. Any other file is unstructured and has its media kind.
     """
-    return _with_classes(_decode_with_roles(files))
+    placed = _with_role_places(tables)
+    if "part" in tables.columns:
+        counts = _counts_over_splits(placed).select("file_id", "n_parts", "n_ids", "n_times")
+        return _with_classes(attach_to_parts(placed, counts))
+    values = {role: F.array_compact(_role_values(role, _is_numeric(role))) for role in _declared_roles()}
+    return _with_classes(placed.withColumns({f"n_{role}s": F.size(F.array_distinct(values[role])) for role in values}))
 
 
-def catalog_files(files: DataFrame) -> DataFrame:
-    """Add ``problem``, ``family`` and ``kind`` alone, for which only the role columns' cells are kept and typed."""
-    tables = _decode_with_roles(files, F.array(*_declared_roles().values()))
-    return _with_classes(tables).select(*quoted(files.columns), "problem", "family", "kind")
+def classify_files(files: DataFrame) -> DataFrame:
+    """Decode files that hold their bytes, and classify them."""
+    return classify_tables(decode_tables(files))
 
 
-def _with_classes(tables: DataFrame) -> DataFrame:
-    roles = _declared_roles()
+def catalog_files(files: DataFrame) -> DataFrame:
+    """Add ``problem``, ``family`` and ``kind`` to files of any size. Only the roles' cells are kept and typed."""
+    (small, large), roles = by_size(files), F.array(*_declared_roles().values())
+    columns = [*quoted(files.columns), "problem", "family", "kind"]
+    catalog = classify_tables(decode_tables(small, only=roles)).select(*columns)
+    if large is None:
+        return catalog
+    counts = materialize(_counts_over_splits(_with_role_places(decode_splits(large, only=roles))), "roles")
+    return catalog.union(_with_classes(lookup(large, counts, ["file_id"])).select(*columns))
 
-    def n_distinct(at: Column) -> Column:
-        cells = F.transform("rows", lambda row: comparable(F.get(row, at), F.get("numeric", at)))
-        return F.when(at.isNotNull(), F.size(F.array_distinct(F.array_compact(cells))))
 
-    lowest_place = F.least("id_at", "time_at")
-    shape = F.when(lowest_place >= 0, table_shape(n_distinct(F.col("id_at")), n_distinct(F.col("time_at"))))
+def _with_classes(tables: DataFrame) -> DataFrame:
+    roles, lowest_place = _declared_roles(), F.least("id_at", "time_at")
+    counts = [F.when(F.isnotnull(f"{role}_at"), F.col(f"n_{role}s")) for role in roles]
     unknown = F.concat_ws(", ", *[F.when(F.col(f"{role}_at") < 0, name) for role, name in roles.items()])
-    return tables.withColumn("shape", shape).withColumns(
+    shape = F.when(F.isnull("error") & (lowest_place >= 0), table_shape(*counts))
+    return tables.withColumn("shape", shape).drop("n_ids", "n_times").withColumns(
         {
             "family": F.when(F.isnull("shape"), UNSTRUCTURED).otherwise(STRUCTURED),
             "kind": F.coalesce(F.concat("shape", F.lit("_data")), media_kind(extension("file_name"))),

@@ -25,8 +25,8 @@ from tidyloom.operators.column_summary import Binned, with_gaps_filled
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
-from tidyloom.operators.series import Chunks, Series
-from tidyloom.runtime import concurrently, materialize_observing
+from tidyloom.operators.series import LAYOUT, Chunks, Series, has_gap
+from tidyloom.runtime import concurrently, materialize, materialize_observing, release
 
 
 def fit_fill_values(
@@ -116,11 +116,12 @@ class Filler:
         return self._chunks
 
     def fill(
-        self, df: DataFrame, gaps: Mapping[str, int], binned: Binned | None = None
+        self, df: DataFrame, gaps: Mapping[str, int], binned: Binned | None = None, *, keep_layout: bool = False
     ) -> tuple[Logged, dict[str, int]]:
         """Fill the columns in ``gaps``, which counts their missing cells. Also returns the gaps that remain.
 
-        For numbers, any count above that of the gaps left by the previous call will do.
+        For numbers, any count above that of the gaps left by the previous call will do. With ``keep_layout``, a table
+        that had to be sorted gains helper columns that spare the next call its sort.
         """
         numbers = numeric_columns(df, gaps)
         categories, dates = categorical_columns(df, gaps), temporal_columns(df, gaps)
@@ -142,7 +143,10 @@ class Filler:
         unchanged = {name: counts for name, counts in (binned or {}).items() if name not in gaps or name in constants}
         self.binned = with_gaps_filled(unchanged, constants)
         if by_order:
-            table, counted = _fill_in_order(table, by_order, chunks)
+            if set(LAYOUT) <= set(df.columns) and set(by_order) <= set(numbers):
+                table, counted = _refill_in_place(table, by_order, chunks)
+            else:
+                table, counted = _fill_in_order(table, by_order, chunks, keep_layout)
             left |= counted
         self._gaps_left = {name: n for name, n in left.items() if n}
 
@@ -161,8 +165,22 @@ class Filler:
         return Logged(table, dropped + filled + unresolved)
 
 
-def _fill_in_order(df: DataFrame, columns: Sequence[str], chunks: Chunks) -> tuple[DataFrame, dict[str, int]]:
-    """Store the result, so that later passes need not sort again, and count its gaps on the way."""
-    filled = chunks.fill(df, interpolate=numeric_columns(df, columns), carry_forward=temporal_columns(df, columns))
-    counts = [F.count_if(column(name).isNull()).alias(name) for name in columns]
-    return materialize_observing(filled, "filled", *counts)
+def _stored_with_gaps(df: DataFrame, label: str, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Store a result, so that later passes need not sort again, and count its gaps on the way."""
+    return materialize_observing(df, label, *[F.count_if(column(name).isNull()).alias(name) for name in columns])
+
+
+def _fill_in_order(
+    df: DataFrame, columns: Sequence[str], chunks: Chunks, keep_layout: bool
+) -> tuple[DataFrame, dict[str, int]]:
+    numbers, dates = numeric_columns(df, columns), temporal_columns(df, columns)
+    filled = chunks.fill(df, interpolate=numbers, carry_forward=dates, keep_layout=keep_layout)
+    return _stored_with_gaps(filled, "filled", columns)
+
+
+def _refill_in_place(df: DataFrame, columns: Sequence[str], chunks: Chunks) -> tuple[DataFrame, dict[str, int]]:
+    """Complete rows stay where they are. Only those with a gap are shuffled and stored anew."""
+    sparse = materialize(chunks.around_gaps(df, columns), "gaps")
+    refilled, left = _stored_with_gaps(chunks.refill(sparse, columns), "refilled", columns)
+    release(sparse)
+    return df.where(~has_gap(columns)).unionByName(refilled), left

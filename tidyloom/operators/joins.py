@@ -34,6 +34,22 @@ def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return left_join(left, right, keys, right_may_be_skewed=False)
 
 
+def with_group_totals(df: DataFrame, keys: Sequence[str], spread_by: str, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each key's rows to all of them, as a window would, without gathering a key in one task.
+
+    Rows are salted by the column ``spread_by``. The aggregation also notes which salts a key has, and its result is
+    copied for just those, so nothing has to be sampled or known about the keys beforehand.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(column(spread_by)), _most_pieces(df)))
+    totals = salted.groupBy(*quoted(keys)).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    return join_on(salted, totals.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def _most_pieces(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, right_may_be_skewed: bool = True
 ) -> DataFrame:
@@ -75,8 +91,6 @@ def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
 
 def _heavy_keys(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame | None:
     """Keys that need several pieces, judged from a sample and fixed in the plan so both sides agree."""
-    spark = df.sparkSession
-    most_pieces = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     needed = F.ceil(F.col("_sampled") / (_SAMPLE_RATE * ROWS_PER_PIECE))
     sample = df.select(*quoted(keys)).sample(fraction=_SAMPLE_RATE, seed=0)
     heavy = (
@@ -85,7 +99,7 @@ def _heavy_keys(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame | No
         .where(needed > 1)
         .orderBy(F.desc("_sampled"))
         .limit(_MAX_SALTED_KEYS)
-        .select(*quoted(keys), F.least(needed, F.lit(most_pieces)).cast("int").alias(name))
+        .select(*quoted(keys), F.least(needed, F.lit(_most_pieces(df))).cast("int").alias(name))
     )
     rows = heavy.toArrow()
-    return spark.createDataFrame(rows, heavy.schema) if rows.num_rows else None
+    return df.sparkSession.createDataFrame(rows, heavy.schema) if rows.num_rows else None

@@ -1,12 +1,13 @@
 """Combining tables: chains of left joins, stacking, and attaching per-key summaries.
 
 Missing keys match each other, repeated keys multiply rows, and NaN becomes null. Names match exactly; of columns
-whose names differ only in case, the later ones get a numbered ending.
+whose names differ only in case, the later ones get a numbered ending. A key that was read with its leading zeros
+matches by value, and keeps its spelling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyloom.functions.columns import column, distinct_names, nan_to_null, quoted
+from tidyloom.functions.columns import SPELT_NUMBER, column, distinct_names, nan_to_null, quoted
+from tidyloom.functions.files import comparable
 from tidyloom.operators.joins import left_join, lookup
 from tidyloom.runtime import concurrently, local_table
 
@@ -31,6 +33,7 @@ class MergeStep:
         columns: the new columns to add; all of them if None. Shared columns keep their left values.
         match_missing: whether missing keys match each other.
         status: set by ``resolve_steps``: "merged", or why the table is skipped.
+        overruled: set by ``resolve_steps``: the shared columns besides the keys, whose values the merge passes over.
     """
 
     name: str
@@ -39,6 +42,7 @@ class MergeStep:
     columns: Sequence[str] | None = None
     match_missing: bool = True
     status: str | None = None
+    overruled: Sequence[str] = ()
 
 
 def merge_status(left: Mapping[str, object], right: Mapping[str, object], keys: Sequence[str]) -> tuple[str, list[str]]:
@@ -51,13 +55,31 @@ def merge_status(left: Mapping[str, object], right: Mapping[str, object], keys:
     return (TYPE_CLASH, []) if any(left[key] != right[key] for key in usable) else (MERGED, usable)
 
 
-def _type_families(df: DataFrame) -> dict[str, str]:
-    def family(kind: T.DataType) -> str:
-        if isinstance(kind, T.NumericType):
+def _is_spelt_number(field: T.StructField) -> bool:
+    return SPELT_NUMBER in field.metadata and isinstance(field.dataType, T.StringType)
+
+
+def type_families(df: DataFrame) -> dict[str, str]:
+    """By column, a name that types share if their values can be compared."""
+
+    def family(field: T.StructField) -> str:
+        kind = field.dataType
+        if isinstance(kind, T.NumericType) or _is_spelt_number(field):
             return "number"
         return "time" if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)) else kind.simpleString()
 
-    return {field.name: family(field.dataType) for field in df.schema}
+    return {field.name: family(field) for field in df.schema}
+
+
+def _spelt_numbers(base: DataFrame, steps: Sequence[MergeStep]) -> set[str]:
+    tables = [base, *[step.table for step in steps]]
+    return {field.name for table in tables for field in table.schema if _is_spelt_number(field)}
+
+
+def _by_value(df: DataFrame, names: Collection[str]) -> dict[str, Column]:
+    """For the numbers among ``names``, a text that is equal for equal values, however they are typed or spelt."""
+    numbers = [name for name, family in type_families(df).items() if name in names and family == "number"]
+    return {name: comparable(column(name).cast("string"), F.lit(True)) for name in numbers}
 
 
 def _spelt_apart(tables: Sequence[DataFrame]) -> tuple[list[DataFrame], dict[str, str]]:
@@ -68,43 +90,59 @@ def _spelt_apart(tables: Sequence[DataFrame]) -> tuple[list[DataFrame], dict[str
 
 
 def _prepared(base: DataFrame, steps: Sequence[MergeStep]) -> tuple[DataFrame, list[MergeStep]]:
-    resolved = resolve_steps(base, steps)
-    used = [step.table.select(*quoted([*step.keys, *step.columns])) for step in resolved]
+    resolved, lists = resolve_steps(base, steps), ("keys", "columns", "overruled")
+    used = [step.table.select(*quoted([*step.keys, *step.columns, *step.overruled])) for step in resolved]
     (base, *tables), names = _spelt_apart([base, *used])
-    return base, [
-        replace(step, table=table, keys=[*map(names.get, step.keys)], columns=[*map(names.get, step.columns)])
+    return nan_to_null(base), [
+        replace(step, table=nan_to_null(table), **{part: [*map(names.get, getattr(step, part))] for part in lists})
         for step, table in zip(resolved, tables)
     ]
 
 
+def compared_by_value(base: DataFrame, steps: Sequence[MergeStep]) -> tuple[DataFrame, list[MergeStep]]:
+    """The base and the resolved steps for reports, in which equal values must be equal whatever their spelling."""
+    base, resolved = _prepared(base, steps)
+    spelt = _spelt_numbers(base, resolved)
+
+    def plain(table: DataFrame) -> DataFrame:
+        return table.withColumns(_by_value(table, spelt))
+
+    return plain(base), [replace(step, table=plain(step.table)) for step in resolved]
+
+
 def resolve_steps(base: DataFrame, steps: Sequence[MergeStep]) -> list[MergeStep]:
     """Settle each step's status, keys and added columns from the schemas alone.
 
     A step may join on a column that an earlier step added.
     """
-    have, resolved = _type_families(base), []
+    have, resolved = type_families(base), []
     for step in steps:
-        offered = _type_families(step.table)
+        offered = type_families(step.table)
         status, keys = merge_status(have, offered, list(offered) if step.keys is None else step.keys)
         wanted = dict.fromkeys(offered if step.columns is None else step.columns) if keys else {}
         added = [name for name in wanted if name in offered and name not in have]
+        overruled = [name for name in offered if keys and name in have and name not in keys]
         have.update({name: offered[name] for name in added})
-        resolved.append(replace(step, keys=keys, columns=added, status=step.status or status))
+        resolved.append(replace(step, keys=keys, columns=added, status=step.status or status, overruled=overruled))
     return resolved
 
 
-def _right_side(step: MergeStep) -> DataFrame:
-    right = nan_to_null(step.table)
+def matchable(right: DataFrame, step: MergeStep) -> DataFrame:
+    """The rows and columns of a resolved step's right side that can reach the result."""
+    right = right.drop(*step.overruled)
     return right if step.match_missing else right.dropna(subset=quoted(step.keys))
 
 
 def merge_chain(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
     """Left-join the tables onto ``base`` in order, skipping those that cannot be merged."""
-    base, resolved = _prepared(base, steps)
-    merged = nan_to_null(base)
-    for step in resolved:
-        if step.status == MERGED:
-            merged = left_join(merged, _right_side(step), step.keys)
+    merged, resolved = _prepared(base, steps)
+    spelt = _spelt_numbers(merged, resolved)
+    for step in (step for step in resolved if step.status == MERGED):
+        values = _by_value(step.table, spelt.intersection(step.keys))
+        stand_ins = {f"_key_{at}": value for at, value in enumerate(values.values())}
+        right = matchable(step.table, step).withColumns(stand_ins).drop(*values)
+        keys = [*stand_ins, *[key for key in step.keys if key not in values]]
+        merged = left_join(merged.withColumns(stand_ins), right, keys).drop(*stand_ins)
     return merged
 
 
@@ -124,18 +162,18 @@ def merge_statistics(base: DataFrame, steps: Sequence[MergeStep]) -> DataFrame:
     Each side is reduced to row counts per key and the counts are multiplied, so the cost does not grow
     with the fan-out. Steps that add no column, skipped ones too, have one row without ``column_name``.
     """
-    base, resolved = _prepared(base, steps)
+    base, resolved = compared_by_value(base, steps)
 
     def counted(df: DataFrame, from_step: int, *aggregates: Column) -> DataFrame:
         needed = {key for step in resolved[from_step:] for key in step.keys}
         return df.groupBy(*quoted(name for name in df.columns if name in needed)).agg(*aggregates)
 
-    running = counted(nan_to_null(base), 0, F.count("*").alias("_rows"))
+    running = counted(base, 0, F.count("*").alias("_rows"))
     totals = {-1: base.agg(F.count("*"))}
     for at, step in enumerate(resolved):
         if step.status == MERGED:
             known = [F.count(column(name)).alias(f"_known_{slot}") for slot, name in enumerate(step.columns)]
-            partners = counted(_right_side(step), at, F.count("*").alias("_partners"), *known)
+            partners = counted(matchable(step.table, step), at, F.count("*").alias("_partners"), *known)
             joined = left_join(running, partners, step.keys)
             rows = F.expr("sum(_rows * coalesce(_partners, 1)) AS _rows")
             totals[at] = joined.agg(rows, *[F.expr(f"sum(_rows * _known_{slot})") for slot in range(len(known))])

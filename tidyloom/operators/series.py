@@ -3,14 +3,19 @@
 A window per entity would put a long series into one task. Long series are cut into chunks at sampled
 points of their order instead. Windows run within chunks, and a summary with one row per chunk carries
 row counts and the nearest known values across the cuts. The cuts affect only speed, never the result.
+
+A filled table may keep each row's chunk and place. Gaps that open in it later are then closed from the rows beside
+them alone, without sorting the table again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +34,8 @@ MAX_BROADCAST_CELLS = 1_000_000
 # Below this many rows per chunk, more chunks cost more in scheduling than they gain in parallelism.
 _WORTHWHILE_ROWS = 50_000
 _SAMPLES_PER_CHUNK = 16
+# The names under which a filled table keeps each row's chunk, and its place in that.
+LAYOUT = {"_series_chunk": "_chunk", "_series_at": "_at"}
 
 
 @dataclass(frozen=True)
@@ -80,6 +87,18 @@ def _last_before(point: str, window: WindowSpec) -> Column:
     return F.expr(f"last({point}, true)").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def has_gap(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{number_sql(name)} IS NULL" for name in columns))
+
+
+def _beside_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The complete rows, but for those that are seen to lie between two complete ones of their own chunk."""
+    for batch in filter(len, batches):
+        run, at, is_complete = (batch[name].to_numpy(False) for name in ("_run", "_series_at", "_is_complete"))
+        joins_next = (run[1:] == run[:-1]) & (np.diff(at) == 1) & is_complete[1:] & is_complete[:-1]
+        yield batch.filter(is_complete & ~(np.r_[False, joins_next] & np.r_[joins_next, False]))
+
+
 @dataclass(frozen=True, eq=False)
 class Chunks:
     """Series with their ``cuts``, a sorted array of keys, and the hash of each cut's entity."""
@@ -109,6 +128,7 @@ class Chunks:
         interpolate: Sequence[str] = (),
         carry_forward: Sequence[str] = (),
         position: str | None = None,
+        keep_layout: bool = False,
     ) -> DataFrame:
         """Fill gaps along each series, all columns in one sort.
 
@@ -116,16 +136,49 @@ class Chunks:
             interpolate: numeric columns to fill linearly by row position; both ends take the nearest value.
             carry_forward: columns whose gaps take the last known value; leading gaps stay.
             position: a name under which to add each row's place in its series, from 0.
+            keep_layout: whether to add the columns of ``LAYOUT``, for a later ``refill``.
+        """
+        order = [F.expr(known_sql(df.schema[name])).asc_nulls_last() for name in self.series.order]
+        window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy(*order)
+        numbered = self.assign(df).withColumn("_at", F.row_number().over(window).cast("long") - 1)
+        if keep_layout:
+            numbered = numbered.withColumns({kept: F.col(own) for kept, own in LAYOUT.items()})
+        return self._fill(numbered, window, interpolate, carry_forward, position)
+
+    def around_gaps(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Of a table with its ``LAYOUT``: the rows with a gap in ``columns``, and what ``refill`` needs of the others.
+
+        Those are the rows beside a gap and at the ends of a chunk. One pass without a shuffle picks them out. It finds
+        few as long as the table lies as it was stored; in any other order it keeps more rows, and loses none.
         """
+        narrow = df.select(
+            *quoted([*self.series.entity, *LAYOUT, *columns]),
+            F.expr(f"xxhash64({self.series.entity_sql()}, _series_chunk) AS _run"),
+            (~has_gap(columns)).alias("_is_complete"),
+        )
+        neighbours = narrow.mapInArrow(_beside_gaps, narrow.schema).drop("_run")
+        return df.where(has_gap(columns)).unionByName(neighbours, allowMissingColumns=True)
+
+    def refill(self, sparse: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The incomplete rows of ``around_gaps``, interpolated exactly as ``fill`` would on the whole table."""
+        window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy("_at")
+        numbered = sparse.withColumns({own: F.col(kept) for kept, own in LAYOUT.items()})
+        return self._fill(numbered, window, columns).where("_is_complete IS NULL").drop("_is_complete")
+
+    def _fill(
+        self,
+        numbered: DataFrame,
+        window: WindowSpec,
+        interpolate: Sequence[str],
+        carry_forward: Sequence[str] = (),
+        position: str | None = None,
+    ) -> DataFrame:
         values = {name: number_sql(name) for name in interpolate}
-        values.update({name: known_sql(df.schema[name]) for name in carry_forward})
+        values.update({name: known_sql(numbered.schema[name]) for name in carry_forward})
         points = [f"if({value} IS NULL, NULL, struct(_at AS at, {value} AS value))" for value in values.values()]
         before = {f"_before_{slot}": point for slot, point in enumerate(points)}
         after = {f"_after_{slot}": point for slot, point in enumerate(points[: len(interpolate)])}
 
-        order = [F.expr(known_sql(df.schema[name])).asc_nulls_last() for name in self.series.order]
-        window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy(*order)
-        numbered = self.assign(df).withColumn("_at", F.row_number().over(window).cast("long") - 1)
         # A frame that runs to the end of the chunk would take quadratic time; lead does not.
         rows = numbered.withColumns(
             {name: _last_before(point, window) for name, point in before.items()}
@@ -137,7 +190,7 @@ class Chunks:
             nearest = {name: F.coalesce(name, f"_far{name}") for name in nearest}
             place = F.expr("_at + coalesce(_offset, 0)")
 
-        results = {name: column(name) for name in df.columns}
+        results = {name: column(name) for name in numbered.drop("_chunk", "_at").columns}
         for slot, (name, value) in enumerate(values.items()):
             earlier, later = nearest[f"_before_{slot}"], nearest.get(f"_after_{slot}")
             filling = earlier["value"] if later is None else interpolated(F.col("_at"), earlier, later)
@@ -172,7 +225,7 @@ class Chunks:
         entity = quoted(self.series.entity)
         edges = [
             f"max(xxhash64({self.series.entity_sql()})) AS _series",
-            "count(*) AS _size",
+            "max(_at) + 1 AS _size",
             *[f"max({point}) AS {name}" for name, point in before.items()],
             *[f"min({point}) AS {name}" for name, point in after.items()],
         ]

@@ -8,8 +8,8 @@
 6. Drop nearly unique and nearly empty columns.
 
 No stage removes a row. Statistics take a few column-pruned scans per stage, each for dozens of columns at
-once, and counts are handed on wherever a stage only adds a constant. Rows are only shuffled where they must be
-put in order.
+once, and counts are handed on wherever a stage only adds a constant. Rows are shuffled at most once, to put
+them in order; stage 5 then moves only the rows with a blanked cell and their neighbours.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from tidyloom.operators.log import Decision, Logged, log_table
 from tidyloom.operators.prune import assess_gaps, drop_gappy_columns, drop_redundant_columns
 from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
 from tidyloom.operators.series import Series
-from tidyloom.runtime import concurrently, is_stored, local_table, materialize, materialize_observing, pin, release
+from tidyloom.plans.stage_charts import Snapshot, write_stage_charts
+from tidyloom.runtime import concurrently, local_table, materialize, materialize_observing, pin
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
@@ -59,6 +60,7 @@ class CleaningSpec:
         unit_range: whether stage 3 finally brings every number into [0, 1].
         drop_if_incomplete: columns that stage 5 drops instead of filling again.
         mark_column: a name under which to add whether the isolation forest flagged the row.
+        stage_charts: whether the job also writes the distributions inside stages 2, 4 and 5, at a few scans each.
     """
 
     id_column: str | None = None
@@ -73,6 +75,7 @@ class CleaningSpec:
     unit_range: bool = False
     drop_if_incomplete: Sequence[str] = ()
     mark_column: str | None = None
+    stage_charts: bool = False
     rules: Rules = DEFAULT_RULES
 
     @property
@@ -84,7 +87,8 @@ class CleaningSpec:
 class Cleaned:
     """A cleaned table, its log, the input's missing rates, the scaled columns, the outliers and any cycles.
 
-    ``binned`` holds those measures whose final values were counted on the way.
+    ``binned`` holds those measures whose final values were counted on the way. ``snapshots`` show the table after each
+    filling, and as stage 4 found it.
     """
 
     table: DataFrame
@@ -94,6 +98,7 @@ class Cleaned:
     flagged_cells: DataFrame
     components: DataFrame | None = None
     binned: Binned = field(default_factory=dict)
+    snapshots: Sequence[Snapshot] = ()
 
 
 def table_shape_of(df: DataFrame, spec: CleaningSpec) -> str:
@@ -115,9 +120,12 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     row_key = spec.row_key or _ROW_KEY
     table = df if spec.row_key else materialize(df.withColumn(row_key, F.monotonically_increasing_id()))
     log: list[Decision] = []
+    snapshots: list[Snapshot] = []
 
     def finish(stage: int, result: Logged) -> DataFrame:
         log.extend(decision._replace(stage=stage) for decision in result.log)
+        if imputed := [decision.column_name for decision in result.log if decision.action == "impute"]:
+            snapshots.append(Snapshot(stage, result.table, imputed))
         return result.table
 
     def remaining() -> list[str]:
@@ -137,12 +145,13 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     order = [spec.time_column, row_key] if in_time_order else [row_key]
     filler = Filler(Series(order, [spec.id_column] if shape == PANEL else []), judged[0].n_rows, in_time_order, rules)
     gaps = {row.column_name: row.n_missing for row in judged if row.decision == "fill"}
-    filled, gaps = filler.fill(table, gaps, binned)
+    filled, gaps = filler.fill(table, gaps, binned, keep_layout=in_time_order)
     table = finish(2, filled)
 
     scalings = fit_scalings(table, numbers, spec.scalings or "auto", rules=rules, binned=filler.binned)
     table = finish(3, scale_auto(table, numbers, unit_range=spec.unit_range, fitted=scalings))
 
+    snapshots.append(Snapshot(4, table, numbers))
     stats = describe_scaled(table, scalings, unit_range=spec.unit_range, rules=rules)
     detector = "iqr" if in_time_order else "auto"
     detection, components = outliers.detect_by_bounds(table, stats, detector, rules), None
@@ -161,8 +170,6 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     gaps = {name: n for name in remaining() if (n := gaps.get(name, 0) + blanked.get(name, 0))}
     binned = bin_columns(table, numbers) if blanked and not in_time_order else {}
     table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete, binned))
-    if is_stored(table) and components is None:
-        release(filled.table)
 
     repaired, table = table, finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
 
@@ -173,7 +180,7 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     cells = _flagged_cells(repaired, row_key, traces, _detectors(stats, detector, rules), table.columns)
     cells, log = _store_and_count(cells, log)
     measures = numeric_columns(table, remaining())
-    return Cleaned(table.select(*result), log, assessment, measures, cells, components, filler.binned)
+    return Cleaned(table.select(*result), log, assessment, measures, cells, components, filler.binned, snapshots)
 
 
 def _store_and_count(cells: DataFrame, log: Sequence[Decision]) -> tuple[DataFrame, list[Decision]]:
@@ -251,7 +258,7 @@ def run_cleaning(spark: SparkSession, source: Source, output: str, spec: Cleanin
     """Clean a table or its files and write the results under ``output``, replacing earlier ones.
 
     ``table``, ``log``, ``missing_rates``, ``histogram``, ``box_plot`` and ``density`` are CSV;
-    ``flagged_cells`` and ``components`` are Parquet.
+    ``flagged_cells`` and ``components`` are Parquet. On request, ``write_stage_charts`` adds its two.
     """
     cleaned = clean(read_table(spark, source, verbatim=spec.roles), spec)
     writes = [
@@ -263,5 +270,7 @@ def run_cleaning(spark: SparkSession, source: Source, output: str, spec: Cleanin
     ]
     if cleaned.components is not None:
         writes.append(lambda: write_parquet(cleaned.components, f"{output}/components"))
+    if spec.stage_charts:
+        writes.append(lambda: write_stage_charts(spark, cleaned.snapshots, output, spec.rules))
     concurrently(spark, *writes)
     return cleaned

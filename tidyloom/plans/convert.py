@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyloom.operators.images import DEFAULT_SHAPE, ImageShape, channels_last, image_features, image_problem
-from tidyloom.runtime import concurrently, materialize, spread
+from tidyloom.operators.recordings import recording_features
+from tidyloom.runtime import concurrently, spread
 from tidyloom.sources import files as file_tables
 from tidyloom.sources.files import Files
 from tidyloom.sources.formats import write_csv, write_parquet
@@ -16,8 +17,7 @@ from tidyloom.sources.formats import write_csv, write_parquet
 def scan_tables(spark: SparkSession, source: Files, extension: str, output: str) -> DataFrame:
     """The typed cells of every "csv", "json" or "xlsx" file. Writes the list of ``unreadable`` files as CSV."""
     files = file_tables.with_extension(file_tables.as_file_table(spark, source), extension)
-    decoded = file_tables.decode_tables(files.select("file_id", "file_name", "file_bytes"))
-    tables = materialize(decoded.drop("file_bytes"), "decoded")
+    tables = file_tables.decode_any_size(files.drop("folder", "modified_at", "id_col", "time_col"))
     write_csv(tables.where("error IS NOT NULL").select("file_id", "file_name", "error"), f"{output}/unreadable")
     return file_tables.table_cells(tables)
 
@@ -29,7 +29,7 @@ def convert_headerless(
 
     ``columns`` maps each name to whether it is numeric. Writes ``table`` and ``rejected`` as CSV.
     """
-    files = source if isinstance(source, DataFrame) else file_tables.read_files(spark, source)
+    files = source if isinstance(source, DataFrame) else file_tables.read_files(spark, source, leave_large=True)
     lines = file_tables.name_headerless_columns(files, columns)
     rows = lines.where("error IS NULL").drop("file_name", "error")
     rejected = lines.where("error IS NOT NULL").select("file_id", "file_name", "line_no", "error")
@@ -37,6 +37,14 @@ def convert_headerless(
     return rows
 
 
+def tabulate_recordings(files: DataFrame, output: str) -> DataFrame:
+    """Write every file's ``features`` as Parquet, and the names and statuses of the ``undecodable`` ones as CSV."""
+    features = write_parquet(recording_features(files), f"{output}/features")
+    failed = features.where("status != 'ok'").select("file_id", "status")
+    write_csv(files.select("file_id", "file_name").join(failed, "file_id"), f"{output}/undecodable")
+    return features
+
+
 def convert_images(images: DataFrame, output: str, shape: ImageShape = DEFAULT_SHAPE) -> DataFrame:
     """Write the valid ``images`` in channels-last order as Parquet, and the ``rejected`` ones' details as CSV."""
     return _write_with_rejects(channels_last(spread(images), shape), "images", images, shape, output)

@@ -22,6 +22,11 @@ class Merged(NamedTuple):
     statistics: DataFrame
 
 
+class _EveryColumn:
+    def __contains__(self, name: object) -> bool:
+        return True
+
+
 def write_merge(base: DataFrame, steps: Sequence[MergeStep], table_path: str, statistics_path: str) -> Merged:
     """Write the merged table as Parquet and each step's statistics, skipped steps included, as CSV."""
 
@@ -47,7 +52,8 @@ def run_merge(
 
     By default all other tables are merged in their given order, on all shared columns, adding all new ones;
     ``keys`` and ``columns`` override that by table name. Writes ``<base>_merged`` and ``merge_statistics``,
-    where a table that cannot be read is reported as skipped.
+    where a table that cannot be read is reported as skipped. A code such as 000001 in a file is written unchanged,
+    and still matches 1.
     """
     if isinstance(tables, str):
         tables = folder_table_paths(spark, tables)
@@ -58,13 +64,16 @@ def run_merge(
     if unknown:
         raise ValueError(f"Unknown tables {unknown}; there are {list(tables)}.")
 
+    def read(name: str) -> DataFrame:
+        return read_table(spark, tables[name], verbatim=_EveryColumn())
+
     def step(name: str) -> MergeStep:
         try:
-            return MergeStep(name, read_table(spark, tables[name]), (keys or {}).get(name), (columns or {}).get(name))
+            return MergeStep(name, read(name), (keys or {}).get(name), (columns or {}).get(name))
         except ValueError as problem:
             logger.warning("%s", problem)
             return MergeStep(name, spark.range(0).drop("id"), status=UNREADABLE)
 
     steps = concurrently(spark, *[lambda name=name: step(name) for name in order])
     result_name = re.sub(r"\W", "_", base).lstrip("_") + "_merged"
-    return write_merge(read_table(spark, tables[base]), steps, f"{output}/{result_name}", f"{output}/merge_statistics")
+    return write_merge(read(base), steps, f"{output}/{result_name}", f"{output}/merge_statistics")

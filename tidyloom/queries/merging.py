@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyloom.operators import folders, merge
+from tidyloom.operators.reconcile import COUNTS, reconcile
 from tidyloom.plans.merge_folders import run_folder_merges
 from tidyloom.plans.merging import run_merge
 from tidyloom.queries.tables import load, output_folder
 from tidyloom.sources.formats import write_parquet
 
+_CHAIN_KEYS = {"firm_filings": ["firm_id", "fiscal_year"], "districts": ["district_code"]}
+
 
 def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter reading with the sector and staff from each of its firm's responses."""
@@ -23,13 +26,19 @@ def merge_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firms joined to their filings and those to districts; the unrelated assays are skipped and reported."""
     names = ("firm_survey", "firm_filings", "specimen_assays", "districts")
     tables = {name: load(spark, data_dir, name) for name in names}
-    keys = {"firm_filings": ["firm_id", "fiscal_year"], "districts": ["district_code"]}
-    return run_merge(spark, tables, "firm_survey", output_folder(spark, "merge_chain"), keys=keys).table.select(
+    return run_merge(spark, tables, "firm_survey", output_folder(spark, "merge_chain"), keys=_CHAIN_KEYS).table.select(
         "response_id", "firm_id", "fiscal_year", "sector", "revenue", "district_code", "assets", "tax_paid",
         "filed_on", "district_name", "province", "population", "area_km2",
     )
 
 
+def merge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``merge_chain`` loses: the keys without a partner on either side, and the sectors that it passes over."""
+    steps = [merge.MergeStep(name, load(spark, data_dir, name), keys) for name, keys in _CHAIN_KEYS.items()]
+    reports = merge.stack(reconcile(load(spark, data_dir, "firm_survey"), steps), "table_name")
+    return reports.select("table_name", "firm_id", "fiscal_year", "district_code", "status", *COUNTS)
+
+
 def merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan-out and the gaps that joining filings and districts onto the meter readings would cause."""
     steps = [
@@ -64,7 +73,7 @@ def folder_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each folder and column name, how many of the folder's tables have it and in how many it is numeric."""
-    return folders.column_usage(folders.mergeable_tables(load(spark, data_dir, "inbox_files")))
+    return folders.column_usage(folders.mergeable_tables(load(spark, data_dir, "inbox_files"), with_types=True))
 
 
 def join_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,11 +82,6 @@ def materialize_counting(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, seen["rows"]
 
 
-def is_stored(table: DataFrame) -> bool:
-    """Whether ``materialize`` returned this very table, so that it depends on no earlier one."""
-    return table in _stored
-
-
 def release(*tables: DataFrame) -> None:
     """Free the scratch space of tables that ``materialize`` returned. Any other table is left alone."""
     for table in tables:

@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
 
+from tidyloom.functions.columns import unique_header
 from tidyloom.functions.files import MISSING_MARKERS
 
 _MISSING = frozenset(MISSING_MARKERS)
@@ -99,24 +100,39 @@ def _json_text(value: Any) -> str | None:
     return text if text.isascii() else text.encode().decode()
 
 
-def decode_workbook(content: bytes) -> Decoded:
-    """The stored values of the first sheet in tab order of an ``.xlsx`` file, its first row as the header."""
+def decode_workbook(content: bytes, *, beyond_header: bool = False) -> Decoded:
+    """The stored values of the first sheet in tab order of an ``.xlsx`` file, its first row as the header.
+
+    The table ends at the last cell of the header, or with ``beyond_header`` at the last column that has a value.
+    """
+    header: dict[int, str] = {}
+    rows: list[list[str | None]] = []
+    holds_text = set()
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet: dict[int, dict[int, tuple[str, str]]] = {}
-        for row_no, column_no, kind, text in _stored_cells(archive):
-            sheet.setdefault(row_no, {})[column_no] = kind, text
-    if not sheet:
-        return Decoded([], [], [])
-    last, header = max(sheet), sheet.pop(1, {})
-    names = [header.get(at, ("", ""))[1] for at in range(max(header, default=-1) + 1)]
-    numeric = [True] * len(names)
-    rows: list[list[str | None]] = [[None] * len(names) for _ in range(1, last)]
-    for row_no, cells in sheet.items():
-        for at, (kind, text) in cells.items():
-            if at < len(names) and kind != "e" and text not in _MISSING:
-                rows[row_no - 2][at] = text
-                numeric[at] &= kind == "n"
-    return Decoded(names, numeric, rows)
+        for row_no, at, kind, text in _stored_cells(archive):
+            if row_no == 1:
+                header[at] = text
+                continue
+            rows += ([] for _ in range(row_no - 1 - len(rows)))
+            if kind != "e" and text not in _MISSING:
+                row = rows[row_no - 2]
+                row += [None] * (at + 1 - len(row))
+                row[at] = text
+                if kind != "n":
+                    holds_text.add(at)
+    width = max([max(header, default=-1) + 1, *(map(len, rows) if beyond_header else ())])
+    for row in rows:
+        row[width:] = [None] * (width - len(row))
+    return Decoded([header.get(at, "") for at in range(width)], [at not in holds_text for at in range(width)], rows)
+
+
+def _streamed(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one kind as a part is unpacked. Each is emptied after use, so no tree of the whole builds up."""
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -145,14 +161,12 @@ def _stored_cells(archive: zipfile.ZipFile) -> Iterator[tuple[int, int, str, str
     parts = _linked_parts(archive, book)
     tab = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
     [link] = [value for name, value in tab.attrib.items() if name.endswith("}id")]
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(parts["sharedStrings"]))]
+    shared = list(map(_rich_text, _streamed(archive, parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
     row_no = 0
-    for row in ElementTree.fromstring(archive.read(parts[link])).iterfind("{*}sheetData/{*}row"):
+    for row in _streamed(archive, parts[link], "row"):
         row_no, at = int(row.get("r", row_no + 1)), -1
-        if row_no > 2**20:
-            raise ValueError("a row lies beyond the end of the sheet")
+        if not 0 < row_no <= 2**20:
+            raise ValueError("a row lies outside the sheet")
         for cell in row.iterfind("{*}c"):
             at = _column_index(cell.attrib["r"]) if "r" in cell.attrib else at + 1
             kind, stored, inline = cell.get("t", "n"), cell.findtext("{*}v"), cell.find("{*}is")
@@ -163,3 +177,11 @@ def _stored_cells(archive: zipfile.ZipFile) -> Iterator[tuple[int, int, str, str
 
 
 DECODERS = {"csv": decode_csv, "json": decode_json, "xlsx": decode_workbook}
+
+
+def decode(kind: str, content: bytes, unique_headers: bool = False) -> Decoded:
+    """Decode by extension. With ``unique_headers`` every column of a CSV file or workbook gets a name of its own."""
+    if not unique_headers or kind == "json":
+        return DECODERS[kind](content)
+    table = decode_csv(content) if kind == "csv" else decode_workbook(content, beyond_header=True)
+    return table._replace(names=unique_header(table.names))

@@ -1,17 +1,19 @@
-"""Many small files as one table, and the tables and texts inside them.
+"""Delivered files as one table, and the tables and texts inside them.
 
 A file table has one row per file: ``file_id``, ``folder``, ``file_name``, ``modified_at``, ``file_bytes``
-and the column names ``id_col`` and ``time_col`` that the sender declares. Files are decoded in parallel
-and without a shuffle; a file that cannot be read yields an ``error`` instead of failing the job.
+and the column names ``id_col`` and ``time_col`` that the sender declares. One that lists a folder also has each
+``file_size``, and leaves a large file's bytes at its ``file_path``. Small files are decoded in parallel and without a
+shuffle, and large ones in ``splits``. A file that cannot be read yields an ``error`` instead of failing the job.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,19 +21,43 @@ from pyspark.sql.types import StructType
 
 from tidyloom import filesystem
 from tidyloom.functions.columns import quoted
-from tidyloom.functions.files import extension, is_decimal, unless_missing, utf8_text
-from tidyloom.runtime import local_table, scratch_path, spread
-from tidyloom.sources.decoders import DECODERS, DECODING_ERRORS
+from tidyloom.functions.files import KINDS, extension, is_decimal, unless_missing, utf8_text
+from tidyloom.runtime import local_table, materialize, scratch_path, spread
+from tidyloom.sources import splits
+from tidyloom.sources.decoders import DECODERS, DECODING_ERRORS, decode
+
+logger = logging.getLogger(__name__)
 
 _DECODED = "error string, names array<string>, numeric array<boolean>, n_rows long, rows array<array<string>>"
-_STAGING = "hidden-files"
+_STAGED = "tidyloom-hidden"
+# These mean nothing in pieces, so they are loaded as one value whatever their size.
+_READ_WHOLE = ("json", "xlsx", "txt", *KINDS["audio"])
 
 # A file table, or the path of a folder to read as one.
 Files = DataFrame | str
+# The (id column, time column) of a folder's files by name, with "*" standing for all others.
+Roles = Mapping[str, Sequence[str | None]]
+
+
+def as_file_table(spark: SparkSession, source: Files, roles: Roles | None = None) -> DataFrame:
+    """A file table as it is, or a folder read as one with these ``roles``."""
+    if isinstance(source, str):
+        return read_folder(spark, source, roles=roles)
+    if roles:
+        raise ValueError("A file table declares its roles in id_col and time_col; give roles only with a folder.")
+    return source
+
 
+def as_declared_files(spark: SparkSession, source: Files, roles: Roles | None) -> DataFrame:
+    """``as_file_table`` for the jobs that only take a file for a table if it has a role."""
+    if isinstance(source, str) and not any(any(pair) for pair in (roles or {}).values()):
+        logger.warning("No roles are given for %s, so none of its files will count as a structured table.", source)
+    return as_file_table(spark, source, roles)
 
-def as_file_table(spark: SparkSession, source: Files) -> DataFrame:
-    return read_folder(spark, source) if isinstance(source, str) else source
+
+def with_unique_headers(files: DataFrame) -> DataFrame:
+    """Have every job read these files under their ``unique_header``, so that no blank or repeated name is lost."""
+    return files.withColumn("unique_headers", F.lit(True))
 
 
 def readable_paths(
@@ -40,20 +66,15 @@ def readable_paths(
     """Patterns under which Spark finds all the given files, and the original path of each copy among them, by name.
 
     Spark cannot read files whose names start with "_" or ".". Those with one of the ``endings`` are copied to
-    scratch space under other names.
+    scratch space under other names, below partition folders like their own.
     """
-    patterns, hidden = [filesystem.as_pattern(spark, path) for path in paths], []
-    for pattern in patterns:
-        folder, _, name = pattern.rstrip("/").rpartition("/")
-        searches = [f"{pattern}/[_.]*", f"{folder or '.'}/[_.]{name}" if name.startswith("*") else pattern]
-        hidden += [entry for search in searches for entry in filesystem.matching_files(spark, search)]
-    hidden = [one for one in hidden if filesystem.is_hidden(one.name) and one.name.lower().endswith(endings)]
-    originals = {f"{at}-{one.name}": one.path for at, one in enumerate(hidden)}
-    if originals:
-        staging = scratch_path(spark, _STAGING)
-        for name, original in originals.items():
-            filesystem.copy_file(spark, original, f"{staging}/{name}")
-        patterns.append(f"{staging}/*")
+    patterns, originals = [filesystem.as_pattern(spark, path) for path in paths], {}
+    found = [hidden for pattern in patterns for hidden in filesystem.hidden_files(spark, pattern)]
+    if wanted := [(folders, one) for folders, one in found if one.name.lower().endswith(endings)]:
+        patterns.append(staging := scratch_path(spark, _STAGED))
+        for at, (folders, one) in enumerate(wanted):
+            originals[name := f"{_STAGED}-{at}-{one.name}"] = one.path
+            filesystem.copy_file(spark, one.path, "/".join([staging, *folders, name]))
     return patterns, originals
 
 
@@ -62,27 +83,44 @@ def scan_paths(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str
     patterns, originals = readable_paths(spark, paths)
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if originals:
-        restored = F.map_from_arrays(F.lit([f"{_STAGING}/{name}" for name in originals]), F.lit([*originals.values()]))
-        file = F.coalesce(F.try_element_at(restored, F.substring_index(file, "/", -2)), file)
-    return reader.load(patterns).select("*", file.alias("file"), F.col("_metadata.file_block_start").alias("block"))
+        restored = F.map_from_arrays(F.lit(list(originals)), F.lit(list(originals.values())))
+        file = F.coalesce(F.try_element_at(restored, F.substring_index(file, "/", -1)), file)
+    # Left to discover partitions, Spark would pass over the files that lie beside partition folders.
+    below = [folder for pattern in patterns for _, folder in filesystem.partition_folders(spark, pattern)]
+    scanned = reader.load(patterns + below)
+    return scanned.select("*", file.alias("file"), F.col("_metadata.file_block_start").alias("block"))
 
 
-def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The given files, even hidden and empty ones, as ``file_id``, ``file_name`` (the full path) and ``file_bytes``."""
+def read_files(spark: SparkSession, paths: str | Sequence[str], *, leave_large: bool = False) -> DataFrame:
+    """The given files, even hidden and empty ones, as a file table whose ``file_name`` is the full path.
+
+    With ``leave_large``, files that tasks can read in splits are not loaded.
+    """
     paths = [paths] if isinstance(paths, str) else paths
     patterns = [filesystem.as_pattern(spark, path) for path in paths]
-    empty = [(file, b"") for pattern in patterns for file in filesystem.empty_files(spark, pattern)]
-    scanned = scan_paths(spark, spark.read.format("binaryFile"), paths).select("file", "content")
+    empty = [(file, b"", 0) for pattern in patterns for file in filesystem.empty_files(spark, pattern)]
+    scanned = scan_paths(spark, spark.read.format("binaryFile"), paths).selectExpr(
+        "file AS file_name", "content AS file_bytes", "length AS file_size"
+    )
+    if leave_large and all(filesystem.tasks_can_open(spark, path) for path in paths):
+        scanned = _leaving_on_disk(scanned, F.col("file_size") > splits.LARGE_FILE_BYTES)
     found = scanned.union(local_table(spark, empty, scanned.schema))
-    return found.selectExpr("xxhash64(file) AS file_id", "file AS file_name", "content AS file_bytes")
+    return found.selectExpr("xxhash64(file_name) AS file_id", "*", "nvl2(file_bytes, NULL, file_name) AS file_path")
 
 
-def read_folder(
-    spark: SparkSession, path: str, pattern: str = "*", roles: Mapping[str, Sequence[str | None]] | None = None
-) -> DataFrame:
+def _leaving_on_disk(scanned: DataFrame, stays: Column) -> DataFrame:
+    """Neither scan opens a file that ``stays``: the first prunes it, and the second asks for no content."""
+    return scanned.where(~stays).union(scanned.where(stays).withColumn("file_bytes", F.lit(None).cast("binary")))
+
+
+def _stays_on_disk(name: str, size: str) -> Column:
+    return (F.col(size) > splits.LARGE_FILE_BYTES) & ~extension(name).isin(*_READ_WHOLE)
+
+
+def read_folder(spark: SparkSession, path: str, pattern: str = "*", roles: Roles | None = None) -> DataFrame:
     """The top-level files of a folder whose names match the glob ``pattern``, as a file table.
 
-    ``roles`` maps a file name, or "*" for all others, to its (id column, time column).
+    Large files stay at their ``file_path``, unless only Spark can open the store or their format must be read whole.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     scanned, uri = reader.load(filesystem.as_pattern(spark, path)), filesystem.full_uri(spark, path)
@@ -90,89 +128,141 @@ def read_folder(
     visible = scanned.where(F.size(F.array_remove(F.split("_metadata.file_path", "/"), "")) == depth).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("file_size"),
         F.col("content").alias("file_bytes"),
     )
+    if in_reach := filesystem.tasks_can_open(spark, path):
+        listed = _leaving_on_disk(visible, _stays_on_disk("_metadata.file_name", "_metadata.file_size"))
+        listed = listed.union(_files_spark_skips(spark, path, pattern))
+    else:
+        listed = visible.union(_skipped_files_by_hadoop(spark, path, pattern))
     declared = local_table(
         spark, [(name, *pair) for name, pair in (roles or {}).items()], "named string, id_col string, time_col string"
     )
     defaults = zip(("id_col", "time_col"), (roles or {}).get("*", (None, None)))
-    return (
-        visible.union(_files_spark_skips(spark, path, pattern))
-        .join(declared, F.col("file_name") == F.col("named"), "left")
-        .select(
-            F.xxhash64(F.lit(uri), "file_name").alias("file_id"),
-            F.lit(path.rstrip("/").rpartition("/")[2]).alias("folder"),
-            "file_name",
-            F.col("modified_at").cast("timestamp_ntz"),
-            "file_bytes",
-            *[F.when(F.isnull("named"), default).otherwise(F.col(role)).alias(role) for role, default in defaults],
-        )
+    own_path = F.concat(F.lit(f"{filesystem.qualified(spark, path)}/"), "file_name")
+    return listed.join(declared, F.col("file_name") == F.col("named"), "left").select(
+        F.xxhash64(F.lit(uri), "file_name").alias("file_id"),
+        F.lit(path.rstrip("/").rpartition("/")[2]).alias("folder"),
+        "file_name",
+        F.col("modified_at").cast("timestamp_ntz"),
+        "file_bytes",
+        *[F.when(F.isnull("named"), default).otherwise(F.col(role)).alias(role) for role, default in defaults],
+        "file_size",
+        F.when(_stays_on_disk("file_name", "file_size") & in_reach, own_path).alias("file_path"),
     )
 
 
 def _files_spark_skips(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Spark's file sources pass over empty files and names that start with "_" or "."; deliveries have both."""
-    try:
-        system, folder = pyarrow.fs.FileSystem.from_uri(filesystem.full_uri(spark, path).replace("s3a:", "s3:", 1))
-        entries = system.get_file_info(pyarrow.fs.FileSelector(folder))
-    except (pa.ArrowException, OSError):
-        return _skipped_files_by_hadoop(spark, path, pattern)
+    system, folder = filesystem.for_tasks(filesystem.qualified(spark, path))
     skipped = [
-        (entry.base_name, entry.mtime, entry.path)
-        for entry in entries
-        if entry.is_file and (not entry.size or entry.base_name[0] in "_.") and fnmatchcase(entry.base_name, pattern)
+        (entry.base_name, entry.mtime, entry.size, entry.path)
+        for entry in system.get_file_info(FileSelector(folder))
+        if entry.is_file and fnmatchcase(entry.base_name, pattern)
+        if not entry.size or filesystem.is_passed_over(entry.base_name)
     ]
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
-        return pa.array([system.open_input_file(path).read() for path in paths.to_pylist()], pa.binary())
+        return pa.array([path and system.open_input_file(path).read() for path in paths.to_pylist()], pa.binary())
 
-    listing = local_table(spark, skipped, "file_name string, modified_at timestamp, path string")
-    return listing.select("file_name", "modified_at", content("path"))
+    listing = local_table(spark, skipped, "file_name string, modified_at timestamp, file_size long, path string")
+    return listing.withColumn("path", content(F.when(~_stays_on_disk("file_name", "file_size"), F.col("path"))))
 
 
 def _skipped_files_by_hadoop(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The same, more slowly, on a file system that only Spark can open."""
     entries = filesystem.matching_files(spark, f"{filesystem.as_pattern(spark, path)}/{pattern}")
-    skipped = [(one.name, one.modified_at) for one in entries if not one.size or filesystem.is_hidden(one.name)]
-    listing = local_table(spark, skipped, "file_name string, modified_at timestamp")
+    skipped = [one[1:] for one in entries if not one.size or filesystem.is_hidden(one.name)]
+    listing = local_table(spark, skipped, "file_name string, file_size long, modified_at timestamp").select(
+        "file_name", "modified_at", "file_size"
+    )
     if not (hidden := [one.path for one in entries if one.size and filesystem.is_hidden(one.name)]):
         return listing.withColumn("file_bytes", F.lit(b""))
-    contents = read_files(spark, hidden).withColumn("file_name", F.substring_index("file_name", "/", -1))
+    contents = read_files(spark, hidden).selectExpr("substring_index(file_name, '/', -1) AS file_name", "file_bytes")
     return listing.join(contents, "file_name", "left").select(*listing.columns, F.coalesce("file_bytes", F.lit(b"")))
 
 
-def decode_tables(files: DataFrame, *, with_rows: bool = True, only: Column | None = None) -> DataFrame:
-    """Add ``error``, ``names``, ``numeric``, ``n_rows`` and ``rows`` (text cells) to a file table.
+def decode_tables(
+    files: DataFrame, *, with_rows: bool = True, with_types: bool = True, only: Column | None = None
+) -> DataFrame:
+    """Add ``error``, ``names``, ``numeric``, ``n_rows`` and ``rows`` (text cells) to files that hold their bytes.
 
     All five are null for files that are not CSV, JSON or ``.xlsx``, whose bytes never leave the JVM. ``only`` is an
-    array of the column names to keep of each file.
+    array of the column names to keep of each file. With neither rows nor types, no cell comes back to the JVM.
+    """
+    return _decode(spread(files), with_rows, with_types, only)
+
+
+def decode_splits(
+    large: DataFrame, *, with_rows: bool = True, with_types: bool = True, only: Column | None = None
+) -> DataFrame:
+    """``decode_tables`` for the large files of ``splits.by_size``: one row per ``part``, which speaks only for itself.
+
+    A JSON document or a workbook cannot be entered in the middle, and is a single part.
     """
+    whole = with_extension(large, "json", "xlsx").drop("file_path", "file_size").withColumn("part", F.lit(0))
+    parts = splits.split_files(with_extension(large, "csv"), is_csv=True).unionByName(whole, allowMissingColumns=True)
+    decoded = _decode(parts, with_rows, with_types, only).withColumn("error", F.coalesce("split_error", "error"))
+    return decoded.drop("file_bytes", "split_error")
+
+
+def decode_large_tables(large: DataFrame, *, with_rows: bool = True, with_types: bool = True) -> DataFrame:
+    """``decode_splits`` into scratch space. All but a part's ``rows`` and ``rows_before`` then describe its file."""
+    parts = materialize(decode_splits(large, with_rows=with_rows, with_types=with_types), "splits")
+    types = per_column_totals(parts, F.col("numeric"), "every").withColumnRenamed("totals", "numeric")
+    tables = splits.attach_to_parts(splits.with_file_totals(parts.drop("numeric")), types)
+    results = ("names", "numeric", "n_rows", "rows")
+    return tables.withColumns({name: F.when(F.isnull("error"), F.col(name)) for name in results})
 
-    def decode_one(kind: str, content: bytes | None, wanted: list[str | None] | None) -> dict:
+
+def per_column_totals(parts: DataFrame, values: Column, aggregate: str) -> DataFrame:
+    """By ``file_id``, the ``totals`` over all ``n_parts`` of an array that has one of its ``values`` per column."""
+    cells = parts.select("file_id", "part", F.posexplode(values).alias("at", "value"))
+    columns = cells.groupBy("file_id", "at").agg(F.expr(f"{aggregate}(value) AS total"), F.max("part").alias("last"))
+    totals = ["sort_array(collect_list(struct(at, total))).total AS totals", "max(last) + 1 AS n_parts"]
+    return columns.groupBy("file_id").agg(*map(F.expr, totals))
+
+
+def decode_any_size(files: DataFrame, *, with_rows: bool = True, with_types: bool = True) -> DataFrame:
+    """The tables of a file table, decoded once into scratch space. A small file is its own ``part`` 0."""
+    small, large = splits.by_size(with_extension(files, *DECODERS))
+    options, zero = {"with_rows": with_rows, "with_types": with_types}, F.lit(0).cast("long")
+    tables = materialize(decode_tables(small, **options).drop(*splits.CONTENT), "decoded")
+    whole = tables.withColumns({"part": zero, "n_parts": zero + 1, "rows_before": zero})
+    return whole if large is None else whole.unionByName(decode_large_tables(large, **options))
+
+
+def _decode(files: DataFrame, with_rows: bool, with_types: bool, only: Column | None) -> DataFrame:
+    def decode_one(kind: str, content: bytes | None, unique_headers: bool, wanted: list[str | None] | None) -> dict:
         if content is None:
             return {}
         try:
-            table = DECODERS[kind](content)
+            table = decode(kind, content, unique_headers)
         except DECODING_ERRORS as problem:
             return {"error": f"{type(problem).__name__}: {problem}"}
         names, numeric, rows = table if wanted is None else table.select(wanted)
-        needs_rows = with_rows or numeric is None
+        needs_rows = with_rows or (with_types and numeric is None)
         return {"names": names, "numeric": numeric, "n_rows": len(rows), "rows": rows if needs_rows else None}
 
     schema = StructType.fromDDL(_DECODED)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def decode(kinds: pa.Array, contents: pa.Array, choices: pa.Array) -> pa.Array:
-        return pa.array(list(map(decode_one, kinds.to_pylist(), contents.to_pylist(), choices.to_pylist())), arrow_type)
+    def decode_each(*arguments: pa.Array) -> pa.Array:
+        # File by file, because cells take many times more room as Python objects.
+        tables = [pa.array([decode_one(*[one.as_py() for one in file])], arrow_type) for file in zip(*arguments)]
+        return pa.chunked_array(tables, arrow_type).combine_chunks()
 
     kind, choice = extension("file_name"), F.lit(only).cast("array<string>")
+    content = F.when(kind.isin(*DECODERS), F.col("file_bytes"))
+    unique_headers = F.col("unique_headers") if "unique_headers" in files.columns else F.lit(False)
     # Marked non-deterministic only so that a later filter on the result does not decode every file twice.
-    decoded = decode.asNondeterministic()(kind, F.when(kind.isin(*DECODERS), F.col("file_bytes")), choice)
+    decoded = decode_each.asNondeterministic()(kind, content, unique_headers, choice)
     # The generator keeps Catalyst from copying the typing into later expressions, where it would run once per cell.
     typed = F.inline_outer(F.array(_typed(F.col("_decoded"), with_rows)))
-    return spread(files).withColumn("_decoded", decoded).select(*quoted(files.columns), typed)
+    return files.withColumn("_decoded", decoded).select(*quoted(files.columns), typed)
 
 
 def _typed(table: Column, with_rows: bool) -> Column:
@@ -181,18 +271,19 @@ def _typed(table: Column, with_rows: bool) -> Column:
     def holds_numbers(_: Column, at: Column) -> Column:
         return F.forall(table["rows"], lambda row: F.coalesce(is_decimal(unless_missing(row[at])), F.lit(True)))
 
-    numeric = F.coalesce(table["numeric"], F.transform(table["names"], holds_numbers))
+    judged = F.when(table["rows"].isNotNull(), F.transform(table["names"], holds_numbers))
+    numeric = F.coalesce(table["numeric"], judged)
     known = F.transform(table["rows"], lambda row: F.transform(row, unless_missing))
     rows = F.when(F.lit(with_rows), F.when(table["numeric"].isNull(), known).otherwise(table["rows"]))
     return table.withField("numeric", numeric).withField("rows", rows)
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
-    """One row per cell of decoded tables; a cell fills ``number_value``, ``text_value`` or, if missing, neither."""
-    rows = tables.selectExpr("file_id", "names", "numeric", "posexplode(rows) AS (row_at, row)")
+    """One row per cell of ``decode_any_size``. It fills ``number_value``, ``text_value`` or, if missing, neither."""
+    rows = tables.selectExpr("file_id", "names", "numeric", "rows_before", "posexplode(rows) AS (row_at, row)")
     return rows.selectExpr("*", "posexplode(row) AS (at, cell)").selectExpr(
         "file_id",
-        "row_at + 1L AS row_no",
+        "rows_before + row_at + 1 AS row_no",
         "at + 1 AS column_no",
         "names[at] AS column_name",
         "if(numeric[at], try_cast(cell AS double), NULL) AS number_value",
@@ -219,6 +310,19 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return text_corpus(read_folder(spark, folder, "*.txt")).selectExpr("doc_name AS doc_id", "body")
 
 
+def _text_lines(files: DataFrame) -> DataFrame:
+    """The non-empty ``lines`` of each small file and each split of a large one, and the ``rows_before`` them."""
+    text = F.ltrim(utf8_text("file_bytes"), F.lit("\N{BYTE ORDER MARK}"))
+    lines, error = F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"), F.when(F.isnull("lines"), "not UTF-8")
+    small, large = splits.by_size(files)
+    whole = small.select("file_id", "file_name", lines).withColumns({"error": error, "rows_before": F.lit(0)})
+    if large is None:
+        return whole
+    parts = splits.split_files(large, is_csv=False).select("file_id", "file_name", "part", "split_error", lines)
+    counted = parts.withColumns({"error": F.coalesce("split_error", error), "n_rows": F.array_size("lines")})
+    return whole.union(splits.with_file_totals(materialize(counted, "lines")).select(*whole.columns))
+
+
 def name_headerless_columns(files: DataFrame, columns: Mapping[str, bool]) -> DataFrame:
     """Rows of unquoted comma-separated files under the given names, each mapped to whether it is numeric.
 
@@ -229,15 +333,13 @@ def name_headerless_columns(files: DataFrame, columns: Mapping[str, bool]) -> Da
     def typed(cell: Column, is_numeric: bool) -> Column:
         return F.when(is_decimal(cell), cell.try_cast("double")) if is_numeric else unless_missing(cell)
 
-    lines = F.array_remove(F.split(F.ltrim(utf8_text("file_bytes"), F.lit("﻿")), r"\r?\n"), "")
-    # A file that is not UTF-8 stays in the result as one null line, and one without lines as a null place.
-    line = F.posexplode_outer(F.coalesce(lines, F.array(F.lit(None)))).alias("at", "line")
-    numbered, fields = files.select("file_id", "file_name", line), F.col("fields")
-    unusable = F.when(F.isnull("at"), "no lines").when(fields.isNull(), "not UTF-8")
+    line, fields = F.posexplode_outer(F.when(F.isnull("error"), F.col("lines"))).alias("at", "line"), F.col("fields")
+    numbered = _text_lines(files).select("file_id", "file_name", "error", "rows_before", line)
+    unusable = F.when(F.isnull("at"), "no lines").when(F.size(fields) > len(columns), "too many fields")
     return numbered.withColumn("fields", F.split("line", ",")).select(
         "file_id",
-        F.expr("if(line IS NULL, NULL, at + 1L) AS line_no"),
+        F.expr("rows_before + at + 1L AS line_no"),
         *[typed(F.get(fields, at), is_numeric).alias(name) for at, (name, is_numeric) in enumerate(columns.items())],
         "file_name",
-        unusable.when(F.size(fields) > len(columns), "too many fields").alias("error"),
+        F.coalesce("error", unusable).alias("error"),
     )

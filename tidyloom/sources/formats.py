@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyloom.filesystem import require_replaceable
-from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, nan_to_null, quote, quoted
+from tidyloom.functions.columns import MICROSECOND_FORMATS, SPELT_NUMBER, column, known_sql, nan_to_null, quote, quoted
 from tidyloom.functions.files import EXACT_BELOW, WHOLE_NUMBER, is_decimal, unless_missing
 from tidyloom.runtime import local_table
 
@@ -85,12 +85,12 @@ def _number_type(found: Row, is_verbatim: bool) -> str:
     return "string" if is_verbatim and found.huge else "double"
 
 
-def infer_types(texts: DataFrame, verbatim: Collection[str] = (), numeric: Sequence[bool] | None = None) -> Typed:
+def infer_types(texts: DataFrame, verbatim: Container[str] = (), numeric: Sequence[bool] | None = None) -> Typed:
     """Give text columns their types, judged from every row once missing-value markers are nulled.
 
     A column is a "number" (bigint or decimal if all are whole, else double), a "boolean", or else "text". The
-    columns ``verbatim`` keep leading zeros. Cells from a format with its own types come with ``numeric`` flags,
-    and then only the kind of number is judged.
+    columns ``verbatim`` keep leading zeros, as text that is marked ``SPELT_NUMBER``. Cells from a format with its own
+    types come with ``numeric`` flags, and then only the kind of number is judged.
     """
 
     def known(cell: Column) -> Column:
@@ -123,7 +123,8 @@ def infer_types(texts: DataFrame, verbatim: Collection[str] = (), numeric: Seque
             kind, spark_type = "number", _number_type(found, name in verbatim)
         elif found.booleans == found.known and numeric is None:
             kind = spark_type = "boolean"
-        typed.append(known(column(name)).cast(spark_type).alias(name))
+        marks = {SPELT_NUMBER: True} if (kind, spark_type) == ("number", "string") else None
+        typed.append(known(column(name)).cast(spark_type).alias(name, metadata=marks))
         report.append((name, slot + 1, kind, found.rows, found.rows - found.known))
     schema = "column_name string, column_no int, inferred_type string, n_rows long, n_missing long"
     return Typed(texts.select(*typed), local_table(texts.sparkSession, report, schema))
