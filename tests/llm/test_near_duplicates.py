@@ -1,15 +1,18 @@
+from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import documents, identified, smallest_reachable, with_clashes, words
 from tests.support import NAN, assert_same_rows, table
-from tidyloom.llm import crowds, embedding_dedup, minhash_dedup, projection_forest
+from tidyloom.llm import crowds, embedding_dedup, lsh_forest, minhash_dedup, projection_forest
 from tidyloom.llm.components import connected_components
 from tidyloom.llm.embedding_dedup import near_duplicate_vectors
 from tidyloom.llm.minhash_dedup import drop_near_duplicates, near_duplicates
 from tidyloom.llm.projection_forest import Forest
+from tidyloom.session import session_setting
 
 
 def edited(random, text, edits):
@@ -63,6 +66,34 @@ def test_a_pair_that_shares_a_single_crowded_region_is_linked(spark):
     assert_same_rows(components, [(20, 10)])
 
 
+@pytest.mark.parametrize(("partitions", "block_rows"), [(1, 1), (1, 10), (64, 3), (211, 1000)])
+def test_no_cut_of_the_sorted_order_hides_a_candidate(spark, monkeypatch, partitions, block_rows):
+    # Made-up signatures of one tree, in regions of every size around the limit of a small one.
+    regions = [size for size in (*range(1, 13), 40) for _ in range(size)]
+    rows = [(key, 50, [region]) for key, region in enumerate(regions)]
+    monkeypatch.setattr(lsh_forest, "ROWS_AT_ONCE", block_rows)
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(block_rows)),
+    ):
+        near = lsh_forest.neighbourhoods(table(spark, "doc_id long, n_shingles long, bands array<long>", rows), 0.75)
+    found = near.collect()
+    assert {row.doc_id for row in found if row.crowded} == {key for key, size in enumerate(regions) if size > 8}
+    small = {(a, b) for a, b in combinations(range(len(regions)), 2) if regions[a] == regions[b] <= 8}
+    assert small <= {(other, row.doc_id) for row in found for other in row.neighbours}
+
+
+def test_two_copies_alone_among_many_partitions_are_linked(spark):
+    text = words(Random(19), 400)
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", "64"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        groups = near_duplicates(documents(spark, [" ".join(text), " ".join(text[:-2])]))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0)])
+
+
 def test_short_wordless_and_very_long_texts(spark):
     long = words(Random(15), 100_000)
     texts = ["A b", "a\tB\n", "a b c", "É", "é", "a\xa0b", "x " * 9, "x " * 5, "x " * 4, "", " ", None, None]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.llm.words import Words, combine, mix, ngrams, unspaced
+from tidyloom.runtime import materialize
 
 # A band packs four 16-bit min-hashes into a long. A tree is sorted by its own band and the two that follow it.
 MIN_DEPTH = 4
@@ -24,7 +25,9 @@ _DEEPER_BANDS = ("second", "third")
 MAX_DEPTH = MIN_DEPTH * (1 + len(_DEEPER_BANDS))
 MAX_NEIGHBOURHOOD = 8
 _SHINGLES_AT_ONCE = 1024
-_ROWS_AT_ONCE = 500_000
+# Bounds what a task holds of the sorted order, and changes no link.
+ROWS_AT_ONCE = 500_000
+_END_DETAILS = (*_DEEPER_BANDS, "n_shingles")
 
 
 def shingle_sets(texts: Sequence[str], size: int) -> list[np.ndarray]:
@@ -59,7 +62,8 @@ def neighbourhoods(signed: DataFrame, min_size_ratio: float) -> DataFrame:
 
     The row names the ``region``, says whether that is ``crowded``, and lists the ``neighbours`` that rank before the
     document, by set size and then id, and are close enough to it in size. Sorting by range spreads a huge region
-    over many tasks.
+    over many tasks. The regions at the ends of each sorted block may have been cut, so enough of their rows meet again
+    afterwards: a small region is then whole, and every member of a large one is crowded, wherever the cuts fall.
     """
     later = [F.get("bands", (F.col("tree") + shift) % F.size("bands")) for shift in range(1, len(_DEEPER_BANDS) + 1)]
     order = ["region", *_DEEPER_BANDS, "doc_id"]
@@ -71,18 +75,38 @@ def neighbourhoods(signed: DataFrame, min_size_ratio: float) -> DataFrame:
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            held, n_held = [*held, batch], n_held + batch.num_rows
-            if n_held >= _ROWS_AT_ONCE:
-                yield from _neighbours(pa.Table.from_batches(held), min_size_ratio)
-                held, n_held = [], 0
-        if n_held:
-            yield from _neighbours(pa.Table.from_batches(held), min_size_ratio)
+        for block in _blocks(batches):
+            both = pa.concat_tables([_neighbours(block, min_size_ratio), _ends(block)], promote_options="default")
+            yield from both.to_batches()
+
+    def rejoin(ends: pa.Table) -> pa.Table:
+        return _neighbours(ends.sort_by([(name, "ascending") for name in order]), min_size_ratio)
 
     kind = signed.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, region long, crowded boolean, neighbours array<{kind}>"
-    return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, schema)
+    with_ends = ", ".join([schema, *[f"{name} long" for name in _END_DETAILS]])
+    blocks = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    scanned = materialize(blocks.mapInArrow(scan, with_ends), "forest")
+    ends = scanned.where("crowded IS NULL").select(*entries.columns).groupBy("region").applyInArrow(rejoin, schema)
+    return scanned.where("crowded IS NOT NULL").drop(*_END_DETAILS).union(materialize(ends, "rejoined"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_held = [], 0
+    for batch in batches:
+        held, n_held = [*held, batch], n_held + batch.num_rows
+        if n_held >= ROWS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
+def _ends(block: pa.Table) -> pa.Table:
+    """The rows of a block's first and last region, but no more of either than it takes to prove it crowded."""
+    regions = block["region"].to_numpy()
+    first, last = (np.flatnonzero(regions == regions[end])[: MAX_NEIGHBOURHOOD + 1] for end in (0, -1))
+    return block.select(["doc_id", "region", *_END_DETAILS]).take(np.union1d(first, last))
 
 
 def _common_prefixes(entries: pa.Table) -> np.ndarray:
@@ -111,12 +135,16 @@ def _prefix_pairs(common: np.ndarray) -> np.ndarray:
     return np.c_[later, later - 1 - (np.arange(len(later)) - np.searchsorted(later, later))]
 
 
-def _neighbours(entries: pa.Table, min_size_ratio: float) -> list[pa.RecordBatch]:
+def _neighbours(entries: pa.Table, min_size_ratio: float) -> pa.Table:
     regions = entries["region"].to_numpy()
     repeats = regions[1:] == regions[:-1]
-    if not repeats.any():
-        return []
     entries = entries.filter(np.r_[repeats, False] | np.r_[False, repeats]).combine_chunks()
+
+    def result(crowded: pa.Array, lists: pa.Array) -> pa.Table:
+        return entries.select(["doc_id", "region"]).append_column("crowded", crowded).append_column("neighbours", lists)
+
+    if not repeats.any():
+        return result(pa.array([], pa.bool_()), pa.array([], pa.list_(entries["doc_id"].type)))
     common, n_rows = _common_prefixes(entries), entries.num_rows
     by_rank = pc.sort_indices(entries, [("n_shingles", "ascending"), ("doc_id", "ascending")]).to_numpy().astype(int)
     ranks = np.argsort(by_rank)
@@ -128,6 +156,4 @@ def _neighbours(entries: pa.Table, min_size_ratio: float) -> list[pa.RecordBatch
     possible = (owners != others) & (sizes[others] / sizes[owners] >= min_size_ratio)
     offsets = pa.array(np.searchsorted(owners[possible], np.arange(n_rows + 1)), pa.int32())
     lists = pa.ListArray.from_arrays(offsets, entries["doc_id"].chunk(0).take(others[possible]))
-    crowded = pa.array(_runs(common, MIN_DEPTH)[1] > MAX_NEIGHBOURHOOD)
-    found = entries.select(["doc_id", "region"]).append_column("crowded", crowded).append_column("neighbours", lists)
-    return found.to_batches()
+    return result(pa.array(_runs(common, MIN_DEPTH)[1] > MAX_NEIGHBOURHOOD), lists)

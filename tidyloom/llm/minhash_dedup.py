@@ -78,7 +78,7 @@ def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
 
 def _link_distinct_sets(rows: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the documents in ``distinct``."""
-    near = materialize(neighbourhoods(distinct, similarity.threshold), "neighbourhoods")
+    near = neighbourhoods(distinct, similarity.threshold)
     sets = materialize(_full_sets(rows, near.select("doc_id").distinct(), similarity), "shingle_sets")
     proposed = near.select("doc_id", F.explode("neighbours").alias("partner"))
     candidates = materialize(proposed.groupBy("doc_id", "partner").agg(F.count("*").alias("trees")), "candidates")
@@ -91,7 +91,7 @@ def _link_distinct_sets(rows: DataFrame, distinct: DataFrame, similarity: Simila
 
     missed = crowd_links(near.where("crowded"), components, sets, similarity.threshold)
     components = _extended(components, missed)
-    release(near, sets, candidates)
+    release(sets, candidates)
     return components
 
 
