@@ -106,6 +106,29 @@ def test_a_stock_phrase_pairs_no_strangers_but_counts_towards_a_leak(spark, monk
     assert n_pairs == [len(openings) + 2, len(openings) * len(items)]
 
 
+def test_an_instruction_of_many_items_is_no_leak_but_a_family_of_questions_is(spark, monkeypatch):
+    random = Random(8)
+    instruction = "read the passage below with care and then choose the one answer that fits it best"
+    questions = [" ".join(words(random, 4 + key % 20)) for key in range(200)]
+    family = [QUESTION.format("Tom", 9 + key, "miles", "Sue", 3, "miles", "Tom", "Sue", "he") for key in range(30)]
+    items = [*[f"{instruction} {question}" for question in questions], *family]
+    leaking = [items[0], f"{instruction} {questions[19][:53]}", questions[18]]
+    leaking.append(QUESTION.format("Al", 1, "km", "Bo", 2, "km", "Al", "Bo", "she"))
+    clean = [f"{instruction} {questions[key][:8]} {prose(random, 20)}" for key in range(100)]
+    align, n_pairs = decontamination._aligned_tokens, []
+
+    def counting(shared):
+        n_pairs.append(shared.select("doc_id", "item_id").distinct().count())
+        return align(shared)
+
+    monkeypatch.setattr(decontamination, "_aligned_tokens", counting)
+    benchmark = table(spark, "item_id long, text string", enumerate(items))
+    rows = by_id(find_leaks(documents(spark, leaking + clean), benchmark))
+    found = [[leak.item_id for leak in rows[key].leaks] for key in range(len(rows))]
+    assert found == [[0], [19], [18], list(range(200, 230)), *[[]] * 100]
+    assert n_pairs == [3 + 30 + 100]
+
+
 def test_odd_rows_and_very_long_texts(spark, benchmark):
     clean = [(1, "clean"), (None, "clean"), (2, None), (3, ""), (3, "")]
     leaking = [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (4, "word " * 300_000 + ORIGINAL)]

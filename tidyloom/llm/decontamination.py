@@ -8,6 +8,7 @@
 3. Shared windows are grouped into the item's occurrences. Each pairs up its own tokens, which gives its coverage.
 4. The paired slots must be consistent. One value of the item has to stand for one value of the document, and
    different names have to stay different: otherwise the text only shares a way of speaking with the item.
+5. Some matched tokens must be the item's own. An instruction that many different questions share gives none away.
 
 The same is done with all words taken literally, and the best occurrence that passes in either view is reported.
 """
@@ -46,6 +47,10 @@ class LeakRules:
     ``min_consistency`` of the matched slots must agree with the others. An item shorter than ``window`` is matched
     whole. A shared run of tokens counts in full, however dense in slots, if it has ``min_words`` fixed words anywhere.
     An item with fewer fixed words is only found verbatim, and one with fewer words of any kind is never found.
+
+    A passage is shared if over ``max_sharing`` templates have it; items that differ only in their slots are one
+    template. Outside such passages a leak must match ``min_own`` tokens, or ``min_coverage`` of those that the item
+    has. An item with fewer than ``min_words`` of its own is nothing but the passage, and is judged as a whole.
     """
 
     window: int = 6
@@ -54,6 +59,8 @@ class LeakRules:
     min_passage: int = 13
     min_consistency: float = 0.8
     slot_words: SlotWords = SlotWords()
+    max_sharing: int = 16
+    min_own: int = 5
 
     def suffices(self, n_tokens: Column, coverage: Column) -> Column:
         return (coverage >= self.min_coverage) | (n_tokens >= self.min_passage)
@@ -139,34 +146,60 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _stock_windows(common: DataFrame, rules: LeakRules) -> DataFrame:
-    """Of each item's common windows, those with the most ``uses`` that together cover too little of it to be a leak."""
+def _item_places() -> Column:
+    return F.sequence("item_at", F.col("item_at") + F.size("item_values") - 1)
+
+
+def _shared_passages(partners: DataFrame, rules: LeakRules) -> DataFrame | None:
+    """The ``shared_places`` and ``n_own`` other tokens of the items that have both, or None if no item has."""
+    template = F.bit_xor(F.when(F.col("templated"), F.xxhash64("item_at", "window")))
+    named = partners.withColumn("template", template.over(Window.partitionBy("item_id", "item_hash")))
+    sharing = named.groupBy(*_WINDOW_KEY).agg(F.count_distinct(F.coalesce("template", "item_hash")).alias("templates"))
+    windows, n_windows = materialize_counting(sharing.where(F.col("templates") > rules.max_sharing), "shared_windows")
+    if not n_windows:
+        return None
+    places = F.array_distinct(F.flatten(F.collect_list(_item_places()))).alias("shared_places")
+    items = matching(partners, windows, _WINDOW_KEY).groupBy(*_ITEM_KEY, "item_tokens").agg(places)
+    counted = items.selectExpr(*_ITEM_KEY, "shared_places", "item_tokens - size(shared_places) AS n_own")
+    return materialize(counted.where(F.col("n_own") >= rules.min_words), "shared_passages")
+
+
+def _stock_windows(common: DataFrame, passages: DataFrame | None, rules: LeakRules) -> DataFrame:
+    """Those of each item's common windows that together cannot be a leak.
+
+    These are the windows of its shared passages, or else those with the most ``uses`` that cover too little of it.
+    """
+    if passages is not None:
+        marked = lookup(common, passages, _ITEM_KEY)
+        others = _stock_windows(marked.where("n_own IS NULL").select(*common.columns), None, rules)
+        inside = marked.where(F.array_size(F.array_except(_item_places(), "shared_places")) == 0)
+        return others.union(inside.select(*others.columns))
     by_uses = Window.partitionBy(*_ITEM_KEY).orderBy(F.desc("uses"), "item_at", "window")
-    places = F.sequence("item_at", F.col("item_at") + F.size("item_values") - 1)
     return (
         common.withColumn("rank", F.row_number().over(by_uses))
         .where(F.col("rank") < rules.min_passage)
-        .withColumn("covered", F.size(F.array_distinct(F.flatten(F.collect_list(places).over(by_uses)))))
+        .withColumn("covered", F.size(F.array_distinct(F.flatten(F.collect_list(_item_places()).over(by_uses)))))
         .where(~rules.suffices(F.col("covered"), F.col("covered") / F.col("item_tokens")))
         .drop("uses", "rank", "covered")
     )
 
 
-def _join_windows(found: DataFrame, partners: DataFrame, rules: LeakRules) -> DataFrame:
+def _join_windows(found: DataFrame, partners: DataFrame, passages: DataFrame | None, rules: LeakRules) -> DataFrame:
     """Pair equal windows of documents and items, except where a document shares only stock phrases with the item."""
     uses = partners.groupBy(*_WINDOW_KEY).agg(F.count("*").alias("uses"))
     common, n_common = materialize_counting(uses.where(F.col("uses") > MAX_RARE_USES), "common_windows")
     if not n_common:
         return matching(found, partners, _WINDOW_KEY)
     found = materialize(found, "found_windows")
-    stock = materialize(_stock_windows(matching(partners, common, _WINDOW_KEY), rules), "stock_windows")
+    stock = materialize(_stock_windows(matching(partners, common, _WINDOW_KEY), passages, rules), "stock_windows")
     place = [*_ITEM_KEY, "item_at", "window"]
     telling = matching(found, join_on(partners, stock.select(*place), place, "left_anti"), _WINDOW_KEY)
     expected = matching(telling.select(*_MATCH_KEY).distinct(), stock, _ITEM_KEY)
     return telling.unionByName(join_on(found, expected, [*ROW_KEY, *_WINDOW_KEY]))
 
 
-def _shared_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+def _candidate_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """The documents' windows that may have a partner, and all windows of the items."""
     listed, all_sizes = rules.slot_words.hashed(), range(rules.min_words, rules.window + 1)
     item_windows, seen = materialize_observing(
         map_texts(items.distinct(), lambda texts: _windows(texts, rules, listed, all_sizes, None), _WINDOWS, ROW_KEY),
@@ -185,7 +218,7 @@ def _shared_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Data
         "values AS item_values",
     )
     # Repeated rows collapse here, before each document's windows are gathered in one task.
-    return _join_windows(map_texts(spread(rows), probe, _WINDOWS, ROW_KEY).distinct(), partners, rules)
+    return map_texts(spread(rows), probe, _WINDOWS, ROW_KEY).distinct(), partners
 
 
 def _runs(shared: DataFrame) -> DataFrame:
@@ -258,11 +291,14 @@ def _leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     leak = F.struct("item_id", "coverage", "consistency", "changed_slots", "start", "end")
     ties = [-F.col(name) for name in ("start", "end", "changed_slots")]
     merit = F.struct("coverage", ~F.col("templated"), "consistency", *ties)
-    return (
-        _aligned_tokens(_shared_windows(rows, items, rules))
+    found, partners = _candidate_windows(rows, items, rules)
+    passages = _shared_passages(partners, rules) if rules.min_own > 0 else None
+    occurrences = (
+        _aligned_tokens(_join_windows(found, partners, passages, rules))
         .groupBy(*_MATCH_KEY, "occurrence")
         .agg(
             F.count("*").alias("matched"),
+            F.collect_list("place").alias("places"),
             (F.count("*") / F.max("item_tokens")).alias("coverage"),
             (1 - conflicts / F.greatest(F.count_if(is_slot), F.lit(1))).alias("consistency"),
             F.count_if(F.col("original") != F.col("found")).alias("changed_slots"),
@@ -271,9 +307,12 @@ def _leaks(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
         )
         .where(rules.suffices(F.col("matched"), F.col("coverage")))
         .where(F.col("consistency") >= rules.min_consistency)
-        .groupBy(*ROW_KEY, "item_id", "item_hash")
-        .agg(F.max_by(leak, merit).alias("leak"))
     )
+    if passages is not None:
+        needed = F.least(F.lit(rules.min_own), rules.min_coverage * F.col("n_own"))
+        is_specific = F.isnull("n_own") | (F.size(F.array_except("places", "shared_places")) >= needed)
+        occurrences = lookup(materialize(occurrences, "occurrences"), passages, _ITEM_KEY).where(is_specific)
+    return occurrences.groupBy(*ROW_KEY, "item_id", "item_hash").agg(F.max_by(leak, merit).alias("leak"))
 
 
 def find_leaks(
