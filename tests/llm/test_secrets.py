@@ -86,6 +86,30 @@ def test_only_candidates_with_a_sound_structure_are_reported(spark):
     assert [rows[key].text for key in range(len(SECRETS), len(texts))] == texts[len(SECRETS) :]
 
 
+SETTINGS = {
+    "joined literals": lambda lines: "key = " + " +\n    ".join(f'"{line}\\n"' for line in lines),
+    "leading operators": lambda lines: "key = " + "\n    + ".join(f"'{line}'" for line in lines),
+    "adjacent bytes": lambda lines: "key = (" + "\r\n    ".join(f'b"{line}\\n"' for line in lines) + ")",
+    "list": lambda lines: json.dumps(lines, indent=2),
+    "script comment": lambda lines: "\n".join(f"  # {line}" for line in lines),
+    "line comment": lambda lines: "\n".join(f"// {line}" for line in lines),
+    "block comment": lambda lines: "\n".join(f" * {line}" for line in lines),
+    "quoted mail": lambda lines: "\r\n".join(f"> > {line}" for line in lines),
+    "escaped slashes": lambda lines: json.dumps("\n".join(lines)).replace("/", "\\/"),
+    "escaped twice": lambda lines: json.dumps(json.dumps("\r\n".join(lines))),
+}
+
+
+def test_keys_are_masked_as_they_stand_in_code_and_mail(spark):
+    blocks = [armoured("PRIVATE KEY", data) for data in (RSA, EC, PKCS8, ENCRYPTED, OPENSSH, PGP)]
+    keys = [*[block.split("\n") for block in blocks], *[block.split("\n")[1:-1] for block in blocks]]
+    cases = [(write(lines), write(["[SECRET]"])) for write in SETTINGS.values() for lines in keys]
+    cases += [(textwrap.indent(blocks[0], "+"), "+[SECRET]"), (blocks[0].replace("+", "\\u002B"), "[SECRET]")]
+    cases += [(write(LOOKALIKES[0].split("\n")),) * 2 for write in SETTINGS.values()]
+    rows = by_id(scan_secrets(documents(spark, [text for text, _ in cases])))
+    assert [rows[key].text for key in range(len(cases))] == [masked for _, masked in cases]
+
+
 def short_key():
     """An Ed25519 key, which takes 64 symbols and no padding."""
     return encoded(der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, noise(32)))))

@@ -24,8 +24,17 @@ _SIGNATURE_BYTES = {
 }
 
 _ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]+-----((?:(?!-----BEGIN ).)*?)-----END [A-Z0-9 ]+-----\s*", re.DOTALL)
-_LAYOUT = re.compile(r"\\[nr]|\s")
-_LINE = re.compile(r"\\[nr]|([^\\\s=]+)=*")
+# What may stand between two lines of a key in source code, JSON and mail. Java and Python read these alike.
+_ESCAPED_END = r"(?:\\{1,2}r)?\\{1,2}n"
+_NEXT_LITERAL = r"""["'`][ \t]*+[+,.&\\]?\s*+(?:[+.][ \t]*+)?b?["'`]"""
+_MARGIN = r"(?:[ \t]*+(?:[#>*;%|]++|(?://++|--)(?=\s)))*+[ \t]*+"
+LINE_BREAK = rf"(?:(?:{_ESCAPED_END})?{_NEXT_LITERAL}|{_ESCAPED_END}|\\?\r?\n{_MARGIN})"
+SYMBOL = "[A-Za-z0-9+/_-]"
+
+_BREAKS = re.compile(rf"{LINE_BREAK}|\\r|\r")
+_LAYOUT = re.compile(r"\s|\\(?=/)")
+_CODE_POINT = re.compile(r"\\u(00[0-9A-Fa-f]{2})")
+_LINE = re.compile(rf"{LINE_BREAK}|({SYMBOL}+)=*")
 _HEX = re.compile("[0-9A-Fa-f]{40,}")
 _DECODED_TOKEN = re.compile(rb"ey[\w+/=-]*+(?:\.[\w+/=-]*+){2,4}\s*")
 
@@ -157,7 +166,10 @@ def _decoded_key(data: memoryview, may_end: Callable[[int], bool]) -> tuple[str
 
 
 def _block_key(body: str) -> tuple[str | None, int]:
-    lines = re.split(r"\\[nr]|[\r\n]", body)
+    lines = _BREAKS.split(_CODE_POINT.sub(lambda escape: chr(int(escape[1], 16)), body))
+    # A margin that could pass for symbols, like the "+" of a patch, shows itself before the closing line too.
+    if len(lines) > 2 and all(line.startswith(lines[-1]) for line in lines[1:]):
+        lines = [line.removeprefix(lines[-1]) for line in lines]
     symbols = _LAYOUT.sub("", "".join(line for line in lines if ":" not in line)).partition("=")[0]
     if "DEK-Info:" in body:
         n_bytes = len(_base64(symbols))

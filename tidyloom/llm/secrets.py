@@ -5,6 +5,7 @@ hex, and dotted tokens. Only the candidates leave the JVM. Each is decoded and r
 private key (DER, OpenSSH or OpenPGP, with all nested lengths adding up) or as a token whose header names an
 algorithm that fits its signature. Certificates, public keys, pictures and placeholders are thus left alone.
 A candidate is searched to its end: from every line, after every structure and in every block of a decoded bundle.
+A key's lines may be joined string literals, stand behind comment or quotation marks, or be escaped for JSON.
 Nothing is shuffled.
 """
 
@@ -15,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyloom.llm.corpus import ids_and_texts, text_or_empty
-from tidyloom.llm.key_formats import confirm_all
+from tidyloom.llm.key_formats import LINE_BREAK, SYMBOL, confirm_all
 from tidyloom.llm.spans import Pattern, by_start, fields, find_all, replace_spans
 from tidyloom.runtime import spread
 
 MASK = "[SECRET]"
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
-_SYMBOL = "[A-Za-z0-9+/_-]"
-_LINE_BREAK = r"(?:\r?\n[ \t]*+|(?:\\r)?\\n)"
+_JSON_SYMBOL = rf"(?:{SYMBOL}|\\/)"
 
 CREDENTIALS = (
     Pattern("assign", _ASSIGNMENT, accept=lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 8),
@@ -32,7 +32,8 @@ CREDENTIALS = (
 _CANDIDATES = (
     Pattern("armoured", "-----BEGIN [A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----", "-----BEGIN "),
     Pattern("token", r"e(?<![\w-]e)[wy][\w-]{8,}+(?:\.[\w-]*+){2,}+", "."),
-    Pattern("encoded", rf"{_SYMBOL}{{40,}}+(?:(?<={_SYMBOL}{{40}}){_LINE_BREAK}{_SYMBOL}++)*+={{0,2}}"),
+    Pattern("encoded", rf"{SYMBOL}{{40,}}+(?:(?<={SYMBOL}{{40}}){LINE_BREAK}{SYMBOL}++)*+={{0,2}}"),
+    Pattern("encoded", rf"{_JSON_SYMBOL}{{40,}}+(?:{LINE_BREAK}{_JSON_SYMBOL}++)*+={{0,2}}", r"\/"),
 )
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
