@@ -87,6 +87,18 @@ def test_tags_of_source_files_and_titles_of_full_texts(spark):
     assert_same_rows(scan_licenses(documents(spark, cases)).select("doc_id", "license_id"), enumerate(cases.values()))
 
 
+def test_every_operand_of_a_license_field_is_read_and_the_first_of_equals_governs(spark):
+    cases = {
+        "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": ("GPL-3.0", ["Apache-2.0", "GPL-3.0"]),
+        "# SPDX-License-Identifier: (MIT OR ISC) AND (Acme-1 OR MPL-2.0)": ("MPL-2.0", ["MIT", "ISC", "MPL-2.0"]),
+        "😀 License: CC BY-NC 4.0": ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
+        '{"license": "Zlib OR MIT"}': ("Zlib", ["Zlib", "MIT"]),
+        "License: see below.\nHarvard and MIT license it from ISC.": (None, []),
+    }
+    found = scan_licenses(documents(spark, cases)).select("doc_id", "license_id", "findings.license_id")
+    assert [tuple(row[1:]) for row in sorted(found.collect())] == list(cases.values())
+
+
 def test_odd_rows_and_very_long_texts(spark):
     rows = [(1, MIT), (1, MIT), (None, "All rights reserved. " * 2000), (2, None), (3, ""), (4, "the " * 300_000 + MIT)]
     result = scan_licenses(identified(spark, rows)).selectExpr("doc_id", "license_id", "size(findings)")

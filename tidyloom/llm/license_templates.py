@@ -10,12 +10,16 @@ CATEGORIES = ("reserved", "public_domain", "permissive", "copyleft", "restricted
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """A license's text or notice. ``key_words`` set it apart from similar wording, and must all be aligned."""
+    """A license's text or notice. ``key_words`` set it apart from similar wording, and must all be aligned.
+
+    A name, unlike prose, ``is_tight``: no other word may stand among its own.
+    """
 
     license_id: str
     category: str
     text: str
     key_words: str
+    is_tight: bool = False
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -94,7 +98,7 @@ def _creative_commons(short: str, full: str, category: str, version: str) -> lis
 def _spdx_tag(template: LicenseTemplate) -> LicenseTemplate:
     """The one-line tag by which source files name the same license."""
     tag = f"SPDX-License-Identifier: {template.license_id}"
-    return LicenseTemplate(template.license_id, template.category, tag, tag)
+    return LicenseTemplate(template.license_id, template.category, tag, tag, is_tight=True)
 
 
 _WORDINGS = (

@@ -3,10 +3,13 @@
 Case, punctuation and line breaks are ignored, so comment markers and rewrapping do no harm. Only texts that hold
 all key words of a template are compared with it, and only in a passage around the rarest of them. The work is
 therefore linear in the length of a text, and words scattered over a long one do not add up to a license.
+
+A license's bare name counts only as the value of a field such as "License:", or as an operand of such a value.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +29,10 @@ from tidyloom.runtime import spread
 _FINDING = "struct<license_id: string, category: string, coverage: double, start: int, end: int>"
 # On each side, a passage is longer than its template by this share and this many words, but never by a whole one.
 _SLACK_SHARE, _SLACK_WORDS = 0.25, 4
+_FIELD = r"""(?i)licen[cs]e(?:-identifier)?["']?[ \t]*[:=]"""
+_HAS_FIELD = re.compile(_FIELD)
+_BEFORE_OPERAND = re.compile(rf"""{_FIELD}[ \t"'(]*+(?:[\w.+() -]+[ )](?:AND|OR)[ (]+)?\Z""")
+_LONGEST_FIELD = 1000
 
 
 class _Match(NamedTuple):
@@ -64,10 +71,19 @@ class _HashedTemplate:
                 continue
             pairs = align(passage, self.words)
             coverage = len(pairs) / size
+            if self.template.is_tight and pairs and pairs[-1][0] - pairs[0][0] >= size:
+                continue
             if coverage >= min_coverage and self.keys <= {passage[at] for at, _ in pairs}:
                 yield _Match(2 * len(pairs) - size, start + pairs[0][0], start + pairs[-1][0], coverage, self.template)
 
 
+def _matches(
+    templates: Sequence[_HashedTemplate], text: np.ndarray, places: dict[int, list[int]], min_coverage: float
+) -> list[_Match]:
+    possible = [template for template in templates if template.keys <= places.keys()]
+    return [match for template in possible for match in template.matches(text, places, min_coverage)]
+
+
 def _best_apart(matches: list[_Match], n_words: int) -> list[_Match]:
     """In text order, the matches that lie mostly outside better ones."""
     taken, chosen = np.zeros(n_words, bool), []
@@ -78,9 +94,11 @@ def _best_apart(matches: list[_Match], n_words: int) -> list[_Match]:
     return sorted(chosen, key=lambda one: one.first)
 
 
-def _findings(texts: list[str], templates: Sequence[_HashedTemplate], min_coverage: float) -> Columns:
+def _findings(
+    texts: list[str], templates: Sequence[_HashedTemplate], names: Sequence[_HashedTemplate], min_coverage: float
+) -> Columns:
     words = Words.of(texts)
-    keys = np.array(sorted({key for template in templates for key in template.keys}), np.uint64)
+    keys = np.array(sorted({key for template in (*templates, *names) for key in template.keys}), np.uint64)
     places: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     positions, _ = locate(keys, words.hashes)
     rows = words.rows[positions]
@@ -90,8 +108,12 @@ def _findings(texts: list[str], templates: Sequence[_HashedTemplate], min_covera
     findings: list[list[tuple]] = [[] for _ in texts]
     for row, own in places.items():
         span = slice(*words.first_words[row : row + 2])
-        possible = [template for template in templates if template.keys <= own.keys()]
-        found = [match for template in possible for match in template.matches(words.hashes[span], own, min_coverage)]
+        text, hashes = texts[row], words.hashes[span]
+        found = _matches(templates, hashes, own, min_coverage)
+        for match in _matches(names, hashes, own, 1.0) if _HAS_FIELD.search(text) else ():
+            start = int(words.starts[span][match.first] - words.first_codes[row])
+            if _BEFORE_OPERAND.search(text, max(start - _LONGEST_FIELD, 0), start):
+                found.append(match)
         for _, first, last, coverage, template in _best_apart(found, span.stop - span.start):
             start, end = np.array([words.starts[span][first], words.ends[span][last]]) - words.first_codes[row]
             findings[row].append((template.license_id, template.category, coverage, start, end))
@@ -109,13 +131,16 @@ def scan_licenses(
     """One row per document: ``doc_id``, the governing ``license_id``, ``category`` and ``coverage``, and ``findings``.
 
     A finding is a passage that aligns with at least ``min_coverage`` of a template's words, with its ``start`` and
-    ``end`` in code points. The governing one is the most restrictive, then the best covered, then the first.
-    Texts without a finding, null and empty ones included, have nulls there. Each row is scanned on its own.
+    ``end`` in code points. The governing one is the most restrictive, then the best covered, then the first,
+    also where "OR" offers a choice. Texts without a finding, null and empty ones included, have nulls there. Each row
+    is scanned on its own.
     """
     hashed = [_HashedTemplate.of(template) for template in templates]
+    categories = {template.license_id: template.category for template in templates}
+    names = [_HashedTemplate.of(LicenseTemplate(name, kind, name, name, True)) for name, kind in categories.items()]
     rows = spread(ids_and_texts(docs, id_column, text_column))
     schema = f"findings array<{_FINDING}>"
-    found = map_texts(rows, lambda texts: _findings(texts, hashed, min_coverage), schema, ["doc_id"])
+    found = map_texts(rows, lambda texts: _findings(texts, hashed, names, min_coverage), schema, ["doc_id"])
 
     def ranked(finding: Column) -> Column:
         strictness = F.array_position(string_array(CATEGORIES), finding["category"])
