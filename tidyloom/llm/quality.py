@@ -26,7 +26,7 @@ from tidyloom.llm.words import Words, combine
 from tidyloom.runtime import scratch_scope, spread
 
 THRESHOLD = 0.5
-_MAX_FEATURES, _PENALTY = 256, 0.05
+_PENALTY = 0.05
 # Added to a text's length, so that one odd word in a very short text is weak evidence.
 _DAMPING_WORDS = 8
 _REPEAT_DISTANCES = (1, 2, 3)
@@ -59,10 +59,14 @@ def fit_quality(
     heuristics: Sequence[Heuristic] = HEURISTICS,
     *,
     sample_size: int = 20_000,
+    max_features: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """Fit to a corpus. Votes are counted over all documents; the scorer is trained on at most ``sample_size`` texts."""
+    """Fit to a corpus. Votes are counted over all documents; the scorer is trained on at most ``sample_size`` texts.
+
+    It weighs every feature that is related to quality there, unless ``max_features`` restricts it to the most telling.
+    """
     rows = spread(ids_and_texts(docs, id_column, text_column))
     ballots = map_texts(rows, lambda texts: {"pattern": pattern_codes(vote(texts, heuristics))}, "pattern long")
     names = [rule.measure for rule in heuristics]
@@ -73,7 +77,7 @@ def fit_quality(
 
     with scratch_scope():
         examples = map_texts(sample_texts(rows, sample_size), posteriors, "target double", ["text"])
-        return QualityModel(model, fit_scorer(examples, _features, _MAX_FEATURES, _PENALTY))
+        return QualityModel(model, fit_scorer(examples, _features, max_features, _PENALTY))
 
 
 def score_quality(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,8 +32,6 @@ PATTERNS = {
 }
 
 _STEM_LENGTHS = (4, 5, 6)
-# Bounds the mined lexicons, which are a fitted model and travel with every task.
-MAX_MINED_TERMS = 20_000
 # A mined term is listed if enough of its uses are toxic and chance explains that badly enough. For each tier,
 # the least share of toxic uses and the least log-likelihood ratio.
 _TIERS = {"likely": (0.5, 7), "precise": (0.7, 12), "proven": (0.5, 30)}
@@ -137,21 +135,28 @@ class _Evidence(NamedTuple):
 
 
 def mined_lexicons(labelled: DataFrame) -> dict[str, Lexicon]:
-    """Lexicons of the words and of the stems that go with ``label`` 1, counted over every labelled ``text``."""
+    """Lexicons of the words and of the stems that go with ``label`` 1, counted over every labelled ``text``.
+
+    Tasks test the terms, and every one that reaches a tier becomes part of the model.
+    """
     n_texts, n_toxic = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (n_toxic + 0.5) / (n_texts + 1)
     schema = ", ".join(["term long, is_stem boolean", *[f"{name} int" for name in _Evidence._fields]])
-    share = F.col("toxic_uses") / (F.col("toxic_uses") + F.col("clean_uses"))
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = _Evidence(*[batch[name].to_numpy() for name in _Evidence._fields])
+            views = map(evidence.without_one, (0, 1, UNKNOWN))
+            verdicts = [seen.is_telling(base_rate, *tier) for seen in views for tier in _TIERS.values()]
+            yield batch.filter(np.any(verdicts, axis=0))
+
     counts = (
         map_texts(labelled, _term_counts, schema, using=["label"])
         .groupBy("term", "is_stem")
         .agg(*[F.sum(name).alias(name) for name in _Evidence._fields])
         .where("toxic_texts > 1")
-        .orderBy(F.desc(F.col("toxic_uses") * F.log(share / base_rate) * share), "term")
-        .limit(MAX_MINED_TERMS)
-        .toArrow()
     )
-    keys, is_stem, *totals = (counts[name].to_numpy() for name in counts.column_names)
+    keys, is_stem, *totals = (values.to_numpy() for values in counts.mapInArrow(telling, counts.schema).toArrow())
     views = {label: _Evidence(*totals).without_one(label) for label in (0, 1, UNKNOWN)}
     return {
         f"{tier_name}_{unit}": {
