@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 # Bounds the ids that a task remembers.
 _MAX_KNOWN_BYTES = 32 << 20
@@ -46,6 +45,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Imported here, because no operator but packing needs the package.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
