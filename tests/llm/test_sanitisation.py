@@ -1,12 +1,15 @@
 """All addresses, numbers and names in these tests are made up."""
 
+import math
+import re
 from random import Random
 
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.support import by_id, documents, identified
+from tests.llm.support import by_id, documents, identified, words
 from tests.support import assert_same_rows, physical_plan
+from tidyloom.llm import sanitisation
 from tidyloom.llm.sanitisation import IDENTIFIERS, Policy, phrases, prefix, sanitise, taxonomy
 
 AWKWARD = [
@@ -52,6 +55,58 @@ def test_alpha_sets_how_much_disclosure_is_too_much(spark, alpha, treated):
     assert by_id(sanitise(documents(spark, texts), policy))[3].text == ("holiday in [island]" if treated else texts[3])
 
 
+def plainly_sanitised(texts, alpha, min_support):
+    """Texts of lower-case words and e-mail addresses, with the disclosure of every term and entity computed in full."""
+
+    def forms(term):
+        return [term, *[term[:size] + "*" for size in (3, 1) if len(term) >= 2 * size]]
+
+    held = [{form for term in re.findall("[a-z]+", text) for form in forms(term)} | {*text.split()} for text in texts]
+
+    def reveals(form, entity):
+        both = [text for text, own in zip(texts, held) if {form, entity} <= own]
+        p_entity, p_form = (sum(one in own for own in held) / len(texts) for one in (entity, form))
+        information = math.log(len(both) / len(texts) / (p_entity * p_form))
+        return len(set(both)) >= min_support and information >= max(-math.log(p_entity) / alpha - 1e-9, 1e-9)
+
+    def treated(word, entities):
+        safe = (form for form in forms(word) if not any(reveals(form, entity) for entity in entities))
+        return "[EMAIL]" if "@" in word else next(safe, "[REMOVED]")
+
+    return [" ".join(treated(word, re.findall(r"\S+@\S+", text)) for word in text.split()) for text in texts]
+
+
+@pytest.mark.parametrize(("alpha", "min_support"), [(1.1, 1), (1.6, 2), (2.5, 3)])
+def test_disclosure_equals_that_from_all_terms_and_entities(spark, monkeypatch, alpha, min_support):
+    monkeypatch.setattr(sanitisation, "ENTITIES_PER_BLOCK", 2)
+    random = Random(2)
+    topics, common = {f"{name}@example.org": words(random, 3) for name in words(random, 25)}, words(random, 60)
+
+    def text(n_entities):
+        own = random.sample(list(topics), n_entities)
+        return " ".join([*own, *[random.choice(topics[one]) for one in own], *random.sample(common, 4)])
+
+    texts = [text(n_entities) for n_entities in [20, 12, *random.choices([0, 1, 2], k=120)]]
+    texts += texts[:9]
+    expected = plainly_sanitised(texts, alpha, min_support)
+    assert sum("*" in one for one in expected) > 10
+    result = sanitise(documents(spark, texts), Policy(alpha=alpha, min_support=min_support))
+    assert_same_rows(result.drop("spans"), enumerate(expected))
+
+
+def test_a_long_list_of_recurring_addresses_is_not_paired_with_itself(spark, monkeypatch):
+    lines = [f"u{key}@example.org named{key}" for key in range(20_000)]
+    pair_up, n_pairs = sanitisation._co_occurrences, []
+
+    def counting(*arguments):
+        n_pairs.append((pairs := pair_up(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(sanitisation, "_co_occurrences", counting)
+    [row] = sanitise(documents(spark, [" ".join(lines), *lines])).where("doc_id = 0").collect()
+    assert row.text == " ".join(["[EMAIL] nam*"] * len(lines)) and n_pairs[0] < 5 * len(lines)
+
+
 def test_named_entities_can_be_protected(spark):
     texts = ["Has Kuru and takes ozempix", "kuru, hence ozempix", "kurukulla is no diagnosis", *BACKGROUND, "oh"]
     policy = Policy([*IDENTIFIERS, phrases("diagnosis", ["kuru"])], alpha=1, generalisations=[prefix(1)])

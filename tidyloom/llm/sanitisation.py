@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyloom.llm.corpus import ids_and_texts, matching
 from tidyloom.llm.spans import Pattern, by_start, fields, find_all, let, matches, reaches, replace_spans
-from tidyloom.operators.joins import lookup
+from tidyloom.operators.joins import lookup, with_group_totals
 from tidyloom.runtime import materialize, spread
 
 Generalisation = Callable[[Column], Column]
@@ -29,6 +29,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # Lets a disclosure that equals the threshold pass in spite of floating-point error.
 _TOLERANCE = 1e-9
+# A text's terms are dealt to one task for every so many of its entities. This changes no result.
+ENTITIES_PER_BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -185,18 +187,36 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def _co_occurrences(suspects: DataFrame, mentions: DataFrame, is_possible: Column, min_support: int) -> DataFrame:
+    """The forms and entities of each text in pairs, but for pairs that cannot have ``min_support`` texts.
+
+    A pair with two texts has one besides the entity's busiest. Pairs are therefore formed in the other texts only,
+    and looked up in that one. A long list of addresses then costs no more than its length.
+    """
+    n_blocks, own = F.ceil(F.col("n_entities") / ENTITIES_PER_BLOCK), F.struct("n_entities", "text_hash")
+    text = ["text_hash", "n_entities"]
+    ranked = with_group_totals(mentions, ["entity"], "text_hash", F.max(own).alias("busiest"))
+    marked = materialize(ranked.withColumn("busiest", (own == F.col("busiest")) & (min_support > 1)), "mentions")
+    entities = marked.where("NOT busiest").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    forms = suspects.withColumn("block", F.pmod(F.xxhash64("form"), n_blocks))
+    formed = materialize(forms.join(entities.hint("merge"), [*text, "block"]).where(is_possible).drop("block"), "pairs")
+    wanted = lookup(formed.select("entity", "form").distinct(), marked.where("busiest"), ["entity"])
+    return formed.unionByName(materialize(wanted.join(suspects, [*text, "form"]), "pairs"))
+
+
 def _revealing_forms(rows: DataFrame, texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
     """``text_hash`` and ``form`` wherever a form reveals an entity that the text mentions."""
+    per_text = F.max("with_entity").alias("most"), F.count("*").alias("n_entities")
     mentions = materialize(_mentions(texts, policy), "mentions")
-    commonest = mentions.groupBy("text_hash").agg(F.max("with_entity").alias("most"))
+    mentions = materialize(with_group_totals(mentions, ["text_hash"], "entity", *per_text), "mentions")
+    sizes = mentions.select("text_hash", "most", "n_entities").distinct()
     frequencies = _forms_by_text(rows, policy).groupBy("form").agg(F.count("*").alias("with_form"))
-    forms = _forms_by_text(matching(texts, commonest, ["text_hash"]), policy, "text_hash", "most")
+    forms = _forms_by_text(matching(texts, sizes, ["text_hash"]), policy, *sizes.columns)
     # Most forms are too common to reveal an entity even if they stood in every one of its documents.
-    suspects = lookup(forms, frequencies, ["form"]).where(policy.reveals("most", "most", "with_form", n_docs))
-    pairs = materialize(
-        suspects.join(mentions, "text_hash").where(policy.reveals("with_entity", "with_entity", "with_form", n_docs)),
-        "co_occurrences",
-    )
+    is_suspect = policy.reveals("most", "most", "with_form", n_docs) & (F.col("with_form") >= policy.min_support)
+    suspects = materialize(lookup(forms, frequencies, ["form"]).where(is_suspect).drop("most"), "suspects")
+    is_possible = policy.reveals("with_entity", "with_entity", "with_form", n_docs)
+    pairs = _co_occurrences(suspects, mentions.drop("most"), is_possible, policy.min_support)
     revealing = (
         pairs.groupBy("entity", "form", "with_entity", "with_form")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
