@@ -90,6 +90,24 @@ def test_hand_written_pages_lose_their_furniture(spark, model):
     assert_same_rows(result, [(key, f"Tides & moons {FIRST} Yes. {SECOND}") for key in range(len(HAND_WRITTEN))])
 
 
+def test_sections_stay_whatever_their_ids_and_inline_adverts_go(spark, model):
+    anchors = "dosage side-effects related-work discussion social-impact legal-status search-strategy immune-response"
+    middles = {f'<section id="{one}"><h2>On it</h2><p>{OTHER}</section>': f"On it {OTHER} " for one in anchors.split()}
+    middles |= {f'<section id="{one}"><p>{OTHER}</p></section>': f"{OTHER} " for one in anchors.split()}
+    middles |= {
+        f'<p>{OTHER} <span class="advert">Buy shoes now</span> It goes on.</p>': f"{OTHER} It goes on. ",
+        '<ins class="adsbygoogle">Cheap flights to the moon</ins>': "",
+        f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p></section>': "",
+        f'<div id="related-posts"><p>{OTHER}</p></div>': "",
+    }
+    frame = f"<nav><ul>{MENU}</ul></nav><article><h1>Tides</h1><p>{FIRST}</p>{{}}<p>{SECOND}</p></article>"
+    pages = [frame.format(middle) + f'<section id="sidebar"><p>{OTHER}</p></section>' for middle in middles]
+    result = extract_main_text(page_table(spark, enumerate(pages)), model, keep=["page_id", "text"])
+    assert result.columns == ["page_id", "input_text", "text", "confidence"]
+    expected = enumerate(f"Tides {FIRST} {kept}{SECOND}" for kept in middles.values())
+    assert_same_rows(result.select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_very_long_pages(spark, model):
     article, menu = f"<article><p>{FIRST}</article>", f"<nav><ul>{MENU}</ul></nav>"
     rows = [(1, None), (2, ""), (3, menu), (4, article), (4, article), (None, FIRST), (5, "<div>" * 3000 + article)]

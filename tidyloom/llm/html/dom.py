@@ -29,6 +29,16 @@ _ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
     "tr": ("td", "th", "tr"), **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# Site generators make the ids of these elements from their headings, so such an id may be any phrase at all. It names
+# a part of the page only if it is one of the words that no heading of an article would be.
+_ANCHORED = frozenset(["section", "p", *HEADINGS])
+_ADVERT = "ads?|adv|advert|advertisement|adsby[a-z]+|ad-?(?:slot|box)|sponsored"
+_PAGE_PART = re.compile(
+    rf"(?i)(?:(?:site|page|main|user)[-_]?)?(?:{_ADVERT}|comments?|respond|disqus|sidebar|footer|header|nav|menu)"
+    r"(?:[-_]?(?:area|section|list|thread|[0-9]+))?"
+)
+# An inline element with such a name is judged apart from the text around it.
+_INLINE_ADVERT = re.compile(rf"(?i)(?<![a-z])(?:{_ADVERT})(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers this long, and they name no character.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -36,7 +46,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass
 class Node:
-    """A block element, or under the tag ``TEXT`` a run of text and inline elements between two block tags."""
+    """A block element, or under the tag ``TEXT`` a run of text and inline elements between two block tags.
+
+    ``names`` are what the markup calls it. An id that may merely repeat a heading is its ``anchor`` instead.
+    """
 
     tag: str
     parent: int
@@ -46,6 +59,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     controls: int = 0
+    anchor: str = ""
 
 
 @dataclass
@@ -62,6 +76,14 @@ class _Open(NamedTuple):
     unseen: bool
 
 
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, str]:
+    """An element's names and its anchor."""
+    own_id = attributes.get("id", "")
+    is_anchor = (tag in _ANCHORED or attributes.get("class") == "section") and not _PAGE_PART.fullmatch(own_id)
+    naming = [name for name in ("class", "id", "role", "itemprop") if not (is_anchor and name == "id")]
+    return " ".join([attributes[name] for name in naming if name in attributes]), own_id * is_anchor
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -85,11 +107,11 @@ class _Reader(HTMLParser):
             self._end_implied(("p", *_ENDS.get(tag, ())))
         _, block, unseen = self._stack[-1]
         hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
-        if is_block:
+        names, anchor = _names(tag, attributes) if attributes else ("", "")
+        if is_block or (tag in _INLINE and names and _INLINE_ADVERT.search(names)):
             self.end_text()
             is_main = attributes[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in attributes else nodes[block].is_main
-            names = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
-            nodes.append(Node(tag, block, nodes[block].depth + 1, is_main, names))
+            nodes.append(Node(tag, block, nodes[block].depth + 1, is_main, names, anchor=anchor))
             block = len(nodes) - 1
         self._in_link |= tag == "a" and "href" in attributes
         self._places[tag].append(len(self._stack))

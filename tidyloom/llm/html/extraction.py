@@ -88,9 +88,11 @@ def extract_main_text(
 
     The text is those blocks whose marginal probability of being content is at least one half, joined by spaces.
     The confidence is the expected share of characters that were sorted rightly. Each row is read on its own,
-    whatever its other columns hold, and a null page or one without content has the empty text.
+    whatever its other columns hold, and a null page or one without content has the empty text. A kept column that is
+    itself called "text" or "confidence" gets the prefix "input_".
     """
     aliases = [f"kept_{at}" for at in range(len(keep))]
     rows = spread(pages.select(*map(column, keep), text_or_empty(column(html_column))).toDF(*aliases, "text"))
     texts = map_texts(rows, lambda htmls: _main_texts(htmls, model), "text string, confidence double", aliases)
-    return texts.toDF(*keep, "text", "confidence")
+    own = texts.columns[len(keep) :]
+    return texts.toDF(*[f"input_{name}" if name.lower() in own else name for name in keep], *own)

@@ -72,6 +72,7 @@ class Outline:
         names: dict[str, int] = {}
         self.style = np.array([names.setdefault(node.names, len(names)) for node in nodes])
         self.hint, self.content_hint = np.array([_hints(one) for one in names])[self.style].T
+        self.anchor_hint = np.array([bool(node.anchor and _hints(node.anchor)[0]) for node in nodes])
         ends, parents = (self.index + 1).tolist(), self.parent.tolist()
         for index in reversed(range(len(nodes))):
             ends[parents[index]] = max(ends[parents[index]], ends[index])
@@ -160,6 +161,9 @@ def _observations(outline: Outline) -> list[tuple[np.ndarray, ...]]:
         (role,),
         (tag, tag[parent]),
         (outline.hint, is_part),
+        (outline.hint > 0, kind[parent], kind),
+        (outline.anchor_hint, headed * outline.anchor_hint),
+        (outline.has_tag("section"), in_article, headed, outline.style > 0),
         (outline.content_hint, outline.hint > 0, kind),
         (in_furniture > 0, in_header, kind),
         (in_article, has_article, in_main, kind),

@@ -31,6 +31,8 @@ _PARTS = {
     "comment": ("article", "comment reply item"),
     "reply": ("div", "comment-body text content"),
 }
+# Words of the headings from which ids are made. Several also occur in the names of furniture.
+_HEADING_WORDS = "results methods background summary side related social legal search response discussion top more"
 _NAMINGS = ("semantic", "telling", "opaque", "bare")
 _AUTHORS = ("<div>{}</div>", "<b>{}</b>", "<h4>{}</h4>", '<a href="/">{}</a>', "<p>{}</p>", "")
 
@@ -95,6 +97,11 @@ class _Composer:
         forms = [self.blurb(3, 30), self.link(9), self.blurb(4, 25) + self.link()]
         return self.part("advert", self._random.choice(forms))
 
+    def inline_advert(self) -> str:
+        tag, name = self._random.choice(["span", "ins", "a"]), self._random.choice(["ad", "advert", "sponsored"])
+        advert = f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="0">{self.text(1, 25)}</{tag}>'
+        return f" {advert} {self.maybe(0.7, lambda: self.text(3, 60))}"
+
     def notice(self) -> str:
         return self.part("notice", self.blurb(8, 50) + self._random.choice(["", self.link(), "<button>OK</button>"]))
 
@@ -149,7 +156,8 @@ class _Composer:
             tag = self._random.choice(list(others))
             return _main(tag, others[tag]())
         lengths = self._random.choice([(1, 20), (10, 160), (10, 160)])
-        return _main(paragraph, self.maybe(0.03, lambda: "© ") + self.sentences(*lengths))
+        text = self.maybe(0.03, lambda: "© ") + self.sentences(*lengths)
+        return _main(paragraph, text + self.maybe(0.04, self.inline_advert))
 
     def article(self, headline: str) -> str:
         paragraph = self._random.choice(["p"] * 6 + ['p class="x1"', "div", 'div class="x2"'])
@@ -161,15 +169,24 @@ class _Composer:
         def passage(most: int) -> str:
             return self.several(1, most, lambda: self.prose(paragraph) + self.maybe(0.12 * busy, intruder))
 
+        def ending() -> str:
+            return passage(2)
+
+        def chapter() -> str:
+            anchor = "-".join(self._random.sample(_HEADING_WORDS.split(), self._random.randint(1, 2)))
+            return f'<section id="{anchor}">{_main("h2", self.text(1, 4)) * has_headings}{passage(3)}</section>'
+
+        has_headings = self._random.random() < 0.7
         bodies = [
             lambda: passage(3),
             lambda: passage(12),
             lambda: self.part("body", passage(10)),
             lambda: self.several(2, 3, lambda: self.part("body", passage(4)) + self.maybe(0.4, intruder)),
             lambda: self.several(2, 3, lambda: f"<section>{passage(4)}</section>"),
+            lambda: self.maybe(0.7, lambda: passage(3)) + self.several(1, 3, chapter) + self.maybe(0.3, ending),
             lambda: _main("div", self.several(1, 8, lambda: self.sentences(10, 150) + "<br>")),
         ]
-        body = self._random.choices(bodies, (2, 6, 4, 2, 1, 1))[0]()
+        body = self._random.choices(bodies, (2, 6, 4, 2, 1, 3, 1))[0]()
         top = self.maybe(0.85, lambda: _main(self._random.choice(["h1", "h1", "h1", "h2"]), headline))
         top += self.maybe(0.3, self.byline)
         top = self.maybe(0.15, lambda: self.part("header", top)) or top
