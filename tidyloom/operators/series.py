@@ -151,12 +151,14 @@ class Chunks:
         Those are the rows beside a gap and at the ends of a chunk. One pass without a shuffle picks them out. It finds
         few as long as the table lies as it was stored; in any other order it keeps more rows, and loses none.
         """
+        # As fields of a struct, names with dots can pass through Python.
         narrow = df.select(
-            *quoted([*self.series.entity, *LAYOUT, *columns]),
+            F.struct(*quoted([*self.series.entity, *LAYOUT, *columns])).alias("row"),
             F.expr(f"xxhash64({self.series.entity_sql()}, _series_chunk) AS _run"),
+            "_series_at",
             (~has_gap(columns)).alias("_is_complete"),
         )
-        neighbours = narrow.mapInArrow(_beside_gaps, narrow.schema).drop("_run")
+        neighbours = narrow.mapInArrow(_beside_gaps, narrow.schema).select("row.*", "_is_complete")
         return df.where(has_gap(columns)).unionByName(neighbours, allowMissingColumns=True)
 
     def refill(self, sparse: DataFrame, columns: Sequence[str]) -> DataFrame:
