@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tidyloom.filesystem import open_in_task
 from tidyloom.functions.columns import quoted
-from tidyloom.runtime import fits_broadcast, materialize, materialize_counting, release, split_bytes
+from tidyloom.runtime import fits_broadcast, materialize, split_bytes
 from tidyloom.sources.records import RecordCutter
 
 # These two bound what a task holds, and change no result.
@@ -44,11 +44,10 @@ def with_locations(files: DataFrame) -> DataFrame:
 def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The files of up to ``LARGE_FILE_BYTES``, and the others in scratch space, or None if there is none."""
     located, is_large = with_locations(files), F.col("file_size") > LARGE_FILE_BYTES
-    large, n_large = materialize_counting(located.where(is_large), "large_files")
-    if n_large:
-        return located.where(~is_large | F.isnull("file_size")).select(*quoted(files.columns)), large
-    release(large)
-    return files, None
+    if located.where(is_large).isEmpty():
+        return files, None
+    small = located.where(~is_large | F.isnull("file_size")).select(*quoted(files.columns))
+    return small, materialize(located.where(is_large), "large_files")
 
 
 def _expand(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -73,8 +72,8 @@ def _with_details(files: DataFrame, *columns: str) -> DataFrame:
     return files.select(F.struct(*quoted(files.drop(*CONTENT).columns)).alias("about"), *columns)
 
 
-def _n_tasks(files: DataFrame, n_bytes: int) -> int:
-    spark = files.sparkSession
+def _n_tasks(files: DataFrame) -> int:
+    spark, n_bytes = files.sparkSession, files.agg(F.sum("file_size")).first()[0] or 0
     return min(max(n_bytes // split_bytes(spark), spark.sparkContext.defaultParallelism), _MAX_TASKS)
 
 
@@ -122,7 +121,7 @@ def split_files(large: DataFrame, *, is_csv: bool) -> DataFrame:
     A part with a record beyond ``MAX_RECORD_BYTES`` has a ``split_error`` instead.
     """
     cutter, on_disk = RecordCutter(is_csv, SPLIT_BYTES, MAX_RECORD_BYTES), F.isnull("file_bytes")
-    n_tasks = _n_tasks(large, large.agg(F.sum("file_size")).first()[0] or 0)
+    n_tasks = _n_tasks(large)
 
     def read_range(path: pa.Scalar, part: pa.Scalar, *bounds: pa.Scalar) -> Iterator[tuple]:
         with open_in_task(path.as_py()) as file:
@@ -147,7 +146,7 @@ def raw_pieces(files: DataFrame) -> DataFrame:
         with open_in_task(path.as_py()) as file:
             yield offset.as_py(), file.read_at(step, offset.as_py())
 
-    offsets = _offsets(files, _n_tasks(files, files.agg(F.sum("file_size")).first()[0] or 0))
+    offsets = _offsets(files, _n_tasks(files))
     return _expand(offsets.select("about", "file_path", "offset"), read_piece, "offset long, file_bytes binary")
 
 
