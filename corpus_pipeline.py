@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that its predecessor kept. All but the last return
 the columns of ``docs``. Null and empty texts pass every filter and are packed as an end token alone, of repeated
-rows one survives, and an empty table stays empty. ``data_dir`` holds ``documents``, ``labels`` and ``benchmark``.
+rows one survives, and an empty table stays empty. Texts are judged and packed whole, however long. Of copies the
+smallest id stays, and different texts under one id are packed in the order of their hashes. Further columns, whatever
+their names, pass through the filters unread. ``data_dir`` holds ``documents``, ``labels`` and ``benchmark``.
 """
 
 from __future__ import annotations
