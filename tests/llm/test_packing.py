@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, identified, prose
 from tidyloom.llm import packing
-from tidyloom.llm.packing import PackingRules, assemble, cheapest_cuts, pack
+from tidyloom.llm.cut_search import CutSearch
+from tidyloom.llm.packing import PackingRules, assemble, pack
 from tidyloom.llm.queries import tokenizer_file
 from tidyloom.llm.tokenizing import Encoder
 
@@ -32,6 +33,13 @@ def in_order(pieces):
     return sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
 
+def cheapest_cuts(places, penalties, length, portion=1, lookahead=PackingRules.lookahead):
+    search, cuts = CutSearch(length, lookahead), [0]
+    for at in range(1, len(places), portion):
+        cuts += search.extend(places[at : at + portion], penalties[at : at + portion])
+    return cuts + search.finish()
+
+
 def assert_round_trip(pieces, rows, tokenizer, length):
     """The pieces, in order, spell out the documents of ``rows`` and fill each sequence without a gap."""
     rebuilt = []
@@ -58,6 +66,22 @@ def test_the_cuts_cost_no_more_than_any_other_choice(steps):
     assert cost(cheapest_cuts(places, penalties, 10)) == min(map(cost, choices))
 
 
+@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=200), st.integers(1, 60))
+def test_portions_change_no_cut_however_short_the_lookahead(steps, lookahead):
+    places, penalties = [0, *accumulate(step for step, _ in steps)], [0, *[penalty for _, penalty in steps]]
+    cuts = cheapest_cuts(places, penalties, 10, len(places), lookahead)
+    assert cuts[-1] == places[-1] and all(0 < b - a <= 10 for a, b in pairwise(cuts))
+    assert all(cheapest_cuts(places, penalties, 10, portion, lookahead) == cuts for portion in (1, 7))
+
+
+def test_equally_cheap_cuts_fall_late_and_do_not_stay_open_for_ever():
+    assert cheapest_cuts([0, 4, 8, 12], [0] * 4, 10) == [0, 8, 12]
+    search, last = CutSearch(10, lookahead=100), 0
+    for place in range(1, 5000):
+        last = max([last, *search.extend([place], [0 if place % 10 == 3 else 5])])
+        assert place - last <= 2 * 100 + 10
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=20).map("".join), min_size=1, max_size=5))
 def test_encoding_in_pieces_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
@@ -73,9 +97,8 @@ def test_a_vocabulary_with_a_normaliser_gets_whole_texts():
 
 
 def test_order_is_kept_across_shards_whatever_the_partitioning(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "MIN_SHARD_BYTES", 30_000)
     monkeypatch.setattr(packing, "STRETCH_BYTES", 20_000)
-    random, rules = Random(7), PackingRules(length=256)
+    random, rules = Random(7), PackingRules(length=256, shard_bytes=30_000)
     rows = [(key * 7 - 50, prose(random, random.randint(10, 300))) for key in range(200)]
     pieces = in_order(pack(identified(spark, rows[::-1]), tokenizer_file(), rules))
     assert_round_trip(pieces, rows, tokenizer, 256)
@@ -85,6 +108,24 @@ def test_order_is_kept_across_shards_whatever_the_partitioning(spark, tokenizer,
     assert in_order(pack(identified(spark, rows).repartition(3), tokenizer_file(), rules)) == pieces
 
 
+def test_the_size_of_a_stretch_changes_no_piece(spark, tokenizer, monkeypatch):
+    random, rules = Random(3), PackingRules(length=128, lookahead=2000)
+    rows = [(key, prose(random, random.randint(10, 300))) for key in range(150)]
+    whole = in_order(pack(identified(spark, rows), tokenizer_file(), rules))
+    assert_round_trip(whole, rows, tokenizer, 128)
+    for size in (1, 9000):
+        monkeypatch.setattr(packing, "STRETCH_BYTES", size)
+        assert in_order(pack(identified(spark, rows), tokenizer_file(), rules)) == whole
+
+
+def test_texts_that_share_an_id_are_packed_in_the_order_of_their_hashes(spark, tokenizer):
+    rows = [(5, f"Version {number} of the text.") for number in range(12)]
+    by_hash = identified(spark, rows).selectExpr("xxhash64(text)", "doc_id", "text").collect()
+    for given_order in (rows, rows[::-1]):
+        pieces = in_order(pack(identified(spark, given_order), tokenizer_file()))
+        assert_round_trip(pieces, [row[1:] for row in sorted(by_hash)], tokenizer, 2048)
+
+
 def test_odd_rows_and_very_long_texts(spark, tokenizer):
     rows = [(1, "Twice."), (1, "Twice."), (2, None), (3, ""), (4, "no full stop " * 30_000), (None, "Last.")]
     pieces = pack(identified(spark, rows), tokenizer_file())

@@ -1,18 +1,17 @@
 """Packing documents into training sequences, in order, with cuts chosen by dynamic programming.
 
 Documents form one stream of tokens in the order of their ids. A sequence may end after a document for free, after
-a sentence for a penalty, or inside a long sentence for a higher one, and every unused place in it costs one. The
-cheapest way to reach a cut is the minimum over a sliding window of earlier cuts, which a monotone queue yields in
-constant time.
+a sentence for a penalty, or inside a long sentence for a higher one, and every unused place in it costs one.
+``CutSearch`` finds the cheapest cuts with a monotone queue.
 
-The stream is divided into shards of about equal size, one per task, and those into stretches that fit in memory.
-Cuts are optimal within a stretch. Both divisions depend on the data alone, so every run packs alike.
+The stream is divided into shards of about equal size, one per task. A task tokenises a stretch of its shard at a time
+and holds back the tokens whose cuts are still open, so the stretches leave no mark on the result. The shards depend on
+the data alone, so every run packs alike.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,10 +24,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tidyloom.llm.corpus import Columns, ids_and_texts, limit_transfers, list_column, text_batches
+from tidyloom.llm.cut_search import CutSearch
 from tidyloom.llm.tokenizing import Encoder
 
 STRETCH_BYTES = 2 << 20
-# A corpus gets the usual number of shards, as far as their size can stay within these limits.
+# Unless told otherwise, a corpus gets the usual number of shards, as far as their size can stay within these limits.
 MIN_SHARD_BYTES, MAX_SHARD_BYTES, _USUAL_SHARDS = 2 << 20, 96 << 20, 12
 # Bounds the list of shard boundaries in the plan; beyond it, shards grow.
 _MAX_SHARDS = 100_000
@@ -39,81 +39,86 @@ _PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 @dataclass(frozen=True)
 class PackingRules:
-    """Penalties are in tokens of padding. A sentence longer than ``long_sentence`` may be cut at multiples of it."""
+    """Penalties are in tokens of padding. A sentence longer than ``long_sentence`` may be cut at multiples of it.
+
+    Each cut is chosen in view of at least the next ``lookahead`` tokens of its shard, and a task holds back about twice
+    as many at most. A shard has about ``shard_bytes`` of text and ends its last sequence. By default that size grows
+    with the corpus, from 2 to 96 MB.
+    """
 
     length: int = 2048
     end_id: int = 1
     sentence_penalty: int = 16
     truncation_penalty: int = 96
     long_sentence: int = 64
+    lookahead: int = 1 << 21
+    shard_bytes: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.length, self.long_sentence) < 1:
-            raise ValueError("A sequence and a sentence must hold at least one token.")
+        if min(self.length, self.long_sentence, self.lookahead) < 1:
+            raise ValueError("A sequence, a sentence and the lookahead must hold at least one token.")
+        if self.shard_bytes is not None and self.shard_bytes < _MARKS_PER_SHARD:
+            raise ValueError(f"A shard must hold at least {_MARKS_PER_SHARD} bytes.")
 
 
-def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
-    """The cuts from the first place to the last that minimise padding plus penalties; on ties, the latest.
-
-    Places ascend in steps of at most ``length``.
-    """
-    came_from = [0] * len(places)
-    # Entries are (cost + place, place, index). Cutting at a later place p from there costs that sum + length - p.
-    queue = deque([(places[0], places[0], 0)])
-    for index in range(1, len(places)):
-        place = places[index]
-        while queue[0][1] < place - length:
-            queue.popleft()
-        best, _, came_from[index] = queue[0]
-        best += length + penalties[index]
-        while queue and queue[-1][0] >= best:
-            queue.pop()
-        queue.append((best, place, index))
-    path = [len(places) - 1]
-    while path[-1]:
-        path.append(came_from[path[-1]])
-    return [places[index] for index in reversed(path)]
-
-
-def _possible_cuts(ends_sentence: np.ndarray, doc_ends: np.ndarray, rules: PackingRules) -> tuple[list[int], list[int]]:
-    """Places between tokens where a sequence may end, and their penalties."""
+def _possible_cuts(ends_sentence: np.ndarray, doc_ends: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, ...]:
+    """Places after tokens where a sequence may end, and their penalties."""
     penalties = np.full(len(ends_sentence) + 1, -1, np.int32)
     penalties[1:][ends_sentence] = rules.sentence_penalty
     penalties[0] = penalties[doc_ends] = 0
     natural, step = np.flatnonzero(penalties >= 0), min(rules.long_sentence, rules.length)
     for at in np.flatnonzero(np.diff(natural) > step):
         penalties[natural[at] + step : natural[at + 1] : step] = rules.truncation_penalty
-    places = np.flatnonzero(penalties >= 0)
-    return places.tolist(), penalties[places].tolist()
-
-
-def _pack_stretch(ids: np.ndarray, text_ends: np.ndarray, sentence_ends: np.ndarray, rules: PackingRules) -> Columns:
-    doc_bounds = np.r_[0, text_ends + np.arange(1, len(text_ends) + 1)]
-    ends_sentence = np.insert(sentence_ends.take(ids), text_ends, False)
-    cuts = np.array(cheapest_cuts(*_possible_cuts(ends_sentence, doc_bounds[1:], rules), rules.length))
-    bounds = np.union1d(cuts, doc_bounds)
-    rows, sequences = (np.searchsorted(edges, bounds[:-1], "right") - 1 for edges in (doc_bounds, cuts))
-    stream = np.insert(ids, text_ends, rules.end_id).astype("<i4", copy=False)
-    return {
-        "row": rows,
-        "start": bounds[:-1] - doc_bounds[rows],
-        "length": np.diff(bounds),
-        "ids_crc32": [zlib.crc32(piece) for piece in np.split(stream, bounds[1:-1])],
-        "doc_tokens": np.diff(doc_bounds)[rows],
-        "sequence_id": sequences,
-        "offset": bounds[:-1] - cuts[sequences],
-        "ids": list_column(stream, bounds),
-    }
-
-
-def _sharded(rows: DataFrame) -> DataFrame:
+    places = np.flatnonzero(penalties >= 0)[1:]
+    return places, penalties[places]
+
+
+class _Backlog:
+    """The tokens of a shard since its last final cut, and their documents. Places count from the shard's start."""
+
+    def __init__(self, id_type: pa.DataType) -> None:
+        self._stream, self._doc_ids, self._doc_bounds = np.zeros(0, "<i4"), pa.array([], id_type), np.zeros(1, np.int64)
+        self._start = self._n_sequences = 0
+
+    @property
+    def end(self) -> int:
+        return self._start + len(self._stream)
+
+    def add(self, doc_ids: pa.ChunkedArray, stream: np.ndarray, doc_ends: np.ndarray) -> None:
+        self._doc_ids = pa.concat_arrays([self._doc_ids, *doc_ids.cast(self._doc_ids.type).chunks])
+        self._doc_bounds = np.r_[self._doc_bounds, self.end + doc_ends]
+        self._stream = np.concatenate([self._stream, stream], dtype="<i4")
+
+    def take(self, new_cuts: Sequence[int], shard: int) -> Columns:
+        """Remove the sequences that end at these cuts, and return their pieces."""
+        cuts, doc_bounds = np.r_[self._start, new_cuts] - self._start, self._doc_bounds - self._start
+        bounds, stream = np.union1d(cuts, doc_bounds.clip(0, cuts[-1])), self._stream[: cuts[-1]]
+        rows, sequences = (np.searchsorted(edges, bounds[:-1], "right") - 1 for edges in (doc_bounds, cuts))
+        pieces = {
+            "doc_id": self._doc_ids.take(rows),
+            "start": bounds[:-1] - doc_bounds[rows],
+            "length": np.diff(bounds),
+            "ids_crc32": [zlib.crc32(piece) for piece in np.split(stream, bounds[1:-1])],
+            "doc_tokens": np.diff(doc_bounds)[rows],
+            "sequence_id": (shard << _SEQUENCE_BITS) + self._n_sequences + sequences,
+            "offset": bounds[:-1] - cuts[sequences],
+            "ids": list_column(stream, bounds),
+        }
+        self._doc_ids, self._doc_bounds = self._doc_ids[rows[-1] :], self._doc_bounds[rows[-1] :]
+        self._stream, self._start = self._stream[cuts[-1] :], new_cuts[-1]
+        self._n_sequences += len(new_cuts)
+        return pieces
+
+
+def _sharded(rows: DataFrame, shard_bytes: int | None) -> DataFrame:
     """The rows in order, with one ``shard`` per partition.
 
     A hash marks documents with a chance in proportion to their size, and every sixteenth mark begins a shard.
     """
     size = F.octet_length("text").cast("long") + 1
     total = rows.agg(F.sum(size)).first()[0] or 0
-    shard_bytes = max(min(total // _USUAL_SHARDS, MAX_SHARD_BYTES), MIN_SHARD_BYTES, total // _MAX_SHARDS)
+    usual_bytes = max(min(total // _USUAL_SHARDS, MAX_SHARD_BYTES), MIN_SHARD_BYTES)
+    shard_bytes = max(shard_bytes or usual_bytes, total // _MAX_SHARDS)
     keyed = rows.withColumn("key", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash"))
     listed, n_starts = (
         keyed.where(F.pmod(F.xxhash64("key"), F.lit(shard_bytes // _MARKS_PER_SHARD)) < size)
@@ -153,19 +158,23 @@ def pack(
     limit_transfers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast((definition, Encoder(definition).sentence_ends()))
-    rows = _sharded(ids_and_texts(docs, id_column, text_column)).select("shard", "doc_id", "text")
+    rows = _sharded(ids_and_texts(docs, id_column, text_column), rules.shard_bytes).select("shard", "doc_id", "text")
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECES)]).toNullable()
     arrow_schema, stretch_bytes = to_arrow_schema(schema), STRETCH_BYTES
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sentence_ends, done = Encoder(shared.value[0]), shared.value[1], 0
+        encoder, sentence_ends = Encoder(shared.value[0]), shared.value[1]
+        search, backlog = CutSearch(rules.length, rules.lookahead), _Backlog(arrow_schema.field("doc_id").type)
         for stretch in text_batches(batches, stretch_bytes):
-            texts = stretch["text"].cast(pa.large_binary()).to_pylist()
-            pieces = dict(_pack_stretch(*encoder.encode(texts), sentence_ends, rules))
-            first = (stretch["shard"][0].as_py() << _SEQUENCE_BITS) + done
-            done += pieces["sequence_id"][-1] + 1
-            pieces.update(doc_id=stretch["doc_id"].take(pieces["row"]), sequence_id=pieces["sequence_id"] + first)
-            yield from pa.table(pieces, arrow_schema).to_batches()
+            shard, start = stretch["shard"][0].as_py(), backlog.end
+            ids, text_ends = encoder.encode(stretch["text"].cast(pa.large_binary()).to_pylist())
+            doc_ends = text_ends + np.arange(1, len(text_ends) + 1)
+            places, penalties = _possible_cuts(np.insert(sentence_ends.take(ids), text_ends, False), doc_ends, rules)
+            backlog.add(stretch["doc_id"], np.insert(ids, text_ends, rules.end_id), doc_ends)
+            if cuts := search.extend((start + places).tolist(), penalties.tolist()):
+                yield from pa.table(backlog.take(cuts, shard), arrow_schema).to_batches()
+        if cuts := search.finish():
+            yield from pa.table(backlog.take(cuts, shard), arrow_schema).to_batches()
 
     return rows.mapInArrow(pack_shard, schema)
 
