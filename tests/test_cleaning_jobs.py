@@ -106,7 +106,7 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark):
     assert 0 < jobs_for(2) == jobs_for(10) <= 16
 
 
-def test_a_whole_job_scans_its_table_at_most_eleven_times(spark, tmp_path):
+def test_a_whole_job_scans_its_table_at_most_eight_times(spark, tmp_path):
     random, n_read = np.random.default_rng(3), spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -118,7 +118,7 @@ def test_a_whole_job_scans_its_table_at_most_eleven_times(spark, tmp_path):
     spec = CleaningSpec(row_key="k", keep=["even"], scalings={"skewed": "boxcox"})
     cleaned = run_cleaning(spark, df.coalesce(1).mapInArrow(counted, df.schema), str(tmp_path), spec)
     assert {entry.stage for entry in cleaned.log} == {2, 3, 4, 5, 6}
-    assert n_read.value <= 11 * 1000
+    assert n_read.value <= 8 * 1000
 
 
 def test_many_small_files_are_each_cleaned_by_their_shape(spark, tmp_path, panel):

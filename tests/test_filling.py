@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, numbers, table, values
+from tests.support import NAN, assert_same_rows, numbers, physical_plan, table, values
 from tidyloom.operators import impute, series
 from tidyloom.operators.series import Series
 from tidyloom.runtime import materialize
@@ -114,3 +114,26 @@ def test_later_gaps_are_closed_from_their_neighbours_alone(spark, skewed_panel,
     expected = chunks.fill(blanked, interpolate=["x"]).where(is_blanked).select("k", "x")
     assert_same_rows(chunks.refill(sparse, ["x"]).select("k", "x"), expected, 0)
     assert is_shuffled or sparse.count() < 1.3 * expected.count()
+
+
+@pytest.mark.parametrize("entity", [[], ["entity"]])
+@pytest.mark.parametrize("scarce", [False, True])
+def test_cuts_on_complete_rows_fill_alike_with_a_single_shuffle(spark, as_if_huge, skewed_panel, entity, scarce):
+    random = np.random.default_rng(4)
+    scattered = {name: np.where(random.random(4000) < 0.3, NAN, random.random(4000)) for name in ("x", "carried")}
+    panel = skewed_panel if scarce else skewed_panel.assign(**scattered)
+    rows = panel.astype(object).where(panel.notna(), None).sample(frac=1, random_state=1).to_numpy()
+    df = table(spark, "k long, entity string, t timestamp_ntz, x double, rare double, carried double", rows)
+    chunks = Series(["t", "k"], entity).split(df, complete_in=["x", "carried"])
+    filled = chunks.fill(df, interpolate=["x"], carry_forward=["carried"])
+    assert len(chunks.cut_entities) > 5 and bool(chunks.complete_in) != scarce
+    assert (physical_plan(filled).count("Exchange") == 1) != scarce
+
+    groups = panel.groupby(panel.entity.fillna("") if entity else np.zeros(len(panel)))
+    interpolated = groups.x.transform(lambda part: part.interpolate(limit_direction="both"))
+    assert_same_rows(filled, panel.assign(x=interpolated, carried=groups.carried.ffill()))
+
+
+def test_rows_that_tie_with_a_cut_are_filled_and_kept_once(spark, as_if_huge):
+    df = numbers(spark, t=[at // 500 for at in range(3000)], x=[None if at % 3 else 7 for at in range(3000)])
+    assert values(impute.interpolate(df, ["x"], Series(["t"])), "x") == [7] * 3000

@@ -17,6 +17,13 @@ from tidyloom.runtime import local_table
 
 # 2^15 registers put the standard error of a distinct-count sketch near 0.6%.
 _SKETCH_BITS = 15
+# A column's census from the counts of its values.
+_TALLIES = {
+    "n_rows": "sum(_n)",
+    "n_missing": "sum(if(is_known, 0, _n))",
+    "n_distinct": "count_if(is_known)",
+    "n_nonzero": "sum(if(is_zero, 0, _n))",
+}
 
 
 def _besides(columns: Sequence[str], by: Sequence[str]) -> list[str]:
@@ -105,16 +112,43 @@ def census(
     values = local_table(df.sparkSession, blanks, T.StructType([*df.select(*groups).schema, *tallies])).coalesce(1)
     if columns:
         counts, holders = _value_counts(df, columns, by)
-        types = {holder: counts.schema[holder].dataType for holder in holders}
-        known = [f"{holder} IS NOT NULL" for holder in types]
-        zero = [f"double({h}) <=> 0D" for h, kind in types.items() if isinstance(kind, (T.NumericType, T.BooleanType))]
-        tests = " OR ".join(known), " OR ".join(["false", *zero])
-        values = values.union(counts.selectExpr(*groups, "slot", "_n", *tests))
-    totals = values.groupBy(*groups, "slot").agg(
-        F.expr("sum(_n) AS n_rows"),
-        F.expr("sum(if(is_known, 0, _n)) AS n_missing"),
-        F.expr("count_if(is_known) AS n_distinct"),
-        F.expr("sum(if(is_zero, 0, _n)) AS n_nonzero"),
-    )
-    named = totals.select(*groups, slot_name(columns), "n_rows", "n_missing", "n_distinct", "n_nonzero")
-    return named.withColumns(redundancy_flags(rules))
+        values = values.union(counts.selectExpr(*groups, "slot", "_n", *_value_tests(counts, holders)))
+    totals = values.groupBy(*groups, "slot").agg(*[F.expr(total).alias(name) for name, total in _TALLIES.items()])
+    return totals.select(*groups, slot_name(columns), *_TALLIES).withColumns(redundancy_flags(rules))
+
+
+def _value_tests(counts: DataFrame, holders: Sequence[str]) -> list[str]:
+    types = {holder: counts.schema[holder].dataType for holder in holders}
+    known = [f"{holder} IS NOT NULL" for holder in types]
+    zero = [f"double({h}) <=> 0D" for h, kind in types.items() if isinstance(kind, (T.NumericType, T.BooleanType))]
+    return [f"{' OR '.join(known)} AS is_known", f"{' OR '.join(['false', *zero])} AS is_zero"]
+
+
+def modes_and_census(
+    df: DataFrame, to_fill: Sequence[str], columns: Sequence[str], rules: Rules = DEFAULT_RULES
+) -> tuple[dict[str, object], DataFrame]:
+    """The ``modes`` of ``to_fill``, and the ``census`` that ``columns`` will have once those fill their gaps.
+
+    Both follow from the same counts of values, so the table is scanned and shuffled only once. A column without any
+    value has no mode.
+    """
+    if not to_fill:
+        return {}, census(df, columns, rules)
+    names = list(dict.fromkeys([*to_fill, *columns]))
+    counts, holders = _value_counts(df, names)
+    commonest = [
+        F.expr(f"min(struct(-_n, {holder})) FILTER (WHERE slot < {len(to_fill)} AND is_known)")[holder].alias(holder)
+        for holder in dict.fromkeys(holders[: len(to_fill)])
+    ]
+    tallies = [F.expr(total).alias(name) for name, total in _TALLIES.items()]
+    found, totals = {}, dict.fromkeys(names, (0, 0, 0, 0))
+    tested = counts.selectExpr("*", *_value_tests(counts, holders))
+    for row in tested.groupBy("slot").agg(*tallies, *commonest).collect():
+        name, n_missing, n_nonzero = names[row.slot], row.n_missing, row.n_nonzero
+        if name in to_fill and row.n_distinct:
+            found[name] = row[holders[row.slot]]
+            n_missing, n_nonzero = 0, n_nonzero - n_missing * (found[name] == 0)
+        totals[name] = row.n_rows, n_missing, row.n_distinct, n_nonzero
+    schema = ", ".join(["column_name string", *[f"{name} long" for name in _TALLIES]])
+    filled = local_table(df.sparkSession, [(name, *totals[name]) for name in columns], schema)
+    return found, filled.withColumns(redundancy_flags(rules))

@@ -1,6 +1,7 @@
 """Exact statistics of whole columns, all columns together, in a few aggregations without a sort.
 
-Only bin counts are collected between the passes; their number is bounded whatever the table's size.
+Only bin counts are collected between the passes; their number is bounded whatever the table's size. Bins that
+were refined for filling answer for a column both with its gaps and once they are filled, without any further pass.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from tidyloom.functions.bins import FINEST_SPLIT, bin_contents, magnitude_bin, sub_bin_sql
 from tidyloom.functions.boxcox import LOG_MOMENTS, box_cox, fit_exponent, log_bin_sql, stand_ins
-from tidyloom.functions.columns import known_sql, numbered_cells, per_slot_sql
+from tidyloom.functions.columns import known_sql, number, numbered_cells, per_slot_sql
 from tidyloom.functions.normality import MIN_FOR_MOMENT_TEST
 from tidyloom.functions.rules import Rules
 from tidyloom.runtime import concurrently, local_table
 
 # Wider tables are summarised in slices, which bounds both the generated code and the collected counts.
 _COLUMNS_PER_SCAN = 32
+# A search for the quartiles splits this many bins at a time. A wider search collects no more values than that.
+_USUAL_OPEN_BINS = 3
+_RANGE = {"low": F.min, "high": F.max, "bin_size": F.count, "total": F.sum}
 
 # One column's bins in ascending order, as an array per aggregate. Missing cells form a last bin of NaN.
 _Counts = dict[str, np.ndarray]
@@ -78,6 +82,24 @@ def bin_columns(df: DataFrame, numbers: Sequence[str], others: Collection[str] =
     return dict(zip(columns, _in_slices(df, columns, count_slice)))
 
 
+def range_aggregates(columns: Sequence[str]) -> list[Column]:
+    """A first pass with a single bin per column, which any other scan can take along as observed metrics."""
+    values = enumerate(map(number, columns))
+    ranges = [take(value).alias(f"{part}_{at}") for at, value in values for part, take in _RANGE.items()]
+    return [F.count("*").alias("n_rows"), *ranges]
+
+
+def bins_of_ranges(columns: Sequence[str], seen: Mapping[str, float]) -> Binned:
+    """The values of ``range_aggregates`` as bins. They suit columns without outliers, which split evenly."""
+    binned = {}
+    for at, name in enumerate(columns):
+        known = {part: seen[f"{part}_{at}"] for part in _RANGE}
+        if known["bin_size"] and math.isfinite(known["high"] - known["low"]):
+            gaps = dict.fromkeys(_RANGE, math.nan) | {"bin_size": seen["n_rows"] - known["bin_size"]}
+            binned[name] = {part: np.array([known[part], gaps[part]]) for part in _RANGE}
+    return binned
+
+
 def rows_and_gaps(counts: _Counts) -> tuple[int, int]:
     return int(counts["bin_size"].sum()), int(counts["bin_size"][np.isnan(counts["low"])].sum())
 
@@ -87,19 +109,90 @@ def with_gaps_filled(binned: Binned, values: Mapping[str, float]) -> Binned:
 
     def filled(counts: _Counts, value: float) -> _Counts:
         known, n_gaps = ~np.isnan(counts["low"]), rows_and_gaps(counts)[1]
-        empty = {"low": value, "high": value, "bin_size": 0, "total": 0.0}
+        empty, added = {"low": value, "high": value}, {"bin_size": n_gaps, "total": n_gaps * value}
+        if "center" in counts:
+            empty["center"] = counts["center"][0]
+            added |= {f"power_{power}": n_gaps * (value - empty["center"]) ** power for power in range(1, 5)}
+        empty |= dict.fromkeys(added, 0)
         bins = {name: counts[name][known] for name in empty}
         at = bins["high"].searchsorted(value)
         if at == len(bins["low"]) or value < bins["low"][at]:
             bins = {name: np.insert(array, at, empty[name]) for name, array in bins.items()}
-        bins["bin_size"][at] += n_gaps
-        bins["total"][at] += n_gaps * value
+        for name, amount in added.items():
+            bins[name][at] += amount
         return bins
 
     changed = [name for name in binned if not math.isnan(values.get(name, math.nan)) and rows_and_gaps(binned[name])[1]]
     return {**binned, **{name: filled(binned[name], values[name]) for name in changed}}
 
 
+def refine_for_filling(df: DataFrame, binned: Binned, probabilities: Collection[float]) -> Binned:
+    """Split first-pass bins until they settle each column's moments and quantiles, the median among them.
+
+    They then do so too ``with_gaps_filled`` by the mean or the median. Filling moves a value's rank by the number of
+    gaps or not at all, so both ranks are sought at once, and each bin keeps the power sums about one ``center``.
+    """
+
+    def refine_slice(names: Sequence[str]) -> list[_Counts]:
+        bins, centers = {name: binned[name] for name in names}, {name: _mean(binned[name]) for name in names}
+        unsettled = {name: _unsettled_bins(bins[name], probabilities) for name in names}
+        # The first scan gives all bins their power sums. Magnitude bins are moved below the numbers of the parts.
+        elsewhere = magnitude_bin().cast("long") - FINEST_SPLIT
+        while unsettled:
+            finer = _open_sub_bin([_as_open_bins(bins[name], mask) for name, mask in unsettled.items()], elsewhere)
+            sums = ["sum(value) AS total", *_power_sums(f"value - {per_slot_sql(map(centers.get, unsettled))}")[1:]]
+            for (name, mask), parts in zip(unsettled.items(), _count_bins(df, list(unsettled), finer, sums)):
+                parts["center"] = np.full(len(parts["low"]), centers[name])
+                bins[name] = _with_parts(bins[name], mask, parts) if "center" in bins[name] else parts
+            masks = {name: _unsettled_bins(bins[name], probabilities) for name in unsettled}
+            unsettled, elsewhere = {name: mask for name, mask in masks.items() if mask.any()}, None
+        return [bins[name] for name in names]
+
+    def can_split(counts: _Counts) -> bool:
+        known = ~np.isnan(counts["low"])
+        return known.any() and counts["low"][0] < counts["high"][known][-1] and math.isfinite(_mean(counts))
+
+    varying = [name for name in df.columns if name in binned and can_split(binned[name])]
+    return {**binned, **dict(zip(varying, _in_slices(df, varying, refine_slice)))}
+
+
+def _mean(counts: _Counts) -> float:
+    known = ~np.isnan(counts["low"])
+    return sum(counts["total"][known].tolist()) / int(counts["bin_size"][known].sum())
+
+
+def _unsettled_bins(counts: _Counts, probabilities: Collection[float]) -> np.ndarray:
+    """A mask of the bins of several values that hold a wanted rank or the mean, before or after filling."""
+    low, high, ends = counts["low"], counts["high"], counts["bin_size"].cumsum()
+    (n_rows, n_gaps), mean = rows_and_gaps(counts), _mean(counts)
+    n, after = n_rows - n_gaps, _ranks(n_rows, probabilities)
+    ranks = {*_ranks(n, probabilities), *after, *[rank - n_gaps for rank in after]}
+    wanted = ((low <= mean) & (mean <= high)) | (n < MIN_FOR_MOMENT_TEST)
+    wanted[ends.searchsorted([rank for rank in ranks if 0 <= rank < n], "right")] = True
+
+    # Filling with the median moves the mean. While that could end up in many bins, the median is narrowed first.
+    first, last = ends.searchsorted([(n - 1) // 2, n // 2], "right")
+    least, most = (mean + (median - mean) * (n_gaps / n_rows) for median in (low[first], high[last]))
+    reached = (low <= most) & (least <= high) & (low < high)
+    return (low < high) & (wanted | reached if reached.sum() <= _USUAL_OPEN_BINS else wanted)
+
+
+def _as_open_bins(counts: _Counts, mask: np.ndarray) -> list[_Bin]:
+    """The more bins are open, the larger each counts as, so that fewer are split down to their values at once."""
+    sizes = counts["bin_size"][mask]
+    weighed = np.maximum(sizes, np.minimum(sizes.sum(), sizes * len(sizes)) // _USUAL_OPEN_BINS)
+    return [_Bin(*one) for one in zip(counts["low"][mask], counts["high"][mask], weighed)]
+
+
+def _with_parts(counts: _Counts, mask: np.ndarray, parts: _Counts) -> _Counts:
+    """The bins, with those of ``mask`` replaced by the ``parts`` that lie inside them."""
+    low, high = counts["low"][mask], counts["high"][mask]
+    inside = ((parts["low"][:, None] >= low) & (parts["high"][:, None] <= high)).any(axis=1)
+    merged = {name: np.concatenate([counts[name][~mask], parts[name][inside]]) for name in counts}
+    order = merged["low"].argsort()
+    return {name: array[order] for name, array in merged.items()}
+
+
 def summarize_columns(
     df: DataFrame,
     columns: Sequence[str],
@@ -144,11 +237,18 @@ def _summarize(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str
         summaries.append({"column_name": name, **summary})
         searches.append(search)
 
+    varying = [at for at, one in enumerate(summaries) if one["n"] and one["min_value"] < one["max_value"]]
+    pending = []
+    for at in varying:
+        if searches[at].open_bins or not (totals := _known_power_sums(binned[columns[at]], summaries[at]["mean"])):
+            pending.append(at)
+        else:
+            summaries[at] |= _shape(totals, summaries[at]["n"])
+
     # With the means known, the first narrowing pass also sums the powers of the deviations.
-    pending = [at for at, one in enumerate(summaries) if one["n"] and one["min_value"] < one["max_value"]]
     sums = _power_sums(f"value - {per_slot_sql(summaries[at]['mean'] for at in pending)}")
     while pending:
-        finer = _open_sub_bin([searches[at] for at in pending])
+        finer = _open_sub_bin([searches[at].open_bins for at in pending])
         for at, counts in zip(pending, _count_bins(df, [columns[at] for at in pending], finer, sums)):
             searches[at].narrow(counts)
             if sums:
@@ -174,6 +274,18 @@ def _count_bins(df: DataFrame, columns: Sequence[str], bin_of_value: Column, ext
     return [{name: array[arrays["slot"] == slot] for name, array in arrays.items()} for slot in range(len(columns))]
 
 
+def _ranks(n: int, probabilities: Iterable[float]) -> set[int]:
+    return {side(probability * (n - 1)) for probability in probabilities for side in (math.floor, math.ceil)}
+
+
+def _known_power_sums(counts: _Counts, mean: float) -> list[float] | None:
+    """What ``_power_sums`` would find, if the bins have a center and each lies on one side of the mean."""
+    if "center" not in counts or ((counts["low"] < mean) & (mean < counts["high"])).any():
+        return None
+    distances = np.abs(counts["power_1"] - counts["bin_size"] * (mean - counts["center"]))
+    return [float(np.nansum(sums)) for sums in (distances, *[counts[f"power_{power}"] for power in range(1, 5)])]
+
+
 def _first_look(counts: _Counts, probabilities: Iterable[float]) -> tuple[dict, _RankSearch]:
     known = ~np.isnan(counts["low"])
     n = int(counts["bin_size"][known].sum())
@@ -181,21 +293,20 @@ def _first_look(counts: _Counts, probabilities: Iterable[float]) -> tuple[dict,
     if not n:
         return summary, _RankSearch({})
     low, high = float(counts["low"][0]), float(counts["high"][known][-1])
-    mean = low if low == high else sum(counts["total"][known].tolist()) / n
-    ranks = {side(probability * (n - 1)) for probability in probabilities for side in (math.floor, math.ceil)}
+    mean, ranks = low if low == high else _mean(counts), _ranks(n, probabilities)
     search = _RankSearch(dict.fromkeys(ranks if n >= MIN_FOR_MOMENT_TEST else range(n), _Bin(low, high, n, 0)))
     search.narrow(counts)
     return summary | {"min_value": low, "max_value": high, "mean": mean, "var_pop": 0.0, "mean_abs_dev": 0.0}, search
 
 
-def _open_sub_bin(searches: Sequence[_RankSearch]) -> Column:
-    """Numbers the parts of every open bin. All values outside those bins share the number -1."""
+def _open_sub_bin(open_bins: Sequence[Sequence[_Bin]], elsewhere: Column | None = None) -> Column:
+    """Numbers the parts of each column's open bins. Values outside them are numbered ``elsewhere``, or else -1."""
     choices = []
-    for index, bins in enumerate(zip_longest(*[search.open_bins for search in searches], fillvalue=_Bin())):
+    for index, bins in enumerate(zip_longest(*open_bins, fillvalue=_Bin())):
         low, high, size, _ = map(per_slot_sql, zip(*bins))
         part = f"{sub_bin_sql(low, high, size)} + {2 * index * FINEST_SPLIT}"
-        choices.append(f"if(value >= {low} AND value <= {high}, {part}, NULL)")
-    return F.expr(f"coalesce({', '.join([*choices, '-1L'])})")
+        choices.append(F.expr(f"if(value >= {low} AND value <= {high}, {part}, NULL)"))
+    return F.coalesce(*choices, F.expr("-1L") if elsewhere is None else elsewhere)
 
 
 def _power_sums(deviation: str) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import (
@@ -21,7 +21,7 @@ from tidyloom.functions.columns import (
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, fill_choice
 from tidyloom.operators import statistics
 from tidyloom.operators.census import missing_rates, modes
-from tidyloom.operators.column_summary import Binned, with_gaps_filled
+from tidyloom.operators.column_summary import Binned, refine_for_filling, with_gaps_filled
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
@@ -73,14 +73,21 @@ def fill_with_mode(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return rows.withColumns(filled).select(*quoted(df.columns))
 
 
+def fill_with_constants(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
+    """Fill the nulls of those columns in ``constants`` that the table has."""
+    return df.withColumns(
+        {name: F.coalesce(column(name), F.lit(value)) for name, value in constants.items() if name in df.columns}
+    )
+
+
 def forward_fill(df: DataFrame, columns: Sequence[str], series: Series) -> DataFrame:
     """Carry the last known value forward along each series; gaps before the first one stay."""
-    return series.split(df).fill(df, carry_forward=columns)
+    return series.split(df, complete_in=columns).fill(df, carry_forward=columns)
 
 
 def interpolate(df: DataFrame, columns: Sequence[str], series: Series) -> DataFrame:
     """Fill linearly by row position along each series; both ends take the nearest known value."""
-    return series.split(df).fill(df, interpolate=columns)
+    return series.split(df, complete_in=columns).fill(df, interpolate=columns)
 
 
 def count_gaps(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, int]]:
@@ -101,20 +108,40 @@ class Filler:
 
     Numbers are interpolated if the rows are ``in_time_order``, and otherwise get their mean or median.
     Text and booleans get their commonest value. Dates and times are carried forward along ``series``.
-    Numbers that come ``binned`` are not counted again, and the attribute ``binned`` then holds them as filled.
+    Numbers that come ``binned`` are not counted again. The attribute ``binned`` then holds them as filled, and
+    ``constants`` what they were last filled with. With ``defer_modes``, commonest values are only logged, for a caller
+    that counts all values later anyway.
     """
 
-    def __init__(self, series: Series, n_rows: int, in_time_order: bool = False, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        series: Series,
+        n_rows: int,
+        in_time_order: bool = False,
+        rules: Rules = DEFAULT_RULES,
+        *,
+        defer_modes: bool = False,
+    ) -> None:
         self._series, self._n_rows, self._in_time_order, self._rules = series, n_rows, in_time_order, rules
+        self._defer_modes = defer_modes
         self._chunks: Chunks | None = None
         self._gaps_left: dict[str, int] = {}
         self.binned: Binned = {}
+        self.constants: dict[str, float] = {}
 
-    def chunks(self, df: DataFrame) -> Chunks:
+    def chunks(self, df: DataFrame, complete_in: Sequence[str] = ()) -> Chunks:
         """The series' cuts, which are only sampled once something needs them."""
-        self._chunks = self._chunks or self._series.split(df, self._n_rows)
+        if self._chunks:
+            return self._chunks.for_any_values()
+        self._chunks = self._series.split(df, self._n_rows, complete_in)
         return self._chunks
 
+    def _fit(self, df: DataFrame, columns: Sequence[str], binned: Binned) -> tuple[list[Row], Binned]:
+        if not columns:
+            return [], binned
+        refined = refine_for_filling(df, binned, statistics.QUARTILES.values())
+        return fit_fill_values(df, columns, (), self._rules, refined).collect(), refined
+
     def fill(
         self, df: DataFrame, gaps: Mapping[str, int], binned: Binned | None = None, *, keep_layout: bool = False
     ) -> tuple[Logged, dict[str, int]]:
@@ -128,20 +155,19 @@ class Filler:
         along_line, by_statistic = (numbers, []) if self._in_time_order else ([], numbers)
         # Gaps that an earlier pass along the series left open would stay open, so they are not worth a sort.
         by_order = [name for name in along_line + dates if gaps[name] != self._gaps_left.get(name)]
-        fitted, commonest, chunks = concurrently(
+        (fitted, binned), commonest, chunks = concurrently(
             df.sparkSession,
-            lambda: fit_fill_values(df, by_statistic, (), self._rules, binned).collect() if by_statistic else [],
-            lambda: modes(df, categories).collect()[0].asDict() if categories else {},
-            lambda: self.chunks(df) if by_order else None,
+            lambda: self._fit(df, by_statistic, binned or {}),
+            lambda: modes(df, categories).collect()[0].asDict() if categories and not self._defer_modes else {},
+            lambda: self.chunks(df, by_order) if by_order else None,
         )
         filled = {row.column_name: F.coalesce(number(row.column_name), F.lit(row.fill_value)) for row in fitted}
-        filled |= {name: F.coalesce(column(name), F.lit(value)) for name, value in commonest.items()}
-        table = df.withColumns(filled)
+        table = fill_with_constants(df.withColumns(filled), commonest)
         left = {name: n for name, n in gaps.items() if n == self._n_rows or name in along_line + dates}
         left |= {row.column_name: self._n_rows for row in fitted if row.fill_value is None}
-        constants = {row.column_name: row.fill_value for row in fitted if row.fill_value is not None}
-        unchanged = {name: counts for name, counts in (binned or {}).items() if name not in gaps or name in constants}
-        self.binned = with_gaps_filled(unchanged, constants)
+        self.constants = {row.column_name: row.fill_value for row in fitted if row.fill_value is not None}
+        unchanged = {name: counts for name, counts in binned.items() if name not in gaps or name in self.constants}
+        self.binned = with_gaps_filled(unchanged, self.constants)
         if by_order:
             if set(LAYOUT) <= set(df.columns) and set(by_order) <= set(numbers):
                 table, counted = _refill_in_place(table, by_order, chunks)

@@ -3,6 +3,7 @@
 A window per entity would put a long series into one task. Long series are cut into chunks at sampled
 points of their order instead. Windows run within chunks, and a summary with one row per chunk carries
 row counts and the nearest known values across the cuts. The cuts affect only speed, never the result.
+Where the cuts can be put on rows without a gap, filling needs no such summary, and so only one scan and one shuffle.
 
 A filled table may keep each row's chunk and place. Gaps that open in it later are then closed from the rows beside
 them alone, without sorting the table again.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,26 +62,45 @@ class Series:
     def full_key(self, df: DataFrame) -> Column:
         return F.struct(F.expr(self.entity_sql()).alias("entity"), self.order_key(df).alias("place"))
 
-    def split(self, df: DataFrame, n_rows: int | None = None) -> Chunks:
-        """Choose where to cut the long series of ``df``. The result serves any table with the same rows."""
+    def split(self, df: DataFrame, n_rows: int | None = None, complete_in: Sequence[str] = ()) -> Chunks:
+        """Choose where to cut the long series of ``df``. The result serves any table with the same rows.
+
+        The cuts fall on rows without a gap in the columns ``complete_in``, unless those are so scarce that a chunk
+        would grow beyond about three times its size. A table with further gaps there needs ``Chunks.for_any_values``.
+        """
         n_rows = df.count() if n_rows is None else n_rows
         per_task = max(n_rows / (4 * df.sparkSession.sparkContext.defaultParallelism), _WORTHWHILE_ROWS)
         chunk_rows = math.ceil(max(min(per_task, n_rows / 5, MAX_CHUNK_ROWS), MIN_CHUNK_ROWS, n_rows / MAX_CHUNKS))
         if n_rows <= chunk_rows:
             return Chunks(self, n_rows)
-        keys = df.select(self.full_key(df).alias("key"))
-        # Every 16th sampled key is a cut, if its series also holds the 15 keys before it.
+        keys = df.select(self.full_key(df).alias("key"), _is_complete(df, complete_in).alias("is_complete"))
+        key_list = T.ArrayType(keys.schema["key"].dataType)
+        # Every 16th sampled key ends a stretch, if its series also holds the 15 keys before it.
         last = _SAMPLES_PER_CHUNK - 1
-        is_cut = f"at % {_SAMPLES_PER_CHUNK} = {last} AND key.entity = get(keys, at - {last}).entity"
-        [(text, hashes)] = (
+        is_end = f"at % {_SAMPLES_PER_CHUNK} = {last} AND one.key.entity = get(sample, at - {last}).key.entity"
+        stretch = f"if({is_end}, slice(sample, at - {last} + 1, {_SAMPLES_PER_CHUNK}), NULL)"
+        last_complete = "try_element_at(filter(stretch, one -> one.is_complete), -1).key"
+        is_dense = F.expr("size(filter(found, (key, at) -> at > 0 AND key IS NULL AND get(found, at - 1) IS NULL)) = 0")
+        # Cuts reach the plan as text. One that came back changed would no longer lie on its row.
+        is_exact = F.from_json(F.to_json("found", MICROSECOND_FORMATS), key_list, MICROSECOND_FORMATS) == F.col("found")
+        [(text, hashes, on_complete_rows)] = (
             keys.sample(fraction=min(1.0, _SAMPLES_PER_CHUNK / chunk_rows), seed=0)
-            .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .selectExpr(f"filter(keys, (key, at) -> {is_cut}) AS cuts")
-            .select(F.to_json("cuts", MICROSECOND_FORMATS), F.expr("transform(cuts, cut -> xxhash64(cut.entity))"))
+            .agg(F.sort_array(F.collect_list(F.struct("key", "is_complete"))).alias("sample"))
+            .selectExpr(f"array_compact(transform(sample, (one, at) -> {stretch})) AS stretches")
+            .selectExpr("stretches", f"transform(stretches, stretch -> {last_complete}) AS found")
+            .withColumn("fits", F.coalesce(is_dense & is_exact, F.lit(False)))
+            .selectExpr("fits", f"if(fits, array_compact(found), transform(stretches, own -> own[{last}].key)) AS cuts")
+            .selectExpr("fits", "filter(cuts, (cut, at) -> NOT cut <=> get(cuts, at - 1)) AS cuts")
+            .selectExpr("*", "transform(cuts, cut -> xxhash64(cut.entity)) AS hashes")
+            .select(F.to_json("cuts", MICROSECOND_FORMATS), "hashes", "fits")
             .collect()
         )
-        cuts = F.from_json(F.lit(text), T.ArrayType(keys.schema["key"].dataType), MICROSECOND_FORMATS)
-        return Chunks(self, n_rows, cuts, hashes)
+        cuts = F.from_json(F.lit(text), key_list, MICROSECOND_FORMATS)
+        return Chunks(self, n_rows, cuts, hashes, complete_in if on_complete_rows else ())
+
+
+def _is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{known_sql(df.schema[name])} IS NOT NULL" for name in columns) or "true")
 
 
 def _last_before(point: str, window: WindowSpec) -> Column:
@@ -101,12 +121,20 @@ def _beside_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True, eq=False)
 class Chunks:
-    """Series with their ``cuts``, a sorted array of keys, and the hash of each cut's entity."""
+    """Series with their ``cuts``, a sorted array of keys, and the hash of each cut's entity.
+
+    Every cut lies on a row that has no gap in the columns ``complete_in``.
+    """
 
     series: Series
     n_rows: int
     cuts: Column | None = None
     cut_entities: Sequence[int] = ()
+    complete_in: Sequence[str] = ()
+
+    def for_any_values(self) -> Chunks:
+        """The same cuts, for a table whose gaps may lie elsewhere than when they were chosen."""
+        return replace(self, complete_in=())
 
     def _is_cut(self) -> Column:
         hashes = ", ".join(f"{one}L" for one in set(self.cut_entities))
@@ -139,11 +167,22 @@ class Chunks:
             keep_layout: whether to add the columns of ``LAYOUT``, for a later ``refill``.
         """
         order = [F.expr(known_sql(df.schema[name])).asc_nulls_last() for name in self.series.order]
+        rows = self.assign(df).withColumn("_is_copy", F.lit(False))
+        self_contained = position is None and {*interpolate, *carry_forward} <= set(self.complete_in)
+        if self_contained and self.cut_entities:
+            # Each chunk opens with known values. A copy of that row closes the chunk before it.
+            is_complete = _is_complete(df, [*interpolate, *carry_forward])
+            order.append(is_complete.desc())
+            if interpolate:
+                is_on_cut = is_complete & (F.get(self.cuts, F.col("_chunk") - 1) == self.series.full_key(df))
+                copies = F.explode(F.when(is_on_cut, F.lit([False, True])).otherwise(F.lit([False])))
+                rows = rows.withColumn("_is_copy", copies).withColumn("_chunk", F.expr("_chunk - int(_is_copy)"))
         window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy(*order)
-        numbered = self.assign(df).withColumn("_at", F.row_number().over(window).cast("long") - 1)
+        numbered = rows.withColumn("_at", F.row_number().over(window).cast("long") - 1)
         if keep_layout:
             numbered = numbered.withColumns({kept: F.col(own) for kept, own in LAYOUT.items()})
-        return self._fill(numbered, window, interpolate, carry_forward, position)
+        filled = self._fill(numbered, window, interpolate, carry_forward, position, across_cuts=not self_contained)
+        return filled.where("NOT _is_copy").drop("_is_copy")
 
     def around_gaps(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Of a table with its ``LAYOUT``: the rows with a gap in ``columns``, and what ``refill`` needs of the others.
@@ -174,6 +213,7 @@ class Chunks:
         interpolate: Sequence[str],
         carry_forward: Sequence[str] = (),
         position: str | None = None,
+        across_cuts: bool = True,
     ) -> DataFrame:
         values = {name: number_sql(name) for name in interpolate}
         values.update({name: known_sql(numbered.schema[name]) for name in carry_forward})
@@ -187,7 +227,7 @@ class Chunks:
             | {name: F.expr(f"lead({point}) IGNORE NULLS").over(window) for name, point in after.items()}
         )
         nearest, place = {name: F.col(name) for name in before | after}, F.col("_at")
-        if self.cut_entities:
+        if across_cuts and self.cut_entities:
             rows = self._with_summary(rows, self._across_cuts(numbered, before, after))
             nearest = {name: F.coalesce(name, f"_far{name}") for name in nearest}
             place = F.expr("_at + coalesce(_offset, 0)")

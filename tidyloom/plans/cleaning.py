@@ -7,9 +7,10 @@
 5. Fill again, or drop, what is incomplete now.
 6. Drop nearly unique and nearly empty columns.
 
-No stage removes a row. Statistics take a few column-pruned scans per stage, each for dozens of columns at
-once, and counts are handed on wherever a stage only adds a constant. Rows are shuffled at most once, to put
-them in order; stage 5 then moves only the rows with a blanked cell and their neighbours.
+No stage removes a row. Statistics take a few column-pruned scans, each for dozens of columns at once, and stages share
+them: the counts that choose a filling also describe the filled column, and those that stage 6 needs also give the
+commonest values, which no earlier stage looks at. Rows are shuffled at most once, to put them in order; stage 5 then
+moves only the rows with a blanked cell and their neighbours.
 """
 
 from __future__ import annotations
@@ -17,30 +18,29 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import number, numeric_columns, pick_columns, quoted, require_columns, scalar_columns
 from tidyloom.functions.rules import CROSS_SECTIONAL, DEFAULT_RULES, PANEL, TIME_SERIES, Rules, outlier_bounds
 from tidyloom.functions.stl import Cycle
 from tidyloom.operators import charts, isolation, outliers, seasonal
-from tidyloom.operators.census import census
+from tidyloom.operators.census import census, modes_and_census
 from tidyloom.operators.classify import recognize_shape
 from tidyloom.operators.column_summary import Binned, bin_columns
-from tidyloom.operators.impute import Filler, count_gaps
+from tidyloom.operators.impute import Filler, count_gaps, fill_with_constants
 from tidyloom.operators.log import Decision, Logged, log_table
 from tidyloom.operators.prune import assess_gaps, drop_gappy_columns, drop_redundant_columns
 from tidyloom.operators.scale import describe_scaled, fit_scalings, scale_auto
 from tidyloom.operators.series import Series
+from tidyloom.plans.flagged_cells import store_flagged_cells
 from tidyloom.plans.stage_charts import Snapshot, write_stage_charts
-from tidyloom.runtime import concurrently, local_table, materialize, materialize_observing, pin
+from tidyloom.runtime import concurrently, local_table, materialize, pin
 from tidyloom.sources.formats import write_csv, write_parquet, write_report
 from tidyloom.sources.tables import Source, read_table
 
 _ROW_KEY = "_row_key"
 _WITHOUT_BOUNDS = ("seasonal", "isolation")
-_FLAGGED_CELL = """struct<column_name: string, raw_value: double, scaled_value: double, detector: string,
-    lower_bound: double, upper_bound: double, final_value: double, column_kept: boolean>"""
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,8 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     table = table.withColumns({trace: number(name) for name, trace in traces.items()})
 
     order = [spec.time_column, row_key] if in_time_order else [row_key]
-    filler = Filler(Series(order, [spec.id_column] if shape == PANEL else []), judged[0].n_rows, in_time_order, rules)
+    series = Series(order, [spec.id_column] if shape == PANEL else [])
+    filler = Filler(series, judged[0].n_rows, in_time_order, rules, defer_modes=True)
     gaps = {row.column_name: row.n_missing for row in judged if row.decision == "fill"}
     filled, gaps = filler.fill(table, gaps, binned, keep_layout=in_time_order)
     table = finish(2, filled)
@@ -168,29 +169,37 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
 
     blanked = {entry.column_name: entry.n_cells or 1 for entry in treated.log if entry.reason == "null"}
     gaps = {name: n for name in remaining() if (n := gaps.get(name, 0) + blanked.get(name, 0))}
-    binned = bin_columns(table, numbers) if blanked and not in_time_order else {}
-    table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete, binned))
-
-    repaired, table = table, finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules))
+    trail = row_key, traces, _detectors(stats, detector, rules), [entry.column_name for entry in treated.log]
+    if in_time_order:
+        table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete))
+        stored = store_flagged_cells(table, *trail, measure=numeric_columns(table, remaining()))
+        binned = stored.ranges
+    else:
+        # Blanks will get one constant per column, so the scan that stores them can also be the first of stage 5.
+        stored = store_flagged_cells(table, *trail, measure=numbers)
+        table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete, stored.ranges))
+        binned = filler.binned
+    unrepaired = [name for name in numbers if name not in table.columns]
+
+    by_mode = [name for name in remaining() if any(one.column_name == name and one.reason == "mode" for one in log)]
+    commonest, counts = modes_and_census(table, by_mode, [name for name in remaining() if name not in spec.keep], rules)
+    table = fill_with_constants(table, commonest)
+    table = finish(6, drop_redundant_columns(table, remaining(), spec.keep, rules, counts))
 
     result = quoted(name for name in df.columns if name in table.columns)
     if spec.mark_column:
         is_isolated = F.col(isolation.IS_ISOLATED) if isolation.IS_ISOLATED in table.columns else F.lit(False)
         result.append(is_isolated.alias(spec.mark_column))
-    cells = _flagged_cells(repaired, row_key, traces, _detectors(stats, detector, rules), table.columns)
-    cells, log = _store_and_count(cells, log)
-    measures = numeric_columns(table, remaining())
-    return Cleaned(table.select(*result), log, assessment, measures, cells, components, filler.binned, snapshots)
-
-
-def _store_and_count(cells: DataFrame, log: Sequence[Decision]) -> tuple[DataFrame, list[Decision]]:
-    """One scan both finds the flagged cells and gives the log their numbers."""
-    treated = {str(at): entry.column_name for at, entry in enumerate(log) if entry.action == "outlier"}
-    if not treated:
-        return cells.limit(0), list(log)
-    counts = [F.count_if(F.col("column_name") == name).alias(at) for at, name in treated.items()]
-    stored, seen = materialize_observing(cells, "flagged_cells", *counts)
-    return stored, [entry._replace(n_cells=seen.get(str(at), entry.n_cells)) for at, entry in enumerate(log)]
+    return Cleaned(
+        table.select(*result),
+        [one._replace(n_cells=stored.counts[one.column_name]) if one.action == "outlier" else one for one in log],
+        assessment,
+        numeric_columns(table, remaining()),
+        stored.with_outcome(filler.constants, unrepaired, table.columns),
+        components,
+        binned,
+        [one._replace(table=fill_with_constants(one.table, commonest)) for one in snapshots],
+    )
 
 
 def _detectors(stats: DataFrame, detector: str, rules: Rules) -> dict[str, tuple]:
@@ -201,21 +210,6 @@ def _detectors(stats: DataFrame, detector: str, rules: Rules) -> dict[str, tuple
     return {row.column_name: (row.detector, row.lower_bound, row.upper_bound) for row in rows}
 
 
-def _flagged_cells(
-    repaired: DataFrame, row_key: str, traces: Mapping[str, str], detectors: Mapping[str, tuple], kept: Collection[str]
-) -> DataFrame:
-    """One row per outlier: its ``row_id``, its raw and scaled value, the bounds it broke and what replaced it."""
-
-    def cell(name: str) -> Column:
-        final = number(name) if name in repaired.columns else F.lit(None)
-        values = [F.get(traces[name], 0), F.get(traces[name], 1), *map(F.lit, detectors[name]), final]
-        return F.struct(F.lit(name), *values, F.lit(name in kept)).cast(_FLAGGED_CELL)
-
-    cells = F.array(*map(cell, traces)).cast(f"array<{_FLAGGED_CELL}>")
-    rows = repaired.where(F.coalesce(*traces.values(), F.lit(None)).isNotNull())
-    return rows.select(F.col(*quoted([row_key])).alias("row_id"), F.inline(cells)).where("scaled_value IS NOT NULL")
-
-
 def repair_and_prune(
     df: DataFrame,
     columns: Sequence[str],
