@@ -4,10 +4,11 @@ from random import Random
 
 import pytest
 
+from tests.llm import plain_methods
 from tests.llm.support import by_id, documents, identified, prose, words
 from tests.support import assert_same_rows, table
 from tidyloom.llm import decontamination
-from tidyloom.llm.decontamination import drop_contaminated, find_leaks
+from tidyloom.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 
 QUESTION = "{} walks {} {} to the market and {} walks {} {} more. How far do {} and {} walk before {} rests?"
 ORIGINAL = QUESTION.format("Tom", 5, "miles", "Sue", 3, "miles", "Tom", "Sue", "he")
@@ -141,3 +142,41 @@ def test_odd_rows_and_very_long_texts(spark, benchmark):
 def test_empty_tables(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).collect() == []
     assert not find_leaks(documents(spark, [ORIGINAL]), benchmark.limit(0)).first().contaminated
+
+
+def test_leaks_equal_those_from_trying_every_item_at_every_place(spark):
+    random, rules = Random(21), LeakRules()
+    fillings = {
+        "<name>": ["Tom", "Sue", "Mary Ann", "Li", "Omar"],
+        "<number>": ["3", "12", "1,250.5", "twenty-one", "half"],
+        "<unit>": ["km", "miles", "kg", "hours", "cents"],
+        "<pronoun>": ["he", "she", "they", "him", "them"],
+    }
+
+    def question(size):
+        parts = [random.choice([*fillings]) if random.random() < 0.35 else word for word in words(random, size)]
+        return [(part, random.randrange(3)) for part in parts]
+
+    def worded(parts, turn=0, muddled=0.0, reworded=0.0):
+        def wording(part, choice):
+            if part in fillings:
+                return fillings[part][random.randrange(5) if random.random() < muddled else (choice + turn) % 5]
+            return words(random, 1)[0] if random.random() < reworded else part
+
+        return " ".join(wording(*part) for part in parts)
+
+    questions = [question(size) for size in (5, 9, 14, 20, 26, 32, 40)]
+    items, texts = [worded(parts) for parts in questions], []
+    for parts in questions * 25:
+        excerpt = parts[random.choice([0, 0, random.randrange(len(parts))]) :]
+        passage = worded(excerpt, random.randrange(3), random.choice([0, 0.3, 1]), random.choice([0, 0.1]))
+        texts.append(" ".join([*words(random, random.randrange(6)), passage, *words(random, random.randrange(6))]))
+    expected = [
+        (doc_id, item_id, *leak)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (leak := plain_methods.best_leak(item, text, rules))
+    ]
+    assert 50 < len(expected) < len(texts) - 25 and any(consistency < 1 for *_, consistency, _ in expected)
+    leaks = find_leaks(documents(spark, texts), table(spark, "item_id long, text string", enumerate(items)))
+    assert_same_rows(leaks.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)

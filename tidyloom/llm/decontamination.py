@@ -84,7 +84,7 @@ def _telling_windows(tokens: Tokens, firsts: np.ndarray, size: int, min_words: i
     in_text = (lowest >= n_before[firsts[rows]]) & (beyond <= n_before[firsts[rows + 1]])
     at, lowest, beyond = (part[in_text & (beyond >= n_before[at + size])] for part in (at, lowest, beyond))
     starts, stops = np.minimum(at, fixed[lowest]), np.maximum(at + size, fixed[beyond - 1] + 1)
-    widened = combine(run_hashes(canonical, starts, stops), at - starts)
+    widened = combine(run_hashes(canonical, starts, stops), at - starts, seed=size)
     return np.r_[positions[telling], at], np.r_[hashes[telling], widened]
 
 
