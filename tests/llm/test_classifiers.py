@@ -6,12 +6,15 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
+from tests.llm import plain_methods
 from tests.llm.support import by_id, documents, identified, prose, words
 from tests.support import table
 from tidyloom.llm.label_model import ABSTAIN, UNKNOWN, fit_label_model, pattern_codes
+from tidyloom.llm.linear import Features, fit_scorer
 from tidyloom.llm.optimise import minimise
 from tidyloom.llm.quality import fit_quality, score_quality
 from tidyloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tidyloom.llm.words import Words
 
 ENGLISH = ["idiot", "stupid", "scum", "moron", "pathetic"]
 FOREIGN = [f"xqwy{ending}" for ending in ("ak", "ob", "ul", "ez", "im", "ar")]
@@ -142,3 +145,35 @@ def test_models_can_be_fitted_to_nothing(spark, texts):
     docs, labels = documents(spark, texts), table(spark, "doc_id long, toxic int", [(0, 0)])
     assert [row.toxic for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect()] == [False] * len(texts)
     assert [row.score for row in score_quality(docs, fit_quality(docs)).collect()] == [0] * len(texts)
+
+
+def test_posteriors_equal_those_computed_document_by_document(spark):
+    random = np.random.default_rng(25)
+    truth = random.random((400, 1)) < 0.25
+    votes = np.where(random.random((400, 5)) < 0.2, ABSTAIN, truth ^ (random.random((400, 5)) < 0.12))
+    model = fit_label_model(ballots(spark, votes), list("abcde"), rare_label=1, correlated=False)
+    by_majority = ((votes == 1).sum(axis=1) > (votes == 0).sum(axis=1)).astype(float).tolist()
+    expected = plain_methods.expectation_maximisation(votes.tolist(), by_majority, steps=100)
+    assert model.posterior(votes) == pytest.approx(expected, abs=1e-5)
+
+    echoed = np.c_[votes, votes[:, 0]]
+    model = fit_label_model(ballots(spark, echoed), list("abcdef"), rare_label=1, correlated=True)
+    assert model.correlations["a", "f"] == pytest.approx(1)
+    assert model.posterior(echoed) == pytest.approx([plain_methods.posterior_by_bayes(model, row) for row in echoed])
+    assert np.abs(model.posterior(echoed) - expected).mean() < 0.02
+
+
+def test_hashed_scores_equal_those_of_a_dense_regression_on_words(spark):
+    def each_word(texts):
+        found = Words.of(texts)
+        return Features([(found.rows, found.hashes)], np.ones(len(texts)))
+
+    random = Random(26)
+    vocabulary = words(random, 60)
+    texts = [" ".join(random.choices(vocabulary, k=random.randint(1, 25))) for _ in range(500)]
+    hits = np.array([sum(word in vocabulary[:5] for word in text.split()) for text in texts])
+    targets = 1 / (1 + np.exp(2 - 1.5 * hits + [random.gauss(0, 1) for _ in texts]))
+    examples = table(spark, "text string, target double", zip(texts, targets.tolist()))
+    scorer = fit_scorer(examples, each_word, None, penalty=0.5)
+    assert 5 <= len(scorer.buckets) < 60
+    assert scorer.probabilities(texts) == pytest.approx(plain_methods.logistic_scores(texts, targets, 0.5), abs=1e-3)

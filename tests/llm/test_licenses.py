@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, documents, identified, prose
+from tests.llm.support import by_id, documents, identified, prose, words
 from tests.support import assert_same_rows
 from tidyloom.llm.alignment import align, longest_increasing
 from tidyloom.llm.license_templates import COMMON_LICENSES, LicenseTemplate
@@ -110,3 +110,35 @@ def test_odd_rows_and_very_long_texts(spark):
 def test_key_words_must_come_from_the_template(spark):
     with pytest.raises(ValueError, match="key words"):
         scan_licenses(documents(spark, []), [LicenseTemplate("Own", "permissive", "use it freely", "gladly")])
+
+
+def test_findings_equal_those_from_the_longest_common_subsequence_with_every_template(spark):
+    # Made-up licenses with repeated words, of which the texts hold copies with words lost, changed and added.
+    random, wordings, texts = Random(22), [], []
+    for size in (20, 40, 80):
+        wording = [random.choice(["the", "of"]) if at % 4 == 3 else word for at, word in enumerate(words(random, size))]
+        wordings.append(wording)
+        for damage in (0, 0.1, 0.2, 0.3, 0.4) * 8:
+            edits = [random.choice([[], words(random, 1), [word, *words(random, 1)]]) for word in wording]
+            copy = [edit if random.random() < damage else [word] for word, edit in zip(wording, edits)]
+            texts.append([*words(random, 30), *[word for part in copy for word in part], *words(random, 30)])
+    expected = [
+        (doc_id, f"Made-Up-{number}", coverage)
+        for doc_id, text in enumerate(texts)
+        for number, wording in enumerate(wordings)
+        if wording[8] in text and (coverage := longest_common_length(text, wording) / len(wording)) >= 0.8
+    ]
+    assert 40 < len(expected) < len(texts) - 20
+    templates = [LicenseTemplate(f"Made-Up-{at}", "copyleft", " ".join(own), own[8]) for at, own in enumerate(wordings)]
+    found = scan_licenses(documents(spark, map(" ".join, texts)), templates).selectExpr("doc_id", "inline(findings)")
+    assert_same_rows(found.select("doc_id", "license_id", "coverage"), expected)
+
+
+def test_of_equally_strict_findings_the_better_covered_and_then_the_first_governs(spark):
+    # Two made-up licenses.
+    first, second = words(Random(23), 20), words(Random(24), 20)
+    wordings = {"First": first, "Second": second}
+    templates = [LicenseTemplate(name, "copyleft", " ".join(own), own[0]) for name, own in wordings.items()]
+    texts = map(" ".join, [first + second, second + first, first[:-1] + second])
+    governing = scan_licenses(documents(spark, texts), templates).select("doc_id", "license_id")
+    assert_same_rows(governing, [(0, "First"), (1, "Second"), (2, "Second")])

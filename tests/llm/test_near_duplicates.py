@@ -126,6 +126,13 @@ def test_vector_links_equal_those_from_all_pairs(spark, monkeypatch):
     assert_same_rows(result, brute_force.near_duplicate_vectors(vectors, labels))
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    # The first two have a cosine of one half without any rounding. The third falls just short of that with the first.
+    rows = [(0, [1, 0, 0, 0], 0), (1, [1, 1, 1, 1], 0), (2, [1, -1, -1, -1.000001], 0)]
+    result = near_duplicate_vectors(vector_table(spark, rows), Forest(threshold=0.5))
+    assert_same_rows(result, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, NAN], [1, float("inf")]]
     alone = [*[(vector, 0) for vector in unusable * 2], ([1, 1], None), ([1, 1], None), ([1, 1], 1), ([1, 1, 0], 0)]
