@@ -5,12 +5,20 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, numbers, table
 from tidyloom.operators import statistics
 from tidyloom.operators.census import census, modes_and_census
-from tidyloom.operators.column_summary import bin_columns, refine_for_filling, with_gaps_filled
-from tidyloom.operators.impute import fill_with_mode
+from tidyloom.operators.column_summary import (
+    bin_columns,
+    bins_of_ranges,
+    range_aggregates,
+    refine_for_filling,
+    with_gaps_filled,
+)
+from tidyloom.operators.impute import Filler, fill_with_mode
+from tidyloom.operators.series import Series
 from tidyloom.plans.cleaning import CleaningSpec, clean, run_cleaning
 from tidyloom.queries.cleaning import SPECS
 from tidyloom.runtime import materialize
@@ -41,15 +49,13 @@ def scans(spark, monkeypatch):
         yield names
 
 
-@pytest.mark.parametrize("name, limit", [("firm_survey", 10), ("grid_load", 13), ("meter_readings", 13)])
-def test_a_whole_job_reads_its_table_a_bounded_number_of_times(
-    spark, data_dir, scans, tmp_path, pytestconfig, name, limit
-):
+@pytest.mark.parametrize("name", ["firm_survey", "grid_load", "meter_readings"])
+def test_a_whole_job_reads_its_table_a_bounded_number_of_times(spark, data_dir, scans, tmp_path, pytestconfig, name):
     if pytestconfig.getoption("--as-if-huge") or pytestconfig.getoption("--tables") == "sf0.1":
         pytest.skip("Fuller bins add a scan to each search for quantiles.")
     run_cleaning(spark, spark.read.parquet(f"{data_dir}/{name}.parquet"), str(tmp_path), SPECS[name])
     assert scans.count(f"{name}.parquet") > 0 and scans.count("filled") > 0
-    assert scans.count(f"{name}.parquet") + scans.count("filled") <= limit
+    assert scans.count(f"{name}.parquet") + scans.count("filled") <= 10
 
 
 @pytest.mark.parametrize("size", [12, 22, 3000])
@@ -105,3 +111,44 @@ def test_flagged_cells_show_what_later_stages_did_to_them(spark):
         [(60, "refilled", last.refilled, True), (60, "dropped", None, False), (60, "clipped", last.clipped, True)],
     )
     assert last.refilled < last.clipped
+
+
+def test_a_far_outlier_does_not_slow_the_search_from_a_bare_range(spark, as_if_huge, scans):
+    sample = [*np.random.default_rng(3).normal(size=3000).tolist(), 1e60, -1e40]
+    df = materialize(numbers(spark, x=[*sample, None]))
+    ranges, n_scans = bins_of_ranges(["x"], df.agg(*range_aggregates(["x"])).first()), []
+    for binned in (ranges, None):
+        scans.clear()
+        quartiles = statistics.describe(df, ["x"], binned=binned).select(*statistics.QUARTILES)
+        assert_same_rows(quartiles, [np.percentile(sample, [25, 50, 75])])
+        n_scans.append(len(scans))
+    assert n_scans[0] <= n_scans[1]
+
+
+@pytest.mark.parametrize("extra", ["map('a.b', array(k))", "make_ym_interval(0, int(k))"], ids=["nested", "interval"])
+def test_refilling_a_series_measures_all_rows_and_keeps_other_columns(spark, extra):
+    df = numbers(spark, x=[None if at % 9 == 4 else at**2 for at in range(200)], y=range(200), void=[None] * 200)
+    filler = Filler(Series(["k"]), 200, in_time_order=True, measure=["x", "y", "void"])
+    filled = filler.fill(df.withColumn("c.d", F.expr(extra)), {"x": 22}, keep_layout=True)[0].table
+
+    def assert_measured(rows):
+        found = {name: [own[part][0] for part in own] for name, own in filler.binned.items()}
+        exact = rows.select("x", "y").toPandas().agg(["min", "max", "count", "sum"])
+        assert found == {name: pytest.approx(exact[name].tolist()) for name in exact}
+
+    assert_measured(filled)
+    repaired = filler.repair(filled.withColumn("x", F.expr("if(k IN (0, 50, 199), NULL, x)")), {"x": 3}).table
+    assert_measured(repaired)
+    assert_same_rows(filler.refilled.select("k", "x"), [(0, 1), (50, 2501.5), (199, 198**2)])
+    assert repaired.where(f"string(`c.d`) = string({extra}) AND y = k").count() == 200
+
+
+@pytest.mark.parametrize("treatment", ["null", "clip"])
+def test_flagged_cells_of_a_series_are_complete_with_any_treatment(spark, treatment):
+    spiked = {name: [1000 if at == spike else at % 5 for at in range(60)] for name, spike in (("a", 12), ("b", 41))}
+    spec = CleaningSpec(time_column="k", row_key="k", treatment={"b": treatment})
+    cleaned = clean(numbers(spark, **spiked), spec)
+    rows = {row.k: row for row in cleaned.table.collect()}
+    expected = [(12, "a", 1000, rows[12].a), (41, "b", 1000, rows[41].b)]
+    assert_same_rows(cleaned.flagged_cells.select("row_id", "column_name", "raw_value", "final_value"), expected)
+    assert rows[12].a == pytest.approx(rows[2].a)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import product, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -82,15 +82,25 @@ def bin_columns(df: DataFrame, numbers: Sequence[str], others: Collection[str] =
     return dict(zip(columns, _in_slices(df, columns, count_slice)))
 
 
-def range_aggregates(columns: Sequence[str]) -> list[Column]:
-    """A first pass with a single bin per column, which any other scan can take along as observed metrics."""
-    values = enumerate(map(number, columns))
+def range_aggregates(columns: Sequence[str], among: Column | bool = True) -> list[Column]:
+    """A first pass with a single bin per column, which any write can take along as observed metrics."""
+    is_counted = F.lit(among)
+    values = enumerate(F.when(is_counted, number(name)) for name in columns)
     ranges = [take(value).alias(f"{part}_{at}") for at, value in values for part, take in _RANGE.items()]
-    return [F.count("*").alias("n_rows"), *ranges]
+    return [F.count_if(is_counted).alias("n_rows"), *ranges]
+
+
+def merge_ranges(columns: Sequence[str], *seen: Mapping[str, float]) -> dict[str, float | None]:
+    """The values of ``range_aggregates`` over a whole table, from those over its disjoint parts."""
+    merged = {"n_rows": sum(one["n_rows"] for one in seen)}
+    for at, (part, combine) in product(range(len(columns)), zip(_RANGE, (min, max, sum, sum))):
+        known = [value for one in seen if (value := one[f"{part}_{at}"]) is not None]
+        merged[f"{part}_{at}"] = combine(known) if known else None
+    return merged
 
 
 def bins_of_ranges(columns: Sequence[str], seen: Mapping[str, float]) -> Binned:
-    """The values of ``range_aggregates`` as bins. They suit columns without outliers, which split evenly."""
+    """The values of ``range_aggregates`` as bins. Columns without any value or with an infinite one are left out."""
     binned = {}
     for at, name in enumerate(columns):
         known = {part: seen[f"{part}_{at}"] for part in _RANGE}
@@ -249,6 +259,11 @@ def _summarize(df: DataFrame, columns: Sequence[str], probabilities: Mapping[str
     sums = _power_sums(f"value - {per_slot_sql(summaries[at]['mean'] for at in pending)}")
     while pending:
         finer = _open_sub_bin([searches[at].open_bins for at in pending])
+        # One far outlier would put all other values of an uncut range into a single even part. Both numberings
+        # ascend with the value, so their sum cuts wherever either does.
+        is_uncut = [any(one.size == summaries[at]["n"] for one in searches[at].open_bins) for at in pending]
+        if any(is_uncut):
+            finer += (magnitude_bin() * F.expr(per_slot_sql(is_uncut))).cast("long")
         for at, counts in zip(pending, _count_bins(df, [columns[at] for at in pending], finer, sums)):
             searches[at].narrow(counts)
             if sums:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tidyloom.functions.columns import (
@@ -21,7 +22,14 @@ from tidyloom.functions.columns import (
 from tidyloom.functions.rules import DEFAULT_RULES, Rules, fill_choice
 from tidyloom.operators import statistics
 from tidyloom.operators.census import missing_rates, modes
-from tidyloom.operators.column_summary import Binned, refine_for_filling, with_gaps_filled
+from tidyloom.operators.column_summary import (
+    Binned,
+    bins_of_ranges,
+    merge_ranges,
+    range_aggregates,
+    refine_for_filling,
+    with_gaps_filled,
+)
 from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
@@ -111,6 +119,9 @@ class Filler:
     Numbers that come ``binned`` are not counted again. The attribute ``binned`` then holds them as filled, and
     ``constants`` what they were last filled with. With ``defer_modes``, commonest values are only logged, for a caller
     that counts all values later anyway.
+
+    Work along the series stores its result, and on the way bins the numbers in ``measure`` that the table still has.
+    If the last call stored only the rows with a gap, the attribute ``refilled`` holds them.
     """
 
     def __init__(
@@ -121,13 +132,15 @@ class Filler:
         rules: Rules = DEFAULT_RULES,
         *,
         defer_modes: bool = False,
+        measure: Sequence[str] = (),
     ) -> None:
         self._series, self._n_rows, self._in_time_order, self._rules = series, n_rows, in_time_order, rules
-        self._defer_modes = defer_modes
+        self._defer_modes, self._measure = defer_modes, measure
         self._chunks: Chunks | None = None
         self._gaps_left: dict[str, int] = {}
         self.binned: Binned = {}
         self.constants: dict[str, float] = {}
+        self.refilled: DataFrame | None = None
 
     def chunks(self, df: DataFrame, complete_in: Sequence[str] = ()) -> Chunks:
         """The series' cuts, which are only sampled once something needs them."""
@@ -168,12 +181,17 @@ class Filler:
         self.constants = {row.column_name: row.fill_value for row in fitted if row.fill_value is not None}
         unchanged = {name: counts for name, counts in binned.items() if name not in gaps or name in self.constants}
         self.binned = with_gaps_filled(unchanged, self.constants)
+        self.refilled = None
         if by_order:
+            measure = [name for name in self._measure if name in df.columns]
             if set(LAYOUT) <= set(df.columns) and set(by_order) <= set(numbers):
-                table, counted = _refill_in_place(table, by_order, chunks)
+                stored = _refill_in_place(table, by_order, chunks, measure)
+                table, self.refilled = table.where(~has_gap(by_order)).unionByName(stored.rows), stored.rows
             else:
-                table, counted = _fill_in_order(table, by_order, chunks, keep_layout)
-            left |= counted
+                stored = _fill_in_order(table, by_order, chunks, measure, keep_layout)
+                table = stored.rows
+            left |= stored.gaps
+            self.binned = {**bins_of_ranges(measure, stored.ranges), **self.binned}
         self._gaps_left = {name: n for name, n in left.items() if n}
 
         methods = {row.column_name: row.fill_method for row in fitted}
@@ -191,22 +209,34 @@ class Filler:
         return Logged(table, dropped + filled + unresolved)
 
 
-def _stored_with_gaps(df: DataFrame, label: str, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-    """Store a result, so that later passes need not sort again, and count its gaps on the way."""
-    return materialize_observing(df, label, *[F.count_if(column(name).isNull()).alias(name) for name in columns])
+class _Stored(NamedTuple):
+    """Stored ``rows``, the ``gaps`` left in them, and the values of ``range_aggregates``."""
+
+    rows: DataFrame
+    gaps: dict[str, int]
+    ranges: Mapping[str, float]
+
+
+def _store(df: DataFrame, label: str, columns: Sequence[str], measure: Sequence[str]) -> _Stored:
+    """Store a result, so that later passes need not sort again, and take its gaps and ranges on the way."""
+    gaps = [F.count_if(column(name).isNull()).alias(f"gaps_{at}") for at, name in enumerate(columns)]
+    rows, seen = materialize_observing(df, label, *gaps, *range_aggregates(measure))
+    return _Stored(rows, {name: seen[f"gaps_{at}"] for at, name in enumerate(columns)}, seen)
 
 
 def _fill_in_order(
-    df: DataFrame, columns: Sequence[str], chunks: Chunks, keep_layout: bool
-) -> tuple[DataFrame, dict[str, int]]:
+    df: DataFrame, columns: Sequence[str], chunks: Chunks, measure: Sequence[str], keep_layout: bool
+) -> _Stored:
     numbers, dates = numeric_columns(df, columns), temporal_columns(df, columns)
     filled = chunks.fill(df, interpolate=numbers, carry_forward=dates, keep_layout=keep_layout)
-    return _stored_with_gaps(filled, "filled", columns)
+    return _store(filled, "filled", columns, measure)
 
 
-def _refill_in_place(df: DataFrame, columns: Sequence[str], chunks: Chunks) -> tuple[DataFrame, dict[str, int]]:
-    """Complete rows stay where they are. Only those with a gap are shuffled and stored anew."""
-    sparse = materialize(chunks.around_gaps(df, columns), "gaps")
-    refilled, left = _stored_with_gaps(chunks.refill(sparse, columns), "refilled", columns)
+def _refill_in_place(df: DataFrame, columns: Sequence[str], chunks: Chunks, measure: Sequence[str]) -> _Stored:
+    """Only the rows with a gap are shuffled and stored anew. The ranges also cover the complete rows."""
+    complete = Observation()
+    watched = df.observe(complete, *range_aggregates(measure, among=~has_gap(columns)))
+    sparse = materialize(chunks.around_gaps(watched, columns), "gaps")
+    stored = _store(chunks.refill(sparse, columns), "refilled", columns, measure)
     release(sparse)
-    return df.where(~has_gap(columns)).unionByName(refilled), left
+    return stored._replace(ranges=merge_ranges(measure, complete.get, stored.ranges))

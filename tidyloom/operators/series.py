@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import WindowSpec
 
 from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, number_sql, quote, quoted
@@ -112,11 +113,19 @@ def has_gap(columns: Sequence[str]) -> Column:
 
 
 def _beside_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The complete rows, but for those that are seen to lie between two complete ones of their own chunk."""
+    """All rows but the complete ones that are seen to lie between two complete ones of their own chunk."""
     for batch in filter(len, batches):
         run, at, is_complete = (batch[name].to_numpy(False) for name in ("_run", "_series_at", "_is_complete"))
         joins_next = (run[1:] == run[:-1]) & (np.diff(at) == 1) & is_complete[1:] & is_complete[:-1]
-        yield batch.filter(is_complete & ~(np.r_[False, joins_next] & np.r_[joins_next, False]))
+        yield batch.filter(~(np.r_[False, joins_next] & np.r_[joins_next, False]))
+
+
+def _fits_arrow(schema: T.StructType) -> bool:
+    try:
+        to_arrow_schema(schema)
+    except TypeError:
+        return False
+    return True
 
 
 @dataclass(frozen=True, eq=False)
@@ -188,23 +197,30 @@ class Chunks:
         """Of a table with its ``LAYOUT``: the rows with a gap in ``columns``, and what ``refill`` needs of the others.
 
         Those are the rows beside a gap and at the ends of a chunk. One pass without a shuffle picks them out. It finds
-        few as long as the table lies as it was stored; in any other order it keeps more rows, and loses none.
+        few as long as the table lies as it was stored; in any other order it keeps more rows, and loses none. A column
+        of a type that Arrow lacks costs a second scan.
         """
-        # As fields of a struct, names with dots can pass through Python.
+        needed, is_open = [*self.series.entity, *LAYOUT, *columns], has_gap(columns)
+        others = [name for name in df.columns if name not in needed] if _fits_arrow(df.schema) else []
+        # As fields of a struct, names with dots can pass through Python. Complete rows leave their other values behind.
+        fields = [*quoted(needed), *[F.when(is_open, column(name)).alias(name) for name in others]]
         narrow = df.select(
-            F.struct(*quoted([*self.series.entity, *LAYOUT, *columns])).alias("row"),
+            F.struct(*fields).alias("row"),
             F.expr(f"xxhash64({self.series.entity_sql()}, _series_chunk) AS _run"),
             "_series_at",
-            (~has_gap(columns)).alias("_is_complete"),
+            (~is_open).alias("_is_complete"),
         )
-        neighbours = narrow.mapInArrow(_beside_gaps, narrow.schema).select("row.*", "_is_complete")
-        return df.where(has_gap(columns)).unionByName(neighbours, allowMissingColumns=True)
+        picked = narrow.mapInArrow(_beside_gaps, narrow.schema).select("row.*", "_is_complete")
+        if others:
+            return picked
+        incomplete = df.where(is_open).withColumn("_is_complete", F.lit(False))
+        return picked.where("_is_complete").unionByName(incomplete, allowMissingColumns=True)
 
     def refill(self, sparse: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The incomplete rows of ``around_gaps``, interpolated exactly as ``fill`` would on the whole table."""
         window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy("_at")
         numbered = sparse.withColumns({own: F.col(kept) for kept, own in LAYOUT.items()})
-        return self._fill(numbered, window, columns).where("_is_complete IS NULL").drop("_is_complete")
+        return self._fill(numbered, window, columns).where("NOT _is_complete").drop("_is_complete")
 
     def _fill(
         self,

@@ -10,7 +10,7 @@
 No stage removes a row. Statistics take a few column-pruned scans, each for dozens of columns at once, and stages share
 them: the counts that choose a filling also describe the filled column, and those that stage 6 needs also give the
 commonest values, which no earlier stage looks at. Rows are shuffled at most once, to put them in order; stage 5 then
-moves only the rows with a blanked cell and their neighbours.
+moves only the rows with a blanked cell and their neighbours. Both of those passes also open the next statistics.
 """
 
 from __future__ import annotations
@@ -144,7 +144,8 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
 
     order = [spec.time_column, row_key] if in_time_order else [row_key]
     series = Series(order, [spec.id_column] if shape == PANEL else [])
-    filler = Filler(series, judged[0].n_rows, in_time_order, rules, defer_modes=True)
+    unbinned = [name for name in numbers if name not in binned]
+    filler = Filler(series, judged[0].n_rows, in_time_order, rules, defer_modes=True, measure=unbinned)
     gaps = {row.column_name: row.n_missing for row in judged if row.decision == "fill"}
     filled, gaps = filler.fill(table, gaps, binned, keep_layout=in_time_order)
     table = finish(2, filled)
@@ -172,13 +173,13 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
     trail = row_key, traces, _detectors(stats, detector, rules), [entry.column_name for entry in treated.log]
     if in_time_order:
         table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete))
-        stored = store_flagged_cells(table, *trail, measure=numeric_columns(table, remaining()))
-        binned = stored.ranges
+        # Cells that were blanked and filled again all lie in the few rows that stage 5 has stored.
+        all_refilled = all(one.reason == "null" and one.column_name in table.columns for one in treated.log)
+        stored = store_flagged_cells(filler.refilled if all_refilled and filler.refilled is not None else table, *trail)
     else:
         # Blanks will get one constant per column, so the scan that stores them can also be the first of stage 5.
         stored = store_flagged_cells(table, *trail, measure=numbers)
         table = finish(5, filler.repair(table, gaps, spec.drop_if_incomplete, stored.ranges))
-        binned = filler.binned
     unrepaired = [name for name in numbers if name not in table.columns]
 
     by_mode = [name for name in remaining() if any(one.column_name == name and one.reason == "mode" for one in log)]
@@ -197,7 +198,7 @@ def clean(df: DataFrame, spec: CleaningSpec) -> Cleaned:
         numeric_columns(table, remaining()),
         stored.with_outcome(filler.constants, unrepaired, table.columns),
         components,
-        binned,
+        filler.binned,
         [one._replace(table=fill_with_constants(one.table, commonest)) for one in snapshots],
     )
 
