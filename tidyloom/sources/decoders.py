@@ -1,4 +1,4 @@
-"""Turn the bytes of one small table file into text cells. Everything after that is done in Spark."""
+"""Turn the bytes of one table file into text cells, at once or part by part. Everything after that is done in Spark."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
 
@@ -19,6 +21,7 @@ from tidyloom.functions.files import MISSING_MARKERS
 _MISSING = frozenset(MISSING_MARKERS)
 # A CR without LF is data, but would end a record in the csv module. It hides behind a code point that UTF-8 lacks.
 _LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 # How malformed content shows itself in the standard library's parsers.
 DECODING_ERRORS = (
@@ -46,6 +49,21 @@ class Decoded(NamedTuple):
         return Decoded(pick(self.names), self.numeric and pick(self.numeric), list(map(pick, self.rows)))
 
 
+class Outline(NamedTuple):
+    """What a first reading of a document finds without keeping any cell, and a way to read its rows one by one."""
+
+    names: list[str]
+    numeric: list[bool]
+    n_rows: int
+    read_rows: Callable[[], Iterator[list[str | None]]]
+
+    def parts(self, max_cells: int) -> Iterator[Decoded]:
+        """Consecutive rows, at least one at a time. A table without rows still has one part."""
+        rows, step = self.read_rows(), max(max_cells // max(len(self.names), 1), 1)
+        for _ in range(0, max(self.n_rows, 1), step):
+            yield Decoded(self.names, self.numeric, list(islice(rows, step)))
+
+
 def decode_csv(content: bytes) -> Decoded:
     """UTF-8 with a header and RFC 4180 quoting. Empty lines are skipped and short records padded."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
@@ -70,20 +88,62 @@ class _Spelt(float):
 
 def decode_json(content: bytes) -> Decoded:
     """An array of records, or an object of columns that are arrays or map row labels to values."""
-    document = json.loads(content.decode("utf-8-sig"), parse_float=_Spelt, parse_constant=_reject_constant)
+    table = _outline_parsed(content.decode("utf-8-sig"))
+    return Decoded(table.names, table.numeric, list(table.read_rows()))
+
+
+def outline_json(content: bytes) -> Outline:
+    """``decode_json`` record by record. An object of columns has no whole row before its end, and is parsed at once."""
+    text = content.decode("utf-8-sig")
+    if text.startswith("[", start := _JSON_SPACE.match(text).end()):
+        return _outline_records(lambda: _listed_records(text, start))
+    return _outline_parsed(text)
+
+
+def _json_parser() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_Spelt, parse_constant=_reject_constant)
+
+
+def _outline_parsed(text: str) -> Outline:
+    document = _json_parser().decode(text)
     if isinstance(document, list) and all(isinstance(record, dict) for record in document):
-        names, records = list({name: None for record in document for name in record}), document
-    elif isinstance(document, dict) and all(isinstance(cells, (dict, list)) for cells in document.values()):
-        by_label: dict[str, dict] = {}
-        for name, cells in document.items():
-            for label, value in cells.items() if isinstance(cells, dict) else enumerate(cells):
-                by_label.setdefault(str(label), {})[name] = value
-        names, records = list(document), list(by_label.values())
-    else:
+        return _outline_records(lambda: document)
+    if not (isinstance(document, dict) and all(isinstance(cells, (dict, list)) for cells in document.values())):
         raise ValueError("the document is not a table")
-    numeric = [all(type(record.get(name)) in (int, _Spelt, type(None)) for record in records) for name in names]
-    rows = [[_json_text(record.get(name)) for name in names] for record in records]
-    return Decoded([_json_text(name) for name in names], numeric, rows)
+    by_label: dict[str, dict] = {}
+    for name, cells in document.items():
+        for label, value in cells.items() if isinstance(cells, dict) else enumerate(cells):
+            by_label.setdefault(str(label), {})[name] = value
+    return _outline_records(by_label.values, list(document))
+
+
+def _listed_records(text: str, start: int) -> Iterator[dict]:
+    """The records of the array that opens at ``start`` and fills the rest of the text."""
+    parser, at = _json_parser(), _JSON_SPACE.match(text, start + 1).end()
+    has_more = not text.startswith("]", at)
+    while has_more:
+        record, end = parser.raw_decode(text, at)
+        if not isinstance(record, dict):
+            raise ValueError("the document is not a table")
+        yield record
+        at = _JSON_SPACE.match(text, end).end()
+        if has_more := text.startswith(",", at):
+            at = _JSON_SPACE.match(text, at + 1).end()
+    if not (text.startswith("]", at) and _JSON_SPACE.fullmatch(text, at + 1)):
+        raise json.JSONDecodeError("Expecting the end of the array", text, at)
+
+
+def _outline_records(read: Callable[[], Iterable[dict]], declared: Iterable[str] = ()) -> Outline:
+    numeric, n_rows = dict.fromkeys(declared, True), 0
+    for record in read():
+        n_rows += 1
+        for name, value in record.items():
+            numeric[name] = numeric.get(name, True) and type(value) in (int, _Spelt, type(None))
+
+    def read_rows() -> Iterator[list[str | None]]:
+        return ([_json_text(record.get(name)) for name in numeric] for record in read())
+
+    return Outline([_json_text(name) for name in numeric], list(numeric.values()), n_rows, read_rows)
 
 
 def _reject_constant(name: str) -> None:
@@ -114,7 +174,7 @@ def decode_workbook(content: bytes, *, beyond_header: bool = False) -> Decoded:
                 header[at] = text
                 continue
             rows += ([] for _ in range(row_no - 1 - len(rows)))
-            if kind != "e" and text not in _MISSING:
+            if _is_value(kind, text):
                 row = rows[row_no - 2]
                 row += [None] * (at + 1 - len(row))
                 row[at] = text
@@ -126,6 +186,37 @@ def decode_workbook(content: bytes, *, beyond_header: bool = False) -> Decoded:
     return Decoded([header.get(at, "") for at in range(width)], [at not in holds_text for at in range(width)], rows)
 
 
+def outline_workbook(content: bytes, *, beyond_header: bool = False) -> Outline:
+    """``decode_workbook`` row by row. Only a sheet that stores its rows out of order has to be sorted in memory."""
+
+    def cells() -> Iterator[tuple[int, int, str, str]]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            yield from _stored_cells(archive)
+
+    header, numeric, last_row, is_ordered = {}, {}, 1, True
+    for row_no, at, kind, text in cells():
+        is_ordered, last_row = is_ordered and row_no >= last_row, max(row_no, last_row)
+        if row_no == 1:
+            header[at] = text
+        elif _is_value(kind, text):
+            numeric[at] = numeric.get(at, True) and kind == "n"
+    places = range(max([-1, *header, *(numeric if beyond_header else ())]) + 1)
+
+    def read_rows() -> Iterator[list[str | None]]:
+        body, previous = (cell for cell in cells() if cell[0] > 1), 1
+        for row_no, own in groupby(body if is_ordered else sorted(body, key=itemgetter(0)), itemgetter(0)):
+            yield from ([None] * len(places) for _ in range(previous + 1, row_no))
+            values, previous = {at: text for _, at, kind, text in own if _is_value(kind, text)}, row_no
+            yield [values.get(at) for at in places]
+
+    names = [header.get(at, "") for at in places]
+    return Outline(names, [numeric.get(at, True) for at in places], last_row - 1, read_rows)
+
+
+def _is_value(kind: str, text: str) -> bool:
+    return kind != "e" and text not in _MISSING
+
+
 def _streamed(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """The elements of one kind as a part is unpacked. Each is emptied after use, so no tree of the whole builds up."""
     with archive.open(part) as stream:
@@ -185,3 +276,11 @@ def decode(kind: str, content: bytes, unique_headers: bool = False) -> Decoded:
         return DECODERS[kind](content)
     table = decode_csv(content) if kind == "csv" else decode_workbook(content, beyond_header=True)
     return table._replace(names=unique_header(table.names))
+
+
+def outline(kind: str, content: bytes, unique_headers: bool = False) -> Outline:
+    """The table that ``decode`` finds in a JSON document or a workbook, without its cells."""
+    if kind == "json":
+        return outline_json(content)
+    table = outline_workbook(content, beyond_header=unique_headers)
+    return table._replace(names=unique_header(table.names)) if unique_headers else table

@@ -9,7 +9,7 @@ shuffle, and large ones in ``splits``. A file that cannot be read yields an ``er
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -24,14 +24,15 @@ from tidyloom.functions.columns import quoted
 from tidyloom.functions.files import KINDS, extension, is_decimal, unless_missing, utf8_text
 from tidyloom.runtime import local_table, materialize, scratch_path, spread
 from tidyloom.sources import splits
-from tidyloom.sources.decoders import DECODERS, DECODING_ERRORS, decode
+from tidyloom.sources.decoders import DECODERS, DECODING_ERRORS, decode, outline
 
 logger = logging.getLogger(__name__)
 
 _DECODED = "error string, names array<string>, numeric array<boolean>, n_rows long, rows array<array<string>>"
 _STAGED = "tidyloom-hidden"
+_DOCUMENTS = ("json", "xlsx")
 # These mean nothing in pieces, so they are loaded as one value whatever their size.
-_READ_WHOLE = ("json", "xlsx", "txt", *KINDS["audio"])
+_READ_WHOLE = (*_DOCUMENTS, "txt", *KINDS["audio"])
 
 # A file table, or the path of a folder to read as one.
 Files = DataFrame | str
@@ -200,12 +201,47 @@ def decode_splits(
 ) -> DataFrame:
     """``decode_tables`` for the large files of ``splits.by_size``: one row per ``part``, which speaks only for itself.
 
-    A JSON document or a workbook cannot be entered in the middle, and is a single part.
+    A JSON document or a workbook cannot be entered in the middle. One task reads it and deals its parts out.
     """
-    whole = with_extension(large, "json", "xlsx").drop("file_path", "file_size").withColumn("part", F.lit(0))
-    parts = splits.split_files(with_extension(large, "csv"), is_csv=True).unionByName(whole, allowMissingColumns=True)
+    parts = splits.split_files(with_extension(large, "csv"), is_csv=True)
     decoded = _decode(parts, with_rows, with_types, only).withColumn("error", F.coalesce("split_error", "error"))
-    return decoded.drop("file_bytes", "split_error")
+    documents = splits.deal_out(_decode_in_parts(with_extension(large, *_DOCUMENTS), with_rows, only), large)
+    return decoded.drop("file_bytes", "split_error").unionByName(documents)
+
+
+def decode_in_order(files: DataFrame) -> DataFrame:
+    """``decode_tables`` without the content. A large document takes several rows, which follow each other in a task."""
+    in_parts = (F.col("file_size") > splits.LARGE_FILE_BYTES) & extension("file_name").isin(*_DOCUMENTS)
+    whole = decode_tables(files.where(~in_parts)).drop(*splits.CONTENT)
+    return whole.unionByName(_decode_in_parts(files.where(in_parts), True, None).drop("part"))
+
+
+def _decode_in_parts(documents: DataFrame, with_rows: bool, only: Column | None) -> DataFrame:
+    """One row per ``part`` of at most ``splits.SPLIT_CELLS``. A task holds a document's bytes, but not its cells."""
+    max_cells = splits.SPLIT_CELLS
+
+    def parts_of(kind: str, content: bytes, unique_headers: bool, wanted: list[str | None] | None) -> Iterator[tuple]:
+        part = 0
+        try:
+            for table in outline(kind, content, unique_headers).parts(max_cells):
+                names, numeric, rows = table if wanted is None else table.select(wanted)
+                yield part, None, names, numeric, len(rows), rows if with_rows else None
+                part += 1
+        except DECODING_ERRORS as problem:
+            yield part, _reason(problem), None, None, None, None
+
+    return splits.map_files(documents, parts_of, f"part long, {_DECODED}", *_decoder_arguments(documents, only))
+
+
+def _decoder_arguments(files: DataFrame, only: Column | None) -> list[Column]:
+    """Each file's format, its content if that is a table's, whether to make its header unique, and the names wanted."""
+    kind = extension("file_name")
+    unique_headers = F.col("unique_headers") if "unique_headers" in files.columns else F.lit(False)
+    return [kind, F.when(kind.isin(*DECODERS), F.col("file_bytes")), unique_headers, F.lit(only).cast("array<string>")]
+
+
+def _reason(problem: Exception) -> str:
+    return f"{type(problem).__name__}: {problem}"
 
 
 def decode_large_tables(large: DataFrame, *, with_rows: bool = True, with_types: bool = True) -> DataFrame:
@@ -241,7 +277,7 @@ def _decode(files: DataFrame, with_rows: bool, with_types: bool, only: Column |
         try:
             table = decode(kind, content, unique_headers)
         except DECODING_ERRORS as problem:
-            return {"error": f"{type(problem).__name__}: {problem}"}
+            return {"error": _reason(problem)}
         names, numeric, rows = table if wanted is None else table.select(wanted)
         needs_rows = with_rows or (with_types and numeric is None)
         return {"names": names, "numeric": numeric, "n_rows": len(rows), "rows": rows if needs_rows else None}
@@ -255,11 +291,8 @@ def _decode(files: DataFrame, with_rows: bool, with_types: bool, only: Column |
         tables = [pa.array([decode_one(*[one.as_py() for one in file])], arrow_type) for file in zip(*arguments)]
         return pa.chunked_array(tables, arrow_type).combine_chunks()
 
-    kind, choice = extension("file_name"), F.lit(only).cast("array<string>")
-    content = F.when(kind.isin(*DECODERS), F.col("file_bytes"))
-    unique_headers = F.col("unique_headers") if "unique_headers" in files.columns else F.lit(False)
     # Marked non-deterministic only so that a later filter on the result does not decode every file twice.
-    decoded = decode_each.asNondeterministic()(kind, content, unique_headers, choice)
+    decoded = decode_each.asNondeterministic()(*_decoder_arguments(files, only))
     # The generator keeps Catalyst from copying the typing into later expressions, where it would run once per cell.
     typed = F.inline_outer(F.array(_typed(F.col("_decoded"), with_rows)))
     return files.withColumn("_decoded", decoded).select(*quoted(files.columns), typed)

@@ -13,19 +13,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.window import WindowSpec
 
 from tidyloom.filesystem import open_in_task
 from tidyloom.functions.columns import quoted
 from tidyloom.runtime import fits_broadcast, materialize, split_bytes
 from tidyloom.sources.records import RecordCutter
 
-# These two bound what a task holds, and change no result.
+# These three bound what a task holds, and change no result.
 LARGE_FILE_BYTES = 16 << 20
 SPLIT_BYTES = 4 << 20
+SPLIT_CELLS = 200_000
 # A longer record, not counting its line feed, is taken for the work of a stray quote and makes its file unreadable.
 MAX_RECORD_BYTES = 32 << 20
 
@@ -68,7 +70,7 @@ def _expand(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: s
     return rows.mapInArrow(expand, StructType([rows.schema["about"], *made])).select("about.*", *made.names)
 
 
-def _with_details(files: DataFrame, *columns: str) -> DataFrame:
+def _with_details(files: DataFrame, *columns: Column | str) -> DataFrame:
     return files.select(F.struct(*quoted(files.drop(*CONTENT).columns)).alias("about"), *columns)
 
 
@@ -77,17 +79,41 @@ def _n_tasks(files: DataFrame) -> int:
     return min(max(n_bytes // split_bytes(spark), spark.sparkContext.defaultParallelism), _MAX_TASKS)
 
 
+def map_files(files: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, *arguments: Column) -> DataFrame:
+    """A file's columns, but for its content, beside each tuple that ``function`` makes of its ``arguments``."""
+    named = [argument.alias(f"argument_{at}") for at, argument in enumerate(arguments)]
+    return _expand(_with_details(files, *named), lambda *values: function(*[one.as_py() for one in values]), schema)
+
+
+def deal_out(parts: DataFrame, files: DataFrame) -> DataFrame:
+    """Spread the parts that single tasks have made over as many tasks as suit the size of ``files``."""
+    return parts.repartition(_n_tasks(files), "file_id", "part")
+
+
+def with_quote_state(stretches: DataFrame, endings: Column, along: WindowSpec) -> DataFrame:
+    """Add ``begins_inside`` and ``ends_inside`` a quoted value, as 0 or 1, to the consecutive stretches of files.
+
+    ``endings`` tells whether a stretch ends inside one if it begins outside, and if it begins inside. It thus ends in a
+    state of its own, or keeps the state in which it began, or flips it. The state after any stretch follows from the
+    last one of the first kind and the number of flips since.
+    """
+    if_outside, if_inside = (endings[state].cast("int") for state in (0, 1))
+    anchor = F.last(F.when(if_outside == if_inside, if_outside + F.col("flips")), ignorenulls=True).over(along)
+    return (
+        stretches.withColumn("flips", F.count_if(if_outside > if_inside).over(along))
+        .withColumn("ends_inside", ((F.coalesce(anchor, F.lit(0)) + F.col("flips")) % 2).cast("int"))
+        .withColumn("begins_inside", F.lag("ends_inside", 1, 0).over(along))
+        .drop("flips")
+    )
+
+
 def _offsets(files: DataFrame, n_tasks: int) -> DataFrame:
     offset = F.expr(f"explode(sequence(0L, file_size - 1, {SPLIT_BYTES}L))")
     return _with_details(files, "file_id", "file_path", "file_size").withColumn("offset", offset).repartition(n_tasks)
 
 
 def _record_ranges(files: DataFrame, cutter: RecordCutter, n_tasks: int) -> DataFrame:
-    """The ``part``, ``start`` and ``end`` of every split on disk, and where the ``first`` of its file starts.
-
-    A range either ends in a state of its own, or keeps the state in which it began, or flips it. The state after any
-    range thus follows from the last one of the first kind and the number of flips since.
-    """
+    """The ``part``, ``start`` and ``end`` of every split on disk, and where the ``first`` of its file starts."""
 
     @F.arrow_udf("array<struct<start: long, ends_inside: boolean>>")
     def survey(paths: pa.Array, offsets: pa.Array) -> pa.Array:
@@ -99,14 +125,10 @@ def _record_ranges(files: DataFrame, cutter: RecordCutter, n_tasks: int) -> Data
 
     along = Window.partitionBy("file_id").orderBy("offset")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    if_outside, if_inside = (F.col("readings")[state]["ends_inside"].cast("int") for state in (0, 1))
-    anchor = F.last(F.when(if_outside == if_inside, if_outside + F.col("flips")), ignorenulls=True).over(along)
+    surveyed = _offsets(files, n_tasks).withColumn("readings", survey("file_path", "offset"))
     return (
-        _offsets(files, n_tasks)
-        .withColumn("readings", survey("file_path", "offset"))
-        .withColumn("flips", F.count_if(if_outside > if_inside).over(along))
-        .withColumn("ends_inside", ((F.coalesce(anchor, F.lit(0)) + F.col("flips")) % 2).cast("int"))
-        .withColumn("start", F.get("readings", F.lag("ends_inside", 1, 0).over(along))["start"])
+        with_quote_state(surveyed, F.col("readings.ends_inside"), along)
+        .withColumn("start", F.get("readings", "begins_inside")["start"])
         .withColumn("first", F.coalesce(F.min("start").over(whole), "file_size"))
         .where("start IS NOT NULL OR offset = 0 AND first = file_size")
         .withColumn("start", F.coalesce("start", "first"))
