@@ -9,6 +9,7 @@ import pytest
 from tests.llm import plain_methods
 from tests.llm.support import by_id, documents, identified, prose, words
 from tests.support import table
+from tidyloom.llm import linear
 from tidyloom.llm.label_model import ABSTAIN, UNKNOWN, fit_label_model, pattern_codes
 from tidyloom.llm.linear import Features, fit_scorer
 from tidyloom.llm.optimise import minimise
@@ -163,7 +164,10 @@ def test_posteriors_equal_those_computed_document_by_document(spark):
     assert np.abs(model.posterior(echoed) - expected).mean() < 0.02
 
 
-def test_hashed_scores_equal_those_of_a_dense_regression_on_words(spark):
+@pytest.mark.parametrize("max_cells", [linear.MAX_GATHERED_CELLS, 0], ids=["gathered", "on_executors"])
+def test_hashed_scores_equal_those_of_a_dense_regression_on_words(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(linear, "MAX_GATHERED_CELLS", max_cells)
+
     def each_word(texts):
         found = Words.of(texts)
         return Features([(found.rows, found.hashes)], np.ones(len(texts)))

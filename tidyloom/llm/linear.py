@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidyloom.llm.corpus import Columns, list_column, map_texts, text_batches, text_or_empty
 from tidyloom.llm.optimise import minimise, sigmoid
 from tidyloom.llm.words import locate
-from tidyloom.runtime import materialize_observing, release
+from tidyloom.runtime import materialize, materialize_observing, release, scratch_scope
 
 _BUCKET_BITS = 32
 _BUCKET_MASK = (1 << _BUCKET_BITS) - 1
@@ -23,6 +23,8 @@ _BUCKET_MASK = (1 << _BUCKET_BITS) - 1
 # and is halved for one that only this many texts have.
 _MIN_ASSOCIATION, _RARE_TEXTS = 12, 6
 _TRAINING_STEPS = 200
+# A training matrix of up to this many values, 64 MB, is fitted on the driver. This changes the plan, not the loss.
+MAX_GATHERED_CELLS = 8_000_000
 
 
 class Features(NamedTuple):
@@ -47,6 +49,8 @@ class Features(NamedTuple):
 
 
 Featuriser = Callable[[Sequence[str]], Features]
+# From the weights and then the bias, to the log loss and then its gradient. Those of disjoint examples add up.
+_Misfit = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,7 +77,7 @@ class LinearScorer:
 
 
 def _related_buckets(examples: DataFrame, seen: dict, featurise: Featuriser, limit: int | None) -> pa.Table:
-    """The buckets whose values correlate best with the target, in ascending order, with that ``association``."""
+    """The buckets that correlate best with the target, ascending, with that ``association`` and their ``texts``."""
 
     def sums(texts: list[str], targets: np.ndarray) -> Columns:
         rows, columns, values = featurise(texts).cells()
@@ -90,19 +94,51 @@ def _related_buckets(examples: DataFrame, seen: dict, featurise: Featuriser, lim
         .groupBy("bucket")
         .agg(*[F.sum(name).alias(name) for name in ("texts", "x", "xx", "xy")])
         .where((F.col("texts") > 1) & (spread > 1e-9) & (association >= min(_MIN_ASSOCIATION, seen["rows"] / 16)))
-        .select("bucket", association.alias("association"))
+        .select("bucket", "texts", association.alias("association"))
     )
     if limit is not None:
         related = related.orderBy(F.desc("association"), "bucket").limit(limit)
     return related.toArrow().sort_by("bucket")
 
 
+def _misfit_at_hand(vectors: pa.Table | pa.RecordBatch) -> _Misfit:
+    targets = vectors["target"].to_numpy()
+    rows = np.repeat(np.arange(len(targets)), pc.list_value_length(vectors["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("columns", "values"))
+
+    def misfit(model: np.ndarray) -> np.ndarray:
+        margins = model[-1] + np.bincount(rows, model.take(columns) * values, len(targets))
+        errors = sigmoid(margins) - targets
+        gradient = np.bincount(columns, errors.take(rows) * values, len(model) - 1)
+        return np.r_[(np.logaddexp(0, margins) - targets * margins).sum(), gradient, errors.sum()]
+
+    return misfit
+
+
+def _misfit_on_executors(vectors: DataFrame) -> _Misfit:
+    """Each call scans the stored vectors. Tasks sum their own, and the driver gets one number per weight."""
+
+    def misfit(model: np.ndarray) -> np.ndarray:
+        shared, size = vectors.sparkSession.sparkContext.broadcast(model), len(model) + 1
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sum((_misfit_at_hand(batch)(shared.value) for batch in batches), np.zeros(size))
+            yield pa.record_batch({"at": np.flatnonzero(own), "share": own[own != 0]})
+
+        shares = vectors.select("target", "columns", "values").mapInArrow(add_up, "at long, share double")
+        totals = shares.groupBy("at").agg(F.sum("share").alias("total")).toArrow()
+        shared.destroy()
+        return np.bincount(totals["at"].to_numpy(), totals["total"].to_numpy(), size)
+
+    return misfit
+
+
 def fit_scorer(examples: DataFrame, featurise: Featuriser, max_features: int | None, penalty: float) -> LinearScorer:
     """Fit to a bounded sample of ``text`` and ``target``, the probability of label 1, under a ridge ``penalty``.
 
     Spark first picks the buckets related to the target, all or the ``max_features`` most telling, and only their
-    values are gathered for the fit. The penalty is heavier on the less telling ones. Without examples every score
-    is one half.
+    values enter the fit. Beyond ``MAX_GATHERED_CELLS`` of them they stay on the executors, which sum the gradient at
+    every step. The penalty is heavier on the less telling buckets. Without examples every score is one half.
     """
     target = F.col("target")
     examples, seen = materialize_observing(
@@ -122,21 +158,17 @@ def fit_scorer(examples: DataFrame, featurise: Featuriser, max_features: int | N
         return {"columns": list_column(columns, offsets), "values": list_column(values.astype(np.float32), offsets)}
 
     hashed = examples.withColumn("text_hash", F.xxhash64("text"))
-    sample = map_texts(hashed, vectors, "columns array<int>, values array<float>", ["text_hash", "target"]).toArrow()
-    release(examples)
-    sample = sample.sort_by("text_hash")
-    targets = sample["target"].to_numpy()
-    rows = np.repeat(np.arange(len(targets)), pc.list_value_length(sample["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    values = values * emphasis.take(columns)
+    sample = map_texts(hashed, vectors, "columns array<int>, values array<float>", ["text_hash", "target"])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        margins = point[-1] + np.bincount(rows, weights.take(columns) * values, len(targets))
-        errors = sigmoid(margins) - targets
-        gradient = np.bincount(columns, errors.take(rows) * values, len(weights)) + penalty * weights
-        misfit = (np.logaddexp(0, margins) - targets * margins).sum()
-        return misfit + penalty / 2 * weights @ weights, np.r_[gradient, errors.sum()]
-
-    best = minimise(loss, len(buckets) + 1, _TRAINING_STEPS)
+        weights, sums = point[:-1], misfit(point * np.r_[emphasis, 1])
+        return sums[0] + penalty / 2 * weights @ weights, np.r_[sums[1:-1] * emphasis + penalty * weights, sums[-1]]
+
+    with scratch_scope():
+        if related["texts"].to_numpy().sum() <= MAX_GATHERED_CELLS:
+            misfit = _misfit_at_hand(sample.toArrow().sort_by("text_hash"))
+        else:
+            misfit = _misfit_on_executors(materialize(sample, "vectors"))
+        release(examples)
+        best = minimise(loss, len(buckets) + 1, _TRAINING_STEPS)
     return LinearScorer(featurise, buckets, best[:-1] * emphasis, float(best[-1]))
