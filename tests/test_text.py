@@ -8,16 +8,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import texts as plain
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 from tidyloom.functions.splitting import split_texts, word_tree
 from tidyloom.functions.text import clean_text
-from tidyloom.operators.text import components, sentiment, vectors, weights, words
+from tidyloom.operators import joins
+from tidyloom.operators.text import components, segment, sentiment, vectors, weights, words
 from tidyloom.operators.text.new_words import find_new_words, guess_word_classes
 from tidyloom.operators.text.segment import tokenize
 from tidyloom.operators.text.word_lists import stop_words
 from tidyloom.operators.text.words import Language
 from tidyloom.plans.word_tables import run_annotation
 from tidyloom.queries.tables import load
+from tidyloom.runtime import materialize
+from tidyloom.session import session_setting
 
 ENTRIES = [("数据", 500, "n"), ("处理", 400, "v"), ("数", 50, "m"), ("美好", 90, "a"), ("失败", 80, "v"), ("麻烦", 70, "n")]
 
@@ -178,6 +181,32 @@ def test_chance_neighbours_are_not_taken_for_words(spark, data_dir, raw):
     assert precision > 0.8 and recall > 0.7
 
 
+def test_candidate_words_never_reach_the_driver(spark, lexicon, monkeypatch):
+    fetched, to_arrow = set(), type(lexicon).toArrow
+
+    def recording(df):
+        rows = to_arrow(df)
+        fetched.update(rows["word"].to_pylist() if "word" in rows.column_names else ())
+        return rows
+
+    monkeypatch.setattr(type(lexicon), "toArrow", recording)
+    found = find_new_words(documents(spark, "数据绿洲处理", "美好绿洲", "绿洲失败"), lexicon)
+    assert fetched == {word for word, *_ in ENTRIES}
+    assert_same_rows(found.select("word", "freq"), [("绿洲", 3)])
+    assert find_new_words(documents(spark, "plain", None), lexicon).isEmpty()
+
+
+def test_the_substrings_of_texts_are_never_broadcast(spark, monkeypatch):
+    entries = spark.range(20_000).selectExpr("if(id = 0, '数据', string(hash(id))) AS word", "id + 1 AS freq")
+    lexicon, docs, plans = materialize(entries), materialize(documents(spark, "数据处理").coalesce(1)), []
+    monkeypatch.setattr(segment, "MAX_BROADCAST_WORDS", 1)
+    monkeypatch.setattr(joins, "materialize", lambda df, label: plans.append(physical_plan(df)) or materialize(df))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "50k"):
+        tokens = tokenize(docs, segment.Segmenter(lexicon))
+        assert not any("BuildLeft" in plan for plan in [*plans, physical_plan(tokens)])
+        assert_same_rows(tokens, [(0, 1, "数据"), (0, 2, "处"), (0, 3, "理")])
+
+
 def test_word_classes_are_learned_from_spelling(spark):
     stems = [chr(0x5000 + at) for at in range(300)]
     entries = [(stem + "们", 1, "n") for stem in stems] + [(stem + "化", 1, "v") for stem in stems[:100]]
