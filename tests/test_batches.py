@@ -3,7 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support import file_table
 from tidyloom.functions.batches import BYTES_AT_ONCE, ROWS_AT_ONCE, sliced_udf
+from tidyloom.sources import files
 
 
 def test_slices_are_bounded_in_rows_and_bytes_and_keep_each_result_with_its_row(spark):
@@ -18,3 +20,12 @@ def test_slices_are_bounded_in_rows_and_bytes_and_keep_each_result_with_its_row(
     rows = spark.range(0, 3000, 1, 1).select("id", seen("id", text).alias("seen")).collect()
     assert [(row.id, row.seen.id) for row in rows] == [(at, at) for at in range(3000)]
     assert all(one.n_rows <= ROWS_AT_ONCE and (one.n_bytes <= BYTES_AT_ONCE or one.n_rows == 1) for _, one in rows)
+
+
+def test_decoded_files_do_not_pile_up_in_a_worker(spark, monkeypatch):
+    # Made up for the test: every file unpacks to 20 kB, and is headed by the memory in use at that moment.
+    monkeypatch.setattr(files, "decode", lambda *_: ([str(pa.total_allocated_bytes())], [False], [["x" * 20_000]]))
+    delivered = file_table(spark, [(f"{at}.csv", "x", None, None) for at in range(3000)]).coalesce(1)
+    monkeypatch.setattr(files, "spread", lambda df: df)
+    held = [int(row.names[0]) for row in files.decode_tables(delivered).select("names").collect()]
+    assert len(held) == 3000 and max(held) - min(held) < 30_000_000

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidyloom import filesystem
+from tidyloom.functions.batches import sliced_udf
 from tidyloom.functions.columns import quoted
 from tidyloom.functions.files import KINDS, extension, is_decimal, unless_missing, utf8_text
 from tidyloom.runtime import local_table, materialize, scratch_path, spread
@@ -285,7 +286,7 @@ def _decode(files: DataFrame, with_rows: bool, with_types: bool, only: Column |
     schema = StructType.fromDDL(_DECODED)
     arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
+    @sliced_udf(schema)
     def decode_each(*arguments: pa.Array) -> pa.Array:
         # File by file, because cells take many times more room as Python objects.
         tables = [pa.array([decode_one(*[one.as_py() for one in file])], arrow_type) for file in zip(*arguments)]
