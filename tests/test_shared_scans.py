@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import NAN, assert_same_rows, numbers, table
 from tidyloom.operators import statistics
 from tidyloom.operators.census import census, modes_and_census
+from tidyloom.operators.charts import chart_columns
 from tidyloom.operators.column_summary import (
     bin_columns,
     bins_of_ranges,
@@ -152,3 +153,17 @@ def test_flagged_cells_of_a_series_are_complete_with_any_treatment(spark, treatm
     expected = [(12, "a", 1000, rows[12].a), (41, "b", 1000, rows[41].b)]
     assert_same_rows(cleaned.flagged_cells.select("row_id", "column_name", "raw_value", "final_value"), expected)
     assert rows[12].a == pytest.approx(rows[2].a)
+
+
+def test_stage_charts_need_no_search_for_quartiles_of_their_own(spark, tmp_path, monkeypatch):
+    searches, search = [], statistics.summarize_columns
+    monkeypatch.setattr(statistics, "summarize_columns", lambda *given: searches.append(given[1]) or search(*given))
+    df = numbers(spark, t=range(43), x=[*range(20), None, 900, *range(21)])
+    spec = CleaningSpec(time_column="t", row_key="k", shape="time_series", keep=["x"], stage_charts=True)
+    cleaned = run_cleaning(spark, df, str(tmp_path), spec)
+    assert searches == [["x"], ["x"]]
+    written = spark.read.parquet(str(tmp_path / "stage_charts"))
+    assert [one.stage for one in cleaned.snapshots] == [2, 4, 5]
+    for one in cleaned.snapshots:
+        searched = chart_columns(one.table, ["x"])
+        assert_same_rows(written.where(F.col("stage") == one.stage).select(*searched.columns), searched)
