@@ -34,7 +34,7 @@ from tidyloom.operators.joins import lookup
 from tidyloom.operators.log import Decision, Logged
 from tidyloom.operators.prune import drop_logged
 from tidyloom.operators.series import LAYOUT, Chunks, Series, has_gap
-from tidyloom.runtime import concurrently, materialize, materialize_observing, release
+from tidyloom.runtime import concurrently, materialize_counting, materialize_observing, release
 
 
 def fit_fill_values(
@@ -238,7 +238,7 @@ def _refill_in_place(df: DataFrame, columns: Sequence[str], chunks: Chunks, meas
     # Observed aggregates share no work, so rows are tested for gaps once beforehand.
     marked = df.withColumn("_is_whole", ~has_gap(columns))
     watched = marked.observe(complete, *range_aggregates(measure, among=F.col("_is_whole"))).drop("_is_whole")
-    sparse = materialize(chunks.around_gaps(watched, columns), "gaps")
-    stored = _store(chunks.refill(sparse, columns), "refilled", columns, measure)
+    sparse, n_rows = materialize_counting(chunks.around_gaps(watched, columns), "gaps")
+    stored = _store(chunks.refill(sparse, columns, n_rows), "refilled", columns, measure)
     release(sparse)
     return stored._replace(ranges=merge_ranges(measure, complete.get, stored.ranges))

@@ -225,10 +225,13 @@ class Chunks:
         incomplete = df.where(is_open).withColumn("_is_complete", F.lit(False))
         return picked.where("_is_complete").unionByName(incomplete, allowMissingColumns=True)
 
-    def refill(self, sparse: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The incomplete rows of ``around_gaps``, interpolated exactly as ``fill`` would on the whole table."""
+    def refill(self, sparse: DataFrame, columns: Sequence[str], n_rows: int = 0) -> DataFrame:
+        """The incomplete rows of ``around_gaps``, interpolated exactly as ``fill`` would on the whole table.
+
+        Given the ``n_rows`` of ``sparse``, the number of tasks follows that size.
+        """
         window = Window.partitionBy(*quoted(self.series.entity), "_chunk").orderBy("_at")
-        numbered = sparse.withColumns({own: F.col(kept) for kept, own in LAYOUT.items()})
+        numbered = self._by_chunk(sparse.withColumns({own: F.col(kept) for kept, own in LAYOUT.items()}), n_rows)
         return self._fill(numbered, window, columns).where("NOT _is_complete").drop("_is_complete")
 
     def _fill(
