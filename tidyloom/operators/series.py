@@ -26,7 +26,7 @@ from pyspark.sql.window import WindowSpec
 from tidyloom.functions.columns import MICROSECOND_FORMATS, column, known_sql, number_sql, quote, quoted
 from tidyloom.functions.rules import interpolated
 from tidyloom.operators.joins import join_on
-from tidyloom.runtime import in_bounded_tasks
+from tidyloom.runtime import in_bounded_tasks, rows_per_task
 
 MIN_CHUNK_ROWS = 500
 MAX_CHUNK_ROWS = 1_000_000
@@ -37,6 +37,8 @@ MAX_BROADCAST_CELLS = 1_000_000
 # Below this many rows per chunk, more chunks cost more in scheduling than they gain in parallelism.
 _WORTHWHILE_ROWS = 50_000
 _SAMPLES_PER_CHUNK = 16
+# Chunks reach their tasks whole and by hash, so a task stays near its size only if it has room for several.
+_CHUNKS_PER_TASK = 2
 # The names under which a filled table keeps each row's chunk, and its place in that.
 LAYOUT = {"_series_chunk": "_chunk", "_series_at": "_at"}
 
@@ -72,7 +74,8 @@ class Series:
         """
         n_rows = df.count() if n_rows is None else n_rows
         per_task = max(n_rows / (4 * df.sparkSession.sparkContext.defaultParallelism), _WORTHWHILE_ROWS)
-        chunk_rows = math.ceil(max(min(per_task, n_rows / 5, MAX_CHUNK_ROWS), MIN_CHUNK_ROWS, n_rows / MAX_CHUNKS))
+        most_rows = min(rows_per_task(df) / _CHUNKS_PER_TASK, MAX_CHUNK_ROWS)
+        chunk_rows = math.ceil(max(min(per_task, n_rows / 5, most_rows), MIN_CHUNK_ROWS, n_rows / MAX_CHUNKS))
         if n_rows <= chunk_rows:
             return Chunks(self, n_rows)
         keys = df.select(self.full_key(df).alias("key"), _is_complete(df, complete_in).alias("is_complete"))

@@ -133,6 +133,11 @@ def in_bounded_tasks(df: DataFrame, keys: Sequence[Column | str], n_cells: float
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else df
 
 
+def rows_per_task(df: DataFrame) -> float:
+    """How many rows as wide as those of ``df`` fill one task of ``in_bounded_tasks``."""
+    return CELLS_PER_TASK / len(df.columns)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a relation inside the plan, so that projecting or collecting them starts no job."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
